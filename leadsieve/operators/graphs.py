@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +29,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = _stored_simple_edges(
-            _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
+            relabel(relabel(edges, "source", merges[-1]), "target", merges[-1])
         )
 
     members = nodes.select("node", F.col("node").alias("root"))
     if merges:
-        roots = merges.pop()
-        for earlier in reversed(merges):
-            roots = _relabel(earlier, "into", roots)
-        members = materialize(_relabel(members, "root", roots))
+        members = materialize(relabel(members, "root", _compose(merges)))
     components = members.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -61,10 +59,22 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("first")["into"].alias("into"))
     )
-    return _relabel(firsts, "into", firsts)
+    return relabel(firsts, "into", firsts)
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _compose(passes: Sequence[DataFrame]) -> DataFrame:
+    """What each ``node`` finally merges ``into``, given the merges of successive passes.
+
+    Later passes have fewer nodes, so they are combined first.
+    """
+    final = passes[-1]
+    for earlier in reversed(passes[:-1]):
+        final = relabel(earlier, "into", final)
+    return final
+
+
+def relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace each ``node`` in ``column`` by what it merges ``into``; other values stay."""
     targets = merges.select(F.col("node").alias(column), F.col("into").alias("_into"))
     merged = lookup(rows, targets, column)
     return merged.withColumn(column, F.coalesce("_into", column)).drop("_into")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ByteType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -20,6 +21,7 @@ INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
 LEVEL = ByteType()
+DATE = DateType()
 TIMESTAMP = TimestampType()
 MONEY = DecimalType(14, 2)
 MONEY_SUM = DecimalType(24, 2)
