@@ -22,6 +22,12 @@ def parse_key(text: Column) -> Column:
     return whole_number(F.trim(text))
 
 
+def strict_key(key: Column) -> Column:
+    """A key of any type as a number. One that isn't a number fails the job, in any SQL mode."""
+    complaint = F.raise_error(F.concat(F.lit("not a numeric key: "), key.cast("string")))
+    return F.when(key.isNotNull(), F.coalesce(key.try_cast("bigint"), complaint))
+
+
 def zero_padded(number: Column, width: int) -> Column:
     """A number as text with its leading zeros restored; longer numbers are never cut."""
     digits = number.cast("string")

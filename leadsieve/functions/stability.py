@@ -15,8 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The most values gathered in one array. The search in an array is quadratic at worst.
-MAX_ARRAY_VALUES = 2048
+from leadsieve.functions.arrays import array_sum, let
+
+# The most values searched in one array. That search is close to linear, but cubic at worst.
+MAX_ARRAY_VALUES = 1024
 
 # Shortcuts that rule runs out are widened by this factor, far more than any rounding error.
 SLACK = 1 + 1e-9
@@ -24,6 +26,8 @@ SLACK = 1 + 1e-9
 # (lowest value, highest value, sum, length, tolerance) -> whether that run is stable.
 StabilityTest = Callable[[Column, Column, Column, Column, Column], Column]
 
+_RUN = "struct<length: bigint, average: double>"
+
 
 def is_stable(
     low: Column, high: Column, total: Column, length: Column, tolerance: Column
@@ -47,11 +51,6 @@ def widest_spread(tolerance: Column) -> Column:
     return (1 + tolerance) / (1 - tolerance) * SLACK
 
 
-def array_sum(values: Column, element_type: str = "double") -> Column:
-    """The sum of an array, added from first to last."""
-    return F.aggregate(values, F.lit(0).cast(element_type), lambda total, value: total + value)
-
-
 def stable_run(
     values: Column,
     tolerance: Column,
@@ -62,39 +61,44 @@ def stable_run(
 
     Without a stable run the length is 0 and the average is the upper middle value.
 
-    Each start is extended upwards with a running sum. Only lengths that would beat the best run
-    so far are judged, and only while the values stay within the widest possible spread, so a
-    steady series takes one pass.
+    One pass finds the most values that fit within the widest possible spread. Lengths are tried
+    from there downwards until one succeeds, which is usually the first or second, and a run is
+    added up only if its ends are close enough.
     """
     size = F.size(values)
 
-    def run(length: Column, total: Column, *more: Column) -> Column:
-        return F.struct(length.alias("length"), total.alias("total"), *more)
-
-    def try_start(best: Column, start: Column) -> Column:
-        low = F.get(values, start)
-        ceiling = low * widest_spread(tolerance)
-        first_gain = start + best["length"]
-
-        def extend(state: Column, high: Column) -> Column:
-            length, total = state["length"] + 1, state["total"] + high
-            stable = test(low, high, total, length, tolerance)
-            winner = F.when(stable, run(length, total)).otherwise(state["best"])
-            return run(length, total, winner.alias("best"))
-
-        opening = array_sum(F.slice(values, start + 1, best["length"]), element_type)
-        gains = F.filter(F.slice(values, first_gain + 1, size), lambda value: value <= ceiling)
-        extended = F.aggregate(gains, run(best["length"], opening, best.alias("best")), extend)
-        promising = (F.get(values, first_gain) <= ceiling) & (low > 0)
-        return F.when(promising, extended["best"]).otherwise(best)
-
-    def describe(best: Column) -> Column:
-        found = best["length"] > 1
-        middle = F.get(values, F.shiftright(size, 1)).cast("double")
-        return F.struct(
-            F.when(found, best["length"]).otherwise(0).cast("bigint").alias("length"),
-            F.when(found, best["total"] / best["length"]).otherwise(middle).alias("average"),
-        )
-
-    nothing = run(F.lit(1), F.lit(0).cast(element_type))
-    return F.aggregate(F.sequence(F.lit(0), size - 1), nothing, try_start, describe)
+    def fits(first: Column, last: Column, spread: Column) -> Column:
+        return F.get(values, last) < F.get(values, first) * spread
+
+    def judged(first: Column, length: Column) -> Column:
+        low, high = F.get(values, first), F.get(values, first + length - 1)
+
+        def verdict(total: Column) -> Column:
+            return F.when(test(low, high, total, length, tolerance), run(length, total / length))
+
+        return let(array_sum(F.slice(values, first + 1, length), element_type), verdict)
+
+    def run(length: Column, average: Column) -> Column:
+        return F.struct(length, average).cast(_RUN)
+
+    def first_found(candidates: Column, attempt: Callable[[Column], Column]) -> Column:
+        nothing = F.lit(None).cast(_RUN)
+        return F.aggregate(candidates, nothing, lambda found, at: F.coalesce(found, attempt(at)))
+
+    def search(spread: Column) -> Column:
+        def widen(width: Column, last: Column) -> Column:
+            return F.when(fits(last - width, last, spread), width + 1).otherwise(width)
+
+        def try_reach(reach: Column) -> Column:
+            return first_found(
+                F.sequence(F.lit(0), size - 1 - reach),
+                lambda first: F.when(fits(first, first + reach, spread), judged(first, reach + 1)),
+            )
+
+        def try_downwards(width: Column) -> Column:
+            return F.when(width > 1, first_found(F.sequence(width - 1, F.lit(1)), try_reach))
+
+        return F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), widen, try_downwards)
+
+    middle = F.get(values, F.shiftright(size, 1))
+    return F.coalesce(let(widest_spread(tolerance), search), run(F.lit(0), middle))

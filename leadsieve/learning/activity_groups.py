@@ -8,6 +8,8 @@ text then joins the one group that its words vote for; words shared with other t
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +88,9 @@ def _neighbouring_words(terms: DataFrame) -> DataFrame:
 
 def _merge_vocabularies(links: DataFrame, resolution: float) -> list[DataFrame]:
     """The merges of each pass, as ``node`` and ``into``."""
-    total = links.agg(F.sum("weight")).first()[0]
+    total, words = links.agg(F.sum("weight"), F.count_distinct("source")).first()
+    # Among few words, nothing can meet much more often than by chance.
+    resolution = min(resolution, math.sqrt(words) / 2)
     merges = []
     while total:
         volumes = links.groupBy("source").agg(F.sum("weight").cast("double").alias("volume"))

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.stability import array_sum
+from leadsieve.functions.arrays import array_median, array_sum
 from leadsieve.operators.histories import history_rows
 from leadsieve.operators.joins import lookup
 from leadsieve.operators.scoring import ESTABLISHMENT
@@ -67,17 +67,6 @@ def forecast_last_month(billing: DataFrame, months: Months = BILLING_MONTHS) ->
     )
 
 
-def _median(values: Column) -> Column:
-    """The median of an array's non-null values."""
-
-    def middle(ascending: Column) -> Column:
-        size = F.size(ascending)
-        lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
-        return (F.get(ascending, lower) + F.get(ascending, upper)) / 2
-
-    return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]
-
-
 def _with_guesses(histories: DataFrame) -> DataFrame:
     """Add the ``kind`` of each history and each rule's guess at the logarithm of its next amount.
 
@@ -92,17 +81,17 @@ def _with_guesses(histories: DataFrame) -> DataFrame:
     simple = F.array(
         level,
         F.try_element_at(F.array_compact("logs"), F.lit(-1)),
-        F.coalesce(_median(F.array(*map(months_ago, (1, 2, 3)))), level),
+        F.coalesce(array_median(F.array(*map(months_ago, (1, 2, 3)))), level),
         last_year,
         last_year + F.coalesce(months_ago(1) - months_ago(13), F.lit(0.0)),
     )
-    volatility = _median(F.transform("logs", lambda value: F.abs(value - level)))
+    volatility = array_median(F.transform("logs", lambda value: F.abs(value - level)))
     steps = F.size(F.filter(F.lit(list(VOLATILITY_STEPS)), lambda step: step < F.col("volatility")))
     return (
         histories.withColumn("logs", F.transform("history", lambda amount: F.log(amount)))
-        .withColumn("level", _median(F.col("logs")))
+        .withColumn("level", array_median(F.col("logs")))
         .withColumns({"simple": simple, "volatility": volatility})
-        .withColumn("guesses", F.array_prepend("simple", _median(F.col("simple"))))
+        .withColumn("guesses", F.array_prepend("simple", array_median(F.col("simple"))))
         .withColumn("kind", 2 * steps + months_ago(12).isNotNull().cast("int"))
     )
 
@@ -123,10 +112,15 @@ def season_groups(billing: DataFrame, year: int = 2025, groups: int = SEASON_GRO
             F.transform(amounts, lambda amount: amount / F.col("year")).alias("perfil"),
         )
     )
-    if profiles.isEmpty():
+    # Single precision makes profiles equal that differ only by rounding.
+    shape = F.col("perfil").cast("array<float>")
+    # KMeans fails unless it finds k different starting centres. So there must be that many shapes,
+    # and it gets enough seeding steps to find them one at a time.
+    k = profiles.select(F.hash(shape) % 1024).distinct().limit(groups).count()
+    if k < 2:
         return profiles.withColumn("grupo", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("perfil")))
-    starts = [KMeans(k=groups, seed=seed, tol=1e-3) for seed in range(KMEANS_STARTS)]
+    points = profiles.withColumn("features", array_to_vector(shape))
+    starts = [KMeans(k=k, initSteps=k - 1, seed=seed, tol=1e-3) for seed in range(KMEANS_STARTS)]
     models = concurrently(billing.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, F.col("prediction").alias("grupo"))

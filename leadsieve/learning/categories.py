@@ -90,7 +90,10 @@ def _mentions(texts: DataFrame, text: str, entries: DataFrame) -> DataFrame:
 
 
 def _hints(rows: DataFrame, key: Sequence[str], text: str) -> DataFrame:
-    """For each key, the main category (``hint``) that the clues in its text favour most."""
+    """For each key, the main category (``hint``) that the clues in its text favour most.
+
+    Earlier words weigh more: a text names its main business first.
+    """
     words = _stems(rows, text)
     users = words.groupBy("stem").agg(F.sum("sites").alias("users"))
     support = (
@@ -105,7 +108,7 @@ def _hints(rows: DataFrame, key: Sequence[str], text: str) -> DataFrame:
     return (
         lookup(words, clues, "stem", "inner")
         .groupBy(*key, "hint")
-        .agg(F.sum(F.floor(1000 * strength)).alias("weight"))
+        .agg(F.sum(F.floor(1000 * strength / (1 + F.col("at")))).alias("weight"))
         .groupBy(*key)
         .agg(F.max(F.struct("weight", "hint"))["hint"].alias("hint"))
     )

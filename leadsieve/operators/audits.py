@@ -134,7 +134,7 @@ def orphans(billing: DataFrame, register: DataFrame) -> DataFrame:
     sites = register.groupBy(
         "numero_ruc", F.col("numero_establecimiento").alias("codigo_establecimiento")
     ).agg(F.bool_or(in_good_standing).alias("usable"))
-    taxpayers = register.select("numero_ruc", F.lit(True).alias("registered")).distinct()
+    taxpayers = register.select("numero_ruc").distinct().withColumn("registered", F.lit(True))
 
     located = lookup(billing, sites, ["numero_ruc", "codigo_establecimiento"])
     lost = located.where(~F.col("usable").eqNullSafe(True) | F.isnull("id_establecimiento"))

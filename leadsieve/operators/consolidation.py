@@ -78,17 +78,23 @@ def billed_rows(
     return lookup(identified, weights, SITE, "inner")
 
 
-def site_profiles(extracts: Extracts) -> DataFrame:
-    """One description per site: the least of those that the consolidated base holds for it."""
-    revenue = prepare_balances(extracts.balances).groupBy("numero_ruc").agg(
-        F.min(_REVENUE).alias(_REVENUE)
-    )
-    sites = _least_per_site(extracts.general_info, _REGISTERED)
-    return lookup(_with_representative(sites, extracts.representatives), revenue, "numero_ruc")
+def site_profiles(general_info: DataFrame) -> DataFrame:
+    """One description per site: the least of its register rows."""
+    return _least_per_site(general_info, _REGISTERED)
+
+
+def with_taxpayer_details(rows: DataFrame, extracts: Extracts) -> DataFrame:
+    """Add the representative and the least revenue that the consolidated base gives a taxpayer.
+
+    Both are unique per taxpayer, so Spark drops either join from plans that don't use its column.
+    """
+    balances = prepare_balances(extracts.balances)
+    revenue = balances.groupBy("numero_ruc").agg(F.min(_REVENUE).alias(_REVENUE))
+    return lookup(_with_representative(rows, extracts.representatives), revenue, "numero_ruc")
 
 
 def split_consolidated(consolidated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``billed_rows`` and ``site_profiles`` from a stored consolidated base."""
+    """``billed_rows``, and ``site_profiles`` with taxpayer details, from a stored base."""
     active = consolidated.where(F.isnotnull(ESTABLISHMENT))
     described = (*_REGISTERED, _PERSON, _REVENUE)
     rows = active.drop(*described, "nombre", "descripcion_rama").withColumn(COPIES, F.lit(1))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve import schemas
 from leadsieve.functions.aggregates import sum_or_zero
 from leadsieve.operators.consolidation import SITE
 from leadsieve.operators.joins import lookup
@@ -24,7 +23,7 @@ def _total(amount: Column) -> Column:
 def score_establishments(
     rows: DataFrame, profiles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The processed base before incomes are filled, plus the plain ``ingreso_reportado``.
+    """Each establishment's totals, scores and description; unusable histories lack an income.
 
     ``rows`` and ``profiles`` come from ``leadsieve.operators.consolidation``. An id that moved
     between sites is described by the site of its earliest month. Descriptions are attached after
@@ -42,11 +41,17 @@ def score_establishments(
             "ingreso_reportado": _total(F.col("total_facturas")),
         },
     )
-    located = scored.select("*", "earliest.*").withColumnsRenamed(
-        {"invoices": "numero_facturas", "ticket": "ticket_promedio"}
+    located = scored.select(
+        ESTABLISHMENT,
+        *[f"earliest.{name}" for name in SITE],
+        "num_periodos",
+        F.col("invoices").alias("numero_facturas"),
+        F.col("ticket").alias("ticket_promedio"),
+        "precision",
+        "ingreso_estimado",
+        "ingreso_reportado",
     )
-    described = lookup(located, profiles, SITE)
-    return described.select(*schemas.PROCESSED_BASE.names, "ingreso_reportado")
+    return lookup(located, profiles, SITE)
 
 
 def is_benchmark(rules: Rules = DEFAULT_RULES) -> Column:

@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from leadsieve.functions.aggregates import ratio, sum_or_zero
 from leadsieve.functions.keys import buyer_id, parse_key
 from leadsieve.functions.months import month_of, within
+from leadsieve.operators.ranking import top_per_group
 from leadsieve.rules import INVOICE_MONTHS, Months
 from leadsieve.schemas import MONEY_SUM
 
 INVOICE_KEY = ("ruc_vendedor", "numero_comprobante")
+_BUYER = ("id_comprador", "tipo_id_comprador")
 # Of an invoice's versions, the greatest by these columns counts.
-VERSION_ORDER = (
-    "recibido_en",
-    "total",
-    "fecha",
-    "id_establecimiento",
-    "id_comprador",
-    "tipo_id_comprador",
-)
+VERSION_ORDER = ("recibido_en", "total", "fecha", "id_establecimiento", *_BUYER)
 CLEAN_COLUMNS = (
     *INVOICE_KEY,
     "id_establecimiento",
@@ -63,15 +58,17 @@ def invalid_rows(invoices: DataFrame) -> DataFrame:
     return validated(invoices).where(F.isnotnull("motivo")).drop("fecha")
 
 
-def latest_versions(invoices: DataFrame) -> DataFrame:
-    """The clean invoices: of the usable rows of each invoice, the one received last."""
-    return (
-        valid_rows(invoices)
-        .groupBy(*INVOICE_KEY)
-        .agg(F.max(F.struct(*VERSION_ORDER)).alias("latest"))
-        .select(*INVOICE_KEY, "latest.*")
-        .select(*CLEAN_COLUMNS)
-    )
+def latest_versions(invoices: DataFrame, with_buyer: bool = True) -> DataFrame:
+    """The clean invoices: of the usable rows of each invoice, the one received last.
+
+    The buyer only breaks the last ties, so jobs that don't need it leave it out of the shuffle.
+    """
+    unwanted = () if with_buyer else _BUYER
+    order = [F.desc(name) for name in VERSION_ORDER if name not in unwanted]
+    # Invoice numbers all start alike. Leading with a hash lets the sort compare plain integers.
+    rows = valid_rows(invoices).withColumn("scatter", F.hash(*INVOICE_KEY))
+    latest = top_per_group(rows, ["scatter", *INVOICE_KEY], order, 1)
+    return latest.select(*CLEAN_COLUMNS).drop(*unwanted)
 
 
 def summary_key() -> list[Column]:

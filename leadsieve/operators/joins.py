@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_join_key"
+_BIT = "_key_bit"
 
 
 def keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,15 +29,16 @@ def lookup(
     Spark broadcasts ``table`` if it finds it small enough. Otherwise adaptive execution splits
     the partitions of hot keys over many tasks, but only if both sides come straight from a
     shuffle and no later step counts on the join's partitioning. An aggregate on the same key,
-    before or after the join, silently switches that off. Joining on the key packed into a
-    column of its own gives the join its own shuffles, which are always free to be split.
+    before or after the join, silently switches that off. One redundant bit added to the key gives
+    the join shuffles of its own, which are always free to be split.
     """
     names = [on] if isinstance(on, str) else list(on)
-    if not nulls_match:
-        table = keyed(table, names)
-    key = F.struct(*names)
-    packed = table.withColumn(_KEY, key).drop(*names)
-    return rows.withColumn(_KEY, key).join(packed, _KEY, how).drop(_KEY)
+    bit = F.hash(*names).bitwiseAND(1)
+    twins = {name: f"_other_{name}" for name in (*names, _BIT)}
+    other = table.withColumn(_BIT, bit).withColumnsRenamed(twins)
+    equal = F.equal_null if nulls_match else operator.eq
+    matching = [equal(F.col(name), F.col(twin)) for name, twin in twins.items()]
+    return rows.withColumn(_BIT, bit).join(other, matching, how).drop(_BIT, *twins.values())
 
 
 def among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:

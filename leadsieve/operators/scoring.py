@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.stability import MAX_ARRAY_VALUES, array_sum, stable_run
+from leadsieve.functions.arrays import array_sum, let
+from leadsieve.functions.stability import MAX_ARRAY_VALUES, stable_run, widest_spread
 from leadsieve.operators.joins import lookup
 from leadsieve.operators.long_series import stable_runs
 from leadsieve.rules import DEFAULT_RULES, Rules
@@ -51,13 +52,19 @@ def score_histories(
     """
     tolerances = list(tolerances or [rules.tolerance])
     rows = rows.where(F.isnotnull(ESTABLISHMENT))
-    if COPIES not in rows.columns:
+    is_weighted = COPIES in rows.columns
+    if not is_weighted:
         rows = rows.withColumn(COPIES, F.lit(1))
     size = F.sum(COPIES).alias("num_periodos")
     totals = [size, *(aggregate.alias(name) for name, aggregate in (also or {}).items())]
 
     def in_arrays(histories: DataFrame) -> DataFrame:
-        arrays = [_gathered(measure).alias(measure) for measure in MEASURES]
+        # Gathering doesn't shrink the data, and plain rows are cheaper to shuffle than short lists.
+        histories = histories.repartition(ESTABLISHMENT)
+        if is_weighted:
+            ones = F.array_repeat(F.lit(1), F.col(COPIES).cast("int"))
+            histories = histories.withColumn(COPIES, F.explode(ones))
+        arrays = [F.sort_array(F.collect_list(measure)).alias(measure) for measure in MEASURES]
         gathered = histories.groupBy(ESTABLISHMENT).agg(*totals, *arrays)
         return score_arrays(gathered, rules, tolerances)
 
@@ -79,22 +86,38 @@ def score_arrays(
 
     This needs no shuffle and no action, so it applies to streams as well.
     """
-    tolerance = F.col("tolerancia")
-    averages = {
-        average: stable_run(F.col(measure), tolerance)["average"]
-        for measure, average in MEASURES.items()
-    }
-    findings = {
-        "unusable": _any_measure(
-            lambda name: (F.size(name) < F.col("num_periodos")) | F.array_contains(name, 0.0)
-        ),
-        "unstable": _any_measure(lambda name: _strays(F.array_min(name), F.array_max(name), name)),
-        "ingreso_estimado": array_sum(F.transform("total_facturas", _lifted)),
-        "meses_corregidos": F.size(F.filter("total_facturas", is_low_month)),
-    }
-    each_tolerance = F.explode(F.lit(list(tolerances or [rules.tolerance])))
-    examined = histories.withColumn("tolerancia", each_tolerance).withColumns(averages)
-    return _graded(examined.withColumns(findings).drop(*MEASURES), rules)
+    tolerance, amounts = F.col("tolerancia"), F.col("total_facturas")
+    others = F.array("numero_facturas", "ticket_promedio")
+
+    def average(values: Column) -> Column:
+        return stable_run(values, tolerance)["average"]
+
+    def strays(values: Column, typical: Column) -> Column:
+        return _strays(F.get(values, 0), F.try_element_at(values, F.lit(-1)), typical)
+
+    def is_unstable(values: Column) -> Column:
+        too_wide = F.array_max(values) > F.array_min(values) * widest_spread(tolerance)
+        return too_wide | let(average(values), lambda typical: strays(values, typical))
+
+    # Grades rarely need the averages of the other two measures. They search for them on demand,
+    # and the columns that hold them are pruned from every plan that doesn't return them.
+    examined = (
+        histories.withColumn("tolerancia", _each(tolerances or [rules.tolerance]))
+        .withColumns({"promedio_total": average(amounts), "averages": F.transform(others, average)})
+        .withColumns(
+            {
+                "promedio_facturas": F.col("averages")[0],
+                "promedio_ticket": F.col("averages")[1],
+                "unusable": _any_measure(
+                    lambda name: (F.size(name) < F.col("num_periodos")) | F.array_contains(name, 0.0)
+                ),
+                "unstable": strays(amounts, F.col("promedio_total")) | F.exists(others, is_unstable),
+                "ingreso_estimado": array_sum(F.transform(amounts, _lifted)),
+                "meses_corregidos": F.size(F.filter(amounts, is_low_month)),
+            }
+        )
+    )
+    return _graded(examined.drop("averages", *MEASURES), rules)
 
 
 def is_low_month(amount: Column) -> Column:
@@ -107,8 +130,12 @@ def _lifted(amount: Column) -> Column:
     return F.when(is_low_month(amount), F.col("promedio_total")).otherwise(amount)
 
 
-def _strays(lowest: Column, highest: Column, measure: str) -> Column:
-    typical, tolerance = F.col(MEASURES[measure]), F.col("tolerancia")
+def _each(tolerances: Sequence[float]) -> Column:
+    return F.explode(F.lit(list(tolerances))) if len(tolerances) > 1 else F.lit(tolerances[0])
+
+
+def _strays(lowest: Column, highest: Column, typical: Column) -> Column:
+    tolerance = F.col("tolerancia")
     return (lowest < typical * (1 - tolerance)) | (highest > typical * (1 + tolerance))
 
 
@@ -116,11 +143,6 @@ def _any_measure(condition: Callable[[str], Column]) -> Column:
     return reduce(operator.or_, map(condition, MEASURES))
 
 
-def _gathered(measure: str) -> Column:
-    repeated = F.when(F.isnotnull(measure), F.array_repeat(measure, F.col(COPIES).cast("int")))
-    return F.sort_array(F.flatten(F.collect_list(repeated)))
-
-
 def _score_long(
     rows: DataFrame, totals: Sequence[Column], rules: Rules, tolerances: Sequence[float]
 ) -> DataFrame:
@@ -137,13 +159,13 @@ def _score_long(
         .withColumnsRenamed(MEASURES)
     )
     compared = lookup(
-        rows.withColumn("tolerancia", F.explode(F.lit(list(tolerances)))),
+        rows.withColumn("tolerancia", _each(tolerances)),
         materialize(averages),
         [ESTABLISHMENT, "tolerancia"],
     )
     amount, copies = F.col("total_facturas"), F.col(COPIES)
     unusable = _any_measure(lambda name: F.coalesce(name, F.lit(0)) == 0)
-    unstable = _any_measure(lambda name: _strays(F.col(name), F.col(name), name))
+    unstable = _any_measure(lambda name: _strays(F.col(name), F.col(name), F.col(MEASURES[name])))
     examined = compared.groupBy(ESTABLISHMENT, "tolerancia", *MEASURES.values()).agg(
         *totals,
         F.bool_or(unusable).alias("unusable"),

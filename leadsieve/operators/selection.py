@@ -75,8 +75,8 @@ def _is_excluded(rules: Rules) -> Column:
 
 def _with_reach(taxpayers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add ``reachable``. Persons are found through their own id; companies need a contact."""
-    listed = contacts.select(contact_key().alias("numero_ruc"), F.lit(True).alias("listed"))
-    joined = taxpayers.join(listed.distinct(), "numero_ruc", "left")
+    listed = contacts.select(contact_key().alias("numero_ruc")).distinct()
+    joined = taxpayers.join(listed.withColumn("listed", F.lit(True)), "numero_ruc", "left")
     reachable = is_person() | (is_company() & F.isnotnull("listed"))
     return joined.withColumn("reachable", reachable).drop("listed")
 
@@ -139,7 +139,7 @@ def funnel_counts(judged: DataFrame, billed: DataFrame) -> DataFrame:
 
     A taxpayer can bill and yet have no establishment, if all its ids began under another one.
     """
-    billing = billed.select("numero_ruc", F.lit(True).alias("bills")).distinct()
+    billing = billed.select("numero_ruc").distinct().withColumn("bills", F.lit(True))
     never_bills = (F.col("motivo") == "sin_establecimiento_activo") & F.isnull("bills")
     verdict = F.when(never_bills, "sin_facturacion").otherwise(F.col("motivo"))
 

@@ -58,11 +58,11 @@ def roll_up(processed: DataFrame, activities: DataFrame, rules: Rules = DEFAULT_
     A taxpayer is described by its establishment with the smallest id.
     """
     totals = processed.groupBy("numero_ruc").agg(
-        F.min_by(F.struct(*_INHERITED), "id_establecimiento").alias("first"),
+        *[F.min_by(name, "id_establecimiento").alias(name) for name in _INHERITED],
         F.floor(F.avg("precision")).cast("tinyint").alias("precision"),
         sum_or_zero("numero_facturas").alias("numero_facturas"),
         repeatable_sum(F.col("ingreso_estimado")).alias("ingreso_estimado"),
         F.avg("ticket_promedio").alias("ticket_promedio"),
     )
-    named = with_trade_name(totals.select("*", "first.*"), processed, ["id_establecimiento"], rules)
+    named = with_trade_name(totals, processed, ["id_establecimiento"], rules)
     return lookup(named, activities, "actividad_economica").select(schemas.TAXPAYER_BASE.names)

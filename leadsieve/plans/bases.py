@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadsieve import schemas
+from leadsieve.functions.keys import strict_key
 from leadsieve.operators import consolidation, selection
 from leadsieve.operators.consolidation import Extracts
 from leadsieve.operators.establishments import fill_incomes, score_establishments
@@ -53,12 +54,25 @@ def write_extracts(extracts: Extracts, backups: Location) -> None:
 
 
 def read_extracts(backups: Location) -> Extracts:
-    """Find the four extracts by name; one that is missing or has other columns is an error."""
+    """Find the four extracts by name; one that is missing or lacks a column is an error.
+
+    Databases often hold taxpayer numbers as text, so those are converted.
+    """
+
+    def read(name: str, key: str, schema: StructType) -> DataFrame:
+        (backups / name).require_complete()
+        rows = backups.spark.read.parquet((backups / name).path)
+        if dict(rows.dtypes).get(key, "bigint") != "bigint":
+            rows = rows.withColumn(key, strict_key(F.col(key)))
+        schemas.check_schema(rows.schema, schema, name)
+        return rows.select(schema.names)
+
+    revenue = schemas.columns_of(schemas.BALANCES, "ruc", "nombre", "descripcion_rama", "valor")
     reads = [
-        partial((backups / "informacion_general").read, schemas.GENERAL_INFO),
+        partial(read, "informacion_general", "numero_ruc", schemas.GENERAL_INFO),
         partial(read_months, backups / "facturacion"),
-        partial((backups / "balances").read, schemas.BALANCES),
-        partial((backups / "cedula_representantes").read, schemas.REPRESENTATIVES),
+        partial(read, "balances", "ruc", schemas.schema_of(**revenue)),
+        partial(read, "cedula_representantes", "numero_ruc", schemas.REPRESENTATIVES),
     ]
     return Extracts(*concurrently(backups.spark, reads))
 
@@ -69,6 +83,8 @@ class BaseBuild:
     A build stamps the folder when it starts and each stage when it has written it. Resuming reuses
     only stages with the current stamp, so neither a half-written stage nor a complete one left by
     an older build is ever taken for finished.
+
+    With ``backups_dir``, the extracts are taken from there rather than made from the raw tables.
     """
 
     def __init__(
@@ -77,12 +93,14 @@ class BaseBuild:
         data_dir: str,
         out_dir: str | None = None,
         rules: Rules = DEFAULT_RULES,
+        backups_dir: str | None = None,
     ) -> None:
         self.folder = output_folder(spark, out_dir)
         self.funnel = Funnel(spark, data_dir, rules)
         self.rules = rules
+        self.backups_dir = backups_dir
         self.reused: list[str] = []
-        self._parameters = {"datos": str(data_dir), "reglas": repr(rules)}
+        self._parameters = f"{data_dir}\n{backups_dir}\n{rules}"
         self._written: dict[str, DataFrame] = {}
 
     def run(self, until: str = PREVIEW, resume: bool = False) -> DataFrame:
@@ -98,7 +116,7 @@ class BaseBuild:
             CONTACTABLE: self._keep_contactable,
             PREVIEW: self._preview,
         }
-        wanted = list(STAGES)[: list(STAGES).index(until) + 1]
+        wanted = _stages_until(until)
         self._check_inputs(wanted)
         stamp = self._begin(resume)
         self.reused, self._written = [], {}
@@ -116,15 +134,15 @@ class BaseBuild:
             return self._written[stage]
         return read_base(self.folder, stage)
 
-    def inventory(self) -> DataFrame:
-        """The size of each stage of a finished build, and whether the last run reused it."""
+    def inventory(self, until: str = PREVIEW) -> DataFrame:
+        """The size of each stored stage, and whether the last run reused it."""
 
         def describe(order: int, stage: str) -> tuple:
             stored = read_base(self.folder, stage)
             return order, stage, stored.count(), len(stored.columns), stage in self.reused
 
-        spark = self.folder.spark
-        rows = concurrently(spark, [partial(describe, *stage) for stage in enumerate(STAGES, 1)])
+        spark, stages = self.folder.spark, enumerate(_stages_until(until), start=1)
+        rows = concurrently(spark, [partial(describe, *stage) for stage in stages])
         schema = "orden int, base string, filas bigint, columnas int, reutilizada boolean"
         return spark.createDataFrame(rows, schema)
 
@@ -135,22 +153,24 @@ class BaseBuild:
                 getattr(self.funnel.tables, table)
 
     def _begin(self, resume: bool) -> str:
-        parameters = json.dumps(self._parameters, ensure_ascii=False)
         stamp = _read_stamp(self.folder)
-        if not (resume and stamp.partition("\n")[2] == parameters):
-            stamp = f"{uuid.uuid4().hex}\n{parameters}"
+        if not (resume and stamp.partition("\n")[2] == self._parameters):
+            stamp = f"{uuid.uuid4().hex}\n{self._parameters}"
             (self.folder / _STAMP).write_text(stamp)
         return stamp
 
     def _consolidate(self) -> DataFrame:
-        backups = self.folder / "backups"
-        write_extracts(self.funnel.extracts, backups)
+        if self.backups_dir is None:
+            backups = self.folder / "backups"
+            write_extracts(self.funnel.extracts, backups)
+        else:
+            backups = Location(self.folder.spark, self.backups_dir)
         return store_consolidated(read_extracts(backups), self.folder)
 
     def _process(self) -> DataFrame:
         rows, profiles = consolidation.split_consolidated(self.read(CONSOLIDATED))
         scored = materialize(score_establishments(rows, profiles, self.rules))
-        return store_processed(scored, self.folder, self.rules)
+        return store_processed(fill_incomes(scored, self.rules), self.folder)
 
     def _filter(self) -> DataFrame:
         activities = self.funnel.tables.activities
@@ -171,6 +191,10 @@ class BaseBuild:
         return (self.folder / PREVIEW).store(preview)
 
 
+def _stages_until(last: str) -> list[str]:
+    return list(STAGES)[: list(STAGES).index(last) + 1]
+
+
 def _read_stamp(folder: Location) -> str:
     file = folder / _STAMP
     return file.read_text() if file.exists() else ""
@@ -188,9 +212,9 @@ def store_consolidated(extracts: Extracts, folder: Location) -> DataFrame:
     return (folder / CONSOLIDATED).store(consolidation.consolidate(extracts))
 
 
-def store_processed(scored: DataFrame, folder: Location, rules: Rules) -> DataFrame:
-    """Fill the missing incomes, write the processed base and report how many were filled."""
-    stored = (folder / PROCESSED).store(fill_incomes(scored, rules).select(STAGES[PROCESSED].names))
+def store_processed(establishments: DataFrame, folder: Location) -> DataFrame:
+    """Write the processed base and report how many of its incomes come from a median."""
+    stored = (folder / PROCESSED).store(establishments.select(STAGES[PROCESSED].names))
     filled = stored.where((F.col("precision") == 0) & F.isnotnull("ingreso_estimado"))
     folder.report(PROCESSED, ingresos_imputados=filled.count())
     return stored
@@ -221,8 +245,7 @@ def processed_base(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store one row per billing establishment with its precision level and estimated income."""
-    scored = Funnel(spark, data_dir, rules).scored
-    return store_processed(scored, output_folder(spark, out_dir), rules)
+    return store_processed(Funnel(spark, data_dir, rules).processed, output_folder(spark, out_dir))
 
 
 def taxpayer_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

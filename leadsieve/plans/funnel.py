@@ -61,13 +61,15 @@ class Funnel:
     @cached_property
     def scored(self) -> DataFrame:
         """The scored establishments, before unusable histories get an income."""
-        profiles = consolidation.site_profiles(self.extracts)
-        return materialize(score_establishments(self.billed_rows(), profiles, self.rules))
+        rows = materialize(self.billed_rows())
+        profiles = consolidation.site_profiles(self.general_info)
+        return materialize(score_establishments(rows, profiles, self.rules))
 
     @cached_property
     def establishments(self) -> DataFrame:
         """The processed base together with each establishment's ``ingreso_reportado``."""
-        return fill_incomes(self.scored, self.rules)
+        filled = fill_incomes(self.scored, self.rules)
+        return consolidation.with_taxpayer_details(filled, self.extracts)
 
     @cached_property
     def processed(self) -> DataFrame:

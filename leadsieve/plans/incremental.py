@@ -118,28 +118,28 @@ def _month_label() -> Column:
     return F.when(is_month, output_label(month)).otherwise("otros")
 
 
-def update_lead_base(stored: RevisedTable, leads: DataFrame, change_list: Location) -> DataFrame:
-    """Write how ``leads`` differ from the stored lead base, and merge those changes into it."""
-    changes = change_list.store(changes_between(stored.read(), leads, "numero_ruc"))
-    stored.add(apply_changes(stored.read(), changes, "numero_ruc"))
-    return changes
-
-
 def roll_base_forward(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Advance the stored lead base from last month's window to this one; tell who comes and goes."""
+    """Advance the stored lead base by a month, to the months of the rules; tell who comes and goes.
+
+    Each base is a revision numbered after its last month, such as 202602, so the one before stays
+    readable until the merge is complete. Last month's base is computed only if it isn't stored.
+    """
     folder = output_folder(spark, out_dir)
     stored = RevisedTable(folder / "base_vigente", schemas.LEAD_BASE)
     last_month = replace(rules, months=rules.months.shifted(-1))
-    _, leads = concurrently(
-        spark,
-        [
-            lambda: stored.add(Funnel(spark, data_dir, last_month).leads),
-            lambda: materialize(Funnel(spark, data_dir, rules).leads),
-        ],
-    )
-    return update_lead_base(stored, leads, folder / "cambios").select(
+    before, after = (int(period.months.last.replace("/", "")) for period in (last_month, rules))
+
+    def old_base() -> DataFrame:
+        if stored.location(before).is_complete():
+            return stored.location(before).read(stored.schema)
+        return stored.location(before).store(Funnel(spark, data_dir, last_month).leads)
+
+    old, new = concurrently(spark, [old_base, lambda: Funnel(spark, data_dir, rules).leads])
+    changes = (folder / "cambios" / str(after)).store(changes_between(old, new, "numero_ruc"))
+    stored.location(after).write(apply_changes(old, changes, "numero_ruc"))
+    return changes.select(
         "numero_ruc",
         "cambio",
         F.col("anterior.ingreso_estimado_2025").alias("ingreso_anterior"),

@@ -15,8 +15,8 @@ from leadsieve.session import concurrently, output_folder
 from leadsieve.sources.tables import Tables
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoices.latest_versions(Tables(spark, data_dir).invoices)
+def _sales(tables: Tables) -> DataFrame:
+    return invoices.latest_versions(tables.invoices, with_buyer=False)
 
 
 def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def billing_from_invoices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Work out and store the monthly billing summaries from the invoices themselves."""
-    summary = invoices.monthly_summary(_clean(spark, data_dir))
+    summary = invoices.monthly_summary(_sales(Tables(spark, data_dir)))
     target = output_folder(spark, out_dir) / "facturacion_reconstruida"
     return target.store(summary, output_label(F.col("periodo")))
 
@@ -55,18 +55,17 @@ def reconcile_invoices_billing(
 ) -> DataFrame:
     """Tell month by month whether the delivered summaries match the invoices."""
     tables = Tables(spark, data_dir)
-    clean = invoices.latest_versions(tables.invoices)
-    return invoices.compare_with_summaries(clean, tables.billing, months)
+    return invoices.compare_with_summaries(_sales(tables), tables.billing, months)
 
 
 def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each seller depends on anonymous sales and on its biggest buyer."""
-    return invoices.customer_profiles(_clean(spark, data_dir))
+    return invoices.customer_profiles(invoices.latest_versions(Tables(spark, data_dir).invoices))
 
 
 def daily_stable_average(spark: SparkSession, data_dir: str, percent: int = 20) -> DataFrame:
     """Give what each establishment takes on a typical trading day."""
-    return typical_daily_takings(_clean(spark, data_dir), percent)
+    return typical_daily_takings(_sales(Tables(spark, data_dir)), percent)
 
 
 def approx_distinct_buyers(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 # Labels as the taxpayer register and the financial statements spell them.
 NATURAL_PERSON = "PERSONA NATURAL"
@@ -114,5 +116,17 @@ class Rules:
         if not self.income_bands:
             raise ValueError("at least one income band is needed")
 
+    @classmethod
+    def from_json(cls, document: Mapping[str, Any]) -> Rules:
+        """Rules from parsed JSON, with months as ``[first, last]``, bands as ``[name, low, high]``."""
+        readers = {
+            "months": lambda ends: Months(*ends),
+            "income_bands": lambda bands: tuple(IncomeBand(*band) for band in bands),
+            "excluded_groups": tuple,
+            "stop_words": tuple,
+        }
+        converted = {name: read(document[name]) for name, read in readers.items() if name in document}
+        return cls(**{**document, **converted})
+
 
 DEFAULT_RULES = Rules()

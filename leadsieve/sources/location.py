@@ -148,6 +148,10 @@ class Location:
         check_schema(frame.schema, schema, self.path, exact=True)
         return frame
 
+    def read_output(self, label: str, schema: StructType) -> DataFrame:
+        """One labelled output. An output without rows has no folder, which is no error."""
+        return self.read_parts(filter(Location.exists, [self.output(label)]), schema)
+
     def read_parts(self, parts: Iterable[Location], schema: StructType) -> DataFrame:
         """The given Parquet folders inside this one as one table; no rows if there are none."""
         paths = [part.path for part in parts]

@@ -2,8 +2,8 @@
 
 Plain Parquet cannot be changed in place safely. Here an update writes the next folder,
 ``revision=N``, which readers take into account only once it is completely written. A stopped
-update is therefore invisible, and repeating it simply writes that folder again. Complete
-revisions are never altered or removed; ``superseded`` lists those that may be expired.
+update is therefore invisible, and repeating it simply writes that folder again. Older revisions
+are never removed here; ``superseded`` lists those that may be expired.
 """
 
 from __future__ import annotations

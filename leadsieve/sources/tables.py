@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadsieve import schemas
+from leadsieve.functions.months import MONTH_IN_NAME
 from leadsieve.session import concurrently
+from leadsieve.sources.delimited import read_delimited
+from leadsieve.sources.dimensions import read_activity_dimension
 from leadsieve.sources.key_lists import distinct_keys
 from leadsieve.sources.location import Location
 
+_MEMBER, _WRITTEN = "_member", "_written"
+
 
 class Tables:
     """The raw tables of one folder, each a Parquet file or folder named ``<table>.parquet``.
 
-    A table is opened on first use and checked against its declared schema.
+    A table is opened on first use and checked against its declared schema. Invoices and billing
+    may instead come as one table per month, ``<table>_YYYY_MM.parquet``, and the two dimensions
+    as ``<table>.csv``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
@@ -38,12 +46,15 @@ class Tables:
     @cached_property
     def invoices(self) -> DataFrame:
         """Single invoices, one row each time one is received."""
-        return self.read("facturas", schemas.INVOICES)
+        derived = {"tabla_origen": F.col(_MEMBER), "recibido_en": F.col(_WRITTEN)}
+        return self._stacked("facturas", schemas.INVOICES, derived)
 
     @cached_property
     def billing(self) -> DataFrame:
         """Billing summaries by establishment and month."""
-        return self.read("facturacion", schemas.BILLING_LOADS)
+        month = F.translate(F.regexp_extract(_MEMBER, MONTH_IN_NAME, 0), "_", "/")
+        derived = {"periodo": month, "cargado_en": F.col(_WRITTEN)}
+        return self._stacked("facturacion", schemas.BILLING_LOADS, derived)
 
     @cached_property
     def register(self) -> DataFrame:
@@ -78,28 +89,52 @@ class Tables:
     @cached_property
     def activities(self) -> DataFrame:
         """The activity dimension: each activity text with its commercial group."""
+        if not self._has("actividades.parquet") and self._has("actividades.csv"):
+            delivered = self.folder / "actividades.csv"
+            return read_activity_dimension(self.spark, delivered.path).drop("valida")
         return self.read("actividades", schemas.ACTIVITIES)
 
     @cached_property
     def taxonomy(self) -> DataFrame:
         """The two-level commercial taxonomy."""
+        if not self._has("categorias.parquet") and self._has("categorias.csv"):
+            return read_delimited(self.folder / "categorias.csv", schemas.TAXONOMY.names)
         return self.read("categorias", schemas.TAXONOMY)
 
     def keys(self, list_name: str) -> DataFrame:
         """The distinct keys (``clave``) of one stored key list."""
         return distinct_keys(self.key_lists.where(F.col("lista") == list_name))
 
-
-def read_family(folder: Location, pattern: str, schema: StructType) -> DataFrame:
+    def _has(self, name: str) -> bool:
+        return (self.folder / name).exists()
+
+    def _stacked(self, name: str, schema: StructType, derived: Mapping[str, Column]) -> DataFrame:
+        """The table itself, or its monthly tables with the ``derived`` columns that they lack."""
+        pattern = f"{name}_????_??.parquet"
+        if self._has(f"{name}.parquet") or not self.folder.names(pattern):
+            return self.read(name, schema)
+        stored = StructType([column for column in schema if column.name not in derived])
+        member = F.regexp_extract("_metadata.file_path", f".*/({name}_.{{7}})[.]parquet", 1)
+        return (
+            read_family(self.folder, pattern, stored, exact=False)
+            .withColumns({_MEMBER: member, _WRITTEN: F.col("_metadata.file_modification_time")})
+            .withColumns(dict(derived))
+            .select(schema.names)
+        )
+
+
+def read_family(
+    folder: Location, pattern: str, schema: StructType, exact: bool = True
+) -> DataFrame:
     """All Parquet tables in ``folder`` whose names match a glob pattern, as one table.
 
-    Each must have exactly the declared columns: Spark alone would fill a column that one
-    month lacks with nulls. No match gives no rows.
+    Each is checked against the schema, since Spark alone would fill a column that one month
+    lacks with nulls. No match gives no rows.
     """
 
     def check(member: Location) -> None:
         found = folder.spark.read.parquet(member.path).schema
-        schemas.check_schema(found, schema, member.path, exact=True)
+        schemas.check_schema(found, schema, member.path, exact)
 
     members = [folder / name for name in folder.names(pattern)]
     concurrently(folder.spark, [partial(check, member) for member in members])

@@ -12,7 +12,7 @@ from leadsieve.functions.months import within
 from leadsieve.operators.changes import billing_version
 from leadsieve.operators.joins import keyed
 from leadsieve.operators.scoring import ESTABLISHMENT, MEASURES, score_arrays
-from leadsieve.rules import BILLING_MONTHS, DEFAULT_RULES, Months, Rules
+from leadsieve.rules import DEFAULT_RULES, Rules
 from leadsieve.schemas import DOUBLE, LEVEL, LONG, TEXT, TIMESTAMP, schema_of
 from leadsieve.sources.location import Location
 from leadsieve.streaming.base import AggregateJob
@@ -73,11 +73,11 @@ class BandSignals(AggregateJob):
         self,
         folder: Location,
         thresholds: Sequence[int] = SIZE_THRESHOLDS,
-        months: Months = BILLING_MONTHS,
+        rules: Rules = DEFAULT_RULES,
     ) -> None:
         super().__init__(folder)
         self.thresholds = thresholds
-        self.months = months
+        self.months = rules.months
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
         amount = F.col("amount")

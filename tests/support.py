@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadsieve import schemas
+from leadsieve.sources.location import Location
 
 RAW_TABLES = {
     "facturas": schemas.INVOICES,
@@ -107,3 +112,45 @@ def _agree(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
     return value == other
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def figures(folder: Location, subject: str) -> dict:
+    """What a job reported."""
+    return json.loads((folder / "_informes" / f"{subject}.json").read_text())
+
+
+def data_files(folder: Location) -> set[Path]:
+    """The Parquet files in or below a folder. Their names change whenever they are rewritten."""
+    return set(Path(folder.path).rglob("*.parquet"))
+
+
+def run_side_by_side(spark: SparkSession, jobs: dict, data_dir: str) -> dict[str, Future]:
+    """The result of each job. Small jobs mostly wait, so running several at once saves minutes."""
+
+    def run(job) -> pa.Table:
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, job) for name, job in jobs.items()}
+
+
+def write_unfinished(rows: DataFrame, target: Location) -> None:
+    """Leave data without the marker of a finished write, as a stopped job does."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(target.path, mode="overwrite")
