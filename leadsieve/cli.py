@@ -47,7 +47,7 @@ _OPTIONS = {
     "rules": {"help": "JSON file of rules that replace the defaults"},
     "keys": {"nargs": "+", "help": "keys to filter by, or one .psv file of them"},
     "key-column": {"default": "numero_ruc", "help": "the column of keys in the .psv file"},
-    "save": {"help": "store the returned rows here as Parquet"},
+    "save": {"help": "new folder to store the returned rows in, as Parquet"},
     "only": {"help": "run just this extract"},
     "credentials": {"help": "file with the address and login of a MySQL database"},
     "jdbc-url": {"help": "address of any other database"},
@@ -108,7 +108,10 @@ def _run(options: argparse.Namespace) -> None:
     spark, job = build_session(), batch_jobs()[options.job]
     arguments = _arguments_for(job, spark, options, out_dir=options.out)
     result = job(spark, options.data, **arguments)
-    (Location(spark, options.save).store(result) if options.save else result).show(truncate=40)
+    if options.save:
+        result.write.parquet(options.save)
+        result = spark.read.parquet(options.save)
+    result.show(truncate=40)
 
 
 def _extract(options: argparse.Namespace) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A long literal array, built with one call to the JVM rather than one per value."""
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+
+
 def array_sum(values: Column, element_type: str = "double") -> Column:
     """The sum of an array, added from first to last."""
     return F.aggregate(values, F.lit(0).cast(element_type), lambda total, value: total + value)

@@ -1,7 +1,7 @@
 """Invent an activity dimension: group activity texts by their vocabulary and name the groups.
 
-Words that follow each other in the texts form a weighted graph. Starting from single words, two
-vocabularies merge when each is the other's closest and they meet far more often than chance
+Words that follow each other in the texts form a weighted graph. Starting from single words, a
+vocabulary joins its closest one if that is larger and the two meet far more often than chance
 would have it. When no such pair is left there are as few groups as the wording justifies. Each
 text then joins the one group that its words vote for; words shared with other trades count less.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.text import content_words, wording
 from leadsieve.operators.graphs import relabel
-from leadsieve.operators.joins import lookup
+from leadsieve.operators.joins import lookup, not_among
 from leadsieve.operators.ranking import top_per_group
 from leadsieve.session import materialize
 
@@ -94,26 +94,22 @@ def _merge_vocabularies(links: DataFrame, resolution: float) -> list[DataFrame]:
     merges = []
     while total:
         volumes = links.groupBy("source").agg(F.sum("weight").cast("double").alias("volume"))
-        weighed = lookup(lookup(links, volumes, "source"), volumes.toDF("target", "other"), "target")
+        weighed = lookup(links, volumes, "source")
+        weighed = lookup(weighed, volumes.toDF("target", "other"), "target")
         lift = F.col("weight") * float(total) / (F.col("volume") * F.col("other"))
-        pair = F.struct(
-            lift.alias("lift"),
-            F.greatest("source", "target").alias("node"),
-            F.least("source", "target").alias("into"),
-        )
-        mutual = materialize(
+        joins = (F.struct("volume", "source") < F.struct("other", "target")).alias("joins")
+        wishes = (
             weighed.where((F.col("source") != F.col("target")) & (lift >= resolution))
-            .groupBy("source")
-            .agg(F.max(pair).alias("closest"))
-            .groupBy("closest.node", "closest.into")
-            .count()
-            .where(F.col("count") == 2)
-            .drop("count")
+            .groupBy(F.col("source").alias("node"))
+            .agg(F.max(F.struct(lift, "other", "target", joins)).alias("closest"))
+            .where("closest.joins")
+            .select("node", F.col("closest.target").alias("into"))
         )
-        if mutual.isEmpty():
+        moves = materialize(not_among(wishes, "into", wishes.select("node")))
+        if moves.isEmpty():
             break
-        merges.append(mutual)
-        links = _stored_links(relabel(relabel(links, "source", mutual), "target", mutual))
+        merges.append(moves)
+        links = _stored_links(relabel(relabel(links, "source", moves), "target", moves))
     return merges
 
 

@@ -30,7 +30,7 @@ def propose_activity_types(activities: DataFrame, register: DataFrame) -> DataFr
         .groupBy(_TEXT)
         .agg(F.min("tipo_conocido").alias("tipo_conocido"))
         .withColumn("wording", wording(F.col(_TEXT)))
-        .withColumn("document", F.sha2("wording", 256))
+        .withColumn("document", F.sha2(F.concat_ws("|", "wording", F.isnull("tipo_conocido")), 256))
     )
     words = F.array_append(F.array_distinct(content_words(F.col("wording"))), _ANY_TEXT)
     documents = texts.groupBy("document", "wording").agg(

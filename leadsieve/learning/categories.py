@@ -71,8 +71,9 @@ def assign_categories(register: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def _stems(rows: DataFrame, text: str) -> DataFrame:
     """One row for each distinct word of a text: its ``stem`` and where it first stands (``at``)."""
     words = F.array_distinct(content_words(wording(F.col(text))))
-    exploded = rows.select("*", F.size(words).alias("size"), F.posexplode(words).alias("at", "word"))
-    return exploded.withColumn("stem", singular(F.col("word"))).drop("word")
+    listed = rows.withColumn("words", words).withColumn("size", F.size("words"))
+    each = listed.select(*rows.columns, "size", F.posexplode("words").alias("at", "stem"))
+    return each.withColumn("stem", singular(F.col("stem")))
 
 
 def _mentions(texts: DataFrame, text: str, entries: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def _mentions(texts: DataFrame, text: str, entries: DataFrame) -> DataFrame:
     )
     place = F.rank().over(Window.partitionBy(text).orderBy(F.desc("share"), "at"))
     best = hits.withColumn("place", place).where(F.col("place") == 1)
-    return best.groupBy(text).agg(F.sort_array(F.collect_list(F.struct(_MAIN, _SUB))).alias("options"))
+    options = F.sort_array(F.collect_list(F.struct(_MAIN, _SUB)))
+    return best.groupBy(text).agg(options.alias("options"))
 
 
 def _hints(rows: DataFrame, key: Sequence[str], text: str) -> DataFrame:

@@ -86,11 +86,13 @@ def predict_incomes(facts: DataFrame, known: DataFrame) -> DataFrame:
         outputCol="features",
         numFeatures=HASHED_FEATURES,
     )
-    encoded = hasher.transform(examples.withColumns({**numeric, "label": F.log("ingreso_conocido")}))
+    labelled = examples.withColumns({**numeric, "label": F.log("ingreso_conocido")})
+    encoded = hasher.transform(labelled)
     folds = [partial(_predict_fold, encoded, number) for number in range(FOLDS)]
     predicted = reduce(DataFrame.union, concurrently(facts.sparkSession, folds))
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LOG_INCOME))
-    return predicted.select("numero_ruc", "ingreso_conocido", F.exp(bounded).alias("ingreso_predicho"))
+    income = F.exp(bounded).alias("ingreso_predicho")
+    return predicted.select("numero_ruc", "ingreso_conocido", income)
 
 
 def _log_or_zero(name: str) -> Column:

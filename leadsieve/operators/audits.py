@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.aggregates import sum_or_zero
+from leadsieve.functions.keys import parse_key
 from leadsieve.operators.consolidation import SITE, prepare_billing
 from leadsieve.operators.joins import keyed, lookup, not_among
 from leadsieve.operators.selection import in_income_band, is_company, is_person, is_small_business
@@ -38,6 +39,7 @@ def integrity_checks(
     income = F.col("ingreso_estimado")
     repeated = F.count_if(F.col("count") > 1)
     plausible_length = F.col("num_periodos").between(1, len(rules.months))
+    in_band = in_income_band(income, rules)
     checks = [
         (processed.groupBy("id_establecimiento").count(), {"id_repetido": repeated}),
         (
@@ -54,7 +56,7 @@ def integrity_checks(
             segment,
             {
                 "persona_no_rimpe": F.count_if(is_person() & ~is_small_business()),
-                "sociedad_fuera_de_banda": F.count_if(is_company() & ~in_income_band(income, rules)),
+                "sociedad_fuera_de_banda": F.count_if(is_company() & ~in_band),
                 "base_vacia": (F.count("*") == 0).cast("bigint"),
             },
         ),
@@ -155,6 +157,39 @@ def orphans(billing: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def wandering_ids(billing: DataFrame) -> DataFrame:
+    """For each id that bills under several sites: each site, when, and for how much."""
+    stays = (
+        keyed(billing, ["id_establecimiento", "numero_ruc", "codigo_establecimiento"])
+        .groupBy("id_establecimiento", "numero_ruc", "codigo_establecimiento")
+        .agg(
+            F.min("periodo").alias("desde"),
+            F.max("periodo").alias("hasta"),
+            sum_or_zero("total_facturas").alias("monto"),
+        )
+    )
+    wanderers = stays.groupBy("id_establecimiento").count().where(F.col("count") > 1)
+    return lookup(stays, wanderers, "id_establecimiento", "left_semi")
+
+
+def key_list_health(lists: DataFrame, known: DataFrame) -> DataFrame:
+    """Per list: its lines, and how many are junk, repeats, keys, and keys not among ``known``."""
+    key, lines = F.col("clave"), F.col("count")
+    spelled = lists.groupBy("lista", parse_key(F.col("valor")).alias("clave")).count()
+    known = known.toDF("clave").distinct().withColumn("known", F.lit(True))
+    return (
+        lookup(spelled, known, "clave")
+        .groupBy("lista")
+        .agg(
+            F.sum(lines).alias("lineas"),
+            sum_or_zero(F.when(key.isNull(), lines)).alias("ilegibles"),
+            sum_or_zero(F.when(key.isNotNull(), lines - 1)).alias("repetidas"),
+            F.count(key).alias("claves"),
+            F.count_if(key.isNotNull() & F.isnull("known")).alias("desconocidas"),
+        )
+    )
+
+
 def compare_registers(register: DataFrame, cadastre: DataFrame) -> DataFrame:
     """Per taxpayer: which registers have it, and on which facts any two of their rows agree.
 
@@ -180,9 +215,10 @@ def compare_registers(register: DataFrame, cadastre: DataFrame) -> DataFrame:
     presence = (
         F.when(~in_cadastre, "solo_registro").when(~in_register, "solo_catastro").otherwise("ambos")
     )
+    in_both = in_register & in_cadastre
     agreed = F.col("in_register") & F.col("in_cadastre") & (F.col("value") != "")
     agreements = [
-        F.when(in_register & in_cadastre, F.count_if(agreed & (F.col("fact") == at)) > 0).alias(name)
+        F.when(in_both, F.count_if(agreed & (F.col("fact") == at)) > 0).alias(name)
         for at, name in enumerate(SHARED_FACTS)
     ]
     return stated.groupBy("numero_ruc").agg(presence.alias("presencia"), *agreements)

@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve import schemas
 from leadsieve.functions.aggregates import least_row
 from leadsieve.functions.keys import representative_id, whole_number
-from leadsieve.operators.joins import left_join_many, lookup
+from leadsieve.operators.joins import left_join_many, lookup, padded
 from leadsieve.operators.scoring import COPIES, ESTABLISHMENT
 
 # A site is an establishment as the register names it.
@@ -55,10 +55,14 @@ def prepare_billing(billing: DataFrame) -> DataFrame:
 def consolidate(extracts: Extracts) -> DataFrame:
     """The consolidated base. Billing is joined last, so the wide result is never shuffled."""
     info = extracts.general_info
-    represented = _with_representative(info, extracts.representatives)
-    balances, billing = prepare_balances(extracts.balances), prepare_billing(extracts.billing)
-    described = left_join_many(represented, balances, info.select("numero_ruc"))
-    billed = left_join_many(described, billing, info.select(*SITE))
+    balances = padded(prepare_balances(extracts.balances), info.select("numero_ruc"))
+    details = lookup(balances, extracts.representatives.select("numero_ruc", _PERSON), "numero_ruc")
+    described = lookup(info, details, "numero_ruc", "inner", nulls_match=True)
+    billed = left_join_many(
+        described.withColumn(_PERSON, _representative()),
+        prepare_billing(extracts.billing),
+        info.select(*SITE),
+    )
     return billed.select(schemas.CONSOLIDATED_BASE.names)
 
 
@@ -90,7 +94,8 @@ def with_taxpayer_details(rows: DataFrame, extracts: Extracts) -> DataFrame:
     """
     balances = prepare_balances(extracts.balances)
     revenue = balances.groupBy("numero_ruc").agg(F.min(_REVENUE).alias(_REVENUE))
-    return lookup(_with_representative(rows, extracts.representatives), revenue, "numero_ruc")
+    declared = lookup(rows, extracts.representatives.select("numero_ruc", _PERSON), "numero_ruc")
+    return lookup(declared.withColumn(_PERSON, _representative()), revenue, "numero_ruc")
 
 
 def split_consolidated(consolidated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,12 +111,25 @@ def malformed_representatives(representatives: DataFrame) -> DataFrame:
     return representatives.where(F.isnotnull(_PERSON) & whole_number(F.col(_PERSON)).isNull())
 
 
+def representative_origins(general_info: DataFrame, representatives: DataFrame) -> DataFrame:
+    """The representative's id that consolidation gives each taxpayer and type, and its origin."""
+    declared = F.col(_PERSON)
+    origin = (
+        F.when(whole_number(declared).isNotNull(), "declarada")
+        .when(_representative().isNotNull(), "derivada")
+        .when(declared.isNotNull(), "no_numerica")
+        .otherwise("desconocida")
+    )
+    taxpayers = general_info.select("numero_ruc", "tipo_contribuyente").distinct()
+    return lookup(taxpayers, representatives, "numero_ruc").select(
+        *taxpayers.columns, _representative().alias(_PERSON), origin.alias("origen")
+    )
+
+
 def _least_per_site(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     least = rows.groupBy(*SITE).agg(least_row(*columns).alias("least"))
     return least.select(*SITE, *[f"least.{name}" for name in columns])
 
 
-def _with_representative(rows: DataFrame, representatives: DataFrame) -> DataFrame:
-    person = representative_id(F.col(_PERSON), F.col("tipo_contribuyente"), F.col("numero_ruc"))
-    declared = representatives.select("numero_ruc", _PERSON)
-    return lookup(rows, declared, "numero_ruc").withColumn(_PERSON, person)
+def _representative() -> Column:
+    return representative_id(F.col(_PERSON), F.col("tipo_contribuyente"), F.col("numero_ruc"))

@@ -54,7 +54,8 @@ def consolidated_coverage(
     filings = _ever_filled(prepare_balances(balances), ("numero_ruc",), "filings")
     contacts = contact_details.withColumnsRenamed({name: f"has_{name}" for name in CONTACT_DETAILS})
     sites = _ever_filled(general_info, SITE, "versions")
-    sites = lookup(lookup(sites, filings.drop("has_numero_ruc"), "numero_ruc"), contacts, "numero_ruc")
+    sites = lookup(sites, filings.drop("has_numero_ruc"), "numero_ruc")
+    sites = lookup(sites, contacts, "numero_ruc")
 
     copies = F.col("versions") * F.coalesce("filings", F.lit(1))
     flags = [f"has_{name}" for names in DESCRIPTIVE_GROUPS.values() for name in names]
@@ -108,7 +109,7 @@ def segment_coverage(segment: DataFrame) -> DataFrame:
 
 
 def billing_coverage(general_info: DataFrame, billing: DataFrame) -> DataFrame:
-    """One row: how many taxpayers have establishments with an id, and how many have some without."""
+    """One row: how many taxpayers have establishments with an id, and how many some without."""
     sites = general_info.select(*SITE).distinct()
     ids = prepare_billing(billing).select(*SITE, ESTABLISHMENT).distinct()
     taxpayer, has_id = F.col("numero_ruc"), F.isnotnull(ESTABLISHMENT)

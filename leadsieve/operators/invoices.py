@@ -58,6 +58,18 @@ def invalid_rows(invoices: DataFrame) -> DataFrame:
     return validated(invoices).where(F.isnotnull("motivo")).drop("fecha")
 
 
+def defects_by_source(invoices: DataFrame) -> DataFrame:
+    """Per source table and defect: the rows, their amount and their share of the table."""
+    rows = F.col("filas")
+    return (
+        validated(invoices)
+        .groupBy("tabla_origen", "motivo")
+        .agg(F.count("*").alias("filas"), F.sum("total").cast(MONEY_SUM).alias("total"))
+        .withColumn("proporcion", rows / F.sum(rows).over(Window.partitionBy("tabla_origen")))
+        .where(F.isnotnull("motivo"))
+    )
+
+
 def latest_versions(invoices: DataFrame, with_buyer: bool = True) -> DataFrame:
     """The clean invoices: of the usable rows of each invoice, the one received last.
 

@@ -51,15 +51,19 @@ def not_among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return lookup(rows, values.toDF(column).distinct(), column, "left_anti")
 
 
+def padded(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table`` without its null keys, plus an empty row for each of the ``keys`` that it lacks."""
+    on = keys.columns
+    table = keyed(table, on)
+    lacking = keys.distinct().join(table.select(on).distinct(), on, "left_anti")
+    return table.unionByName(lacking, allowMissingColumns=True)
+
+
 def left_join_many(rows: DataFrame, table: DataFrame, row_keys: DataFrame) -> DataFrame:
     """A left join in which a key may be hot on either side.
 
-    Spark can split only the left side of a left join, but both sides of an inner join. So
-    ``table`` gets an empty row for each key that it lacks and the join becomes an inner one.
-    ``row_keys`` has the key columns of ``rows``, from wherever they are cheapest to read.
+    Spark can split only the left side of a left join, but both sides of an inner join, which is
+    what the join becomes once ``table`` is ``padded``. ``row_keys`` has the key columns of
+    ``rows``, from wherever they are cheapest to read.
     """
-    on = row_keys.columns
-    table = keyed(table, on)
-    lacking = row_keys.distinct().join(table.select(on).distinct(), on, "left_anti")
-    padded = table.unionByName(lacking, allowMissingColumns=True)
-    return lookup(rows, padded, on, "inner", nulls_match=True)
+    return lookup(rows, padded(table, row_keys), row_keys.columns, "inner", nulls_match=True)

@@ -47,16 +47,18 @@ def stable_runs(
             total_before=F.col("mass"),
         )
     )
-    searches = materialize(
-        _middle_values(ranked).withColumn("tolerancia", F.explode(F.lit(list(tolerances))))
+    sizes = materialize(
+        ranked.groupBy("series").agg(F.sum("copies").alias("size"), F.max("rank").alias("rank"))
     )
+    each_tolerance = F.explode(F.lit(list(tolerances))).alias("tolerancia")
 
     root = F.struct(F.lit(0).cast("bigint").alias("block"))
-    cells = searches.select(*_SEARCH, root.alias("head"), root.alias("tail"))
-    last_rank = ranked.agg(F.max("rank")).first()[0] or 1
+    cells = sizes.select("series", each_tolerance, root.alias("head"), root.alias("tail"))
+    last_rank = sizes.agg(F.max("rank")).first()[0] or 1
     for shift in reversed(range(0, last_rank.bit_length(), _BRANCH_BITS)):
         cells = _contenders(materialize(_split(cells, _sub_blocks(ranked, shift))), test)
 
+    searches = _middle_values(ranked, sizes).select("*", each_tolerance)
     return searches.join(_longest_runs(cells, test), _SEARCH, "left").select(
         *_SEARCH,
         "size",
@@ -65,9 +67,8 @@ def stable_runs(
     )
 
 
-def _middle_values(ranked: DataFrame) -> DataFrame:
+def _middle_values(ranked: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each series' size and upper middle value."""
-    sizes = ranked.groupBy("series").agg(F.sum("copies").alias("size"))
     offset = F.shiftright("size", 1) - F.col("count_before")
     return (
         lookup(ranked, sizes, "series")

@@ -12,6 +12,7 @@ from leadsieve.operators.selection import contact_key
 from leadsieve.rules import BILLING_MONTHS, Months
 
 MAX_PHONE = 10**15
+_CHANNELS = (("telefono", "email"), ("telefono_representante", "email_representante"))
 
 # Each tax flag as the cadastre names it (S or N), with its name in the register (SI or NO).
 TAX_FLAGS = {
@@ -37,7 +38,7 @@ def contact_sheet(leads: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every lead with the sorted lists of its distinct usable phones and mail addresses."""
     channels = [
         F.struct(usable_phone(F.col(phone)).alias("phone"), usable_mail(F.col(mail)).alias("mail"))
-        for phone, mail in (("telefono", "email"), ("telefono_representante", "email_representante"))
+        for phone, mail in _CHANNELS
     ]
     lists = (
         contacts.select(contact_key().alias("numero_ruc"), F.inline(F.array(*channels)))
@@ -49,7 +50,8 @@ def contact_sheet(leads: DataFrame, contacts: DataFrame) -> DataFrame:
         "numero_ruc",
         "razon_social",
         "nombre_comercial",
-        *[F.sort_array(F.coalesce(name, F.array())).alias(name) for name in ("telefonos", "correos")],
+        F.sort_array(F.coalesce("telefonos", F.array())).alias("telefonos"),
+        F.sort_array(F.coalesce("correos", F.array())).alias("correos"),
     )
 
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadsieve.functions.arrays import doubles
 from leadsieve.operators.joins import lookup
 from leadsieve.session import materialize
 
@@ -66,7 +67,7 @@ def _narrowed(brackets: DataFrame, values: DataFrame) -> DataFrame:
     """Shrink each bracket to the steps around its quantile, with a spare step on both sides."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     inside = (value > low) & (value < high)
-    grid = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
+    grid = doubles(step / _STEPS for step in range(_STEPS + 1))
     measured = (
         lookup(values, brackets, "group", "inner")
         .groupBy(brackets.columns)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadsieve.operators.joins import lookup
 from leadsieve.session import materialize
 
 
@@ -30,9 +29,9 @@ def top_per_group(
 def totals_before(rows: DataFrame, group: str, order: str, **amounts: Column) -> DataFrame:
     """Add, for each named amount, its sum over the group's earlier rows.
 
-    ``order`` must be unique within a group. Groups are cut into ordered slices of even size;
-    each slice is summed on its own and offset by the totals of the slices before it. The cuts
-    come from a sample, so they are stored before both uses to keep retried tasks consistent.
+    ``group`` is never null and ``order`` is unique within it. Groups are cut into ordered slices
+    of even size; each is summed on its own and offset by the totals of the slices before it. The
+    cuts come from a sample, so they are stored before both uses to keep retried tasks consistent.
     """
     sliced = materialize(
         rows.repartitionByRange(group, order).withColumns(
@@ -52,6 +51,6 @@ def totals_before(rows: DataFrame, group: str, order: str, **amounts: Column) ->
         .select(*piece, *[earlier(name, [group], "_slice").alias(f"_{name}") for name in amounts])
     )
     local = sliced.withColumns({name: earlier(name, piece, order) for name in amounts})
-    return lookup(local, offsets, piece).select(
+    return local.join(offsets, piece).select(
         *rows.columns, *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in amounts]
     )

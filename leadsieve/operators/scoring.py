@@ -99,24 +99,22 @@ def score_arrays(
         too_wide = F.array_max(values) > F.array_min(values) * widest_spread(tolerance)
         return too_wide | let(average(values), lambda typical: strays(values, typical))
 
+    def has_hole(measure: str) -> Column:
+        return (F.size(measure) < F.col("num_periodos")) | F.array_contains(measure, 0.0)
+
     # Grades rarely need the averages of the other two measures. They search for them on demand,
     # and the columns that hold them are pruned from every plan that doesn't return them.
-    examined = (
-        histories.withColumn("tolerancia", _each(tolerances or [rules.tolerance]))
-        .withColumns({"promedio_total": average(amounts), "averages": F.transform(others, average)})
-        .withColumns(
-            {
-                "promedio_facturas": F.col("averages")[0],
-                "promedio_ticket": F.col("averages")[1],
-                "unusable": _any_measure(
-                    lambda name: (F.size(name) < F.col("num_periodos")) | F.array_contains(name, 0.0)
-                ),
-                "unstable": strays(amounts, F.col("promedio_total")) | F.exists(others, is_unstable),
-                "ingreso_estimado": array_sum(F.transform(amounts, _lifted)),
-                "meses_corregidos": F.size(F.filter(amounts, is_low_month)),
-            }
-        )
-    )
+    averages = {"promedio_total": average(amounts), "averages": F.transform(others, average)}
+    findings = {
+        "promedio_facturas": F.col("averages")[0],
+        "promedio_ticket": F.col("averages")[1],
+        "unusable": _any_measure(has_hole),
+        "unstable": strays(amounts, F.col("promedio_total")) | F.exists(others, is_unstable),
+        "ingreso_estimado": array_sum(F.transform(amounts, _lifted)),
+        "meses_corregidos": F.size(F.filter(amounts, is_low_month)),
+    }
+    trials = histories.withColumn("tolerancia", _each(tolerances or [rules.tolerance]))
+    examined = trials.withColumns(averages).withColumns(findings)
     return _graded(examined.drop("averages", *MEASURES), rules)
 
 

@@ -4,15 +4,16 @@ Company names are short and full of the same words, so the matching pairs alone
 in number. Short names are therefore never paired: two of them match exactly if they share a large
 enough subset of their words, and counting names per subset gives both the best match and, by
 inclusion and exclusion, the number of matches. The few names that don't suit this, being long or
-one of several of the same owner, are paired through their rarest words and then verified (Xiao,
-Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008).
+one of several of the same owner, have their near-copies folded together and are then compared
+through their rarest words (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
+detection", WWW 2008).
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.operators.joins import lookup
@@ -21,6 +22,8 @@ from leadsieve.session import materialize
 MIN_SIMILARITY = Fraction(3, 5)
 # Names of up to this many words are matched through their subsets.
 MAX_SHORT_WORDS = 8
+# A word is rare if at most this many known names use it. Neither limit affects the result.
+MAX_RARE_USES = 32
 
 
 def word_set(name: Column) -> Column:
@@ -35,6 +38,7 @@ def match_names(
     known: DataFrame,
     threshold: Fraction = MIN_SIMILARITY,
     max_short_words: int = MAX_SHORT_WORDS,
+    max_rare_uses: int = MAX_RARE_USES,
 ) -> DataFrame:
     """Find the owners of known names that are at least ``threshold`` similar to each wanted one.
 
@@ -52,18 +56,18 @@ def match_names(
         lookup(names, spellings, "owner").select("owner", "words", plain.alias("plain"))
     )
 
-    # For any one query the two ways look at different owners, so their counts add up.
     counted = _by_subsets(queries.where("plain"), names.where("plain"), threshold, max_short_words)
-    paired = _by_rare_words(queries, names, threshold, max_short_words)
-    matches = (
-        counted.unionByName(paired)
-        .groupBy("words")
-        .agg(
-            F.min(F.struct(-F.col("similarity"), "owner"))["owner"].alias("owner"),
-            F.max("similarity").alias("similarity"),
-            F.sum("candidates").alias("candidates"),
-        )
+    # Left over are all queries against the other names, and long queries against plain names.
+    lanes = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("plain"))))
+    suits_long_queries = size >= _at_least(threshold, F.lit(max_short_words + 1))
+    compared = _by_words(
+        queries.select("words", lanes.alias("lane")),
+        names.where(~F.col("plain") | suits_long_queries).withColumnRenamed("plain", "lane"),
+        threshold,
+        max_rare_uses,
     )
+    # For any one query the two ways look at different owners, so their counts add up.
+    matches = _best(counted.unionByName(compared), "words")
     return lookup(wanted, matches, "words").fillna({"candidates": 0})
 
 
@@ -116,49 +120,102 @@ def _by_subsets(
     )
 
 
-def _by_rare_words(
-    queries: DataFrame, names: DataFrame, threshold: Fraction, max_short_words: int
+def _by_words(
+    queries: DataFrame, names: DataFrame, threshold: Fraction, max_rare_uses: int
 ) -> DataFrame:
-    """Match wherever the query or the name isn't plain. ``plain`` says which names are meant."""
-    size = F.size("words")
-    digest = F.unhex(F.sha2(F.array_join("words", " "), 256))
-    queries = queries.withColumn("digest", digest)
-    reaches_long_queries = size >= _at_least(threshold, F.lit(max_short_words + 1))
-    names = names.where(~F.col("plain") | reaches_long_queries).withColumn("digest", digest)
-    distinct_names = names.drop("owner").distinct()
-    rarity = distinct_names.select(F.explode("words").alias("word")).groupBy("word").count()
-
-    def signatures(side: DataFrame, is_query: bool) -> DataFrame:
-        """Two matching names share a rare word; the shorter one needs to offer fewer."""
-        place = F.row_number().over(Window.partitionBy("digest", "plain").orderBy("count", "word"))
-        words = side.select("digest", "plain", size.alias("size"), F.explode("words").alias("word"))
-        own_size = F.col("size")
-        least_overlap = F.when(
-            F.col("query_is_shorter") == is_query, _needed_overlap(threshold, 2 * own_size)
-        ).otherwise(_at_least(threshold, own_size))
-        return (
-            lookup(words, rarity, "word")
-            .withColumn("place", place)
-            .withColumn("query_is_shorter", F.explode(F.lit([True, False])))
-            .where(F.col("place") <= own_size - least_overlap + 1)
-            .select("digest", "plain", "word", "query_is_shorter")
-        )
+    """Match the queries and names that agree in ``lane``, whatever their length.
 
-    probes = signatures(queries, is_query=True).withColumn(
-        "plain", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("plain"))))
+    Those that share a rare word are paired, which gives each word few pairs. For all others only
+    the common words and the length matter, so near-copies are compared once, as one ``kind``.
+    """
+    uses = names.select(F.explode("words").alias("word")).groupBy("word").count()
+    common = materialize(uses.where(F.col("count") > max_rare_uses))
+    queries, names = (materialize(_with_kind(side, common)) for side in (queries, names))
+    names = names.withColumnsRenamed({"words": "name_words", "size": "name_size"})
+
+    def rare_words(words: str) -> Column:
+        return F.explode(F.array_except(words, "core")).alias("word")
+
+    paired = lookup(
+        queries.select("words", "size", "kind", "lane", rare_words("words")),
+        names.select("name_words", "name_size", "owner", "lane", rare_words("name_words")),
+        ["word", "lane"],
+        "inner",
+    )
+    paired = _verified(paired, "words", "name_words", threshold)
+    paired = paired.groupBy("words", "kind", "owner").agg(F.max("similarity").alias("similarity"))
+
+    of_kind = materialize(_owners_by_kind(queries, names, threshold))
+    counted = of_kind.select("kind", "owner", F.lit(0).alias("candidates"))
+    paired = lookup(paired, counted, ["kind", "owner"]).fillna({"candidates": 1})
+    summaries = _best(of_kind.withColumn("candidates", F.lit(1)), "kind")
+    inherited = lookup(queries.select("words", "kind").distinct(), summaries, "kind", "inner")
+    return paired.unionByName(inherited).drop("kind")
+
+
+def _with_kind(names: DataFrame, common: DataFrame) -> DataFrame:
+    """Add ``size``, the common words (``core``, rarest first) and a digest of both (``kind``)."""
+    keyed = names.withColumn("digest", _digest(F.col("words")))
+    words = keyed.select("digest", F.explode("words").alias("word"))
+    cores = (
+        lookup(words, common, "word", "inner")
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_set(F.struct("count", "word")))["word"].alias("core"))
     )
-    index = signatures(distinct_names, is_query=False).withColumnRenamed("digest", "name")
-    pairs = lookup(probes, index, ["plain", "word", "query_is_shorter"], "inner")
-    pairs = pairs.select("digest", "name", "plain").distinct()
-    owners = names.withColumnsRenamed({"digest": "name", "words": "name_words"})
-    pairs = lookup(pairs, queries.drop("plain"), "digest", "inner")
-    pairs = lookup(pairs, owners, ["name", "plain"], "inner")
-
-    shared = F.size(F.array_intersect("words", "name_words"))
-    both_sizes = size + F.size("name_words")
     return (
-        pairs.where(shared >= _needed_overlap(threshold, both_sizes))
-        .groupBy("words", "owner")
-        .agg(F.max(shared / (both_sizes - shared)).alias("similarity"))
-        .withColumn("candidates", F.lit(1))
+        lookup(keyed, cores, "digest")
+        .withColumns({"core": F.coalesce("core", F.array()), "size": F.size("words")})
+        .withColumn("kind", _digest(F.col("size"), F.col("core")))
+        .drop("digest")
+    )
+
+
+def _owners_by_kind(queries: DataFrame, names: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each kind of query, the owners that match it through common words alone."""
+
+    def offers(kinds: DataFrame, size: str, core: str, is_query: bool) -> DataFrame:
+        """Two matching names share one of their rarest words; the shorter needs to offer fewer."""
+        overlap = F.when(
+            F.col("query_is_shorter") == is_query, _needed_overlap(threshold, 2 * F.col(size))
+        ).otherwise(_at_least(threshold, F.col(size)))
+        rarest = F.slice(core, 1, F.greatest(F.size(core) - overlap + 1, F.lit(0)))
+        either = F.explode(F.lit([True, False]))
+        both_ways = kinds.distinct().withColumn("query_is_shorter", either)
+        return both_ways.withColumn("word", F.explode(rarest))
+
+    names = names.withColumnsRenamed({"kind": "name_kind", "core": "name_core"})
+    asked = queries.select("kind", "lane", "size", "core")
+    known = names.select("name_kind", "lane", "name_size", "name_core")
+    pairs = lookup(
+        offers(asked, "size", "core", is_query=True),
+        offers(known, "name_size", "name_core", is_query=False),
+        ["word", "lane", "query_is_shorter"],
+        "inner",
     )
+    matching = _verified(pairs, "core", "name_core", threshold)
+    matching = matching.select("kind", "name_kind", "lane", "similarity").distinct()
+    owners = names.select("name_kind", "lane", "owner").distinct()
+    return (
+        lookup(matching, owners, ["name_kind", "lane"], "inner")
+        .groupBy("kind", "owner")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+
+
+def _verified(pairs: DataFrame, words: str, name_words: str, threshold: Fraction) -> DataFrame:
+    shared = F.size(F.array_intersect(words, name_words))
+    both_sizes = F.col("size") + F.col("name_size")
+    matching = pairs.where(shared >= _needed_overlap(threshold, both_sizes))
+    return matching.withColumn("similarity", shared / (both_sizes - shared))
+
+
+def _best(matches: DataFrame, key: str) -> DataFrame:
+    return matches.groupBy(key).agg(
+        F.min(F.struct(-F.col("similarity"), "owner"))["owner"].alias("owner"),
+        F.max("similarity").alias("similarity"),
+        F.sum("candidates").alias("candidates"),
+    )
+
+
+def _digest(*parts: Column) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(" ", *parts), 256))

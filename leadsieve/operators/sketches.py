@@ -5,36 +5,59 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadsieve.functions.arrays import doubles
 from leadsieve.functions.keys import buyer_id
-from leadsieve.schemas import TEXT
 
 # HyperLogLog with 2**14 registers: at most 16 KiB a sketch, 0.8% standard error.
 HLL_BITS = 14
-# A quantile's rank is off by at most one part in this many.
+# A quantile sketch's ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
+_MARKS = 200
 # Counters for frequent values; a count is off by less than 4 / TRACKED_VALUES of all rows.
 TRACKED_VALUES = 10_000
 
 
 def sketch_quantiles(
-    rows: DataFrame, group: str, column: str, quantiles: Mapping[str, float]
+    rows: DataFrame, group: str, column: str, copies: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Approximate quantiles for each group and (``es_total``) for all rows, in one pass."""
-    marks = F.percentile_approx(column, list(quantiles.values()), QUANTILE_ACCURACY)
-    summary = (
+    """Approximate quantiles for each group and (``es_total``) for all rows, in one pass.
+
+    A row counts ``copies`` times, but Spark's sketch takes no weights. So the row enters one
+    sketch for each binary digit of its weight, and evenly spaced marks from those few sketches
+    are combined by weight. Ranks are off by less than half a percent.
+    """
+    is_total, size = F.col("es_total"), F.col("size")
+    digits = F.sequence(F.lit(0), F.floor(F.log2(F.col(copies) * 1.5)).cast("int"))
+    grid = doubles([(mark + 0.5) / _MARKS for mark in range(_MARKS)])
+    sketched = (
         rows.where(F.isnotnull(column))
-        .rollup(group)
+        .withColumn("digit", F.explode(digits))
+        .where(F.getbit(copies, "digit") == 1)
+        .groupingSets([[group, "digit"], ["digit"]], group, "digit")
         .agg(
             (F.grouping(group) == 1).alias("es_total"),
-            F.count("*").alias("filas"),
-            marks.alias("marks"),
+            F.count("*").alias("size"),
+            F.percentile_approx(column, grid, QUANTILE_ACCURACY).alias("marks"),
         )
     )
-    named = [F.col("marks")[at].alias(name) for at, name in enumerate(quantiles)]
-    return summary.select("es_total", group, "filas", *named)
+    stands_for = F.call_function("shiftleft", size, F.col("digit")).cast("decimal(20,0)")
+    weights = (
+        sketched.withColumn("mark", F.explode("marks"))
+        .groupBy(is_total, group, "mark")
+        .agg(F.sum(stands_for).alias("weight"))
+    )
+    whole = Window.partitionBy(is_total, group)
+    rank = F.sum("weight").over(whole.orderBy("mark")) / F.sum("weight").over(whole)
+    reached = [F.min(F.when(F.col("rank") >= q, F.col("mark"))) for q in quantiles.values()]
+    return (
+        weights.withColumn("rank", rank)
+        .groupBy(is_total, group)
+        .agg((F.sum("weight") / _MARKS).cast("bigint"), *reached)
+        .toDF("es_total", group, "filas", *quantiles)
+    )
 
 
 def sketch_buyers(invoices: DataFrame) -> DataFrame:
@@ -57,21 +80,19 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     Values are hashed first, which makes null and empty text count like any other value.
     """
-    profiles = [
-        F.struct(
-            F.lit(field.name).alias("columna"),
+
+    def profile(name: str, kind: str) -> Column:
+        is_empty = F.col(name) == "" if kind == "string" else F.lit(False)
+        return F.struct(
+            F.lit(name).alias("columna"),
             F.count("*").alias("filas"),
-            F.count_if(F.isnull(field.name)).alias("nulos"),
-            F.count_if(F.col(field.name) == "" if field.dataType == TEXT else F.lit(False)).alias(
-                "vacios"
-            ),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(field.name), HLL_BITS)).alias(
-                "distintos"
-            ),
+            F.count_if(F.isnull(name)).alias("nulos"),
+            F.count_if(is_empty).alias("vacios"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(name), HLL_BITS)).alias("distintos"),
         )
-        for field in table.schema
-    ]
-    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    profiles = F.array(*[profile(name, kind) for name, kind in table.dtypes])
+    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:

@@ -110,9 +110,12 @@ def precision_levels(processed: DataFrame) -> DataFrame:
 
 def largest_groups(taxpayers: DataFrame, size: int = 10) -> DataFrame:
     """The activity groups with the most taxpayers, numbered from 1."""
-    order = (F.desc("rucs"), F.asc_nulls_last(_GROUP))
-    largest = taxpayers.groupBy(_GROUP).agg(F.count("*").alias("rucs")).orderBy(*order).limit(size)
-    return largest.select(F.row_number().over(Window.orderBy(*order)).alias("puesto"), "*")
+    groups = taxpayers.groupBy(_GROUP).agg(F.count("*").alias("rucs"))
+    standing = F.struct(-F.col("rucs"), F.isnull(_GROUP), _GROUP, "rucs")
+    podium = groups.orderBy(standing).limit(size).agg(F.collect_list(standing).alias("podium"))
+    return podium.select(F.posexplode(F.sort_array("podium"))).select(
+        (F.col("pos") + 1).alias("puesto"), f"col.{_GROUP}", "col.rucs"
+    )
 
 
 def best_leads(leads: DataFrame, size: int = 10) -> DataFrame:

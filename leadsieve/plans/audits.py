@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadsieve.operators import audits, consolidation, sketches
 from leadsieve.operators.establishments import plain_incomes
+from leadsieve.operators.scoring import COPIES
 from leadsieve.operators.selection import is_person, is_small_business
 from leadsieve.operators.summaries import stratified_sample
 from leadsieve.plans.bases import CONSOLIDATED, FILTERED, PROCESSED, BaseBuild, read_base
@@ -76,6 +76,26 @@ def orphan_billing(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     return audits.orphans(funnel.billing, funnel.tables.register)
 
 
+def moved_establishments(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Trace the ids that changed hands, whose whole income is credited to their first holder."""
+    return audits.wandering_ids(Funnel(spark, data_dir, rules).billing)
+
+
+def key_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines of each key list that select nothing: junk, repeats and unknown numbers."""
+    tables = Tables(spark, data_dir)
+    known = tables.register.select("numero_ruc").union(tables.billing.select("id_establecimiento"))
+    return audits.key_list_health(tables.key_lists, known)
+
+
+def representative_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether each taxpayer's representative is declared, derived, unusable or unknown."""
+    funnel = Funnel(spark, data_dir)
+    return consolidation.representative_origins(funnel.general_info, funnel.representatives)
+
+
 def register_vs_cadastre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whom only one of the two registers knows, and where they contradict each other."""
     tables = Tables(spark, data_dir)
@@ -106,8 +126,5 @@ def approx_activity_quantiles(
 ) -> DataFrame:
     """Sketch the low, middle and high monthly amounts of each activity and of all together."""
     billed = Funnel(spark, data_dir, rules).billed_rows(by=["actividad_economica"])
-    amounts = billed.select(
-        "actividad_economica", "total_facturas", F.explode(F.sequence(F.lit(1), "copies"))
-    )
-    deciles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    return sketches.sketch_quantiles(amounts, "actividad_economica", "total_facturas", deciles)
+    marks = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    return sketches.sketch_quantiles(billed, "actividad_economica", "total_facturas", COPIES, marks)

@@ -21,8 +21,8 @@ REPRESENTATIVES_LIST = "representantes"
 class Funnel:
     """The stages of the lead base for one folder of raw tables and one set of rules.
 
-    This is the short way that reports take: it never spells out the consolidated base and stores
-    nothing but the scores. ``leadsieve.plans.bases.BaseBuild`` stores every stage instead.
+    This is the short way that reports take: it never spells out the consolidated base and keeps
+    none of the stages. ``leadsieve.plans.bases.BaseBuild`` stores every stage instead.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -44,26 +44,33 @@ class Funnel:
         """The revenue rows of the financial statements."""
         return extraction.revenue_accounts(self.tables.balances)
 
+    @cached_property
+    def representatives(self) -> DataFrame:
+        """The legal representatives of the listed employers."""
+        keys = self.tables.keys(REPRESENTATIVES_LIST)
+        return extraction.listed_representatives(self.tables.register, self.tables.payroll, keys)
+
     @cached_property
     def extracts(self) -> consolidation.Extracts:
         """Everything that goes into the consolidated base."""
-        representatives = extraction.listed_representatives(
-            self.tables.register, self.tables.payroll, self.tables.keys(REPRESENTATIVES_LIST)
-        )
         return consolidation.Extracts(
-            self.general_info, self.billing, self.balances, representatives
+            self.general_info, self.billing, self.balances, self.representatives
         )
 
     def billed_rows(self, by: Sequence[str] = ()) -> DataFrame:
         """The consolidated rows with an establishment id, as weighted billing rows."""
         return consolidation.billed_rows(self.general_info, self.billing, self.balances, by)
 
+    @cached_property
+    def histories(self) -> DataFrame:
+        """The ``billed_rows``, stored because scoring reads them twice."""
+        return materialize(self.billed_rows())
+
     @cached_property
     def scored(self) -> DataFrame:
         """The scored establishments, before unusable histories get an income."""
-        rows = materialize(self.billed_rows())
         profiles = consolidation.site_profiles(self.general_info)
-        return materialize(score_establishments(rows, profiles, self.rules))
+        return materialize(score_establishments(self.histories, profiles, self.rules))
 
     @cached_property
     def establishments(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -14,7 +15,7 @@ from leadsieve.operators.changes import BILLING_KEY, apply_changes, changes_betw
 from leadsieve.plans.funnel import Funnel
 from leadsieve.plans.job_description import DEFAULT_PREFIX, output_suffix
 from leadsieve.rules import DEFAULT_RULES, Rules
-from leadsieve.session import concurrently, materialize, output_folder
+from leadsieve.session import concurrently, output_folder
 from leadsieve.sources.location import OUTPUT_LABEL, Location
 from leadsieve.sources.revisions import PartitionedTable, RevisedTable
 
@@ -26,6 +27,7 @@ class InvoiceBackup:
 
     An output counts as finished once it carries a marker, which is set only after its data is
     committed. A later run copies just the outputs without one, replacing whatever they hold.
+    To take a fresh backup rather than finish one, use a new folder.
     """
 
     def __init__(self, folder: Location, prefix: str = DEFAULT_PREFIX) -> None:
@@ -41,13 +43,13 @@ class InvoiceBackup:
         writes several outputs; a stop loses at most the work of one pass.
         """
         sources = self._sources_by_output(invoices)
-        pending = [name for name in sources if not self._marker(name).exists()]
+        pending = [name for name in sources if not self._holds(name, sources[name])]
         due = pending[:max_outputs]
         for start in range(0, len(due), outputs_per_pass):
             outputs = due[start : start + outputs_per_pass]
             self._copy(invoices, {table: name for name in outputs for table in sources[name]})
             for name in outputs:
-                self._marker(name).write_text("")
+                self._marker(name).write_text(json.dumps(sources[name]))
         return pending[len(due) :]
 
     def contents(self) -> DataFrame:
@@ -75,6 +77,11 @@ class InvoiceBackup:
         writer = rows.write.partitionBy(OUTPUT_LABEL).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite")
 
+    def _holds(self, name: str, tables: list[str]) -> bool:
+        """Outputs named by position shift when a table is added, so markers list their tables."""
+        marker = self._marker(name)
+        return marker.exists() and marker.read_text() == json.dumps(tables)
+
     def _marker(self, name: str) -> Location:
         return self.folder.output(name) / _FINISHED
 

@@ -41,6 +41,11 @@ def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return clean
 
 
+def invoice_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which source tables send unusable invoices, what is wrong, and the amount involved."""
+    return invoices.defects_by_source(Tables(spark, data_dir).invoices)
+
+
 def billing_from_invoices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -91,7 +91,7 @@ def funnel_drop_reasons(
 def funnel_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count the taxpayers that survive each stage, down to the conversion rate."""
     funnel = Funnel(spark, data_dir, rules)
-    return selection.funnel_counts(funnel.verdicts, funnel.billed_rows())
+    return selection.funnel_counts(funnel.verdicts, funnel.histories)
 
 
 def active_establishment_counts(

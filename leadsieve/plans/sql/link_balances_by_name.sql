@@ -1,7 +1,9 @@
 WITH unnumbered AS (
     SELECT DISTINCT expediente, nombre FROM balances WHERE ruc IS NULL AND nombre IS NOT NULL
 ), companies AS (
-    SELECT DISTINCT numero_ruc, razon_social FROM registro_rucs WHERE tipo_contribuyente = 'SOCIEDAD'
+    SELECT DISTINCT numero_ruc, razon_social
+    FROM registro_rucs
+    WHERE tipo_contribuyente = 'SOCIEDAD'
 ), word_sets AS (
     SELECT nombre,
            list_distinct(regexp_extract_all(replace(upper(nombre), '.', ''), '[\p{L}\p{Nd}]+'))

@@ -1,6 +1,7 @@
 -- uses: billing_histories
 WITH absent AS (
-    SELECT *, posicion - row_number() OVER (PARTITION BY id_establecimiento ORDER BY posicion) AS racha
+    SELECT *,
+           posicion - row_number() OVER (PARTITION BY id_establecimiento ORDER BY posicion) AS racha
     FROM (
         SELECT id_establecimiento, unnest(range(14)) AS posicion
         FROM (SELECT DISTINCT id_establecimiento FROM billing_histories)

@@ -14,6 +14,7 @@ WITH reported AS (
 )
 SELECT numero_ruc, ingreso_estimado, ingreso_reportado,
        segmentos[1] AS segmento_estimado, segmentos[2] AS segmento_reportado,
-       (segmento_estimado IN ('pequena', 'mediana')) <> (segmento_reportado IN ('pequena', 'mediana'))
+       (segmento_estimado IN ('pequena', 'mediana'))
+           <> (segmento_reportado IN ('pequena', 'mediana'))
            AS cambia_seleccion
 FROM sized

@@ -118,14 +118,14 @@ class Rules:
 
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> Rules:
-        """Rules from parsed JSON, with months as ``[first, last]``, bands as ``[name, low, high]``."""
+        """Rules from parsed JSON: months as ``[first, last]``, bands as ``[name, low, high]``."""
         readers = {
             "months": lambda ends: Months(*ends),
             "income_bands": lambda bands: tuple(IncomeBand(*band) for band in bands),
             "excluded_groups": tuple,
             "stop_words": tuple,
         }
-        converted = {name: read(document[name]) for name, read in readers.items() if name in document}
+        converted = {key: read(document[key]) for key, read in readers.items() if key in document}
         return cls(**{**document, **converted})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.schemas import TEXT, SchemaMismatch, schema_of
-from leadsieve.sources.location import OUTPUT_LABEL, Location
+from leadsieve.sources.location import Location
 
 _DIALECT = {
     "header": True,
@@ -31,12 +31,8 @@ def write_delimited(
 
     With ``label``, each of its values gets a folder of its own.
     """
-    if label is None:
-        writer = frame.write
-    else:
-        writer = frame.withColumn(OUTPUT_LABEL, label).write.partitionBy(OUTPUT_LABEL)
-    writer.options(**_DIALECT, sep=separator, quoteAll=True, maxRecordsPerFile=SPREADSHEET_ROWS)
-    writer.option("partitionOverwriteMode", "static").csv(target.path, mode="overwrite")
+    writer = target.replacing_writer(frame, label).options(**_DIALECT, sep=separator)
+    writer.options(quoteAll=True, maxRecordsPerFile=SPREADSHEET_ROWS).csv(target.path)
 
 
 def read_header(source: Location, separator: str = ",") -> list[str]:

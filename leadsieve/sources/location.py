@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ SUCCESS_MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # The partition column that splits a dataset into labelled outputs, as in ``salida=2025_01``.
 OUTPUT_LABEL = "salida"
+_DATASET_ENTRIES = ("part-", f"{OUTPUT_LABEL}=")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -110,24 +111,30 @@ class Location:
         log.info("%s: %s", subject, text)
         (self / "_informes" / f"{subject}.json").write_text(text + "\n")
 
-    def write(self, frame: DataFrame, label: Column | None = None) -> None:
-        """Write ``frame`` as Parquet in place of the earlier dataset, stale outputs included.
-
-        With ``label``, one pass writes one output for each of its values.
-        """
+    def replacing_writer(self, frame: DataFrame, label: Column | None = None) -> DataFrameWriter:
+        """A writer that replaces an earlier dataset at this path, and refuses anything else."""
+        foreign = [name for name in self.names("[!_.]*") if not name.startswith(_DATASET_ENTRIES)]
+        if foreign or self._file_system.isFile(self._hadoop_path()):
+            raise FileExistsError(f"{self.path} holds something other than an earlier output")
         if label is None:
             writer = frame.write
         else:
             writer = frame.withColumn(OUTPUT_LABEL, label).write.partitionBy(OUTPUT_LABEL)
         writer.option(_WRITE_MARKER, True).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        return writer.mode("overwrite")
+
+    def write(self, frame: DataFrame, label: Column | None = None) -> None:
+        """Write ``frame`` as Parquet in place of the earlier dataset, stale outputs included.
+
+        With ``label``, one pass writes one output for each of its values.
+        """
+        self.replacing_writer(frame, label).parquet(self.path)
 
     def write_outputs(self, outputs: Mapping[str, DataFrame]) -> None:
         """Replace the earlier dataset with labelled outputs that need not share a schema."""
         for position, (label, frame) in enumerate(outputs.items(), start=1):
-            writer = frame.withColumn(OUTPUT_LABEL, F.lit(label)).write.partitionBy(OUTPUT_LABEL)
+            writer = self.replacing_writer(frame, F.lit(label))
             writer.option(_WRITE_MARKER, position == len(outputs))
-            writer.option("partitionOverwriteMode", "static")
             writer.parquet(self.path, mode="overwrite" if position == 1 else "append")
 
     def store(self, frame: DataFrame, label: Column | None = None) -> DataFrame:

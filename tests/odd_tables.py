@@ -1,4 +1,4 @@
-"""Small raw tables with every kind of dirt. All names, ids and contacts are made up for the tests."""
+"""Small raw tables with every kind of dirt. Names, ids and contacts are made up for the tests."""
 
 from __future__ import annotations
 
@@ -70,8 +70,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for sub in subs
         ],
     }
-    repeated = {name: rows + draw.sample(rows, len(rows) // 80 + 1) for name, rows in tables.items()}
-    return {**repeated, "actividades": ACTIVITIES}
+    for rows in tables.values():
+        rows += draw.sample(rows, len(rows) // 80 + 1)
+    return {**tables, "actividades": ACTIVITIES}
 
 
 class _Draw(random.Random):

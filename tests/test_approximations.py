@@ -11,7 +11,7 @@ from leadsieve.operators.summaries import stratified_sample
 from leadsieve.plans import audits, invoices
 from leadsieve.plans.definitions import load_definitions
 from leadsieve.sources.tables import Tables
-from tests.support import rows_of, run_sql, sample_dir
+from tests.support import frame, rows_of, run_sql, sample_dir
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -37,10 +37,18 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
             assert bisect_right(values, mark) >= (q - 0.01) * size
 
 
+def test_weighted_rows_are_sketched_without_being_repeated(spark):
+    weighted = [("a", 1, 2**40), ("a", 2, 3), ("a", 3, 10**12)]
+    rows = frame(spark, "g string, v double, n bigint", weighted)
+    found = sketches.sketch_quantiles(rows, "g", "v", "n", {"low": 0.5, "high": 0.55})
+    size = 2**40 + 3 + 10**12
+    assert rows_of(found) == [(False, "a", size, 1, 3), (True, None, size, 1, 3)]
+
+
 def test_buyers_are_estimated_from_the_stored_sketches(spark, folder, data_dir):
     tables, buyers = defaultdict(set), defaultdict(set)
     received = Tables(spark, data_dir).invoices.dropna(subset="ruc_vendedor")
-    for seller, table, buyer in received[["ruc_vendedor", "tabla_origen", "id_comprador"]].collect():
+    for seller, table, buyer in rows_of(received[["ruc_vendedor", "tabla_origen", "id_comprador"]]):
         tables[seller].add(table)
         buyers[seller].add((buyer or "").strip(" ").lstrip("0"))
     estimates = invoices.approx_distinct_buyers(spark, data_dir, folder.path)

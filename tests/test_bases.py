@@ -82,7 +82,8 @@ def test_each_taxpayer_meets_its_fate(finished):
     verdicts = rows_of(finished.funnel.verdicts, "numero_ruc", "motivo")
     assert verdicts == [(ruc, case[-1]) for ruc, case in CASES.items()]
     leads = finished.read(bases.CONTACTABLE)
-    assert rows_of(leads, "numero_ruc", "ingreso_estimado_2025") == [(1, 200), (3, 400), (4, 500_000)]
+    incomes = dict(rows_of(leads, "numero_ruc", "ingreso_estimado_2025"))
+    assert incomes == {1: 200, 3: 400, 4: 500_000}
     assert set(rows_of(leads, "nombre_comercial")) == {("PAN ESQUINA SAL",)}
 
 
@@ -101,7 +102,8 @@ def test_each_stage_reports_its_figures(finished):
 
 
 def test_bands_and_excluded_groups_are_parameters(finished):
-    rules = Rules(income_bands=(IncomeBand("grande", 990_001, 10**7),), excluded_groups=("TIENDAS",))
+    large = IncomeBand("grande", 990_001, 10**7)
+    rules = Rules(income_bands=(large,), excluded_groups=("TIENDAS",))
     segment = selection.commercial_segment(finished.funnel.taxpayers, rules)
     assert rows_of(selection.present(segment, rules), "numero_ruc") == [(6,), (7,)]
     assert selection.present(segment, Rules(excluded_groups=())).count() == 4

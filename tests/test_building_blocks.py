@@ -153,9 +153,15 @@ def test_words_of_a_company_name(spark):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "max_short_words"), [(Fraction(3, 5), 8), (Fraction(3, 5), 4), (Fraction(1, 3), 6)]
+    ("threshold", "max_short_words", "max_rare_uses"),
+    [
+        (Fraction(3, 5), 8, 32),
+        (Fraction(3, 5), 4, 130),
+        (Fraction(1, 3), 6, 200),
+        (Fraction(1), 0, 0),
+    ],
 )
-def test_name_matching_misses_nothing(spark, threshold, max_short_words):
+def test_name_matching_misses_nothing(spark, threshold, max_short_words, max_rare_uses):
     draw = random.Random(8)
 
     def name():
@@ -178,5 +184,6 @@ def test_name_matching_misses_nothing(spark, threshold, max_short_words):
         frame(spark, "owner bigint, words array<string>", known),
         threshold,
         max_short_words,
+        max_rare_uses,
     )
     assert rows_of(found, "number", "owner", "similarity", "candidates") == expected

@@ -19,7 +19,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 def test_a_job_takes_its_rules_from_a_file(spark, folder, odd_dir):
     rules, result = folder / "rules.json", folder / "result"
     rules.write_text(json.dumps({"months": ["2025/01", "2025/03"], "income_bands": [["x", 1, 2]]}))
-    main(["run", "missing_month_gaps", "--data", odd_dir, "--rules", rules.path, "--save", result.path])
+    options = ["--data", odd_dir, "--rules", rules.path, "--save", result.path]
+    main(["run", "missing_month_gaps", *options])
     assert max(rows_of(spark.read.parquet(result.path), "hasta")) == ("2025/03",)
 
 
@@ -30,7 +31,8 @@ def test_an_option_that_a_job_would_ignore_is_refused(spark, odd_dir):
 
 def test_a_failed_extract_shows_in_the_exit_status(spark, folder, odd_dir):
     job, keys = folder / "job.json", folder / "claves.psv"
-    job.write_text(json.dumps({"columna_psv": "ruc", "consultas": {"v": {"receta": "listed_sales"}}}))
+    extracts = {"ventas": {"receta": "listed_sales"}}
+    job.write_text(json.dumps({"columna_psv": "ruc", "consultas": extracts}))
     keys.write_text(f"ruc\n0{TAXPAYERS[4]}\n")
     command = ["extract", job.path, "--data", odd_dir, "--out", folder.path]
     assert main(command) == 1

@@ -60,6 +60,5 @@ def test_reports_on_nothing_show_zeros(on_empty_tables):
     assert rows("column_coverage", "cubiertos", "total", "cobertura") == {(0, 0, 0.0)}
     assert rows("report_by_activity") == {(True, "TOTAL", 0, 1.0, 0.0, 0.0, False)}
     assert rows("active_establishment_counts") == {(0, 0, 0, 0, 0.0)}
-    assert {name for name, passed in rows("quality_checks", "control", "aprobado") if not passed} == {
-        "base_vacia"
-    }
+    checks = rows("quality_checks", "control", "aprobado")
+    assert [name for name, passed in checks if not passed] == ["base_vacia"]

@@ -54,7 +54,8 @@ def test_a_rerun_drops_its_stale_months_and_nothing_else(spark, folder, odd_dir)
     neighbour.write(spark.range(2))
     untouched = data_files(neighbour)
     extracts.extract_billing_months(spark, odd_dir, folder.path, Months("2024/12", "2025/01"))
-    rows = extracts.extract_billing_months(spark, odd_dir, folder.path, Months("2026/02", "2026/05"))
+    later = Months("2026/02", "2026/05")
+    rows = extracts.extract_billing_months(spark, odd_dir, folder.path, later)
     assert (folder / "facturacion").labels() == ["2026_02", "2026_03"]
     assert set(rows_of(rows, "periodo")) == {("2026/02",), ("2026/03",)}
     assert data_files(neighbour) == untouched
@@ -70,7 +71,11 @@ def test_a_snapshot_taken_twice_holds_each_row_once(spark, folder, odd_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [extracts.extract_listed_sales, extracts.extract_listed_invoices, extracts.extract_representatives],
+    [
+        extracts.extract_listed_sales,
+        extracts.extract_listed_invoices,
+        extracts.extract_representatives,
+    ],
 )
 def test_a_keyed_extract_refuses_to_run_without_keys(spark, folder, odd_dir, job):
     with pytest.raises(MissingKeys):
@@ -79,7 +84,8 @@ def test_a_keyed_extract_refuses_to_run_without_keys(spark, folder, odd_dir, job
 
 
 def test_taxpayers_come_by_descending_amount(spark, odd_dir):
-    amounts = [row.total_monto for row in extracts.top_taxpayers_by_amount(spark, odd_dir).collect()]
+    ranking = extracts.top_taxpayers_by_amount(spark, odd_dir).collect()
+    amounts = [row.total_monto for row in ranking]
     assert len(amounts) > 3 and amounts == sorted(amounts, reverse=True)
 
 
@@ -148,7 +154,8 @@ def test_a_failing_script_leaves_the_earlier_backup(folder, database):
     run_script(database, "SELECT id FROM ventas_2025_03", folder, Extract("a"))
     earlier = data_files(folder)
     with pytest.raises(Exception, match="(?i)nada"):
-        run_script(database, "SELECT id FROM ventas_2025_03; SELECT * FROM nada", folder, Extract("a"))
+        failing = "SELECT id FROM ventas_2025_03; SELECT * FROM nada"
+        run_script(database, failing, folder, Extract("a"))
     with pytest.raises(MissingKeys):
         run_script(database, SCRIPT, folder, Extract("a"), placeholder="claves")
     assert data_files(folder) == earlier
@@ -172,7 +179,8 @@ def test_a_result_is_read_in_slices_without_losing_null_keys(database):
 
 def test_credentials_come_from_a_file_and_are_never_shown(folder):
     # These credentials are made up for the test.
-    lines = "USER_DATABASE=ana\nPASSWORD_DATABASE='a=b'\nHOST_DATABASE=db.example\nPORT_DATABASE=1\n"
+    lines = "USER_DATABASE=ana\nPASSWORD_DATABASE='a=b'\n"
+    lines += "HOST_DATABASE=db.example\nPORT_DATABASE=1\n"
     (folder / "login").write_text(lines)
     with pytest.raises(ValueError, match="NAME_DATABASE"):
         Database.from_credentials(folder / "login")

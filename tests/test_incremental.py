@@ -2,21 +2,23 @@
 
 from pyspark.sql import functions as F
 
-from leadsieve import Rules, schemas
+from leadsieve import schemas
 from leadsieve.operators.changes import apply_changes
+from leadsieve.plans.definitions import load_definitions
 from leadsieve.plans.funnel import Funnel
 from leadsieve.plans.incremental import BillingStore, InvoiceBackup, roll_base_forward
 from leadsieve.plans.invoices import clean_invoices
 from leadsieve.sources.revisions import RevisedTable
 from leadsieve.sources.tables import Tables
-from tests.support import assert_same_rows, data_files, figures, rows_of, write_unfinished
+from tests.support import assert_same_rows, data_files, figures, rows_of, run_sql, write_unfinished
 
 
 def test_every_invoice_row_is_kept_superseded_or_quarantined(spark, folder, odd_dir):
     clean = clean_invoices(spark, odd_dir, folder.path)
     quarantine = spark.read.parquet((folder / "cuarentena").path)
     counts = figures(folder, "facturas_limpias")
-    assert counts.pop("recibidas") == sum(counts.values()) == Tables(spark, odd_dir).invoices.count()
+    received = Tables(spark, odd_dir).invoices.count()
+    assert counts.pop("recibidas") == sum(counts.values()) == received
     assert (counts["conservadas"], counts["en_cuarentena"]) == (clean.count(), quarantine.count())
     assert len(set(rows_of(quarantine, "motivo"))) == 5
     assert "2025_12" in (folder / "facturas_limpias").labels()
@@ -57,7 +59,8 @@ def test_billing_loads_merge_in_any_order_and_any_number_of_times(spark, folder,
         return [(row[name] is not None, row[name] or 0) for name in names]
 
     everything = billing.union(erased).union(same_instant).where("id_establecimiento is not null")
-    winners = {(r.id_establecimiento, r.periodo): r for r in sorted(everything.collect(), key=merit)}
+    ascending = sorted(everything.collect(), key=merit)
+    winners = {(row.id_establecimiento, row.periodo): row for row in ascending}
 
     store = BillingStore(folder)
     store.merge(erased, "restated")
@@ -76,22 +79,23 @@ def test_billing_loads_merge_in_any_order_and_any_number_of_times(spark, folder,
 
 
 def test_rolling_forward_turns_the_old_base_into_the_new(spark, folder, odd_dir):
-    old = Funnel(spark, odd_dir, Rules(months=Rules().months.shifted(-1))).leads
-    new = Funnel(spark, odd_dir).leads
+    leads = load_definitions()["contactable_base"]
+    old, new = run_sql(leads.replace("2025-01-01", "2024-12-01"), odd_dir), run_sql(leads, odd_dir)
     before, after = (dict(rows_of(b, "numero_ruc", "ingreso_estimado_2025")) for b in (old, new))
 
     def change(ruc):
         return "alta" if ruc not in before else "permanece" if ruc in after else "baja"
 
-    assert rows_of(roll_base_forward(spark, odd_dir, folder.path)) == [
-        (ruc, change(ruc), before.get(ruc), after.get(ruc)) for ruc in sorted(before | after)
-    ]
+    expected = [(ruc, change(ruc), before.get(ruc), after.get(ruc)) for ruc in before | after]
+    columns = "numero_ruc bigint, cambio string, ingreso_anterior double, ingreso_nuevo double"
+    found = roll_base_forward(spark, odd_dir, folder.path)
+    assert_same_rows(found, frame(spark, columns, expected))
     stored = RevisedTable(folder / "base_vigente", schemas.LEAD_BASE)
     assert_same_rows(stored.read(), new)
     changes = spark.read.parquet((folder / "cambios" / "202602").path)
     assert_same_rows(apply_changes(stored.read(), changes, "numero_ruc"), new)
 
-    write_unfinished(new.limit(1), stored.location(202602))
+    write_unfinished(spark.range(1), stored.location(202602))
     assert_same_rows(stored.read(), old)
 
 
@@ -100,5 +104,6 @@ def test_rolling_forward_starts_from_the_stored_base(spark, folder, odd_dir):
     stored = RevisedTable(folder / "base_vigente", schemas.LEAD_BASE)
     stored.location(202601).write(new.withColumn("numero_ruc", -F.col("numero_ruc")))
     changes = roll_base_forward(spark, odd_dir, folder.path)
-    assert rows_of(changes.groupBy("cambio").count()) == [("alta", new.count()), ("baja", new.count())]
+    counts = dict(rows_of(changes.groupBy("cambio").count()))
+    assert counts == dict.fromkeys(["alta", "baja"], new.count())
     assert_same_rows(stored.read(), new)

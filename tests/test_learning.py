@@ -108,7 +108,9 @@ def test_predicted_incomes_beat_the_median(spark, folder):
 
 def test_an_income_does_not_sway_its_own_prediction(spark, odd_dir):
     tables = Tables(spark, odd_dir)
-    facts = incomes.taxpayer_facts(tables.register, tables.payroll, tables.balances, tables.activities)
+    facts = incomes.taxpayer_facts(
+        tables.register, tables.payroll, tables.balances, tables.activities
+    )
     first, *others = [ruc for (ruc,) in rows_of(facts, "numero_ruc")]
 
     def predictions(own_income):
@@ -126,7 +128,8 @@ def test_forecasts_beat_the_historical_mean(spark, folder):
     mean, actual, forecast = np.array([row[2:] for row in rows if row[3] is not None]).T
     error, baseline = (np.abs(np.log(guess / actual)).mean() for guess in (forecast, mean))
     assert error < 0.85 * baseline
-    assert list(figures(folder, "pronosticos").values()) == pytest.approx([len(mean), error, baseline])
+    reported = list(figures(folder, "pronosticos").values())
+    assert reported == pytest.approx([len(mean), error, baseline])
 
 
 def test_forecasts_describe_the_history_and_ignore_the_future(spark, odd_dir):

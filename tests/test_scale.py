@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadsieve.operators import extraction, invoices
 from leadsieve.operators.joins import left_join_many, lookup
+from leadsieve.operators.similarity import match_names, word_set
 from leadsieve.plans import reports, scores
 from leadsieve.plans.funnel import Funnel
 from leadsieve.sources.tables import Tables
@@ -52,6 +53,16 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, hot_rows):
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("stem", ["A B C D", "A B C D E F G H I J K"])
+def test_near_copies_of_a_name_are_matched_without_forming_their_pairs(spark, stem):
+    copies = spark.range(20_000).select(
+        F.col("id").alias("owner"), word_set(F.concat_ws(" ", F.lit(stem), "id")).alias("words")
+    )
+    second_names = copies.where("owner % 2 = 0").withColumn("words", F.lit(["OTHER"]))
+    found = match_names(copies.toDF("asker", "words"), copies.union(second_names))
+    assert found.where("owner = asker and similarity = 1 and candidates = 20000").count() == 20_000
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

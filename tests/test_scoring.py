@@ -84,7 +84,8 @@ def test_array_search_equals_brute_force_to_the_last_bit(spark, tolerance):
 def test_distributed_search_equals_brute_force(spark):
     draw = random.Random(2)
     series = [
-        [(value, draw.choice([1, 1, 2, 9])) for value in random_series(draw, 60)] for _ in range(150)
+        [(value, draw.choice([1, 1, 2, 9])) for value in random_series(draw, 60)]
+        for _ in range(150)
     ]
     series.append([(float(round(draw.lognormvariate(12, 0.4))), 1) for _ in range(1300)])
     rows = [(number, *entry) for number, entries in enumerate(series) for entry in entries]
@@ -151,7 +152,8 @@ def test_long_and_weighted_histories_score_like_short_ones(spark):
 @pytest.mark.parametrize("max_array_values", [1000, 10])
 def test_daily_takings_are_judged_exactly(spark, max_array_values):
     draw = random.Random(4)
-    series = [[Decimal(int(value)) * 7 / 100 for value in random_series(draw, 50)] for _ in range(60)]
+    step = Decimal("0.07")
+    series = [[int(value) * step for value in random_series(draw, 50)] for _ in range(60)]
     rows = [
         (key, date(2025, 1, 1) + timedelta(day), part)
         for key, totals in enumerate(series)
@@ -162,7 +164,8 @@ def test_daily_takings_are_judged_exactly(spark, max_array_values):
     found = rows_of(typical_daily_takings(invoices, max_array_values=max_array_values))
     for (_, days, length, average), totals in zip(found, series, strict=True):
         expected = every_run(map(Fraction, totals), Fraction(1, 5))
-        assert (days, length, average) == (len(totals), expected[0], pytest.approx(float(expected[1])))
+        assert (days, length) == (len(totals), expected[0])
+        assert average == pytest.approx(float(expected[1]))
 
 
 @pytest.mark.parametrize(

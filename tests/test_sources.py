@@ -133,6 +133,15 @@ def test_an_output_name_cannot_leave_its_folder(folder, name):
         folder / name
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, folder):
+    notes = folder / "notes.txt"
+    notes.write_text("keep me")
+    for target in (folder, notes):
+        with pytest.raises(FileExistsError):
+            target.write(spark.range(1))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_half_written_revision_is_invisible_and_gets_replaced(spark, folder):
     table = RevisedTable(folder, PAIRS)
     assert rows_of(table.read()) == []

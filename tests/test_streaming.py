@@ -32,7 +32,7 @@ def tables(spark, odd_dir) -> Tables:
 
 
 def deliver(job, rows):
-    """Add one file to the job's inbox and run the job, from a cold start, until it has caught up."""
+    """Add one file to the job's inbox, start the job afresh and let it catch up."""
     inbox = job.folder / "inbox"
     rows.coalesce(1).write.parquet(inbox.path, mode="append")
     return job.catch_up(read_feed(inbox, rows.schema, files_per_batch=1))
@@ -77,7 +77,7 @@ def test_live_billing_equals_the_summary_of_clean_invoices(folder, tables):
 
 
 @pytest.mark.parametrize("stored_before_the_stop", [CurrentInvoices, LiveBilling])
-def test_a_correction_counts_once_even_if_its_batch_is_stopped(spark, folder, stored_before_the_stop):
+def test_a_correction_counts_once_if_its_batch_is_stopped(spark, folder, stored_before_the_stop):
     class Stopping(LiveBilling):
         def store_batch(self, changed, number):
             stored_before_the_stop.store_batch(self, changed, number)
