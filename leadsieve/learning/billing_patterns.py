@@ -48,7 +48,8 @@ def forecast_last_month(billing: DataFrame, months: Months = BILLING_MONTHS) ->
         cut = series.withColumns({"history": history, "actual": F.get("amounts", first + length)})
         return _with_guesses(cut.where(F.exists("history", F.isnotnull)))
 
-    trials = attempt(0).select("kind", "actual", F.posexplode("guesses").alias("rule", "guess"))
+    each_guess = F.posexplode_outer("guesses").alias("rule", "guess")
+    trials = attempt(0).where(F.isnotnull("actual")).select("kind", "actual", each_guess)
     error = F.abs(F.col("guess") - F.log("actual"))
     best_rules = (
         trials.groupBy("kind", "rule")
@@ -115,7 +116,7 @@ def season_groups(billing: DataFrame, year: int = 2025, groups: int = SEASON_GRO
     # Single precision makes profiles equal that differ only by rounding.
     shape = F.col("perfil").cast("array<float>")
     # KMeans fails unless it finds k different starting centres. So there must be that many shapes,
-    # and it gets enough seeding steps to find them one at a time.
+    # counted cheaply by a short hash, and it gets enough seeding steps to find them one at a time.
     k = profiles.select(F.hash(shape) % 1024).distinct().limit(groups).count()
     if k < 2:
         return profiles.withColumn("grupo", F.lit(0))

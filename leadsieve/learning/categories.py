@@ -72,7 +72,8 @@ def _stems(rows: DataFrame, text: str) -> DataFrame:
     """One row for each distinct word of a text: its ``stem`` and where it first stands (``at``)."""
     words = F.array_distinct(content_words(wording(F.col(text))))
     listed = rows.withColumn("words", words).withColumn("size", F.size("words"))
-    each = listed.select(*rows.columns, "size", F.posexplode("words").alias("at", "stem"))
+    # A plain explode would make Spark split each text again, to filter out the empty ones early.
+    each = listed.select(*rows.columns, "size", F.posexplode_outer("words").alias("at", "stem"))
     return each.withColumn("stem", singular(F.col("stem")))
 
 
@@ -96,10 +97,11 @@ def _hints(rows: DataFrame, key: Sequence[str], text: str) -> DataFrame:
 
     Earlier words weigh more: a text names its main business first.
     """
-    words = _stems(rows, text)
+    mains = F.array_distinct(F.col("options")[_MAIN]).alias("mains")
+    words = materialize(_stems(rows, text).select(*key, "sites", mains, "at", "stem"))
     users = words.groupBy("stem").agg(F.sum("sites").alias("users"))
     support = (
-        words.withColumn("hint", F.explode(F.array_distinct(F.col("options")[_MAIN])))
+        words.withColumn("hint", F.explode("mains"))
         .groupBy("stem", "hint")
         .agg(F.sum("sites").alias("support"))
     )

@@ -109,16 +109,25 @@ def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
 def _shorten_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
     """Let edges bypass nodes that have only one way in, which halves every unexplored chain.
 
-    No edge is added and no distance changes.
+    The way back from an edge's own target doesn't count, so this works where neighbours are linked
+    in both directions too. No edge is added and no distance changes.
     """
-    entries = edges.groupBy("target").agg(
-        F.count("*").alias("ways"), F.min("source").alias("via"), F.min("length").alias("approach")
+    way = F.struct(F.col("source").alias("via"), F.col("length").alias("approach"))
+    entries = (
+        edges.groupBy("target")
+        .agg(F.count("*").alias("count"), F.array(F.min(way), F.max(way)).alias("ways"))
+        .where(F.col("count") <= 2)
+        .withColumnRenamed("target", "source")
     )
-    only_ways = not_among(entries.where("ways = 1"), "via", reached.select("node"))
-    bypassing = lookup(edges, only_ways.withColumnRenamed("target", "source"), "source").select(
-        F.coalesce("via", "source").alias("source"),
+    ways = F.array_distinct(F.filter("ways", lambda entry: entry["via"] != F.col("target")))
+    entered = lookup(edges, entries, "source").withColumn("way", F.when(F.size(ways) == 1, ways[0]))
+    explored = reached.select(F.col("node").alias("via"), "hops")
+    marked = lookup(entered.select(*edges.columns, "way.*"), explored, "via")
+    is_bypassed = F.isnotnull("via") & F.isnull("hops")
+    bypassing = marked.select(
+        F.when(is_bypassed, F.col("via")).otherwise(F.col("source")).alias("source"),
         "target",
-        (F.col("length") + F.coalesce("approach", F.lit(0))).alias("length"),
+        (F.col("length") + F.when(is_bypassed, F.col("approach")).otherwise(0)).alias("length"),
     )
     # Bypasses within a closed ring grow for ever; such a ring cannot be entered.
     return bypassing.where((F.col("source") != F.col("target")) & (F.col("length") < _LONGEST_PATH))

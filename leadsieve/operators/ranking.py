@@ -19,8 +19,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies such a limit on both sides of the shuffle, so each task sends at most ``size``
-    rows of a group, however large the group is.
+    Spark applies a limit of up to 1,000 on both sides of the shuffle, so each task sends at most
+    ``size`` rows of a group, however large the group is.
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= size)

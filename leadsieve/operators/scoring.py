@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.arrays import array_sum, let
 from leadsieve.functions.stability import MAX_ARRAY_VALUES, stable_run, widest_spread
 from leadsieve.operators.joins import lookup
 from leadsieve.operators.long_series import stable_runs
@@ -39,12 +38,14 @@ def score_histories(
     *,
     also: Mapping[str, Column] | None = None,
     tolerances: Sequence[float] | None = None,
+    all_averages: bool = False,
     max_array_values: int = MAX_ARRAY_VALUES,
 ) -> DataFrame:
     """One row per establishment and tolerance, from billing rows of the months in question.
 
-    The result has ``tolerancia``, ``num_periodos``, the three stable averages, ``calidad``,
-    ``precision``, ``ingreso_estimado`` and ``meses_corregidos``. ``also`` names further aggregates
+    The result has ``tolerancia``, ``num_periodos``, ``calidad``, ``precision``,
+    ``ingreso_estimado``, ``meses_corregidos`` and, for usable histories, ``promedio_total``. With
+    ``all_averages`` it has every history's three stable averages. ``also`` names further aggregates
     to take in the same pass; ``tolerances`` replaces the single tolerance of the rules.
 
     Histories are counted first. Ordinary ones are gathered into arrays with one shuffle; those
@@ -66,7 +67,7 @@ def score_histories(
             histories = histories.withColumn(COPIES, F.explode(ones))
         arrays = [F.sort_array(F.collect_list(measure)).alias(measure) for measure in MEASURES]
         gathered = histories.groupBy(ESTABLISHMENT).agg(*totals, *arrays)
-        return score_arrays(gathered, rules, tolerances)
+        return score_arrays(gathered, rules, tolerances, all_averages)
 
     sizes = rows.groupBy(ESTABLISHMENT).agg(size)
     too_long = sizes.where(F.col("num_periodos") > max_array_values).select(ESTABLISHMENT)
@@ -75,47 +76,51 @@ def score_histories(
     too_long = materialize(too_long)
     long_rows = materialize(lookup(rows, too_long, ESTABLISHMENT, "left_semi"))
     return in_arrays(lookup(rows, too_long, ESTABLISHMENT, "left_anti")).unionByName(
-        _score_long(long_rows, totals, rules, tolerances)
+        _graded(_examine_long(long_rows, totals, tolerances), rules, all_averages)
     )
 
 
 def score_arrays(
-    histories: DataFrame, rules: Rules = DEFAULT_RULES, tolerances: Sequence[float] | None = None
+    histories: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    tolerances: Sequence[float] | None = None,
+    all_averages: bool = False,
 ) -> DataFrame:
     """Score rows that hold ``num_periodos`` and each measure's non-null values, ascending.
 
     This needs no shuffle and no action, so it applies to streams as well.
     """
     tolerance, amounts = F.col("tolerancia"), F.col("total_facturas")
-    others = F.array("numero_facturas", "ticket_promedio")
-
-    def average(values: Column) -> Column:
-        return stable_run(values, tolerance)["average"]
-
-    def strays(values: Column, typical: Column) -> Column:
-        return _strays(F.get(values, 0), F.try_element_at(values, F.lit(-1)), typical)
-
-    def is_unstable(values: Column) -> Column:
-        too_wide = F.array_max(values) > F.array_min(values) * widest_spread(tolerance)
-        return too_wide | let(average(values), lambda typical: strays(values, typical))
 
     def has_hole(measure: str) -> Column:
         return (F.size(measure) < F.col("num_periodos")) | F.array_contains(measure, 0.0)
 
-    # Grades rarely need the averages of the other two measures. They search for them on demand,
-    # and the columns that hold them are pruned from every plan that doesn't return them.
-    averages = {"promedio_total": average(amounts), "averages": F.transform(others, average)}
-    findings = {
-        "promedio_facturas": F.col("averages")[0],
-        "promedio_ticket": F.col("averages")[1],
-        "unusable": _any_measure(has_hole),
-        "unstable": strays(amounts, F.col("promedio_total")) | F.exists(others, is_unstable),
-        "ingreso_estimado": array_sum(F.transform(amounts, _lifted)),
-        "meses_corregidos": F.size(F.filter(amounts, is_low_month)),
-    }
-    trials = histories.withColumn("tolerancia", _each(tolerances or [rules.tolerance]))
-    examined = trials.withColumns(averages).withColumns(findings)
-    return _graded(examined.drop("averages", *MEASURES), rules)
+    def is_too_wide(measure: str) -> Column:
+        return F.array_max(measure) > F.array_min(measure) * widest_spread(tolerance)
+
+    def strays(measure: str) -> Column:
+        return _strays(F.array_min(measure), F.array_max(measure), F.col(MEASURES[measure]))
+
+    def average(values: Column, position: Column) -> Column:
+        # A history that spreads too wide is unstable whatever its averages are.
+        is_amount = position == list(MEASURES).index("total_facturas")
+        matters = ~F.col("unusable") & (is_amount | ~F.col("too_wide"))
+        return F.when(matters | all_averages, stable_run(values, tolerance)["average"])
+
+    examined = (
+        histories.withColumn("tolerancia", _each(tolerances or [rules.tolerance]))
+        .withColumns({"unusable": _any_measure(has_hole), "too_wide": _any_measure(is_too_wide)})
+        .withColumn("averages", F.transform(F.array(*MEASURES), average))
+        .withColumns({name: F.col("averages")[at] for at, name in enumerate(MEASURES.values())})
+        .withColumns(
+            {
+                "unstable": F.col("too_wide") | _any_measure(strays),
+                "ingreso_estimado": F.aggregate(amounts, F.lit(0.0), lambda s, v: s + _lifted(v)),
+                "meses_corregidos": F.size(F.filter(amounts, is_low_month)),
+            }
+        )
+    )
+    return _graded(examined.drop("averages", "too_wide", *MEASURES), rules, all_averages)
 
 
 def is_low_month(amount: Column) -> Column:
@@ -141,10 +146,10 @@ def _any_measure(condition: Callable[[str], Column]) -> Column:
     return reduce(operator.or_, map(condition, MEASURES))
 
 
-def _score_long(
-    rows: DataFrame, totals: Sequence[Column], rules: Rules, tolerances: Sequence[float]
+def _examine_long(
+    rows: DataFrame, totals: Sequence[Column], tolerances: Sequence[float]
 ) -> DataFrame:
-    """Score histories of any length: find their stable averages, then compare row by row."""
+    """Examine histories of any length: find their stable averages, then compare row by row."""
     values = rows.unpivot([ESTABLISHMENT, COPIES], list(MEASURES), "measure", "value").select(
         F.struct(ESTABLISHMENT, "measure").alias("series"), "value", COPIES
     )
@@ -164,28 +169,29 @@ def _score_long(
     amount, copies = F.col("total_facturas"), F.col(COPIES)
     unusable = _any_measure(lambda name: F.coalesce(name, F.lit(0)) == 0)
     unstable = _any_measure(lambda name: _strays(F.col(name), F.col(name), F.col(MEASURES[name])))
-    examined = compared.groupBy(ESTABLISHMENT, "tolerancia", *MEASURES.values()).agg(
+    return compared.groupBy(ESTABLISHMENT, "tolerancia", *MEASURES.values()).agg(
         *totals,
         F.bool_or(unusable).alias("unusable"),
         F.bool_or(unstable).alias("unstable"),
         F.sum(_lifted(amount) * copies).alias("ingreso_estimado"),
         F.sum(F.when(is_low_month(amount), copies).otherwise(0)).alias("meses_corregidos"),
     )
-    return _graded(examined, rules)
 
 
-def _graded(examined: DataFrame, rules: Rules) -> DataFrame:
+def _graded(examined: DataFrame, rules: Rules, all_averages: bool) -> DataFrame:
     """Turn the findings about a history into its levels; unusable histories lose their estimate."""
     unusable, unstable = F.col("unusable"), F.col("unstable")
     incomplete = F.col("num_periodos") < len(rules.months)
     quality = F.when(unusable, 0).when(unstable, 1).otherwise(2)
     precision = F.when(unusable, 0).when(incomplete, 1).when(unstable, 2).otherwise(3)
     corrected = F.when(unusable, 0).otherwise(F.col("meses_corregidos"))
+    unasked = () if all_averages else ("promedio_facturas", "promedio_ticket")
     return examined.withColumns(
         {
+            "promedio_total": F.when(~unusable | all_averages, F.col("promedio_total")),
             "calidad": quality.cast("tinyint"),
             "precision": precision.cast("tinyint"),
             "ingreso_estimado": F.when(~unusable, F.col("ingreso_estimado")),
             "meses_corregidos": corrected.cast("bigint"),
         }
-    ).drop("unusable", "unstable")
+    ).drop("unusable", "unstable", *unasked)

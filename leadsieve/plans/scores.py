@@ -17,14 +17,17 @@ from leadsieve.session import output_folder
 from leadsieve.sources.tables import Tables
 
 
-def _scores(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+def _scores(
+    spark: SparkSession, data_dir: str, rules: Rules, all_averages: bool = False
+) -> DataFrame:
     rows = histories.history_rows(Tables(spark, data_dir).billing, rules.months)
-    return score_histories(rows, rules)
+    return score_histories(rows, rules, all_averages=all_averages)
 
 
 def stable_average(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each establishment's typical monthly invoices, amount and ticket, outliers aside."""
-    return _scores(spark, data_dir, rules).select(ESTABLISHMENT, *MEASURES.values())
+    scores = _scores(spark, data_dir, rules, all_averages=True)
+    return scores.select(ESTABLISHMENT, *MEASURES.values())
 
 
 def establishment_precision(

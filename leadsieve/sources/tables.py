@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from leadsieve import schemas
 from leadsieve.functions.months import MONTH_IN_NAME
 from leadsieve.session import concurrently
-from leadsieve.sources.delimited import read_delimited
+from leadsieve.sources.delimited import read_delimited, read_header
 from leadsieve.sources.dimensions import read_activity_dimension
 from leadsieve.sources.key_lists import distinct_keys
 from leadsieve.sources.location import Location
@@ -98,7 +98,8 @@ class Tables:
     def taxonomy(self) -> DataFrame:
         """The two-level commercial taxonomy."""
         if not self._has("categorias.parquet") and self._has("categorias.csv"):
-            return read_delimited(self.folder / "categorias.csv", schemas.TAXONOMY.names)
+            delivered = self.folder / "categorias.csv"
+            return read_delimited(delivered, read_header(delivered)).toDF(*schemas.TAXONOMY.names)
         return self.read("categorias", schemas.TAXONOMY)
 
     def keys(self, list_name: str) -> DataFrame:

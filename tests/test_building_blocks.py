@@ -140,7 +140,8 @@ def test_hops_have_no_depth_limit(spark):
     ring = list(pairwise([2000, 2001, 2002, 2000]))
     edges = [*pairwise(range(600)), (100, 300), (599, 20), (7, 7), (3000, 1), *ring]
     edges += [(draw.randrange(1000, 1040), draw.randrange(1000, 1040)) for _ in range(90)]
-    starts = [0, 0, 1000, 5000]
+    edges += [*pairwise(range(6000, 6500)), *pairwise(range(6499, 5999, -1))]
+    starts = [0, 0, 1000, 5000, 6100]
     found = hop_distances(frame(spark, "key bigint", zip(starts)), frame(spark, EDGES, edges))
     assert dict(rows_of(found)) == walk(starts, edges)
 

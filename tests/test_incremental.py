@@ -10,7 +10,15 @@ from leadsieve.plans.incremental import BillingStore, InvoiceBackup, roll_base_f
 from leadsieve.plans.invoices import clean_invoices
 from leadsieve.sources.revisions import RevisedTable
 from leadsieve.sources.tables import Tables
-from tests.support import assert_same_rows, data_files, figures, rows_of, run_sql, write_unfinished
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    figures,
+    frame,
+    rows_of,
+    run_sql,
+    write_unfinished,
+)
 
 
 def test_every_invoice_row_is_kept_superseded_or_quarantined(spark, folder, odd_dir):

@@ -133,7 +133,8 @@ def test_only_low_months_of_usable_histories_are_lifted(spark):
     ]
 
 
-def test_long_and_weighted_histories_score_like_short_ones(spark):
+@pytest.mark.parametrize("all_averages", [False, True])
+def test_long_and_weighted_histories_score_like_short_ones(spark, all_averages):
     draw = random.Random(3)
     rows = [
         (key, draw.randint(9, 11), total, None if key == 5 else 4, draw.choice([1, 1, 3]))
@@ -144,8 +145,8 @@ def test_long_and_weighted_histories_score_like_short_ones(spark):
     spelled_out = frame(spark, HISTORY, [row[:4] for row in rows for _ in range(row[4])])
     options = {"tolerances": [0.1, 0.2], "also": {"peak": F.max("total_facturas")}}
     assert_same_rows(
-        score_histories(weighted, max_array_values=8, **options),
-        score_histories(spelled_out, **options),
+        score_histories(weighted, all_averages=all_averages, max_array_values=8, **options),
+        score_histories(spelled_out, all_averages=all_averages, **options),
     )
 
 
