@@ -47,8 +47,11 @@ def test_job_equals_its_definition_on_sample_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(on_empty_tables, name):
-    assert on_empty_tables[name].result().num_rows == ROWS_FOR_NOTHING.get(name, 0)
+def test_job_runs_on_empty_tables(on_empty_tables, empty_dir, name):
+    result = on_empty_tables[name].result()
+    assert result.num_rows == ROWS_FOR_NOTHING.get(name, 0)
+    if name in DEFINED:
+        assert_same_rows(result, run_sql(DEFINITIONS[name], empty_dir))
 
 
 def test_reports_on_nothing_show_zeros(on_empty_tables):
