@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve import schemas
-from leadsieve.plans.bases import CONTACTABLE, PREVIEW, STAGES, BaseBuild, read_base
+from leadsieve.plans.build import BaseBuild
 from leadsieve.plans.catalog import batch_jobs
 from leadsieve.plans.incremental import BillingStore, InvoiceBackup
 from leadsieve.plans.job_description import JobDescription, outcome_table, run_extracts
 from leadsieve.plans.reports import REPORT, write_report
+from leadsieve.plans.stages import CONTACTABLE, PREVIEW, STAGES, read_base
 from leadsieve.rules import DEFAULT_RULES, Rules
 from leadsieve.session import build_session
 from leadsieve.sources.database import Database

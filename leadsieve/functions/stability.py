@@ -61,44 +61,56 @@ def stable_run(
 
     Without a stable run the length is 0 and the average is the upper middle value.
 
-    One pass finds the most values that fit within the widest possible spread. Lengths are tried
-    from there downwards until one succeeds, which is usually the first or second, and a run is
-    added up only if its ends are close enough.
+    Lengths are tried from the greatest that could be stable downwards until one succeeds, which is
+    usually the first or second, and a run is added up only if its ends are close enough.
     """
     size = F.size(values)
 
-    def fits(first: Column, last: Column, spread: Column) -> Column:
-        return F.get(values, last) < F.get(values, first) * spread
-
-    def judged(first: Column, length: Column) -> Column:
+    def if_stable(first: Column, length: Column, spread: Column) -> Column:
         low, high = F.get(values, first), F.get(values, first + length - 1)
 
         def verdict(total: Column) -> Column:
-            return F.when(test(low, high, total, length, tolerance), run(length, total / length))
+            return F.when(test(low, high, total, length, tolerance), _run(length, total / length))
 
-        return let(array_sum(F.slice(values, first + 1, length), element_type), verdict)
+        total = array_sum(F.slice(values, first + 1, length), element_type)
+        return F.when(high < low * spread, let(total, verdict))
 
-    def run(length: Column, average: Column) -> Column:
-        return F.struct(length, average).cast(_RUN)
+    def longest(spread: Column) -> Column:
+        def lowest_of_length(length: Column) -> Column:
+            starts = F.sequence(F.lit(0), size - length)
+            return _first_run(starts, lambda first: if_stable(first, length, spread))
 
-    def first_found(candidates: Column, attempt: Callable[[Column], Column]) -> Column:
-        nothing = F.lit(None).cast(_RUN)
-        return F.aggregate(candidates, nothing, lambda found, at: F.coalesce(found, attempt(at)))
+        def try_downwards(most: Column) -> Column:
+            return F.when(most > 1, _first_run(F.sequence(most, F.lit(2)), lowest_of_length))
 
-    def search(spread: Column) -> Column:
-        def widen(width: Column, last: Column) -> Column:
-            return F.when(fits(last - width, last, spread), width + 1).otherwise(width)
+        return let(_most_values_within(values, spread), try_downwards)
 
-        def try_reach(reach: Column) -> Column:
-            return first_found(
-                F.sequence(F.lit(0), size - 1 - reach),
-                lambda first: F.when(fits(first, first + reach, spread), judged(first, reach + 1)),
-            )
+    middle = F.get(values, F.shiftright(size, 1))
+    return F.coalesce(let(widest_spread(tolerance), longest), _run(F.lit(0), middle))
 
-        def try_downwards(width: Column) -> Column:
-            return F.when(width > 1, first_found(F.sequence(width - 1, F.lit(1)), try_reach))
 
-        return F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), widen, try_downwards)
+def _run(length: Column, average: Column) -> Column:
+    return F.struct(length.cast("bigint").alias("length"), average.cast("double").alias("average"))
 
-    middle = F.get(values, F.shiftright(size, 1))
-    return F.coalesce(let(widest_spread(tolerance), search), run(F.lit(0), middle))
+
+def _first_run(candidates: Column, attempt: Callable[[Column], Column]) -> Column:
+    """The first ``attempt`` that isn't null. The later candidates are not attempted."""
+    nothing = F.lit(None).cast(_RUN)
+    return F.aggregate(candidates, nothing, lambda found, at: F.coalesce(found, attempt(at)))
+
+
+def _most_values_within(values: Column, spread: Column) -> Column:
+    """The length of the longest run whose highest value is less than ``spread`` times its lowest.
+
+    A window slides over the array once; it grows where the next value fits and never shrinks.
+    """
+
+    def fits(first: Column | int, last: Column) -> Column:
+        return F.get(values, last) < F.get(values, first) * spread
+
+    def widen(width: Column, last: Column) -> Column:
+        return F.when(fits(last - width, last), width + 1).otherwise(width)
+
+    size = F.size(values)
+    slid = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), widen)
+    return F.when(fits(0, size - 1), size).otherwise(slid)

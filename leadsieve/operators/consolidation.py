@@ -66,36 +66,54 @@ def consolidate(extracts: Extracts) -> DataFrame:
     return billed.select(schemas.CONSOLIDATED_BASE.names)
 
 
-def billed_rows(
-    general_info: DataFrame, billing: DataFrame, balances: DataFrame, by: Sequence[str] = ()
+def identified_billing(billing: DataFrame) -> DataFrame:
+    """The billing rows that have an establishment id, keyed like the register."""
+    return prepare_billing(billing).where(F.isnotnull(ESTABLISHMENT))
+
+
+def with_copies(
+    rows: DataFrame, general_info: DataFrame, balances: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The consolidated rows that have an establishment id, folded back onto their billing rows.
+    """The rows of registered sites, with the ``copies`` that consolidation would make of each.
 
-    ``copies`` says how many consolidated rows each stands for. ``by`` names register columns
-    to bring along; a billing row then appears once for each of its site's values.
+    ``by`` names register columns to bring along. A row then appears once for each of its site's
+    values, so either those values or the rows of a site must be few.
     """
     versions = general_info.groupBy(*SITE, *by).agg(F.count("*").alias("versions"))
     filings = prepare_balances(balances).groupBy("numero_ruc").agg(F.count("*").alias("filings"))
     copies = F.col("versions") * F.coalesce("filings", F.lit(1))
     weights = lookup(versions, filings, "numero_ruc").select(*SITE, *by, copies.alias(COPIES))
-    identified = prepare_billing(billing).where(F.isnotnull(ESTABLISHMENT))
-    return lookup(identified, weights, SITE, "inner")
+    return lookup(rows, weights, SITE, "inner")
 
 
-def site_profiles(general_info: DataFrame) -> DataFrame:
-    """One description per site: the least of its register rows."""
-    return _least_per_site(general_info, _REGISTERED)
+def billed_rows(general_info: DataFrame, billing: DataFrame, balances: DataFrame) -> DataFrame:
+    """The consolidated rows that have an establishment id, as billing rows ``with_copies``."""
+    return with_copies(identified_billing(billing), general_info, balances)
 
 
-def with_taxpayer_details(rows: DataFrame, extracts: Extracts) -> DataFrame:
+def site_profiles(general_info: DataFrame, billed: DataFrame) -> DataFrame:
+    """One description for each site of the ``billed_rows``: the least of its register rows.
+
+    Most sites never bill, and are dropped before their text has to be compared.
+    """
+    billing = lookup(general_info, billed.select(*SITE).distinct(), SITE, "left_semi")
+    return _least_per_site(billing, _REGISTERED)
+
+
+def with_taxpayer_details(
+    rows: DataFrame, extracts: Extracts, one_row_each: bool = False
+) -> DataFrame:
     """Add the representative and the least revenue that the consolidated base gives a taxpayer.
 
     Both are unique per taxpayer, so Spark drops either join from plans that don't use its column.
+    If the taxpayers have ``one_row_each``, none is hot and the joins reuse their partitioning.
     """
     balances = prepare_balances(extracts.balances)
     revenue = balances.groupBy("numero_ruc").agg(F.min(_REVENUE).alias(_REVENUE))
-    declared = lookup(rows, extracts.representatives.select("numero_ruc", _PERSON), "numero_ruc")
-    return lookup(declared.withColumn(_PERSON, _representative()), revenue, "numero_ruc")
+    join = DataFrame.join if one_row_each else lookup
+    for details in (extracts.representatives.select("numero_ruc", _PERSON), revenue):
+        rows = join(rows, details, "numero_ruc", "left")
+    return rows.withColumn(_PERSON, _representative())
 
 
 def split_consolidated(consolidated: DataFrame) -> tuple[DataFrame, DataFrame]:

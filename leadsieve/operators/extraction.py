@@ -94,10 +94,12 @@ def listed_invoices(invoices: DataFrame, keys: DataFrame) -> DataFrame:
 
 def listed_representatives(register: DataFrame, payroll: DataFrame, keys: DataFrame) -> DataFrame:
     """For each listed employer, the least of its legal representatives that is on any payroll."""
-    listed = _mandates(among(register, "numero_ruc", keys))
-    employers = among(listed, "numero_ruc", payroll.select("ruc_empleador"))
+    employers = payroll.select("ruc_empleador").distinct()
+    listed = employers.join(keys.toDF("ruc_empleador"), "ruc_empleador", "left_semi")
     return (
-        among(employers, _PERSON, payroll.select("cedula_afiliado"))
+        register.withColumnRenamed("identificacion_representante_legal", _PERSON)
+        .transform(among, "numero_ruc", listed)
+        .transform(among, _PERSON, payroll.select("cedula_afiliado"))
         .groupBy("numero_ruc")
         .agg(F.min(F.struct(_PERSON, "direccion_completa")).alias("chosen"))
         .select("chosen.direccion_completa", "numero_ruc", f"chosen.{_PERSON}")

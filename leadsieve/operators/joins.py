@@ -6,10 +6,13 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadsieve.session import materialize
+
 _BIT = "_key_bit"
+_WHOLE_NUMBERS = {"tinyint", "smallint", "int", "bigint"}
 
 
 def keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -31,16 +34,33 @@ def lookup(
     shuffle and no later step counts on the join's partitioning. An aggregate on the same key,
     before or after the join, silently switches that off. One redundant bit added to the key gives
     the join shuffles of its own, which are always free to be split.
+
+    Raises:
+        TypeError: if a key column differs in type between the sides, other than in integer width.
     """
     names = [on] if isinstance(on, str) else list(on)
-    bit = F.hash(*names).bitwiseAND(1)
+    bit = _key_bit(rows, table, names)
     twins = {name: f"_other_{name}" for name in (*names, _BIT)}
     other = table.withColumn(_BIT, bit).withColumnsRenamed(twins)
-    equal = F.equal_null if nulls_match else operator.eq
-    matching = [equal(F.col(name), F.col(twin)) for name, twin in twins.items()]
+    equals = "<=>" if nulls_match else "="
+    matching = F.expr(" AND ".join(f"`{name}` {equals} `{twin}`" for name, twin in twins.items()))
     return rows.withColumn(_BIT, bit).join(other, matching, how).drop(_BIT, *twins.values())
 
 
+def _key_bit(rows: DataFrame, table: DataFrame, names: Sequence[str]) -> Column:
+    """One bit of the key's hash. Equal values hash alike only if their types are equal too."""
+    left, right = dict(rows.dtypes), dict(table.dtypes)
+    parts = []
+    for name in names:
+        if left[name] == right[name]:
+            parts.append(f"`{name}`")
+        elif {left[name], right[name]} <= _WHOLE_NUMBERS:
+            parts.append(f"bigint(`{name}`)")
+        else:
+            raise TypeError(f"cannot join on {name}: it is {left[name]} and {right[name]}")
+    return F.expr(f"hash({', '.join(parts)}) & 1")
+
+
 def among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """The rows whose ``column`` occurs in the one-column frame ``values``."""
     return lookup(rows, values.toDF(column).distinct(), column, "left_semi")
@@ -51,6 +71,21 @@ def not_among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return lookup(rows, values.toDF(column).distinct(), column, "left_anti")
 
 
+def split_off_hot_keys(
+    rows: DataFrame, key: Sequence[str], size: Column, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys whose aggregate ``size`` is within the limit, and those of the others.
+
+    Without any hot key the second part is ``None``, so that callers can skip its treatment.
+    """
+    sizes = keyed(rows, key).groupBy(*key).agg(size.alias("_size"))
+    hot = sizes.where(F.col("_size") > limit).select(*key)
+    if hot.count() == 0:
+        return rows, None
+    hot = materialize(hot)
+    return lookup(rows, hot, key, "left_anti"), lookup(rows, hot, key, "left_semi")
+
+
 def padded(table: DataFrame, keys: DataFrame) -> DataFrame:
     """``table`` without its null keys, plus an empty row for each of the ``keys`` that it lacks."""
     on = keys.columns

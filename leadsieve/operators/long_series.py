@@ -23,7 +23,7 @@ from leadsieve.operators.ranking import totals_before
 from leadsieve.session import materialize
 
 # A block has 2**_BRANCH_BITS sub-blocks.
-_BRANCH_BITS = 5
+_BRANCH_BITS = 6
 _SEARCH = ["series", "tolerancia"]
 
 
@@ -47,18 +47,20 @@ def stable_runs(
             total_before=F.col("mass"),
         )
     )
-    sizes = materialize(
-        ranked.groupBy("series").agg(F.sum("copies").alias("size"), F.max("rank").alias("rank"))
-    )
+    last_rank = ranked.agg(F.max("rank")).first()[0] or 1
+    levels = list(range(0, last_rank.bit_length(), _BRANCH_BITS))
+    tree = materialize(_block_tree(ranked, levels))
     each_tolerance = F.explode(F.lit(list(tolerances))).alias("tolerancia")
 
-    root = F.struct(F.lit(0).cast("bigint").alias("block"))
-    cells = sizes.select("series", each_tolerance, root.alias("head"), root.alias("tail"))
-    last_rank = sizes.agg(F.max("rank")).first()[0] or 1
-    for shift in reversed(range(0, last_rank.bit_length(), _BRANCH_BITS)):
-        cells = _contenders(materialize(_split(cells, _sub_blocks(ranked, shift))), test)
+    roots = tree.where(F.col("level") == levels.pop()).select(
+        "series", each_tolerance, F.col("blocks").alias("heads"), F.col("blocks").alias("tails")
+    )
+    cells = _contenders(materialize(_split(roots)), test)
+    for level in reversed(levels):
+        opened = _with_sub_blocks(cells, tree.where(F.col("level") == level))
+        cells = _contenders(materialize(_split(opened)), test)
 
-    searches = _middle_values(ranked, sizes).select("*", each_tolerance)
+    searches = _middle_values(ranked).select("*", each_tolerance)
     return searches.join(_longest_runs(cells, test), _SEARCH, "left").select(
         *_SEARCH,
         "size",
@@ -67,8 +69,9 @@ def stable_runs(
     )
 
 
-def _middle_values(ranked: DataFrame, sizes: DataFrame) -> DataFrame:
+def _middle_values(ranked: DataFrame) -> DataFrame:
     """Each series' size and upper middle value."""
+    sizes = ranked.groupBy("series").agg(F.sum("copies").alias("size"))
     offset = F.shiftright("size", 1) - F.col("count_before")
     return (
         lookup(ranked, sizes, "series")
@@ -77,11 +80,16 @@ def _middle_values(ranked: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def _sub_blocks(ranked: DataFrame, shift: int) -> DataFrame:
-    """Summaries of the blocks of ``2**shift`` positive values, listed under their parent block."""
+def _block_tree(ranked: DataFrame, levels: list[int]) -> DataFrame:
+    """For each level, summaries of the blocks of ``2**level`` values, listed under their parent.
+
+    Values that aren't positive are left out, since no stable run can hold one.
+    """
+    block = F.call_function("shiftright", F.col("rank"), F.col("level"))
     blocks = (
         ranked.where(F.col("value") > 0)
-        .groupBy("series", F.shiftright("rank", shift).alias("block"))
+        .withColumn("level", F.explode(F.lit(levels)))
+        .groupBy("series", "level", block.alias("block"))
         .agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),
@@ -91,9 +99,9 @@ def _sub_blocks(ranked: DataFrame, shift: int) -> DataFrame:
             F.max(F.col("total_before") + F.col("mass")).alias("total_after"),
         )
     )
-    summary = F.struct(*blocks.drop("series").columns)
+    summary = F.struct(*blocks.drop("series", "level").columns)
     parent = F.shiftright("block", _BRANCH_BITS).alias("parent")
-    return blocks.groupBy("series", parent).agg(F.collect_list(summary).alias("blocks"))
+    return blocks.groupBy("series", "level", parent).agg(F.collect_list(summary).alias("blocks"))
 
 
 def _between(head_edge: str, tail_edge: str) -> tuple[Column, Column]:
@@ -103,15 +111,20 @@ def _between(head_edge: str, tail_edge: str) -> tuple[Column, Column]:
     return total, count
 
 
-def _split(cells: DataFrame, sub_blocks: DataFrame) -> DataFrame:
-    """Replace each cell by those of its sub-cells in which a stable run is possible."""
+def _with_sub_blocks(cells: DataFrame, level: DataFrame) -> DataFrame:
+    """Add the sub-blocks of each cell's two blocks, as ``heads`` and ``tails``."""
     for end in ("head", "tail"):
         cells = lookup(
             cells.withColumn("parent", F.col(f"{end}.block")),
-            sub_blocks.withColumnRenamed("blocks", f"{end}s"),
+            level.select("series", "parent", F.col("blocks").alias(f"{end}s")),
             ["series", "parent"],
             "inner",
         )
+    return cells
+
+
+def _split(cells: DataFrame) -> DataFrame:
+    """Replace each cell by those of its sub-cells in which a stable run is possible."""
     finer = cells.select(*_SEARCH, F.explode("heads").alias("head"), "tails").select(
         *_SEARCH, "head", F.explode("tails").alias("tail")
     )

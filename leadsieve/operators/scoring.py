@@ -15,8 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadsieve.functions.arrays import array_sum
 from leadsieve.functions.stability import MAX_ARRAY_VALUES, stable_run, widest_spread
-from leadsieve.operators.joins import lookup
+from leadsieve.operators.joins import lookup, split_off_hot_keys
 from leadsieve.operators.long_series import stable_runs
 from leadsieve.rules import DEFAULT_RULES, Rules
 from leadsieve.session import materialize
@@ -69,15 +70,11 @@ def score_histories(
         gathered = histories.groupBy(ESTABLISHMENT).agg(*totals, *arrays)
         return score_arrays(gathered, rules, tolerances, all_averages)
 
-    sizes = rows.groupBy(ESTABLISHMENT).agg(size)
-    too_long = sizes.where(F.col("num_periodos") > max_array_values).select(ESTABLISHMENT)
-    if too_long.isEmpty():
-        return in_arrays(rows)
-    too_long = materialize(too_long)
-    long_rows = materialize(lookup(rows, too_long, ESTABLISHMENT, "left_semi"))
-    return in_arrays(lookup(rows, too_long, ESTABLISHMENT, "left_anti")).unionByName(
-        _graded(_examine_long(long_rows, totals, tolerances), rules, all_averages)
-    )
+    ordinary, long = split_off_hot_keys(rows, [ESTABLISHMENT], size, max_array_values)
+    if long is None:
+        return in_arrays(ordinary)
+    examined = _examine_long(long, totals, tolerances)
+    return in_arrays(ordinary).unionByName(_graded(examined, rules, all_averages))
 
 
 def score_arrays(
@@ -91,32 +88,40 @@ def score_arrays(
     This needs no shuffle and no action, so it applies to streams as well.
     """
     tolerance, amounts = F.col("tolerancia"), F.col("total_facturas")
+    spread = widest_spread(tolerance)
 
     def has_hole(measure: str) -> Column:
         return (F.size(measure) < F.col("num_periodos")) | F.array_contains(measure, 0.0)
 
     def is_too_wide(measure: str) -> Column:
-        return F.array_max(measure) > F.array_min(measure) * widest_spread(tolerance)
+        return F.array_max(measure) > F.array_min(measure) * spread
 
     def strays(measure: str) -> Column:
         return _strays(F.array_min(measure), F.array_max(measure), F.col(MEASURES[measure]))
 
-    def average(values: Column, position: Column) -> Column:
+    def if_needed(measure: str) -> Column:
         # A history that spreads too wide is unstable whatever its averages are.
-        is_amount = position == list(MEASURES).index("total_facturas")
-        matters = ~F.col("unusable") & (is_amount | ~F.col("too_wide"))
-        return F.when(matters | all_averages, stable_run(values, tolerance)["average"])
+        matters = ~F.col("unusable") & (~F.col("too_wide") | (measure == "total_facturas"))
+        return F.col(measure) if all_averages else F.when(matters, F.col(measure))
+
+    def average(values: Column) -> Column:
+        return F.when(values.isNotNull(), stable_run(values, tolerance)["average"])
 
+    low_months = F.when(is_low_month(F.get(amounts, 0)), F.size(F.filter(amounts, is_low_month)))
+    lifted = F.col("meses_corregidos")
+    corrected = F.concat(
+        F.array_repeat("promedio_total", lifted), F.slice(amounts, lifted + 1, F.size(amounts))
+    )
     examined = (
         histories.withColumn("tolerancia", _each(tolerances or [rules.tolerance]))
         .withColumns({"unusable": _any_measure(has_hole), "too_wide": _any_measure(is_too_wide)})
-        .withColumn("averages", F.transform(F.array(*MEASURES), average))
+        .withColumn("averages", F.transform(F.array(*map(if_needed, MEASURES)), average))
         .withColumns({name: F.col("averages")[at] for at, name in enumerate(MEASURES.values())})
+        .withColumn("meses_corregidos", low_months.otherwise(0))
         .withColumns(
             {
                 "unstable": F.col("too_wide") | _any_measure(strays),
-                "ingreso_estimado": F.aggregate(amounts, F.lit(0.0), lambda s, v: s + _lifted(v)),
-                "meses_corregidos": F.size(F.filter(amounts, is_low_month)),
+                "ingreso_estimado": array_sum(corrected),
             }
         )
     )
@@ -129,10 +134,6 @@ def is_low_month(amount: Column) -> Column:
     return (typical > 0) & (amount < typical * (1 - F.col("tolerancia")))
 
 
-def _lifted(amount: Column) -> Column:
-    return F.when(is_low_month(amount), F.col("promedio_total")).otherwise(amount)
-
-
 def _each(tolerances: Sequence[float]) -> Column:
     return F.explode(F.lit(list(tolerances))) if len(tolerances) > 1 else F.lit(tolerances[0])
 
@@ -153,27 +154,26 @@ def _examine_long(
     values = rows.unpivot([ESTABLISHMENT, COPIES], list(MEASURES), "measure", "value").select(
         F.struct(ESTABLISHMENT, "measure").alias("series"), "value", COPIES
     )
-    averages = (
-        stable_runs(values.where(F.isnotnull("value")), tolerances)
-        .select("series.*", "tolerancia", "average")
-        .groupBy(ESTABLISHMENT, "tolerancia")
-        .pivot("measure", list(MEASURES))
-        .max("average")
-        .withColumnsRenamed(MEASURES)
-    )
+    by_measure = [
+        F.max(F.when(F.col("series.measure") == measure, F.col("average"))).alias(name)
+        for measure, name in MEASURES.items()
+    ]
+    runs = stable_runs(values.where(F.isnotnull("value")), tolerances)
+    averages = runs.groupBy(f"series.{ESTABLISHMENT}", "tolerancia").agg(*by_measure)
     compared = lookup(
         rows.withColumn("tolerancia", _each(tolerances)),
         materialize(averages),
         [ESTABLISHMENT, "tolerancia"],
     )
     amount, copies = F.col("total_facturas"), F.col(COPIES)
+    corrected = F.when(is_low_month(amount), F.col("promedio_total")).otherwise(amount)
     unusable = _any_measure(lambda name: F.coalesce(name, F.lit(0)) == 0)
     unstable = _any_measure(lambda name: _strays(F.col(name), F.col(name), F.col(MEASURES[name])))
     return compared.groupBy(ESTABLISHMENT, "tolerancia", *MEASURES.values()).agg(
         *totals,
         F.bool_or(unusable).alias("unusable"),
         F.bool_or(unstable).alias("unstable"),
-        F.sum(_lifted(amount) * copies).alias("ingreso_estimado"),
+        F.sum(corrected * copies).alias("ingreso_estimado"),
         F.sum(F.when(is_low_month(amount), copies).otherwise(0)).alias("meses_corregidos"),
     )
 

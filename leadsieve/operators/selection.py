@@ -91,11 +91,15 @@ def commercial_segment(taxpayers: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return taxpayers.where(_in_segment(rules))
 
 
+def relevant(segment: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The taxpayers outside the excluded activity groups. Unclassified ones stay."""
+    return segment.where(~_is_excluded(rules))
+
+
 def present(segment: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Drop the excluded activity groups and shape the rest as leads. Unclassified ones stay."""
+    """The ``relevant`` taxpayers as leads; each column has its glossary entry as a comment."""
     renamed = {name: f"{name}_2025" for name in ("ticket_promedio", "ingreso_estimado")}
-    relevant = segment.where(~_is_excluded(rules))
-    return relevant.withColumnsRenamed(renamed).select(schemas.LEAD_BASE.names)
+    return relevant(segment, rules).withColumnsRenamed(renamed).to(schemas.LEAD_BASE)
 
 
 def contactable(leads: DataFrame, contacts: DataFrame) -> DataFrame:

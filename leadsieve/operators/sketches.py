@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.arrays import doubles
 from leadsieve.functions.keys import buyer_id
+from leadsieve.operators.joins import split_off_hot_keys
 
 # HyperLogLog with 2**14 registers: at most 16 KiB a sketch, 0.8% standard error.
 HLL_BITS = 14
@@ -20,6 +21,37 @@ _MARKS = 200
 TRACKED_VALUES = 10_000
 
 
+def condense(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """The non-null values of a column by key, each with the number of rows that it ``stands_for``.
+
+    A key with many values keeps only evenly spaced ones, which share all its rows between them.
+    That shifts its ranks by less than half a percent.
+    """
+    values = rows.where(F.isnotnull(column)).select(*key, column)
+    ordinary, hot = split_off_hot_keys(values, key, F.count("*"), QUANTILE_ACCURACY)
+    exact = ordinary.withColumn("stands_for", F.lit(1).cast("bigint"))
+    if hot is None:
+        return exact
+
+    def rows_before(mark: Column) -> Column:
+        return F.call_function("div", mark * F.col("size"), F.lit(_MARKS))
+
+    share = rows_before(F.col("mark") + 1) - rows_before(F.col("mark"))
+    condensed = (
+        hot.groupBy(*key)
+        .agg(F.count("*").alias("size"), _even_marks(column).alias("marks"))
+        .select(*key, "size", F.posexplode("marks").alias("mark", column))
+        .select(*key, column, share.alias("stands_for"))
+    )
+    return exact.unionByName(condensed)
+
+
+def _even_marks(column: str) -> Column:
+    """The middle value of each of ``_MARKS`` equal slices of the group's sorted values."""
+    grid = doubles([(mark + 0.5) / _MARKS for mark in range(_MARKS)])
+    return F.percentile_approx(column, grid, QUANTILE_ACCURACY)
+
+
 def sketch_quantiles(
     rows: DataFrame, group: str, column: str, copies: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
@@ -31,7 +63,6 @@ def sketch_quantiles(
     """
     is_total, size = F.col("es_total"), F.col("size")
     digits = F.sequence(F.lit(0), F.floor(F.log2(F.col(copies) * 1.5)).cast("int"))
-    grid = doubles([(mark + 0.5) / _MARKS for mark in range(_MARKS)])
     sketched = (
         rows.where(F.isnotnull(column))
         .withColumn("digit", F.explode(digits))
@@ -40,7 +71,7 @@ def sketch_quantiles(
         .agg(
             (F.grouping(group) == 1).alias("es_total"),
             F.count("*").alias("size"),
-            F.percentile_approx(column, grid, QUANTILE_ACCURACY).alias("marks"),
+            _even_marks(column).alias("marks"),
         )
     )
     stands_for = F.call_function("shiftleft", size, F.col("digit")).cast("decimal(20,0)")

@@ -1,22 +1,16 @@
-"""Summaries of the bases for the people who read them.
-
-Groups here are activity groups, taxpayer types, precision levels and months. Once aggregated they
-are few, however large the base, and only then does a window look across them.
-"""
+"""Summaries of the bases for the people who read them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.aggregates import count_values, ratio, repeatable_sum, share, sum_or_zero
-from leadsieve.functions.months import month_position
+from leadsieve.functions.aggregates import count_values, repeatable_sum, share, sum_or_zero
 from leadsieve.operators.joins import lookup
 from leadsieve.operators.quantiles import exact_quantiles
 from leadsieve.operators.ranking import top_per_group
-from leadsieve.operators.scoring import COPIES
 from leadsieve.operators.selection import in_income_band, is_company, size_segment
 from leadsieve.rules import DEFAULT_RULES, Rules
 
@@ -127,31 +121,6 @@ def best_leads(leads: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def monthly_trend(
-    billed: DataFrame, activities: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Each activity group's billing by month, as a share of the month and against the last one.
-
-    ``billed`` are billed rows that carry their ``actividad_economica``.
-    """
-    amount = F.col("monto")
-    months = (
-        lookup(billed, activities, "actividad_economica")
-        .groupBy(_GROUP, "periodo")
-        .agg(
-            F.count_distinct("id_establecimiento").alias("establecimientos"),
-            sum_or_zero(F.col("total_facturas") * F.col(COPIES)).alias("monto"),
-        )
-    )
-    by_month = Window.partitionBy(_GROUP).orderBy(month_position(rules.months))
-    return months.withColumns(
-        {
-            "proporcion": ratio(amount, F.sum(amount).over(Window.partitionBy("periodo"))),
-            "razon_mes_anterior": ratio(amount, F.sum(amount).over(by_month.rangeBetween(-1, -1))),
-        }
-    )
-
-
 def compare_income_bases(
     taxpayers: DataFrame, establishments: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -55,14 +55,17 @@ def with_trade_name(
 def roll_up(processed: DataFrame, activities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per taxpayer of the processed base, with trade name and activity group.
 
-    A taxpayer is described by its establishment with the smallest id.
+    A taxpayer is described by its establishment with the smallest id. Describing columns that
+    ``processed`` lacks are left out, so they can be joined to the fewer rows of the result instead.
     """
+    inherited = [name for name in _INHERITED if name in processed.columns]
     totals = processed.groupBy("numero_ruc").agg(
-        *[F.min_by(name, "id_establecimiento").alias(name) for name in _INHERITED],
+        *[F.min_by(name, "id_establecimiento").alias(name) for name in inherited],
         F.floor(F.avg("precision")).cast("tinyint").alias("precision"),
         sum_or_zero("numero_facturas").alias("numero_facturas"),
         repeatable_sum(F.col("ingreso_estimado")).alias("ingreso_estimado"),
         F.avg("ticket_promedio").alias("ticket_promedio"),
     )
     named = with_trade_name(totals, processed, ["id_establecimiento"], rules)
-    return lookup(named, activities, "actividad_economica").select(schemas.TAXPAYER_BASE.names)
+    grouped = lookup(named, activities, "actividad_economica")
+    return grouped.select([name for name in schemas.TAXPAYER_BASE.names if name in grouped.columns])

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadsieve.operators import audits, consolidation, sketches
 from leadsieve.operators.establishments import plain_incomes
 from leadsieve.operators.scoring import COPIES
 from leadsieve.operators.selection import is_person, is_small_business
 from leadsieve.operators.summaries import stratified_sample
-from leadsieve.plans.bases import CONSOLIDATED, FILTERED, PROCESSED, BaseBuild, read_base
-from leadsieve.plans.funnel import Funnel
+from leadsieve.plans.build import BaseBuild
+from leadsieve.plans.funnel import Funnel, open_funnel
+from leadsieve.plans.stages import CONSOLIDATED, FILTERED, PROCESSED, read_base
 from leadsieve.rules import DEFAULT_RULES, Rules
 from leadsieve.session import concurrently, materialize, output_folder
 from leadsieve.sources.location import Location
@@ -37,14 +39,14 @@ def quality_checks(
 
 def reconcile_income(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Account for the difference between each establishment's estimated and reported income."""
-    return audits.explain_incomes(Funnel(spark, data_dir, rules).establishments)
+    return audits.explain_incomes(open_funnel(spark, data_dir, rules).establishments)
 
 
 def lost_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Find the small-business establishments that didn't reach the segment as natural persons."""
-    funnel = Funnel(spark, data_dir, rules)
+    funnel = open_funnel(spark, data_dir, rules)
     persons = materialize(
         funnel.segment.where(is_person()).select("numero_ruc", "tipo_contribuyente")
     )
@@ -60,8 +62,8 @@ def unclassified_activities(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """List the activity texts still to be classified, with how much business hangs on each."""
-    funnel = Funnel(spark, data_dir, rules)
-    return audits.unclassified(funnel.processed, funnel.tables.activities)
+    funnel = open_funnel(spark, data_dir, rules)
+    return audits.unclassified(funnel.establishments, funnel.tables.activities)
 
 
 def join_key_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -110,7 +112,7 @@ def review_sample(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Draw the same number of establishments from each precision level, to check them by hand."""
-    candidates = Funnel(spark, data_dir, rules).processed.select(
+    candidates = open_funnel(spark, data_dir, rules).establishments.select(
         "id_establecimiento", "numero_ruc", "precision", "ingreso_estimado"
     )
     return stratified_sample(candidates, "precision", "id_establecimiento", per_level, seed)
@@ -125,6 +127,13 @@ def approx_activity_quantiles(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Sketch the low, middle and high monthly amounts of each activity and of all together."""
-    billed = Funnel(spark, data_dir, rules).billed_rows(by=["actividad_economica"])
+    funnel = open_funnel(spark, data_dir, rules)
+    activity, amount = "actividad_economica", "total_facturas"
+    # A site's amounts count under each activity that it is registered with, so they are thinned
+    # out before they are multiplied.
+    billing = consolidation.identified_billing(funnel.billing)
+    amounts = sketches.condense(billing, consolidation.SITE, amount)
+    billed = consolidation.with_copies(amounts, funnel.general_info, funnel.balances, [activity])
+    weighted = billed.withColumn(COPIES, F.col(COPIES) * F.col("stands_for"))
     marks = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    return sketches.sketch_quantiles(billed, "actividad_economica", "total_facturas", COPIES, marks)
+    return sketches.sketch_quantiles(weighted, activity, amount, COPIES, marks)

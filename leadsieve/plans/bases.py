@@ -1,237 +1,15 @@
-"""The stored bases, from the consolidated one to the final leads."""
+"""Jobs that store the bases, from the consolidated one to the final leads."""
 
 from __future__ import annotations
 
-import uuid
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from leadsieve import schemas
-from leadsieve.functions.keys import strict_key
-from leadsieve.operators import consolidation, selection
-from leadsieve.operators.consolidation import Extracts
-from leadsieve.operators.establishments import fill_incomes, score_establishments
-from leadsieve.operators.taxpayers import roll_up
-from leadsieve.plans.extracts import by_month, read_months, store_extract
-from leadsieve.plans.funnel import Funnel
+from leadsieve.operators import selection
+from leadsieve.plans.build import BaseBuild, store_filtered, store_processed
+from leadsieve.plans.funnel import Funnel, open_funnel
+from leadsieve.plans.stages import CONSOLIDATED, CONTACTABLE, PRESENTED, PREVIEW, STAGES
 from leadsieve.rules import DEFAULT_RULES, Rules
-from leadsieve.session import concurrently, materialize, output_folder
-from leadsieve.sources.location import Location
-
-CONSOLIDATED = "base_consolidada"
-PROCESSED = "base_procesada"
-FILTERED = "base_filtrada"
-PRESENTED = "base_presentar"
-CONTACTABLE = "base_presentar_contactabilidad"
-PREVIEW = "previa_contactabilidad"
-
-# The stored stages in building order, with their schemas.
-STAGES = {
-    CONSOLIDATED: schemas.CONSOLIDATED_BASE,
-    PROCESSED: schemas.PROCESSED_BASE,
-    FILTERED: schemas.TAXPAYER_BASE,
-    PRESENTED: schemas.LEAD_BASE,
-    CONTACTABLE: schemas.LEAD_BASE,
-    PREVIEW: schemas.CONTACT_PREVIEW,
-}
-
-_STAMP = "_CONSTRUCCION"
-
-
-def write_extracts(extracts: Extracts, backups: Location) -> None:
-    """Back up the four inputs of the consolidated base side by side."""
-    datasets = {
-        "informacion_general": extracts.general_info,
-        "facturacion": by_month(extracts.billing),
-        "balances": extracts.balances,
-        "cedula_representantes": extracts.representatives,
-    }
-    writes = [partial(store_extract, rows, backups / name) for name, rows in datasets.items()]
-    concurrently(backups.spark, writes)
-
-
-def read_extracts(backups: Location) -> Extracts:
-    """Find the four extracts by name; one that is missing or lacks a column is an error.
-
-    Databases often hold taxpayer numbers as text, so those are converted.
-    """
-
-    def read(name: str, key: str, schema: StructType) -> DataFrame:
-        (backups / name).require_complete()
-        rows = backups.spark.read.parquet((backups / name).path)
-        if dict(rows.dtypes).get(key, "bigint") != "bigint":
-            rows = rows.withColumn(key, strict_key(F.col(key)))
-        schemas.check_schema(rows.schema, schema, name)
-        return rows.select(schema.names)
-
-    revenue = schemas.columns_of(schemas.BALANCES, "ruc", "nombre", "descripcion_rama", "valor")
-    reads = [
-        partial(read, "informacion_general", "numero_ruc", schemas.GENERAL_INFO),
-        partial(read_months, backups / "facturacion"),
-        partial(read, "balances", "ruc", schemas.schema_of(**revenue)),
-        partial(read, "cedula_representantes", "numero_ruc", schemas.REPRESENTATIVES),
-    ]
-    return Extracts(*concurrently(backups.spark, reads))
-
-
-class BaseBuild:
-    """Builds the stages in order into one folder, each from those stored before it.
-
-    A build stamps the folder when it starts and each stage when it has written it. Resuming reuses
-    only stages with the current stamp, so neither a half-written stage nor a complete one left by
-    an older build is ever taken for finished.
-
-    With ``backups_dir``, the extracts are taken from there rather than made from the raw tables.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        out_dir: str | None = None,
-        rules: Rules = DEFAULT_RULES,
-        backups_dir: str | None = None,
-    ) -> None:
-        self.folder = output_folder(spark, out_dir)
-        self.funnel = Funnel(spark, data_dir, rules)
-        self.rules = rules
-        self.backups_dir = backups_dir
-        self.reused: list[str] = []
-        self._parameters = f"{data_dir}\n{backups_dir}\n{rules}"
-        self._written: dict[str, DataFrame] = {}
-
-    def run(self, until: str = PREVIEW, resume: bool = False) -> DataFrame:
-        """Build up to the stage ``until`` and return that stage.
-
-        With ``resume``, a stopped build with the same tables and rules is continued.
-        """
-        builders = {
-            CONSOLIDATED: self._consolidate,
-            PROCESSED: self._process,
-            FILTERED: self._filter,
-            PRESENTED: self._present,
-            CONTACTABLE: self._keep_contactable,
-            PREVIEW: self._preview,
-        }
-        wanted = _stages_until(until)
-        self._check_inputs(wanted)
-        stamp = self._begin(resume)
-        self.reused, self._written = [], {}
-        for stage in wanted:
-            if not self._written and _read_stamp(self.folder / stage) == stamp:
-                self.reused.append(stage)
-            else:
-                self._written[stage] = builders[stage]()
-                (self.folder / stage / _STAMP).write_text(stamp)
-        return self.read(until)
-
-    def read(self, stage: str) -> DataFrame:
-        """A stored stage."""
-        if stage in self._written:
-            return self._written[stage]
-        return read_base(self.folder, stage)
-
-    def inventory(self, until: str = PREVIEW) -> DataFrame:
-        """The size of each stored stage, and whether the last run reused it."""
-
-        def describe(order: int, stage: str) -> tuple:
-            stored = read_base(self.folder, stage)
-            return order, stage, stored.count(), len(stored.columns), stage in self.reused
-
-        spark, stages = self.folder.spark, enumerate(_stages_until(until), start=1)
-        rows = concurrently(spark, [partial(describe, *stage) for stage in stages])
-        schema = "orden int, base string, filas bigint, columnas int, reutilizada boolean"
-        return spark.createDataFrame(rows, schema)
-
-    def _check_inputs(self, stages: list[str]) -> None:
-        """Open the tables of the late stages now, so that a wrong one fails before any work."""
-        for stage, table in ((FILTERED, "activities"), (CONTACTABLE, "contacts")):
-            if stage in stages:
-                getattr(self.funnel.tables, table)
-
-    def _begin(self, resume: bool) -> str:
-        stamp = _read_stamp(self.folder)
-        if not (resume and stamp.partition("\n")[2] == self._parameters):
-            stamp = f"{uuid.uuid4().hex}\n{self._parameters}"
-            (self.folder / _STAMP).write_text(stamp)
-        return stamp
-
-    def _consolidate(self) -> DataFrame:
-        if self.backups_dir is None:
-            backups = self.folder / "backups"
-            write_extracts(self.funnel.extracts, backups)
-        else:
-            backups = Location(self.folder.spark, self.backups_dir)
-        return store_consolidated(read_extracts(backups), self.folder)
-
-    def _process(self) -> DataFrame:
-        rows, profiles = consolidation.split_consolidated(self.read(CONSOLIDATED))
-        scored = materialize(score_establishments(rows, profiles, self.rules))
-        return store_processed(fill_incomes(scored, self.rules), self.folder)
-
-    def _filter(self) -> DataFrame:
-        activities = self.funnel.tables.activities
-        return store_filtered(self.read(PROCESSED), activities, self.folder, self.rules)
-
-    def _present(self) -> DataFrame:
-        return (self.folder / PRESENTED).store(selection.present(self.read(FILTERED), self.rules))
-
-    def _keep_contactable(self) -> DataFrame:
-        contacts = self.funnel.tables.contacts
-        unusable = contacts.where(selection.contact_key().isNull()).count()
-        self.folder.report(CONTACTABLE, contactos_sin_clave_numerica=unusable)
-        leads = selection.contactable(self.read(PRESENTED), contacts)
-        return (self.folder / CONTACTABLE).store(leads)
-
-    def _preview(self) -> DataFrame:
-        preview = selection.representatives_of(self.read(CONTACTABLE), self.read(FILTERED))
-        return (self.folder / PREVIEW).store(preview)
-
-
-def _stages_until(last: str) -> list[str]:
-    return list(STAGES)[: list(STAGES).index(last) + 1]
-
-
-def _read_stamp(folder: Location) -> str:
-    file = folder / _STAMP
-    return file.read_text() if file.exists() else ""
-
-
-def read_base(folder: Location, stage: str) -> DataFrame:
-    """A stored stage, after verifying that it is complete and has exactly its declared columns."""
-    return (folder / stage).read(STAGES[stage])
-
-
-def store_consolidated(extracts: Extracts, folder: Location) -> DataFrame:
-    """Write the consolidated base and report the representative ids that it had to drop."""
-    malformed = consolidation.malformed_representatives(extracts.representatives)
-    folder.report(CONSOLIDATED, cedulas_no_numericas=malformed.count())
-    return (folder / CONSOLIDATED).store(consolidation.consolidate(extracts))
-
-
-def store_processed(establishments: DataFrame, folder: Location) -> DataFrame:
-    """Write the processed base and report how many of its incomes come from a median."""
-    stored = (folder / PROCESSED).store(establishments.select(STAGES[PROCESSED].names))
-    filled = stored.where((F.col("precision") == 0) & F.isnotnull("ingreso_estimado"))
-    folder.report(PROCESSED, ingresos_imputados=filled.count())
-    return stored
-
-
-def store_filtered(
-    processed: DataFrame, activities: DataFrame, folder: Location, rules: Rules
-) -> DataFrame:
-    """Roll up to taxpayers, write the commercial segment and report who is kept and dropped."""
-    segment = selection.commercial_segment(roll_up(processed, activities, rules), rules)
-    stored, taxpayers = concurrently(
-        folder.spark,
-        [partial((folder / FILTERED).store, segment), processed[["numero_ruc"]].distinct().count],
-    )
-    kept = stored.count()
-    folder.report(FILTERED, rucs_conservados=kept, rucs_descartados=taxpayers - kept)
-    return stored
+from leadsieve.session import output_folder
 
 
 def consolidated_base(
@@ -250,7 +28,7 @@ def processed_base(
 
 def taxpayer_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sum establishments up to taxpayers, with trade name and activity group, filtering nobody."""
-    return Funnel(spark, data_dir, rules).taxpayers
+    return open_funnel(spark, data_dir, rules).taxpayers
 
 
 def filtered_base(
@@ -258,7 +36,7 @@ def filtered_base(
 ) -> DataFrame:
     """Store the commercial segment: small-business persons and companies in an income band."""
     funnel, folder = Funnel(spark, data_dir, rules), output_folder(spark, out_dir)
-    return store_filtered(funnel.processed, funnel.tables.activities, folder, rules)
+    return store_filtered(funnel.segment, funnel.scored, folder)
 
 
 def presented_base(
@@ -281,7 +59,5 @@ def contact_preview(
 ) -> DataFrame:
     """Store each final lead's number and representative, to have their contact data enriched."""
     funnel = Funnel(spark, data_dir, rules)
-    segment = materialize(funnel.segment)
-    leads = selection.contactable(selection.present(segment, rules), funnel.tables.contacts)
-    preview = selection.representatives_of(leads, segment)
-    return (output_folder(spark, out_dir) / PREVIEW).store(preview)
+    leads = selection.contactable(selection.relevant(funnel.segment, rules), funnel.tables.contacts)
+    return (output_folder(spark, out_dir) / PREVIEW).store(leads.select(STAGES[PREVIEW].names))

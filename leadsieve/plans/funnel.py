@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadsieve import schemas
 from leadsieve.operators import consolidation, extraction, selection
-from leadsieve.operators.establishments import fill_incomes, score_establishments
+from leadsieve.operators.establishments import fill_incomes, plain_incomes, score_establishments
 from leadsieve.operators.taxpayers import roll_up
+from leadsieve.plans import stages
 from leadsieve.rules import DEFAULT_RULES, Rules
 from leadsieve.session import materialize
+from leadsieve.sources.location import Location
 from leadsieve.sources.tables import Tables
 
 REPRESENTATIVES_LIST = "representantes"
+# The raw tables behind the consolidated base, as ``Tables`` calls them.
+EXTRACTED_TABLES = ("register", "billing", "balances", "payroll", "key_lists")
 
 
 class Funnel:
     """The stages of the lead base for one folder of raw tables and one set of rules.
 
     This is the short way that reports take: it never spells out the consolidated base and keeps
-    none of the stages. ``leadsieve.plans.bases.BaseBuild`` stores every stage instead.
+    none of the stages. ``leadsieve.plans.build.BaseBuild`` stores every stage instead.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -57,36 +61,40 @@ class Funnel:
             self.general_info, self.billing, self.balances, self.representatives
         )
 
-    def billed_rows(self, by: Sequence[str] = ()) -> DataFrame:
+    @cached_property
+    def billed_rows(self) -> DataFrame:
         """The consolidated rows with an establishment id, as weighted billing rows."""
-        return consolidation.billed_rows(self.general_info, self.billing, self.balances, by)
+        return consolidation.billed_rows(self.general_info, self.billing, self.balances)
 
     @cached_property
     def histories(self) -> DataFrame:
-        """The ``billed_rows``, stored because scoring reads them twice."""
-        return materialize(self.billed_rows())
+        """The ``billed_rows``, stored because scoring reads them more than once."""
+        return materialize(self.billed_rows)
 
     @cached_property
     def scored(self) -> DataFrame:
-        """The scored establishments, before unusable histories get an income."""
-        profiles = consolidation.site_profiles(self.general_info)
+        """Each billing establishment's description, scores and ``ingreso_reportado``."""
+        self.tables.open(*EXTRACTED_TABLES)
+        profiles = consolidation.site_profiles(self.general_info, self.histories)
         return materialize(score_establishments(self.histories, profiles, self.rules))
 
     @cached_property
     def establishments(self) -> DataFrame:
-        """The processed base together with each establishment's ``ingreso_reportado``."""
-        filled = fill_incomes(self.scored, self.rules)
-        return consolidation.with_taxpayer_details(filled, self.extracts)
+        """The ``scored`` establishments, with the income of unusable histories filled in."""
+        return fill_incomes(self.scored, self.rules)
 
     @cached_property
     def processed(self) -> DataFrame:
-        """The processed base: one scored row per billing establishment."""
-        return self.establishments.select(schemas.PROCESSED_BASE.names)
+        """The processed base: the ``establishments`` with their representative and revenue."""
+        detailed = consolidation.with_taxpayer_details(self.establishments, self.extracts)
+        return detailed.select(schemas.PROCESSED_BASE.names)
 
     @cached_property
     def taxpayers(self) -> DataFrame:
         """Every billing taxpayer."""
-        return roll_up(self.processed, self.tables.activities, self.rules)
+        totals = roll_up(self.establishments, self.tables.activities, self.rules)
+        detailed = consolidation.with_taxpayer_details(totals, self.extracts, one_row_each=True)
+        return detailed.select(schemas.TAXPAYER_BASE.names)
 
     @cached_property
     def segment(self) -> DataFrame:
@@ -109,3 +117,88 @@ class Funnel:
         return selection.verdicts(
             self.tables.register, self.taxpayers, self.tables.contacts, self.rules
         )
+
+
+class StoredFunnel(Funnel):
+    """The same stages read from the folder of a build, so that no history is scored again."""
+
+    def __init__(self, folder: Location, stamp: stages.Stamp) -> None:
+        super().__init__(folder.spark, stamp.data_dir, stamp.rules)
+        self.folder = folder
+        self.stamp = stamp
+
+    @cached_property
+    def extracts(self) -> consolidation.Extracts:
+        return stages.read_extracts(Location(self.folder.spark, self.stamp.backups_dir))
+
+    @cached_property
+    def general_info(self) -> DataFrame:
+        return self.extracts.general_info
+
+    @cached_property
+    def billing(self) -> DataFrame:
+        return self.extracts.billing
+
+    @cached_property
+    def balances(self) -> DataFrame:
+        return self.extracts.balances
+
+    @cached_property
+    def representatives(self) -> DataFrame:
+        return self.extracts.representatives
+
+    @cached_property
+    def histories(self) -> DataFrame:
+        rows, _ = consolidation.split_consolidated(self._stage(stages.CONSOLIDATED))
+        return rows
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        unfilled = F.when(F.col("precision") > 0, F.col("ingreso_estimado"))
+        return self.establishments.withColumn("ingreso_estimado", unfilled)
+
+    @cached_property
+    def establishments(self) -> DataFrame:
+        reported = plain_incomes(self.histories).select("id_establecimiento", "ingreso_reportado")
+        return self.processed.join(reported, "id_establecimiento", "left")
+
+    @cached_property
+    def processed(self) -> DataFrame:
+        return self._stage(stages.PROCESSED)
+
+    @cached_property
+    def taxpayers(self) -> DataFrame:
+        return roll_up(self.processed, self.tables.activities, self.rules)
+
+    @cached_property
+    def segment(self) -> DataFrame:
+        return self._stage(stages.FILTERED)
+
+    @cached_property
+    def presented(self) -> DataFrame:
+        return self._stage(stages.PRESENTED)
+
+    @cached_property
+    def leads(self) -> DataFrame:
+        return self._stage(stages.CONTACTABLE)
+
+    def _stage(self, stage: str) -> DataFrame:
+        if stages.Stamp.read(self.folder / stage) != self.stamp:
+            raise FileNotFoundError(f"the build in {self.folder.path} has not written {stage}")
+        return stages.read_base(self.folder, stage)
+
+
+def open_funnel(spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> Funnel:
+    """The funnel of a folder that holds either the raw tables or the output of a build.
+
+    Raises:
+        ValueError: if it holds only a build, and that was made under other rules.
+    """
+    funnel = Funnel(spark, path, rules)
+    folder = funnel.tables.folder
+    stamp = stages.Stamp.read(folder)
+    if stamp is None or folder.names("*.parquet"):
+        return funnel
+    if stamp.rules != rules:
+        raise ValueError(f"the build in {path} was made under other rules: {stamp.rules}")
+    return StoredFunnel(folder, stamp)

@@ -9,7 +9,7 @@ from leadsieve.learning import activity_groups, billing_patterns, incomes
 from leadsieve.learning.activity_types import propose_activity_types
 from leadsieve.learning.categories import assign_categories
 from leadsieve.operators.quantiles import exact_quantiles
-from leadsieve.plans.funnel import Funnel
+from leadsieve.plans.funnel import open_funnel
 from leadsieve.rules import BILLING_MONTHS, DEFAULT_RULES, Months, Rules
 from leadsieve.session import output_folder
 from leadsieve.sources.delimited import write_delimited
@@ -61,7 +61,7 @@ def predict_taxpayer_income(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Size every taxpayer from register, payroll and balances, also those that never bill."""
-    funnel, folder = Funnel(spark, data_dir, rules), output_folder(spark, out_dir)
+    funnel, folder = open_funnel(spark, data_dir, rules), output_folder(spark, out_dir)
     tables = funnel.tables
     facts = incomes.taxpayer_facts(
         tables.register, tables.payroll, tables.balances, tables.activities

@@ -1,19 +1,22 @@
-"""Reports on the lead base and on the funnel that leads to it."""
+"""Reports on the lead base and on the funnel that leads to it.
+
+Their ``data_dir`` is the folder of raw tables, or the folder of a build to report on without
+scoring anything again; see ``leadsieve.plans.funnel.open_funnel``.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadsieve import schemas
-from leadsieve.operators import coverage, extraction, profiles, selection, summaries
-from leadsieve.plans.bases import CONTACTABLE, read_base
+from leadsieve.operators import coverage, extraction, profiles, selection, summaries, trends
 from leadsieve.plans.extracts import KeyList, resolve_keys
-from leadsieve.plans.funnel import Funnel
+from leadsieve.plans.funnel import open_funnel
+from leadsieve.plans.stages import CONTACTABLE, read_base
 from leadsieve.rules import DEFAULT_RULES, Rules
-from leadsieve.session import concurrently, materialize, output_folder
+from leadsieve.session import concurrently, materialize, output_folder, small_table
 from leadsieve.sources.delimited import write_delimited
 from leadsieve.sources.location import Location
 from leadsieve.sources.tables import Tables
@@ -25,11 +28,8 @@ BY_ACTIVITY = "por_tipo_actividad"
 
 def glossary(spark: SparkSession) -> DataFrame:
     """The name, type and meaning of each column of the lead base."""
-    entries = [
-        F.struct(F.lit(name), F.lit(kind.simpleString()), F.lit(meaning))
-        for name, kind, meaning in schemas.LEAD_GLOSSARY
-    ]
-    return spark.tvf.inline(F.array(*entries)).toDF("columna", "tipo", "descripcion")
+    entries = [(name, kind.simpleString(), text) for name, kind, text in schemas.LEAD_GLOSSARY]
+    return small_table(spark, entries, "columna string, tipo string, descripcion string")
 
 
 def write_report(leads: DataFrame, report: Location) -> DataFrame:
@@ -50,10 +50,10 @@ def write_report(leads: DataFrame, report: Location) -> DataFrame:
 def commercial_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the final base, deliver its report for spreadsheets and return the key figures."""
-    folder = output_folder(spark, out_dir)
-    (folder / CONTACTABLE).write(Funnel(spark, data_dir, rules).leads)
-    return write_report(read_base(folder, CONTACTABLE), folder / REPORT)
+    """Deliver the report for spreadsheets with the base it describes; return the key figures."""
+    report = output_folder(spark, out_dir) / REPORT
+    (report / CONTACTABLE).write(open_funnel(spark, data_dir, rules).leads)
+    return write_report(read_base(report, CONTACTABLE), report)
 
 
 def _deliver(summary: DataFrame, out_dir: str | None, name: str) -> DataFrame:
@@ -67,7 +67,7 @@ def report_by_taxpayer_type(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Compare persons and companies among the leads by number and mean income."""
-    leads = Funnel(spark, data_dir, rules).leads
+    leads = open_funnel(spark, data_dir, rules).leads
     leads = materialize(leads.select("tipo_contribuyente", "ingreso_estimado_2025"))
     return _deliver(summaries.leads_by(leads, "tipo_contribuyente"), out_dir, BY_TAXPAYER_TYPE)
 
@@ -77,7 +77,7 @@ def report_by_activity(
 ) -> DataFrame:
     """Compare the leads' activity groups by number, mean income and median ticket."""
     needed = ["tipo_actividad", "ingreso_estimado_2025", "ticket_promedio_2025"]
-    leads = materialize(Funnel(spark, data_dir, rules).leads.select(needed))
+    leads = materialize(open_funnel(spark, data_dir, rules).leads.select(needed))
     return _deliver(summaries.leads_by_activity(leads), out_dir, BY_ACTIVITY)
 
 
@@ -85,12 +85,12 @@ def funnel_drop_reasons(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Answer for every registered taxpayer why it is, or isn't, a lead."""
-    return Funnel(spark, data_dir, rules).verdicts
+    return open_funnel(spark, data_dir, rules).verdicts
 
 
 def funnel_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count the taxpayers that survive each stage, down to the conversion rate."""
-    funnel = Funnel(spark, data_dir, rules)
+    funnel = open_funnel(spark, data_dir, rules)
     return selection.funnel_counts(funnel.verdicts, funnel.histories)
 
 
@@ -98,13 +98,13 @@ def active_establishment_counts(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Count the taxpayers with billing establishments, and those with silent ones."""
-    funnel = Funnel(spark, data_dir, rules)
+    funnel = open_funnel(spark, data_dir, rules)
     return coverage.billing_coverage(funnel.general_info, funnel.billing)
 
 
 def column_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Measure how well each variable of the consolidated base and its contact data is filled."""
-    funnel = Funnel(spark, data_dir, rules)
+    funnel = open_funnel(spark, data_dir, rules)
     contacts = extraction.known_contact_details(funnel.tables.register, funnel.tables.payroll)
     return coverage.consolidated_coverage(
         funnel.general_info, funnel.billing, funnel.balances, contacts
@@ -115,44 +115,45 @@ def coverage_by_activity(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Measure coverage and mean of each variable in each activity group of the segment."""
-    return coverage.segment_coverage(Funnel(spark, data_dir, rules).segment)
+    return coverage.segment_coverage(open_funnel(spark, data_dir, rules).segment)
 
 
 def precision_histogram(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show how many establishments, and how much income, each precision level holds."""
-    return summaries.precision_levels(Funnel(spark, data_dir, rules).processed)
+    return summaries.precision_levels(open_funnel(spark, data_dir, rules).establishments)
 
 
 def top_activity_types(
     spark: SparkSession, data_dir: str, size: int = 10, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Rank the activity groups that have the most taxpayers in the commercial segment."""
-    return summaries.largest_groups(Funnel(spark, data_dir, rules).segment, size)
+    return summaries.largest_groups(open_funnel(spark, data_dir, rules).segment, size)
 
 
 def top_leads_per_activity(
     spark: SparkSession, data_dir: str, size: int = 10, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Shortlist the biggest leads of each activity group and taxpayer type."""
-    return summaries.best_leads(Funnel(spark, data_dir, rules).leads, size)
+    return summaries.best_leads(open_funnel(spark, data_dir, rules).leads, size)
 
 
 def monthly_activity_trend(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Track each activity group's billing, share and growth from month to month."""
-    funnel = Funnel(spark, data_dir, rules)
-    billed = funnel.billed_rows(by=["actividad_economica"])
-    return summaries.monthly_trend(billed, funnel.tables.activities, rules)
+    funnel = open_funnel(spark, data_dir, rules)
+    return trends.monthly_trend(
+        funnel.general_info, funnel.billing, funnel.balances, funnel.tables.activities, rules.months
+    )
 
 
 def segment_by_income_basis(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Find the companies whose size depends on correcting their reported income."""
-    funnel = Funnel(spark, data_dir, rules)
+    funnel = open_funnel(spark, data_dir, rules)
     return summaries.compare_income_bases(funnel.taxpayers, funnel.scored, rules)
 
 
@@ -160,7 +161,8 @@ def income_vs_balance(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Compare estimated income with declared revenue, by activity group and precision level."""
-    ratios = summaries.income_to_revenue_ratios(Funnel(spark, data_dir, rules).taxpayers, rules)
+    taxpayers = open_funnel(spark, data_dir, rules).taxpayers
+    ratios = summaries.income_to_revenue_ratios(taxpayers, rules)
     return summaries.ratio_quartiles(materialize(ratios))
 
 
@@ -168,7 +170,7 @@ def lead_contact_sheet(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Make the call sheet: each lead with every usable phone and mail address."""
-    funnel = Funnel(spark, data_dir, rules)
+    funnel = open_funnel(spark, data_dir, rules)
     leads = materialize(funnel.leads.select("numero_ruc", "razon_social", "nombre_comercial"))
     return profiles.contact_sheet(leads, funnel.tables.contacts)
 

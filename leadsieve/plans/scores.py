@@ -11,7 +11,7 @@ from leadsieve.operators import histories
 from leadsieve.operators.establishments import activity_medians, plain_incomes
 from leadsieve.operators.scoring import ESTABLISHMENT, MEASURES, score_histories
 from leadsieve.operators.taxpayers import with_trade_name
-from leadsieve.plans.funnel import Funnel
+from leadsieve.plans.funnel import open_funnel
 from leadsieve.rules import DEFAULT_RULES, Rules
 from leadsieve.session import output_folder
 from leadsieve.sources.tables import Tables
@@ -84,12 +84,12 @@ def activity_median_income(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish the monthly income that stands in for unusable histories in each activity."""
-    return activity_medians(Funnel(spark, data_dir, rules).scored, rules)
+    return activity_medians(open_funnel(spark, data_dir, rules).scored, rules)
 
 
 def income_pair(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each establishment's uncorrected income, as reported and as ticket times invoices."""
-    return plain_incomes(Funnel(spark, data_dir, rules).billed_rows())
+    return plain_incomes(open_funnel(spark, data_dir, rules).billed_rows)
 
 
 def commercial_name(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

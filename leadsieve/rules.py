@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Any
 
 # Labels as the taxpayer register and the financial statements spell them.
@@ -128,5 +128,9 @@ class Rules:
         converted = {key: read(document[key]) for key, read in readers.items() if key in document}
         return cls(**{**document, **converted})
 
+    def to_json(self) -> dict[str, Any]:
+        """The document from which ``from_json`` makes these rules."""
+        return dict(zip(vars(self), astuple(self), strict=True))
+
 
 DEFAULT_RULES = Rules()

@@ -225,5 +225,7 @@ LEAD_GLOSSARY = (
     ("descripcion_corta", TEXT, "Rótulo breve de la actividad"),
 )
 
-LEAD_BASE = schema_of(**{name: kind for name, kind, _ in LEAD_GLOSSARY})
+LEAD_BASE = StructType(
+    [StructField(name, kind, metadata={"comment": text}) for name, kind, text in LEAD_GLOSSARY]
+)
 CONTACT_PREVIEW = schema_of(numero_ruc=LONG, cedula_representante_legal=TEXT)

@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadsieve.sources.location import Location
 
@@ -27,6 +28,7 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -69,8 +71,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     it also lets later steps prune columns and plan their joins from its true size. The new
     folder is removed when the application ends.
     """
-    scratch = shared_dir(frame.sparkSession).new_temporary_folder("leadsieve-scratch")
-    return scratch.store(frame)
+    return shared_dir(frame.sparkSession).store_temporarily(frame)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a job's outcomes, without the Python workers of ``createDataFrame``."""
+    literal = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    return spark.tvf.inline(literal.cast(f"array<struct<{schema}>>"))
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

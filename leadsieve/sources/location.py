@@ -22,6 +22,7 @@ _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # The partition column that splits a dataset into labelled outputs, as in ``salida=2025_01``.
 OUTPUT_LABEL = "salida"
 _DATASET_ENTRIES = ("part-", f"{OUTPUT_LABEL}=")
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -50,7 +51,7 @@ class Location:
         return f"Location({self.path!r})"
 
     def _hadoop_path(self, path: str | None = None):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(path or self.path)
+        return getattr(self.spark._jvm, _HADOOP_PATH)(path or self.path)
 
     @cached_property
     def _file_system(self):
@@ -80,13 +81,6 @@ class Location:
         """The folder of one of this dataset's outputs."""
         return self / f"{OUTPUT_LABEL}={label}"
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Make a uniquely named folder inside this one that lasts until the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(folder._hadoop_path())
-        self._file_system.deleteOnExit(folder._hadoop_path())
-        return folder
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         if not self.exists():
@@ -143,6 +137,13 @@ class Location:
         stored = self.spark.read.schema(frame.schema).parquet(self.path)
         return stored if label is None else stored.drop(OUTPUT_LABEL)
 
+    def store_temporarily(self, frame: DataFrame) -> DataFrame:
+        """``store`` in a new folder inside this one, which lasts until the application ends."""
+        folder = self / f"leadsieve-scratch-{uuid.uuid4().hex}"
+        frame.write.option(_WRITE_MARKER, False).parquet(folder.path, mode="errorifexists")
+        self._file_system.deleteOnExit(folder._hadoop_path())
+        return self.spark.read.schema(frame.schema).parquet(folder.path)
+
     def require_complete(self) -> None:
         """Raise if the dataset is missing or half-written."""
         if not self.is_complete():

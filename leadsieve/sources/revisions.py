@@ -8,7 +8,8 @@ are never removed here; ``superseded`` lists those that may be expired.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,20 +77,31 @@ class PartitionedTable(RevisedTable):
 class KeyedTable:
     """A table fed by a stream: batch N stores the new rows of the keys it changed as revision N.
 
-    Writing costs as much as the batch, not as the table. Reading takes each key's latest row,
-    starting from the last full snapshot, which is renewed every ``snapshot_every`` batches.
+    To keep the folders few, every ``merge_every`` batches are merged into one folder, every
+    ``merge_every`` of those into one, and so on. A row is thus rewritten a logarithmic number of
+    times, and old rows lie in folders of their own, which a filter on time can skip.
+
+    A key's newest row replaces its earlier ones, unless ``combine`` is given: an aggregation that
+    reduces any rows of the table to one per key, and can be applied to its own results.
     """
 
     def __init__(
-        self, folder: Location, schema: StructType, key: Sequence[str], snapshot_every: int = 50
+        self,
+        folder: Location,
+        schema: StructType,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        merge_every: int = 16,
     ) -> None:
+        if merge_every < 2:
+            raise ValueError(f"merging takes at least two batches, not {merge_every}")
         self.folder = folder
         self.schema = schema
         self.key = list(key)
-        self.snapshot_every = snapshot_every
-        numbered = schema_of(**columns_of(schema), lote=LONG)
-        self._changes = RevisedTable(folder / "cambios", numbered)
-        self._snapshots = RevisedTable(folder / "instantaneas", numbered)
+        self.combine = combine
+        self.merge_every = merge_every
+        self._changes = RevisedTable(folder / "cambios", schema_of(**columns_of(schema), lote=LONG))
+        self._merges = folder / "fusiones"
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows, at most one per key. A repeated batch changes nothing."""
@@ -99,20 +111,20 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
         else:
             target.write(self._numbered(rows, batch))
-        snapshot = self._snapshots.location(batch)
-        if (batch + 1) % self.snapshot_every == 0 and not snapshot.is_complete():
-            snapshot.write(self._numbered(self.latest(self.history(batch + 1)), batch))
+        self._merge_up_to(batch)
 
     def changed_in(self, batch: int) -> DataFrame:
         """The rows that one batch stored."""
         return self.folder.read_parts([self._changes.location(batch)], self.schema)
 
-    def history(self, before: float = float("inf")) -> DataFrame:
-        """The stored rows of the batches before the given one, outdated rows included."""
-        return self.folder.read_parts(self._needed(before), self._changes.schema)
+    def history(self, before: float = math.inf, since: int = 0) -> DataFrame:
+        """The stored rows of a range of batches, outdated rows included."""
+        return self.folder.read_parts(self._covering(since, before), self._changes.schema)
 
     def latest(self, history: DataFrame) -> DataFrame:
-        """Each key's last row in a part of the ``history``."""
+        """Each key's row at the end of a part of the ``history``."""
+        if self.combine is not None:
+            return self.combine(history).select(self.schema.names)
         values = [name for name in self.schema.names if name not in self.key]
         newest = history.groupBy(self.key).agg(F.max_by(F.struct(*values), "lote").alias("row"))
         return newest.select(*self.key, "row.*").select(self.schema.names)
@@ -124,16 +136,34 @@ class KeyedTable:
     def superseded(self) -> list[Location]:
         """The folders that neither a new reader nor a repeat of the last batch needs."""
         last = max(self._changes.revisions(), default=0)
-        needed = {place.path for place in self._needed(last) + self._needed(last + 1)}
-        needed.add(self._changes.location(last).path)
-        stored = [t.location(n) for t in (self._changes, self._snapshots) for n in t.revisions()]
-        return [place for place in stored if place.path not in needed]
-
-    def _needed(self, before: float) -> list[Location]:
-        snapshots = [n for n in self._snapshots.revisions() if n < before][-1:]
-        since = max(snapshots, default=-1)
-        changes = [n for n in self._changes.revisions() if since < n < before]
-        return [*map(self._snapshots.location, snapshots), *map(self._changes.location, changes)]
+        ranges = [(0, last), (0, last + 1), (last, last + 1)]
+        needed = {place.path for batches in ranges for place in self._covering(*batches)}
+        return [place for place in self._stored().values() if place.path not in needed]
+
+    def _merge_up_to(self, batch: int) -> None:
+        end, span = batch + 1, 1
+        while end % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        target = self._merges / f"lotes_{end - span}_{batch}"
+        if span > 1 and not target.is_complete():
+            target.write(self._numbered(self.latest(self.history(end, end - span)), batch))
+
+    def _stored(self) -> dict[tuple[int, int], Location]:
+        """Every completely written folder, by the first and last batch that it holds."""
+        folders = {(n, n): self._changes.location(n) for n in self._changes.revisions()}
+        for name in self._merges.names("lotes_*", holding=SUCCESS_MARKER):
+            _, first, last = name.split("_")
+            folders[int(first), int(last)] = self._merges / name
+        return folders
+
+    def _covering(self, since: int, before: float) -> list[Location]:
+        """The fewest folders that hold just the given batches."""
+        folders, chosen = self._stored(), []
+        for first, last in sorted(folders, key=lambda span: (span[0], -span[1])):
+            if first >= since and last < before:
+                chosen.append(folders[first, last])
+                since = last + 1
+        return chosen
 
     def _numbered(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(batch).cast("bigint").alias("lote"))

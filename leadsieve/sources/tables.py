@@ -43,6 +43,11 @@ class Tables:
         schemas.check_schema(frame.schema, schema, name)
         return frame if frame.columns == schema.names else frame.select(schema.names)
 
+    def open(self, *properties: str) -> None:
+        """Open and check several tables side by side, so that a wrong one fails before any work."""
+        unopened = [name for name in properties if name not in vars(self)]
+        concurrently(self.spark, [partial(getattr, self, name) for name in unopened])
+
     @cached_property
     def invoices(self) -> DataFrame:
         """Single invoices, one row each time one is received."""

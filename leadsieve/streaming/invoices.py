@@ -36,6 +36,18 @@ from leadsieve.sources.location import OUTPUT_LABEL, Location, empty_frame
 from leadsieve.sources.revisions import KeyedTable
 from leadsieve.streaming.base import AggregateJob, StreamJob, append_to
 
+# An invoice's winning version, when it first came, and how often.
+CURRENT_INVOICE = schema_of(
+    ruc_vendedor=LONG,
+    numero_comprobante=TEXT,
+    id_establecimiento=LONG,
+    fecha=DATE,
+    total=MONEY,
+    recibido_en=TIMESTAMP,
+    primera_recepcion=TIMESTAMP,
+    recepciones=LONG,
+)
+
 
 class ListedInvoiceBackup(StreamJob):
     """Appends the invoices of the listed establishments to a backup, by source table."""
@@ -56,51 +68,63 @@ class ListedInvoiceBackup(StreamJob):
         return spark.read.schema(schema).parquet(self.backup.path).drop(OUTPUT_LABEL)
 
 
-class CurrentInvoices(AggregateJob):
-    """Keeps each invoice's winning version and how often it came; quarantines unusable rows."""
+def _receptions(feed: DataFrame) -> DataFrame:
+    """Each usable row as an invoice that has come once."""
+    once = {"primera_recepcion": F.col("recibido_en"), "recepciones": F.lit(1)}
+    return valid_rows(feed).withColumns(once).select(CURRENT_INVOICE.names)
 
-    key = INVOICE_KEY
-    schema = schema_of(
-        ruc_vendedor=LONG,
-        numero_comprobante=TEXT,
-        id_establecimiento=LONG,
-        fecha=DATE,
-        total=MONEY,
-        recibido_en=TIMESTAMP,
-        primera_recepcion=TIMESTAMP,
-        recepciones=LONG,
+
+def _merge_receptions(receptions: DataFrame) -> DataFrame:
+    """One row per invoice. The result is the same in whatever order and steps rows are merged."""
+    version = [name for name in VERSION_ORDER if name in CURRENT_INVOICE.names]
+    invoices = receptions.groupBy(*INVOICE_KEY).agg(
+        F.max(F.struct(*version)).alias("winner"),
+        F.min("primera_recepcion").alias("primera_recepcion"),
+        F.sum("recepciones").alias("recepciones"),
     )
+    return invoices.select("*", "winner.*").select(CURRENT_INVOICE.names)
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        version = [name for name in VERSION_ORDER if name in self.schema.names]
-        invoices = (
-            valid_rows(feed)
-            .groupBy(*INVOICE_KEY)
-            .agg(
-                F.max(F.struct(*version)).alias("winner"),
-                F.min("recibido_en").alias("primera_recepcion"),
-                F.count("*").alias("recepciones"),
-            )
-        )
-        return invoices.select("*", "winner.*").select(self.schema.names)
+
+class CurrentInvoices(StreamJob):
+    """Keeps each invoice's winning version and how often it came; quarantines unusable rows.
+
+    It has no streaming state. A batch stores what it saw of each invoice and the table merges
+    that with the other batches, so a batch costs the same however many invoices are stored.
+    """
+
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder)
+        self.table = KeyedTable(folder / "tabla", CURRENT_INVOICE, INVOICE_KEY, _merge_receptions)
+        self.quarantine = folder / "cuarentena"
+
+    def store_batch(self, receptions: DataFrame, batch: int) -> None:
+        """Store one batch. Spark repeats a batch that was stopped halfway."""
+        self.table.upsert(_merge_receptions(receptions), batch)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        quarantine = append_to(self.folder / "cuarentena", invalid_rows(feed))
-        return {**super().writers(feed), "cuarentena": quarantine}
+        return {
+            "tabla": _receptions(feed).writeStream.foreachBatch(self.store_batch),
+            "cuarentena": append_to(self.quarantine, invalid_rows(feed)),
+        }
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
     def quarantined(self) -> DataFrame:
         """The unusable rows received so far, each with its defect."""
         schema = schema_of(**columns_of(INVOICES), motivo=TEXT)
-        return self.folder.read_parts([self.folder / "cuarentena"], schema)
+        return self.folder.read_parts([self.quarantine], schema)
 
 
-class LiveBilling(CurrentInvoices):
-    """Keeps the monthly billing summaries in step with the current invoices.
+class LiveBilling(AggregateJob):
+    """Keeps the monthly billing summaries in step with the invoices.
 
-    Each batch adds the invoices that it changed and takes back their earlier versions, so no
-    month is ever summed again.
+    The streaming state tells which of a batch's invoices have come before. The batch adds its
+    invoices and takes back the earlier versions of just those, so no month is ever summed again.
     """
 
+    key = INVOICE_KEY
+    schema = CURRENT_INVOICE
     summary_schema = schema_of(
         numero_ruc=LONG,
         id_establecimiento=LONG,
@@ -114,6 +138,9 @@ class LiveBilling(CurrentInvoices):
         super().__init__(folder)
         self.summary = KeyedTable(folder / "resumen", self.summary_schema, SUMMARY_KEY)
 
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        return _merge_receptions(_receptions(feed))
+
     def store_batch(self, changed: DataFrame, batch: int) -> None:
         super().store_batch(changed, batch)
         changed = self.table.changed_in(batch)

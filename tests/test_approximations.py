@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from leadsieve.operators.summaries import stratified_sample
 from leadsieve.plans import audits, invoices
 from leadsieve.plans.definitions import load_definitions
 from leadsieve.sources.tables import Tables
-from tests.support import frame, rows_of, run_sql, sample_dir
+from tests.support import frame, rows_of, run_sql, sample_dir, write_tables
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -19,7 +20,7 @@ def data_dir(request, odd_dir) -> str:
     return odd_dir if request.param == "odd" else sample_dir("sf0.1")
 
 
-def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
+def assert_quantiles_keep_their_ranks(spark, data_dir):
     active = run_sql(load_definitions()["active_rows"], data_dir)
     groups = defaultdict(list)
     for activity, amount in rows_of(active, "actividad_economica", "total_facturas"):
@@ -37,6 +38,10 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
             assert bisect_right(values, mark) >= (q - 0.01) * size
 
 
+def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
+    assert_quantiles_keep_their_ranks(spark, data_dir)
+
+
 def test_weighted_rows_are_sketched_without_being_repeated(spark):
     weighted = [("a", 1, 2**40), ("a", 2, 3), ("a", 3, 10**12)]
     rows = frame(spark, "g string, v double, n bigint", weighted)
@@ -45,6 +50,21 @@ def test_weighted_rows_are_sketched_without_being_repeated(spark):
     assert rows_of(found) == [(False, "a", size, 1, 3), (True, None, size, 1, 3)]
 
 
+def test_a_hot_site_with_many_activities_keeps_its_ranks(spark, tmp_path):
+    loaded = datetime(2025, 3, 1, tzinfo=UTC)
+    site = {"numero_establecimiento": 1, "estado_contribuyente": "ACTIVO"}
+    registered = [(1, "PAN"), (1, "PAN"), (1, "SAL"), (1, None), (2, "SAL"), (2, "SOL")]
+    amounts = [(1, float(n * n)) for n in range(5_003)] + [(2, -1.0 - n) for n in range(900)]
+    data_dir = write_tables(
+        tmp_path,
+        registro_rucs=[{**site, "numero_ruc": r, "actividad_economica": a} for r, a in registered],
+        facturacion=[(ruc, 1, ruc, "2025/01", 1, total, 1, loaded) for ruc, total in amounts],
+    )
+    assert_quantiles_keep_their_ranks(spark, data_dir)
+    thinned = sketches.condense(Tables(spark, data_dir).billing, ["numero_ruc"], "total_facturas")
+    assert thinned.count() == 200 + 900
+
+
 def test_buyers_are_estimated_from_the_stored_sketches(spark, folder, data_dir):
     tables, buyers = defaultdict(set), defaultdict(set)
     received = Tables(spark, data_dir).invoices.dropna(subset="ruc_vendedor")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from leadsieve import IncomeBand, Months, Rules, schemas
 from leadsieve.operators import audits, selection
-from leadsieve.plans import bases
+from leadsieve.plans import stages
 from leadsieve.plans.audits import check_stored_bases
-from leadsieve.plans.bases import STAGES, BaseBuild, read_base, read_extracts, write_extracts
+from leadsieve.plans.build import BaseBuild
 from leadsieve.plans.funnel import Funnel
 from leadsieve.plans.reports import write_report
+from leadsieve.plans.stages import STAGES, read_base, read_extracts, write_extracts
 from leadsieve.schemas import SchemaMismatch
 from tests.support import (
     assert_same_rows,
@@ -81,14 +82,14 @@ def finished(spark, case_dir) -> BaseBuild:
 def test_each_taxpayer_meets_its_fate(finished):
     verdicts = rows_of(finished.funnel.verdicts, "numero_ruc", "motivo")
     assert verdicts == [(ruc, case[-1]) for ruc, case in CASES.items()]
-    leads = finished.read(bases.CONTACTABLE)
+    leads = finished.read(stages.CONTACTABLE)
     incomes = dict(rows_of(leads, "numero_ruc", "ingreso_estimado_2025"))
     assert incomes == {1: 200, 3: 400, 4: 500_000}
     assert set(rows_of(leads, "nombre_comercial")) == {("PAN ESQUINA SAL",)}
 
 
 def test_an_unknown_activity_is_filled_from_the_overall_median(finished):
-    filled = finished.read(bases.PROCESSED).where("numero_ruc = 8")
+    filled = finished.read(stages.PROCESSED).where("numero_ruc = 8")
     assert rows_of(filled, "precision", "ingreso_estimado") == [(0, 745_000)]
 
 
@@ -98,7 +99,7 @@ def test_each_stage_reports_its_figures(finished):
         {"ingresos_imputados": 2},
         {"rucs_conservados": 5, "rucs_descartados": 3},
     ]
-    assert figures(finished.folder, bases.CONTACTABLE) == {"contactos_sin_clave_numerica": 1}
+    assert figures(finished.folder, stages.CONTACTABLE) == {"contactos_sin_clave_numerica": 1}
 
 
 def test_bands_and_excluded_groups_are_parameters(finished):
@@ -112,10 +113,10 @@ def test_bands_and_excluded_groups_are_parameters(finished):
 def test_a_restart_keeps_finished_stages_and_replaces_the_rest(spark, folder, case_dir, finished):
     BaseBuild(spark, case_dir, folder.path, Rules(excluded_groups=("TIENDAS",))).run()
     stopped = BaseBuild(spark, case_dir, folder.path, TWO_MONTHS)
-    stopped.run(until=bases.PROCESSED, resume=True)
+    stopped.run(until=stages.PROCESSED, resume=True)
     assert stopped.reused == []
-    write_unfinished(spark.range(3), folder / bases.FILTERED)
-    kept = data_files(folder / bases.CONSOLIDATED) | data_files(folder / bases.PROCESSED)
+    write_unfinished(spark.range(3), folder / stages.FILTERED)
+    kept = data_files(folder / stages.CONSOLIDATED) | data_files(folder / stages.PROCESSED)
 
     restarted = BaseBuild(spark, case_dir, folder.path, TWO_MONTHS)
     restarted.run(resume=True)
@@ -142,7 +143,7 @@ def test_a_build_starts_from_database_extracts_with_text_keys(spark, folder, cas
 
     as_text = info.withColumn("numero_ruc", F.format_string("%013d", "numero_ruc"))
     (backups / "informacion_general").write_outputs({"0": as_text})
-    assert_same_rows(build.run(until=bases.CONSOLIDATED), finished.read(bases.CONSOLIDATED))
+    assert_same_rows(build.run(until=stages.CONSOLIDATED), finished.read(stages.CONSOLIDATED))
 
     (backups / "informacion_general").write(info.withColumn("numero_ruc", F.lit("S/N")))
     with pytest.raises(Exception, match="not a numeric key: S/N"):
@@ -165,7 +166,7 @@ def test_every_integrity_check_can_fail(spark):
 def test_a_stored_base_with_a_stray_column_is_refused(folder, finished):
     for stage in list(STAGES)[:3]:
         (folder / stage).write(finished.read(stage))
-    (folder / bases.PROCESSED).write(finished.read(bases.PROCESSED).withColumn("x", F.lit(1)))
+    (folder / stages.PROCESSED).write(finished.read(stages.PROCESSED).withColumn("x", F.lit(1)))
     with pytest.raises(SchemaMismatch, match="x is not declared"):
         check_stored_bases(folder, finished.funnel.tables.activities)
 

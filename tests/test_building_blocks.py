@@ -78,6 +78,13 @@ def test_joins_agree_with_plain_ones_on_nulls_and_repeats(spark):
     assert (None, 3, 7) in rows_of(lookup(left, right, "k", nulls_match=True))
 
 
+def test_keys_of_different_integer_widths_match_and_other_types_are_refused(spark):
+    wide = spark.range(100).toDF("k")
+    assert among(wide, "k", wide.select(F.col("k").cast("int"))).count() == 100
+    with pytest.raises(TypeError, match="bigint and string"):
+        among(wide, "k", wide.select(F.col("k").cast("string")))
+
+
 def test_running_totals_span_slices(spark):
     amounts = {"hot": list(range(500)), "small": [7, 9]}
     rows = [(group, amount) for group in amounts for amount in reversed(amounts[group])]

@@ -153,8 +153,8 @@ def test_a_half_written_revision_is_invisible_and_gets_replaced(spark, folder):
     assert [place.path for place in table.superseded()] == [table.location(0).path]
 
 
-def test_keyed_table_reads_from_its_last_snapshot(spark, folder):
-    table = KeyedTable(folder, PAIRS, ["k"], snapshot_every=2)
+def test_keyed_table_reads_merged_batches_in_place_of_single_ones(spark, folder):
+    table = KeyedTable(folder, PAIRS, ["k"], merge_every=2)
     batches = [[(1, "a"), (2, "b")], [(1, None)], [(3, "c")], [(2, "d")], [(3, "e")]]
     for batch, rows in [*enumerate(batches), (4, batches[4])]:
         table.upsert(frame(spark, PAIRS, rows), batch)
@@ -166,6 +166,16 @@ def test_keyed_table_reads_from_its_last_snapshot(spark, folder):
     assert len(table.superseded()) == 5
 
 
+def test_keyed_table_leaves_old_rows_alone_when_it_merges_new_ones(spark, folder):
+    table = KeyedTable(folder, PAIRS, ["k"], merge_every=2)
+    for batch in range(7):
+        table.upsert(frame(spark, PAIRS, [(batch, "own"), (99, str(batch))]), batch)
+    assert rows_of(table.read()) == [*((batch, "own") for batch in range(7)), (99, "6")]
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert in_use == {"lotes_0_3", "lotes_4_5", "revision=6"}
+    assert rows_of(table.history(before=6, since=4), "k") == [(4,), (5,), (99,)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = shared_dir(spark).path.removeprefix("file:")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())

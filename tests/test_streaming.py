@@ -15,7 +15,7 @@ from leadsieve.operators.extraction import listed_invoices
 from leadsieve.operators.histories import history_rows
 from leadsieve.operators.scoring import score_histories
 from leadsieve.sources.tables import Tables
-from leadsieve.streaming.base import read_feed
+from leadsieve.streaming.base import AggregateJob, read_feed
 from leadsieve.streaming.billing import BandSignals, LiveScores
 from leadsieve.streaming.invoices import (
     ArrivalMonitor,
@@ -58,6 +58,7 @@ def test_listed_invoices_are_appended_once(folder, tables):
 
 def test_current_invoices_equal_the_cleaned_table(folder, tables):
     job = CurrentInvoices(folder)
+    job.table.merge_every = 2
     receptions = (
         batch.valid_rows(tables.invoices)
         .groupBy(*batch.INVOICE_KEY)
@@ -69,14 +70,26 @@ def test_current_invoices_equal_the_cleaned_table(folder, tables):
     assert_same_rows(job.quarantined(), batch.invalid_rows(tables.invoices))
 
 
+def test_a_reception_counts_once_if_its_batch_is_stopped(spark, folder):
+    class Stopping(CurrentInvoices):
+        def store_batch(self, receptions, number):
+            super().store_batch(receptions, number)
+            raise RuntimeError("stopped by the test")
+
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        deliver(Stopping(folder), frame(spark, schemas.INVOICES, [invoice("A", 2, 20, 3)]))
+    older = frame(spark, schemas.INVOICES, [invoice("A", 1, 10, 2)])
+    assert rows_of(deliver(CurrentInvoices(folder), older), "total", "recepciones") == [(20, 2)]
+
+
 def test_live_billing_equals_the_summary_of_clean_invoices(folder, tables):
     job = LiveBilling(folder)
-    job.table.snapshot_every = job.summary.snapshot_every = 2
+    job.table.merge_every = job.summary.merge_every = 2
     expected = batch.monthly_summary(batch.latest_versions(tables.invoices))
     assert_same_rows(deliver_shuffled(job, tables.invoices), expected)
 
 
-@pytest.mark.parametrize("stored_before_the_stop", [CurrentInvoices, LiveBilling])
+@pytest.mark.parametrize("stored_before_the_stop", [AggregateJob, LiveBilling])
 def test_a_correction_counts_once_if_its_batch_is_stopped(spark, folder, stored_before_the_stop):
     class Stopping(LiveBilling):
         def store_batch(self, changed, number):
