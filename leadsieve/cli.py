@@ -11,14 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve import schemas
+from leadsieve.plans.audits import check_build
 from leadsieve.plans.build import BaseBuild
-from leadsieve.plans.catalog import batch_jobs
+from leadsieve.plans.catalog import JOBS_BY_AREA, batch_jobs
 from leadsieve.plans.incremental import BillingStore, InvoiceBackup
 from leadsieve.plans.job_description import JobDescription, outcome_table, run_extracts
 from leadsieve.plans.reports import REPORT, write_report
 from leadsieve.plans.stages import CONTACTABLE, PREVIEW, STAGES, read_base
 from leadsieve.rules import DEFAULT_RULES, Rules
-from leadsieve.session import build_session
+from leadsieve.session import build_session, fit_shuffles, materialize
 from leadsieve.sources.database import Database
 from leadsieve.sources.key_lists import load_keys, require_keys
 from leadsieve.sources.location import Location
@@ -43,7 +44,7 @@ STREAM_JOBS = {
 }
 
 _OPTIONS = {
-    "data": {"help": "folder of raw tables"},
+    "data": {"help": "folder of raw tables; for a report, the folder of a build will do"},
     "out": {"help": "folder to write to"},
     "rules": {"help": "JSON file of rules that replace the defaults"},
     "keys": {"nargs": "+", "help": "keys to filter by, or one .psv file of them"},
@@ -90,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     extract = add("extract", _extract, "out", "data only keys credentials jdbc-url")
     extract.add_argument("description", help="JSON job description")
     add("build", _build, "data out", "rules backups until resume")
+    add("check", _check, "out")
     add("report", _report, "out")
     add("backup-invoices", _backup_invoices, "data out", "max-outputs")
     add("merge-billing", _merge_billing, "load name out")
@@ -100,13 +102,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the batch jobs."""
-    for name, job in batch_jobs().items():
-        print(f"{name:29}{job.__doc__.splitlines()[0]}")
+    for area, jobs in JOBS_BY_AREA.items():
+        print(area)
+        for job in jobs:
+            print(f"  {job.__name__:29}{job.__doc__.splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run one batch job and show its first rows."""
-    spark, job = build_session(), batch_jobs()[options.job]
+    spark, job = _session_for(options.data), batch_jobs()[options.job]
     arguments = _arguments_for(job, spark, options, out_dir=options.out)
     result = job(spark, options.data, **arguments)
     if options.save:
@@ -117,7 +121,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _extract(options: argparse.Namespace) -> int:
     """Run the extracts of a job description; the exit status is 1 if any of them fails."""
-    spark = build_session()
+    spark = _session_for(options.data)
     job = JobDescription.load(spark, options.description)
     database = Database(spark, options.jdbc_url) if options.jdbc_url else None
     if options.credentials:
@@ -136,13 +140,20 @@ def _extract(options: argparse.Namespace) -> int:
 
 def _build(options: argparse.Namespace) -> None:
     """Build and store every base, from the consolidated one to the final leads."""
-    spark = build_session()
+    spark = _session_for(options.backups or options.data)
     rules = _rules(spark, options.rules) or DEFAULT_RULES
     build = BaseBuild(spark, options.data, options.out, rules, options.backups)
     build.run(options.until, options.resume)
     build.inventory(options.until).show(truncate=False)
 
 
+def _check(options: argparse.Namespace) -> int:
+    """Run the integrity checks on a stored build; the exit status is 1 if any of them fails."""
+    checks = materialize(check_build(Location(_session_for(options.out), options.out)))
+    checks.orderBy("aprobado", "control").show(truncate=False)
+    return int(not checks.where("not aprobado").isEmpty())
+
+
 def _report(options: argparse.Namespace) -> None:
     """Write the report for the final base that a build stored in the same folder."""
     folder = Location(build_session(), options.out)
@@ -159,7 +170,7 @@ def _backup_invoices(options: argparse.Namespace) -> None:
 
 def _merge_billing(options: argparse.Namespace) -> None:
     """Merge one load into the stored billing table."""
-    spark = build_session()
+    spark = _session_for(options.load)
     store = BillingStore(Location(spark, options.out))
     months = store.merge(spark.read.parquet(options.load), options.name)
     print(f"months rewritten: {', '.join(months) or 'none'}")
@@ -180,6 +191,14 @@ def _stream(options: argparse.Namespace) -> None:
         job.catch_up(feed).show(truncate=40)
 
 
+def _session_for(input_path: str | None) -> SparkSession:
+    """A session whose shuffles suit the size of what the command reads."""
+    spark = build_session()
+    if input_path and Location(spark, input_path).exists():
+        fit_shuffles(spark, Location(spark, input_path).size())
+    return spark
+
+
 def _arguments_for(job, spark: SparkSession, options: argparse.Namespace, **more: object) -> dict:
     """The options that were given, as arguments. One that the job would ignore is refused."""
     offered = {

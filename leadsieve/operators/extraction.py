@@ -101,7 +101,7 @@ def listed_representatives(register: DataFrame, payroll: DataFrame, keys: DataFr
         .transform(among, "numero_ruc", listed)
         .transform(among, _PERSON, payroll.select("cedula_afiliado"))
         .groupBy("numero_ruc")
-        .agg(F.min(F.struct(_PERSON, "direccion_completa")).alias("chosen"))
+        .agg(least_row(_PERSON, "direccion_completa").alias("chosen"))
         .select("chosen.direccion_completa", "numero_ruc", f"chosen.{_PERSON}")
     )
 

@@ -73,12 +73,17 @@ def _is_excluded(rules: Rules) -> Column:
     return group.isNotNull() & group.isin(*rules.excluded_groups)
 
 
+def mark_listed(taxpayers: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``en_lista`` to one row per taxpayer: whether the one-column frame ``keys`` names it."""
+    listed = keys.toDF("numero_ruc").distinct().withColumn("en_lista", F.lit(True))
+    return taxpayers.join(listed, "numero_ruc", "left").fillna({"en_lista": False})
+
+
 def _with_reach(taxpayers: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add ``reachable``. Persons are found through their own id; companies need a contact."""
-    listed = contacts.select(contact_key().alias("numero_ruc")).distinct()
-    joined = taxpayers.join(listed.withColumn("listed", F.lit(True)), "numero_ruc", "left")
-    reachable = is_person() | (is_company() & F.isnotnull("listed"))
-    return joined.withColumn("reachable", reachable).drop("listed")
+    marked = mark_listed(taxpayers, contacts.select(contact_key()))
+    reachable = is_person() | (is_company() & F.col("en_lista"))
+    return marked.withColumn("reachable", reachable).drop("en_lista")
 
 
 def contact_key() -> Column:

@@ -11,7 +11,7 @@ from leadsieve.functions.aggregates import count_values, repeatable_sum, share,
 from leadsieve.operators.joins import lookup
 from leadsieve.operators.quantiles import exact_quantiles
 from leadsieve.operators.ranking import top_per_group
-from leadsieve.operators.selection import in_income_band, is_company, size_segment
+from leadsieve.operators.selection import in_income_band, is_company, is_person, size_segment
 from leadsieve.rules import DEFAULT_RULES, Rules
 
 TOTAL_LABEL = "TOTAL"
@@ -93,6 +93,25 @@ def without_exponents(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: spelled(name) for name, kind in rows.dtypes if kind == "double"})
 
 
+def rank_by_amount(sales: DataFrame) -> DataFrame:
+    """Each taxpayer's amount and number of invoices over all its billing rows, greatest first."""
+    totals = sales.groupBy("numero_ruc").agg(
+        F.sum("total_facturas").alias("total_monto"),
+        F.sum("numero_facturas").alias("total_facturas"),
+    )
+    return totals.orderBy(F.desc_nulls_last("total_monto"), "numero_ruc")
+
+
+def activity_totals(segment: DataFrame) -> DataFrame:
+    """Persons, companies, income and mean ticket of the segment in each single activity."""
+    return segment.groupBy("actividad_economica", _GROUP).agg(
+        F.count_if(is_person()).alias("personas"),
+        F.count_if(is_company()).alias("sociedades"),
+        sum_or_zero("ingreso_estimado").alias("ingreso_estimado"),
+        F.avg("ticket_promedio").alias("ticket_promedio"),
+    )
+
+
 def precision_levels(processed: DataFrame) -> DataFrame:
     """Establishments and their income per precision level, ascending."""
     levels = processed.groupBy("precision").agg(

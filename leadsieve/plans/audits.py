@@ -12,7 +12,7 @@ from leadsieve.operators.selection import is_person, is_small_business
 from leadsieve.operators.summaries import stratified_sample
 from leadsieve.plans.build import BaseBuild
 from leadsieve.plans.funnel import Funnel, open_funnel
-from leadsieve.plans.stages import CONSOLIDATED, FILTERED, PROCESSED, read_base
+from leadsieve.plans.stages import CONSOLIDATED, FILTERED, PROCESSED, Stamp, read_base
 from leadsieve.rules import DEFAULT_RULES, Rules
 from leadsieve.session import concurrently, materialize, output_folder
 from leadsieve.sources.location import Location
@@ -28,6 +28,14 @@ def check_stored_bases(
     return audits.integrity_checks(processed, plain_incomes(billed), segment, activities, rules)
 
 
+def check_build(folder: Location) -> DataFrame:
+    """``check_stored_bases`` with the dimension and the rules that the build there was given."""
+    stamp = Stamp.read(folder)
+    if stamp is None:
+        raise FileNotFoundError(f"there is no build in {folder.path}")
+    return check_stored_bases(folder, Tables(folder.spark, stamp.data_dir).activities, stamp.rules)
+
+
 def quality_checks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

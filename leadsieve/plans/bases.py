@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.operators import selection
 from leadsieve.plans.build import BaseBuild, store_filtered, store_processed
-from leadsieve.plans.funnel import Funnel, open_funnel
+from leadsieve.plans.funnel import REPRESENTATIVES_LIST, Funnel, open_funnel
 from leadsieve.plans.stages import CONSOLIDATED, CONTACTABLE, PRESENTED, PREVIEW, STAGES
 from leadsieve.rules import DEFAULT_RULES, Rules
-from leadsieve.session import output_folder
+from leadsieve.session import materialize, output_folder
+from leadsieve.sources.key_lists import write_key_file
 
 
 def consolidated_base(
@@ -47,6 +48,22 @@ def presented_base(
     return (output_folder(spark, out_dir) / PRESENTED).store(presented)
 
 
+def presented_key_list(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write the presented taxpayers as the key list whose representatives are extracted next.
+
+    ``en_lista`` is false for those that the list in use lacks, whose representative has therefore
+    not been looked up yet.
+    """
+    funnel = open_funnel(spark, data_dir, rules)
+    listed = funnel.tables.keys(REPRESENTATIVES_LIST)
+    keys = materialize(selection.mark_listed(funnel.presented.select("numero_ruc"), listed))
+    target = output_folder(spark, out_dir) / f"{REPRESENTATIVES_LIST}.psv"
+    write_key_file(keys, "numero_ruc", target)
+    return keys
+
+
 def contactable_base(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

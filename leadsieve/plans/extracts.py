@@ -8,43 +8,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadsieve import schemas
-from leadsieve.functions.months import MONTH_IN_NAME, output_label
 from leadsieve.operators import extraction
+from leadsieve.operators.summaries import rank_by_amount
 from leadsieve.rules import BILLING_MONTHS, INVOICE_MONTHS, Months
 from leadsieve.session import output_folder
+from leadsieve.sources.backups import by_month, by_source_month, read_months, store_extract
 from leadsieve.sources.key_lists import require_keys
-from leadsieve.sources.location import OUTPUT_LABEL, Location
-from leadsieve.sources.tables import Tables, read_family
+from leadsieve.sources.tables import Tables
 
 # The name of a list in the stored key lists, or a DataFrame of keys (``clave``).
 KeyList = str | DataFrame | None
 
 
-def by_month(billing: DataFrame) -> DataFrame:
-    """Label billing rows so that ``store_extract`` gives each month an output of its own."""
-    return billing.withColumn(OUTPUT_LABEL, output_label(F.col("periodo")))
-
-
-def by_source_month(invoices: DataFrame) -> DataFrame:
-    """Label invoices with the month in the name of their source table, in place of that name."""
-    label = F.regexp_extract("tabla_origen", MONTH_IN_NAME, 0)
-    return invoices.withColumn(OUTPUT_LABEL, label).drop("tabla_origen")
-
-
-def store_extract(rows: DataFrame, target: Location) -> DataFrame:
-    """Write an extract, split into outputs if its rows are labelled, and read it back."""
-    return target.store(rows, F.col(OUTPUT_LABEL) if OUTPUT_LABEL in rows.columns else None)
-
-
-def read_months(backup: Location) -> DataFrame:
-    """All monthly outputs of a billing backup as one table."""
-    backup.require_complete()
-    return read_family(backup, f"{OUTPUT_LABEL}=????_??", schemas.BILLING)
-
-
 def resolve_keys(tables: Tables, keys: KeyList) -> DataFrame:
     """The keys that an extract filters by; without any list it refuses to run."""
     return tables.keys(keys) if isinstance(keys, str) else require_keys(keys).select("clave")
@@ -170,14 +146,6 @@ def top_taxpayers_by_amount(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keys: KeyList = "ventas"
 ) -> DataFrame:
     """Rank all listed taxpayers by what they billed, from freshly written sales backups."""
-    backup = output_folder(spark, out_dir) / "ventas"
-    backup.write(_sales(Tables(spark, data_dir), keys), F.col(OUTPUT_LABEL))
-    return (
-        read_months(backup)
-        .groupBy("numero_ruc")
-        .agg(
-            F.sum("total_facturas").alias("total_monto"),
-            F.sum("numero_facturas").alias("total_facturas"),
-        )
-        .orderBy(F.desc_nulls_last("total_monto"), "numero_ruc")
-    )
+    backups = output_folder(spark, out_dir)
+    store_extract(_sales(Tables(spark, data_dir), keys), backups / "ventas")
+    return rank_by_amount(read_months(backups, "ventas"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -19,6 +20,11 @@ from leadsieve.session import concurrently, output_folder
 from leadsieve.sources.location import OUTPUT_LABEL, Location
 from leadsieve.sources.revisions import PartitionedTable, RevisedTable
 
+# Source tables become folders. Beyond this many, their column can't be holding table names.
+MAX_SOURCE_TABLES = 100_000
+# However many outputs there are, a backup reads its source at most this often.
+MAX_BACKUP_PASSES = 16
+
 _FINISHED = "_TERMINADA"
 
 
@@ -45,6 +51,7 @@ class InvoiceBackup:
         sources = self._sources_by_output(invoices)
         pending = [name for name in sources if not self._holds(name, sources[name])]
         due = pending[:max_outputs]
+        outputs_per_pass = max(outputs_per_pass, math.ceil(len(due) / MAX_BACKUP_PASSES))
         for start in range(0, len(due), outputs_per_pass):
             outputs = due[start : start + outputs_per_pass]
             self._copy(invoices, {table: name for name in outputs for table in sources[name]})
@@ -63,7 +70,10 @@ class InvoiceBackup:
 
     def _sources_by_output(self, invoices: DataFrame) -> dict[str, list[str]]:
         """Only the catalogue of table names leaves the cluster: one name per folder to make."""
-        tables = sorted(name for (name,) in invoices.select("tabla_origen").distinct().collect())
+        names = invoices.select("tabla_origen").distinct().take(MAX_SOURCE_TABLES + 1)
+        if len(names) > MAX_SOURCE_TABLES:
+            raise ValueError(f"tabla_origen names more than {MAX_SOURCE_TABLES} tables")
+        tables = sorted(name for (name,) in names)
         sources: dict[str, list[str]] = {}
         for position, table in enumerate(tables):
             name = f"{self.prefix}_{output_suffix(table, MONTH_IN_NAME, position)}"

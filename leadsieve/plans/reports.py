@@ -118,6 +118,13 @@ def coverage_by_activity(
     return coverage.segment_coverage(open_funnel(spark, data_dir, rules).segment)
 
 
+def segment_by_activity(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Break the segment down by single activity, to see which trades make up each group."""
+    return summaries.activity_totals(open_funnel(spark, data_dir, rules).segment)
+
+
 def precision_histogram(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -4,7 +4,7 @@ SELECT g.*, f.id_establecimiento, f.periodo, f.numero_facturas, f.total_facturas
        CASE WHEN regexp_full_match(r.cedula_representante_legal, '[0-9]{1,18}')
             THEN printf('%010d', TRY_CAST(r.cedula_representante_legal AS BIGINT))
             WHEN g.tipo_contribuyente = 'PERSONA NATURAL'
-            THEN left(printf('%013d', g.numero_ruc), 10)
+            THEN left(lpad(g.numero_ruc::VARCHAR, 13, '0'), 10)
        END AS cedula_representante_legal
 FROM extract_general_info g
 LEFT JOIN extract_billing_months f

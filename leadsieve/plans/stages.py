@@ -8,15 +8,12 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leadsieve import schemas
-from leadsieve.functions.keys import strict_key
 from leadsieve.operators.consolidation import Extracts
-from leadsieve.plans.extracts import by_month, read_months, store_extract
 from leadsieve.rules import Rules
 from leadsieve.session import concurrently
+from leadsieve.sources.backups import by_month, read_extract, read_months, store_extract
 from leadsieve.sources.location import Location
 
 CONSOLIDATED = "base_consolidada"
@@ -85,24 +82,13 @@ def write_extracts(extracts: Extracts, backups: Location) -> None:
 
 
 def read_extracts(backups: Location) -> Extracts:
-    """Find the four extracts by name; one that is missing or lacks a column is an error.
-
-    Databases often hold taxpayer numbers as text, so those are converted.
-    """
-
-    def read(name: str, key: str, schema: StructType) -> DataFrame:
-        (backups / name).require_complete()
-        rows = backups.spark.read.parquet((backups / name).path)
-        if dict(rows.dtypes).get(key, "bigint") != "bigint":
-            rows = rows.withColumn(key, strict_key(F.col(key)))
-        schemas.check_schema(rows.schema, schema, name)
-        return rows.select(schema.names)
-
+    """Find the four extracts by name; one that is missing or lacks a column is an error."""
     revenue = schemas.columns_of(schemas.BALANCES, "ruc", "nombre", "descripcion_rama", "valor")
+    read = partial(read_extract, backups)
     reads = [
-        partial(read, "informacion_general", "numero_ruc", schemas.GENERAL_INFO),
-        partial(read_months, backups / "facturacion"),
-        partial(read, "balances", "ruc", schemas.schema_of(**revenue)),
-        partial(read, "cedula_representantes", "numero_ruc", schemas.REPRESENTATIVES),
+        partial(read, "informacion_general", schemas.GENERAL_INFO, "numero_ruc"),
+        partial(read_months, backups, "facturacion"),
+        partial(read, "balances", schemas.schema_of(**revenue), "ruc"),
+        partial(read, "cedula_representantes", schemas.REPRESENTATIVES, "numero_ruc"),
     ]
     return Extracts(*concurrently(backups.spark, reads))

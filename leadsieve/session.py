@@ -20,26 +20,57 @@ T = TypeVar("T")
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-# Results do not depend on these settings; speed does.
-TUNING = {
+# Results do not depend on these settings; speed does. The first can only be made at start-up.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# This much Parquet makes a few hundred megabytes of rows, which one task can sort in memory.
+STORED_BYTES_PER_PARTITION = 64 * 2**20
+MAX_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("leadsieve").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for these jobs. Without ``master``, ``spark-submit`` decides.
+
+    ``settings``, and whatever the cluster sets, take precedence over the ``DEFAULT_SETTINGS``.
+    """
+    builder = SparkSession.builder.appName("leadsieve")
+    builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_where_unset(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Make the settings that nobody has made yet, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Start shuffles with enough partitions for an input this large; Spark merges any surplus.
+
+    Adaptive execution never adds partitions to an aggregate or a sort, so too few would spill.
+    """
+    wanted = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        set_where_unset(spark, {INITIAL_PARTITIONS_SETTING: str(wanted)})
 
 
 def shared_dir(spark: SparkSession) -> Location:

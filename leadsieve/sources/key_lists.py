@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.functions.keys import parse_key
-from leadsieve.sources.delimited import read_delimited
+from leadsieve.sources.delimited import read_delimited, write_delimited
 from leadsieve.sources.location import Location
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,11 @@ def read_key_file(source: Location, column: str, keep: Sequence[str] = ()) -> Da
     return read_delimited(source, [*keep, column], SEPARATOR).toDF(*keep, "valor")
 
 
+def write_key_file(rows: DataFrame, column: str, target: Location) -> None:
+    """Replace ``target`` with a key list that holds one column of the rows."""
+    write_delimited(rows.select(column), target, SEPARATOR)
+
+
 def count_keys(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each key (``clave``) that ``valor`` spells, with the number of rows that spell it."""
     return (

@@ -31,6 +31,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns)
 
 
+def safe_label(name: Column) -> Column:
+    """Any text as the label of an output: itself if it suits a folder's name, else its digest."""
+    return F.when(name.rlike(r"\A[0-9A-Za-z_-]{1,128}\z"), name).otherwise(F.sha2(name, 256))
+
+
 class Location:
     """A file or folder. ``folder / "name"`` is the entry of that name inside it.
 
@@ -61,6 +66,10 @@ class Location:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path())
 
+    def size(self) -> int:
+        """The bytes stored at or below this path."""
+        return self._file_system.getContentSummary(self._hadoop_path()).getLength()
+
     def is_complete(self) -> bool:
         """Whether a write to this folder ran to its end."""
         return (self / SUCCESS_MARKER).exists()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from leadsieve.session import set_where_unset
 from leadsieve.sources.location import Location
 from leadsieve.sources.revisions import KeyedTable
 
@@ -106,9 +107,7 @@ def append_to(target: Location, rows: DataFrame) -> DataStreamWriter:
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for as long as it takes a stream to start and copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    unset = set_where_unset(spark, settings)
     try:
         yield
     finally:

@@ -32,7 +32,7 @@ from leadsieve.schemas import (
     schema_of,
 )
 from leadsieve.session import materialize
-from leadsieve.sources.location import OUTPUT_LABEL, Location, empty_frame
+from leadsieve.sources.location import OUTPUT_LABEL, Location, empty_frame, safe_label
 from leadsieve.sources.revisions import KeyedTable
 from leadsieve.streaming.base import AggregateJob, StreamJob, append_to
 
@@ -59,7 +59,7 @@ class ListedInvoiceBackup(StreamJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         rows = listed_invoices(feed, self.keys)
-        labelled = rows.withColumn(OUTPUT_LABEL, F.url_encode("tabla_origen"))
+        labelled = rows.withColumn(OUTPUT_LABEL, safe_label(F.col("tabla_origen")))
         return {"facturas": append_to(self.backup, labelled).partitionBy(OUTPUT_LABEL)}
 
     def read(self) -> DataFrame:

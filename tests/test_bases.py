@@ -11,11 +11,13 @@ from leadsieve import IncomeBand, Months, Rules, schemas
 from leadsieve.operators import audits, selection
 from leadsieve.plans import stages
 from leadsieve.plans.audits import check_stored_bases
+from leadsieve.plans.bases import presented_key_list
 from leadsieve.plans.build import BaseBuild
 from leadsieve.plans.funnel import Funnel
-from leadsieve.plans.reports import write_report
+from leadsieve.plans.reports import funnel_summary, write_report
 from leadsieve.plans.stages import STAGES, read_base, read_extracts, write_extracts
 from leadsieve.schemas import SchemaMismatch
+from leadsieve.sources.key_lists import load_keys
 from tests.support import (
     assert_same_rows,
     data_files,
@@ -150,6 +152,43 @@ def test_a_build_starts_from_database_extracts_with_text_keys(spark, folder, cas
         read_extracts(backups).general_info.collect()
 
 
+def test_a_build_starts_from_backups_kept_as_loose_files(spark, folder, case_dir, finished):
+    extracts, backups = finished.funnel.extracts, folder / "backups"
+    files = {
+        "informacion_general_0": extracts.general_info,
+        "facturacion_2025_01": extracts.billing.where("periodo = '2025/01'"),
+        "facturacion_2025_02": extracts.billing.where("periodo = '2025/02'"),
+        "facturacion_anual_0": extracts.billing,
+        "balances_0": extracts.balances,
+        "cedula_representantes_0": extracts.representatives,
+    }
+    for name, rows in files.items():
+        (backups / f"{name}.parquet").write(rows)
+    build = BaseBuild(spark, case_dir, (folder / "bases").path, TWO_MONTHS, backups.path)
+    assert_same_rows(build.run(until=stages.CONSOLIDATED), finished.read(stages.CONSOLIDATED))
+
+
+def test_a_stored_build_stands_in_only_for_its_own_rules_and_stages(spark, folder, case_dir):
+    BaseBuild(spark, case_dir, folder.path, TWO_MONTHS).run(until=stages.CONSOLIDATED)
+    with pytest.raises(ValueError, match="other rules"):
+        funnel_summary(spark, folder.path)
+    with pytest.raises(FileNotFoundError, match="has not written base_procesada"):
+        funnel_summary(spark, folder.path, TWO_MONTHS)
+
+
+def test_the_presented_taxpayers_make_a_key_list_that_loads(spark, folder, finished):
+    keys = presented_key_list(spark, finished.folder.path, folder.path, TWO_MONTHS)
+    assert rows_of(keys) == [(1, False), (3, False), (4, True), (5, False)]
+    loaded = load_keys(spark, (folder / "representantes.psv").path, "numero_ruc")
+    assert rows_of(loaded, "clave") == rows_of(keys, "numero_ruc")
+
+
+def test_the_stored_leads_carry_their_glossary(finished):
+    stored = read_base(finished.folder, stages.CONTACTABLE)
+    comments = [column.metadata["comment"] for column in stored.schema]
+    assert comments == [meaning for _, _, meaning in schemas.LEAD_GLOSSARY]
+
+
 def test_every_integrity_check_can_fail(spark):
     broken = {"id_establecimiento": 1, "precision": 4, "ingreso_estimado": -1, "num_periodos": 15}
     processed = frame(spark, schemas.PROCESSED_BASE, [broken, broken])

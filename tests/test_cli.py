@@ -41,11 +41,13 @@ def test_a_failed_extract_shows_in_the_exit_status(spark, folder, odd_dir):
     assert set(rows_of(sales, "numero_ruc")) == {(TAXPAYERS[4],)}
 
 
-def test_build_then_report(folder, odd_dir, capsys):
+def test_build_then_report_and_check(folder, odd_dir, capsys):
     assert main(["build", "--data", odd_dir, "--out", folder.path]) == 0
     assert main(["report", "--out", folder.path]) == 0
     assert "RUCs con balance 2024" in capsys.readouterr().out
     assert len((folder / "reporte").names()) == 5
+    assert main(["check", "--out", folder.path]) == 1
+    assert "periodos_fuera_de_rango" in capsys.readouterr().out
 
 
 def test_stored_tables_are_fed_from_the_command_line(spark, folder, odd_dir, capsys):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from leadsieve.plans.build import BaseBuild
 from leadsieve.plans.catalog import batch_jobs
 from leadsieve.plans.definitions import load_definitions
 from tests.support import assert_same_rows, rows_of, run_side_by_side, run_sql, sample_dir
@@ -22,6 +23,28 @@ ROWS_FOR_NOTHING = {
     "report_by_taxpayer_type": 1,
 }
 
+# Between them, these jobs use every part of a stored build.
+REPORTS_ON_A_BUILD = (
+    "activity_median_income",
+    "column_coverage",
+    "commercial_report",
+    "funnel_summary",
+    "income_pair",
+    "lost_records",
+    "presented_key_list",
+    "reconcile_income",
+    "segment_by_income_basis",
+    "taxpayer_rollup",
+)
+
+
+@pytest.fixture(scope="module")
+def on_a_stored_build(spark, odd_dir):
+    build = BaseBuild(spark, odd_dir)
+    build.run()
+    reports = {name: JOBS[name] for name in REPORTS_ON_A_BUILD}
+    return run_side_by_side(spark, reports, build.folder.path)
+
 
 @pytest.fixture(scope="module")
 def on_odd_tables(spark, odd_dir):
@@ -40,6 +63,11 @@ def test_job_equals_its_definition_on_odd_tables(on_odd_tables, odd_dir, name):
     assert_same_rows(on_odd_tables[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", REPORTS_ON_A_BUILD)
+def test_report_on_a_stored_build_equals_its_definition(on_a_stored_build, odd_dir, name):
+    assert_same_rows(on_a_stored_build[name].result(), run_sql(DEFINITIONS[name], odd_dir))
+
+
 @pytest.mark.parametrize("name", ["contactable_base", "stable_average", "daily_stable_average"])
 def test_job_equals_its_definition_on_sample_tables(spark, name):
     data_dir = sample_dir("sf0.01")

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from leadsieve.plans.job_description import (
     run_script,
 )
 from leadsieve.rules import Months
-from leadsieve.sources.database import Database, split_script
+from leadsieve.sources.database import Database
 from leadsieve.sources.key_lists import MissingKeys, load_keys
+from leadsieve.sources.lake import Lake
+from leadsieve.sources.scripts import split_script
 from leadsieve.sources.tables import Tables
 from tests.support import assert_same_rows, data_files, figures, frame, rows_of
 
@@ -150,6 +153,36 @@ def test_a_script_stores_each_result_with_decimals_as_doubles(spark, folder, dat
     assert rows_of(sales) == [(100, 1.25), (100, 1.25), (200, None), (300, -3.5), (None, 7.0)]
 
 
+def test_without_a_database_a_monthly_script_runs_on_parquet_tables(spark, folder):
+    sales = [("0100", Decimal("1.25")), ("100", None), ("300", Decimal(9)), (None, Decimal(7))]
+    for month in ("2025_12", "2026_01"):
+        table = folder / "raw" / f"ventas_{month}.parquet"
+        table.write(frame(spark, "ruc string, total decimal(14,2)", sales))
+    (folder / "sql" / "ventas.sql").write_text(
+        """SELECT CAST(ruc AS unsigned) AS ruc, total, "{periodo}" AS periodo, '{x AS CHAR)' AS nota
+        FROM origen.ventas_{mes} WHERE ruc IN ({rucs_a_buscar});"""
+    )
+    options = {"meses": ["2025/12", "2026/01"], "regex_sufijo": r"\d{4}_\d{2}"}
+    job = describe(folder, consultas={"ventas.sql": options})
+    tables, keys = Tables(spark, (folder / "raw").path), load_keys(spark, [100, 100, 200])
+
+    (outcome,) = run_extracts(job, tables, folder / "backups", keys=keys)
+    assert (outcome.rows, outcome.outputs, outcome.cause) == (4, 2, None)
+    stored = spark.read.parquet((folder / "backups" / "resultado").output("2026_01").path)
+    assert stored.dtypes[:2] == [("ruc", "bigint"), ("total", "double")]
+    assert rows_of(stored) == [(100, total, "2026/01", "{x AS CHAR)") for total in (1.25, None)]
+
+
+def test_parquet_tables_answer_queries_only(spark, folder, odd_dir):
+    lake = Lake(Tables(spark, odd_dir))
+    sql = "WITH a AS (TABLE actividades) SELECT CAST(COUNT(*) AS CHAR) FROM a NATURAL LEFT JOIN a b"
+    assert rows_of(lake.query(sql)) == [("5",)]
+    with pytest.raises(ValueError, match="DROP TABLE"):
+        run_script(lake, "DROP TABLE actividades", folder, Extract("a"))
+    with pytest.raises(FileNotFoundError):
+        lake.query("SELECT * FROM nada")
+
+
 def test_a_failing_script_leaves_the_earlier_backup(folder, database):
     run_script(database, "SELECT id FROM ventas_2025_03", folder, Extract("a"))
     earlier = data_files(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadsieve import schemas
 from leadsieve.schemas import SchemaMismatch
-from leadsieve.session import materialize, shared_dir
+from leadsieve.session import INITIAL_PARTITIONS_SETTING, fit_shuffles, materialize, shared_dir
 from leadsieve.sources.delimited import read_delimited, write_delimited
 from leadsieve.sources.dimensions import (
     OverlappingGroups,
@@ -181,6 +181,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_shuffles_grow_with_the_input_unless_the_cluster_has_sized_them(spark):
+    session = spark.newSession()
+    for stored_bytes, partitions in [(2**20, None), (2**40, "16384"), (2**45, "16384")]:
+        fit_shuffles(session, stored_bytes)
+        assert session.conf.get(INITIAL_PARTITIONS_SETTING, None) == partitions
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -56,6 +56,12 @@ def test_listed_invoices_are_appended_once(folder, tables):
     assert_same_rows(backup, listed_invoices(tables.invoices, keys))
 
 
+def test_a_source_name_too_long_for_a_folder_does_not_stop_the_backup(folder, tables):
+    keys = tables.keys("establecimientos")
+    feed = tables.invoices.withColumn("tabla_origen", F.lit("ñ" * 300))
+    assert_same_rows(deliver(ListedInvoiceBackup(folder, keys), feed), listed_invoices(feed, keys))
+
+
 def test_current_invoices_equal_the_cleaned_table(folder, tables):
     job = CurrentInvoices(folder)
     job.table.merge_every = 2
