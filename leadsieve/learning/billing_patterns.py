@@ -59,7 +59,7 @@ def forecast_last_month(billing: DataFrame, months: Months = BILLING_MONTHS) ->
         .agg(F.min(F.struct("error", "rule"))["rule"].alias("rule"))
     )
     known = F.array_compact("history")
-    return lookup(attempt(1), best_rules, "kind").select(
+    return lookup(attempt(1), materialize(best_rules), "kind").select(
         ESTABLISHMENT,
         F.size(known).alias("meses_historia"),
         (array_sum(known) / F.size(known)).alias("promedio_historia"),

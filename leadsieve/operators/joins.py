@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadsieve.operators.ranking import greatest
 from leadsieve.session import materialize
 
 _BIT = "_key_bit"
@@ -79,10 +80,9 @@ def split_off_hot_keys(
     Without any hot key the second part is ``None``, so that callers can skip its treatment.
     """
     sizes = keyed(rows, key).groupBy(*key).agg(size.alias("_size"))
-    hot = sizes.where(F.col("_size") > limit).select(*key)
-    if hot.count() == 0:
+    if greatest(sizes, "_size") <= limit:
         return rows, None
-    hot = materialize(hot)
+    hot = materialize(sizes.where(F.col("_size") > limit).select(*key))
     return lookup(rows, hot, key, "left_anti"), lookup(rows, hot, key, "left_semi")
 
 

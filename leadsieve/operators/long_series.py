@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.stability import SLACK, StabilityTest, is_stable, widest_spread
 from leadsieve.operators.joins import lookup
-from leadsieve.operators.ranking import totals_before
+from leadsieve.operators.ranking import greatest, totals_before
 from leadsieve.session import materialize
 
 # A block has 2**_BRANCH_BITS sub-blocks.
@@ -47,8 +47,10 @@ def stable_runs(
             total_before=F.col("mass"),
         )
     )
-    last_rank = ranked.agg(F.max("rank")).first()[0] or 1
-    levels = list(range(0, last_rank.bit_length(), _BRANCH_BITS))
+    sizes = materialize(
+        ranked.groupBy("series").agg(F.sum("copies").alias("size"), F.max("rank").alias("last"))
+    )
+    levels = list(range(0, greatest(sizes, "last").bit_length() or 1, _BRANCH_BITS))
     tree = materialize(_block_tree(ranked, levels))
     each_tolerance = F.explode(F.lit(list(tolerances))).alias("tolerancia")
 
@@ -60,7 +62,7 @@ def stable_runs(
         opened = _with_sub_blocks(cells, tree.where(F.col("level") == level))
         cells = _contenders(materialize(_split(opened)), test)
 
-    searches = _middle_values(ranked).select("*", each_tolerance)
+    searches = _middle_values(ranked, sizes).select("*", each_tolerance)
     return searches.join(_longest_runs(cells, test), _SEARCH, "left").select(
         *_SEARCH,
         "size",
@@ -69,9 +71,8 @@ def stable_runs(
     )
 
 
-def _middle_values(ranked: DataFrame) -> DataFrame:
+def _middle_values(ranked: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each series' size and upper middle value."""
-    sizes = ranked.groupBy("series").agg(F.sum("copies").alias("size"))
     offset = F.shiftright("size", 1) - F.col("count_before")
     return (
         lookup(ranked, sizes, "series")

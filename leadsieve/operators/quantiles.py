@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.arrays import doubles
 from leadsieve.operators.joins import lookup
+from leadsieve.operators.ranking import greatest
 from leadsieve.session import materialize
 
 MAX_HELD_VALUES = 100_000
@@ -41,7 +42,7 @@ def exact_quantiles(
         F.struct(*groups).alias("group"), F.col(column).cast("double").alias("value")
     )
     sizes = values.groupBy("group").count()
-    held = sizes.agg(F.max("count")).first()[0] or 0
+    held = greatest(sizes, "count")
     if held <= max_held:
         exact = [F.percentile("value", q).alias(name) for name, q in quantiles.items()]
         return values.groupBy("group").agg(*exact).select("group.*", *quantiles)

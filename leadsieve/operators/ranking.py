@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from leadsieve.session import materialize
 
 
+def greatest(rows: DataFrame, column: str) -> int:
+    """The greatest count in a column, 0 without rows. Unlike an aggregate it needs no shuffle."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else 0
+
+
 def top_per_group(
     rows: DataFrame,
     groups: Sequence[str],

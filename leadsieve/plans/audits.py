@@ -39,21 +39,33 @@ def check_build(folder: Location) -> DataFrame:
 def quality_checks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count the violations of each integrity rule in the stored bases, building missing ones."""
+    """Count the violations of each integrity rule in the stored bases, building missing ones.
+
+    There is a row for every rule, passed or not, so one failure doesn't hide the next. A base with
+    other columns than declared raises ``SchemaMismatch``.
+    """
     build = BaseBuild(spark, data_dir, out_dir, rules)
     build.run(until=FILTERED, resume=True)
     return check_stored_bases(build.folder, build.funnel.tables.activities, rules)
 
 
 def reconcile_income(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Account for the difference between each establishment's estimated and reported income."""
+    """Account for the difference between each establishment's estimated and reported income.
+
+    ``estado`` says whether they agree, or the estimate was corrected, filled from a median or is
+    missing. ``descuadre`` is a difference that no rule explains, and so a defect.
+    """
     return audits.explain_incomes(open_funnel(spark, data_dir, rules).establishments)
 
 
 def lost_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find the small-business establishments that didn't reach the segment as natural persons."""
+    """Find the small-business establishments that didn't reach the segment as natural persons.
+
+    They belong to companies, or to taxpayers that took their class from another establishment. The
+    counts before and after are reported.
+    """
     funnel = open_funnel(spark, data_dir, rules)
     persons = materialize(
         funnel.segment.where(is_person()).select("numero_ruc", "tipo_contribuyente")
@@ -69,19 +81,29 @@ def lost_records(
 def unclassified_activities(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """List the activity texts still to be classified, with how much business hangs on each."""
+    """List the activity texts still to be classified, with how much business hangs on each.
+
+    Texts are compared exactly, as the lookup does, so each respelling needs an entry of its own.
+    """
     funnel = open_funnel(spark, data_dir, rules)
     return audits.unclassified(funnel.establishments, funnel.tables.activities)
 
 
 def join_key_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Find the repeated keys that make consolidation count a month more than once."""
+    """Find the repeated keys that make consolidation count a month more than once.
+
+    ``versiones`` is 1 where the rows are mere copies, and more where the source contradicts itself.
+    """
     funnel = Funnel(spark, data_dir, rules)
     return audits.multiplying_keys(funnel.general_info, funnel.billing, funnel.balances)
 
 
 def orphan_billing(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """List the billing rows that no establishment's score includes, and why."""
+    """List the billing rows that no establishment's score includes, and why.
+
+    Consolidation drops such rows without a trace: their key is null or unregistered, their taxpayer
+    is suspended, or they have no establishment id.
+    """
     funnel = Funnel(spark, data_dir, rules)
     return audits.orphans(funnel.billing, funnel.tables.register)
 
@@ -89,25 +111,39 @@ def orphan_billing(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 def moved_establishments(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Trace the ids that changed hands, whose whole income is credited to their first holder."""
+    """Trace the ids that changed hands, whose whole income is credited to their first holder.
+
+    One row for each site under which such an id has billed, with its months and amount.
+    """
     return audits.wandering_ids(Funnel(spark, data_dir, rules).billing)
 
 
 def key_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines of each key list that select nothing: junk, repeats and unknown numbers."""
+    """Count the lines of each key list that select nothing: junk, repeats and unknown numbers.
+
+    A keyed extract passes over such lines, so this is worth running before one.
+    """
     tables = Tables(spark, data_dir)
     known = tables.register.select("numero_ruc").union(tables.billing.select("id_establecimiento"))
     return audits.key_list_health(tables.key_lists, known)
 
 
 def representative_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each taxpayer's representative is declared, derived, unusable or unknown."""
+    """Tell whether each taxpayer's representative is declared, derived, unusable or unknown.
+
+    A natural person who declares nobody represents themselves; a passport number can't be used as a
+    personal id.
+    """
     funnel = Funnel(spark, data_dir)
     return consolidation.representative_origins(funnel.general_info, funnel.representatives)
 
 
 def register_vs_cadastre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whom only one of the two registers knows, and where they contradict each other."""
+    """Show whom only one of the two registers knows, and where they contradict each other.
+
+    A fact agrees if any row of one register has the value of any row of the other, ignoring case
+    and padding.
+    """
     tables = Tables(spark, data_dir)
     return audits.compare_registers(tables.register, tables.cadastre)
 
@@ -119,7 +155,11 @@ def review_sample(
     seed: int = 0,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Draw the same number of establishments from each precision level, to check them by hand."""
+    """Draw the same number of establishments from each precision level, to check them by hand.
+
+    The same ``seed`` gives the same sample. ``peso`` is how many establishments a drawn one stands
+    for, to scale findings up.
+    """
     candidates = open_funnel(spark, data_dir, rules).establishments.select(
         "id_establecimiento", "numero_ruc", "precision", "ingreso_estimado"
     )
@@ -127,14 +167,20 @@ def review_sample(
 
 
 def approx_register_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size up every column of the raw register in one pass: gaps and about how many values."""
+    """Size up every column of the raw register in one pass: gaps and about how many values.
+
+    Nulls and empty texts are counted exactly; distinct values are off by about one percent.
+    """
     return sketches.profile_columns(Tables(spark, data_dir).register)
 
 
 def approx_activity_quantiles(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Sketch the low, middle and high monthly amounts of each activity and of all together."""
+    """Sketch the low, middle and high monthly amounts of each activity and of all together.
+
+    Each mark is an amount that occurs, within one percent of its rank. The row counts are exact.
+    """
     funnel = open_funnel(spark, data_dir, rules)
     activity, amount = "actividad_economica", "total_facturas"
     # A site's amounts count under each activity that it is registered with, so they are thinned

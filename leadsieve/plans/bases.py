@@ -16,26 +16,42 @@ from leadsieve.sources.key_lists import write_key_file
 def consolidated_base(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Back up register, billing, balances and representatives, and join them into one base."""
+    """Back up register, billing, balances and representatives, and join them into one base.
+
+    A row is an establishment in one billing month; one that never bills has a single row without an
+    id. Keys that repeat in any input multiply rows, which ``join_key_audit`` traces.
+    """
     return BaseBuild(spark, data_dir, out_dir, rules).run(until=CONSOLIDATED)
 
 
 def processed_base(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store one row per billing establishment with its precision level and estimated income."""
+    """Store one row per billing establishment with its precision level and estimated income.
+
+    An unusable history gets the median income of its activity, so that its taxpayer isn't
+    undersized; how many did is reported.
+    """
     return store_processed(Funnel(spark, data_dir, rules).processed, output_folder(spark, out_dir))
 
 
 def taxpayer_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Sum establishments up to taxpayers, with trade name and activity group, filtering nobody."""
+    """Sum establishments up to taxpayers, with trade name and activity group, filtering nobody.
+
+    Sales approaches taxpayers rather than premises. Incomes and invoices add up, tickets are
+    averaged, and precision is the mean of the establishments' levels rounded down.
+    """
     return open_funnel(spark, data_dir, rules).taxpayers
 
 
 def filtered_base(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the commercial segment: small-business persons and companies in an income band."""
+    """Store the commercial segment: small-business persons and companies in an income band.
+
+    The bands are ``rules.income_bands``; a person's income doesn't matter. The numbers of taxpayers
+    kept and dropped are reported.
+    """
     funnel, folder = Funnel(spark, data_dir, rules), output_folder(spark, out_dir)
     return store_filtered(funnel.segment, funnel.scored, folder)
 
@@ -43,7 +59,11 @@ def filtered_base(
 def presented_base(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the segment without the excluded activity groups, in the columns that readers get."""
+    """Store the segment without the excluded activity groups, in the columns that readers get.
+
+    The groups are ``rules.excluded_groups``. A taxpayer whose activity isn't classified stays,
+    since nothing is known against it.
+    """
     presented = Funnel(spark, data_dir, rules).presented
     return (output_folder(spark, out_dir) / PRESENTED).store(presented)
 
@@ -67,14 +87,21 @@ def presented_key_list(
 def contactable_base(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The main job: build and store every base from the raw tables, and return the final leads."""
+    """The main job: build and store every base from the raw tables, and return the final leads.
+
+    A natural person can always be found through their personal id. A company stays only if the
+    contact list names it. Use ``BaseBuild`` directly to resume a build or to start from backups.
+    """
     return BaseBuild(spark, data_dir, out_dir, rules).run(until=CONTACTABLE)
 
 
 def contact_preview(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store each final lead's number and representative, to have their contact data enriched."""
+    """Store each final lead's number and representative, to have their contact data enriched.
+
+    A company whose representative is unknown is listed all the same.
+    """
     funnel = Funnel(spark, data_dir, rules)
     leads = selection.contactable(selection.relevant(funnel.segment, rules), funnel.tables.contacts)
     return (output_folder(spark, out_dir) / PREVIEW).store(leads.select(STAGES[PREVIEW].names))

@@ -109,7 +109,7 @@ class BaseBuild:
         self.funnel.tables.open(*[table for stage in stages for table in inputs.get(stage, ())])
 
     def _begin(self, resume: bool) -> Stamp:
-        stamp = Stamp(self.funnel.tables.folder.path, self.backups.path, self.rules)
+        stamp = Stamp(self.funnel.tables.folder.uri, self.backups.uri, self.rules)
         earlier = Stamp.read(self.folder) if resume else None
         if earlier and earlier == replace(stamp, build_id=earlier.build_id):
             return earlier
@@ -119,7 +119,7 @@ class BaseBuild:
     def _consolidate(self) -> DataFrame:
         if self._makes_extracts:
             write_extracts(self.funnel.extracts, self.backups)
-        extracts = read_extracts(self.backups)
+        extracts = read_extracts(self.backups, self.rules.months)
         stored, malformed = _store_and_count(
             self.folder / CONSOLIDATED,
             consolidation.consolidate(extracts),

@@ -5,8 +5,6 @@ Each job replaces its own folder inside ``out_dir`` and returns the rows as read
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.operators import extraction
@@ -26,6 +24,10 @@ def resolve_keys(tables: Tables, keys: KeyList) -> DataFrame:
     return tables.keys(keys) if isinstance(keys, str) else require_keys(keys).select("clave")
 
 
+def _billing(tables: Tables, months: Months = BILLING_MONTHS) -> DataFrame:
+    return by_month(extraction.billing_months(tables.billing, months))
+
+
 def _sales(tables: Tables, keys: KeyList, months: Months = BILLING_MONTHS) -> DataFrame:
     return by_month(extraction.listed_sales(tables.billing, resolve_keys(tables, keys), months))
 
@@ -40,18 +42,28 @@ def _representatives(tables: Tables, keys: KeyList) -> DataFrame:
     return extraction.listed_representatives(tables.register, tables.payroll, listed)
 
 
-# The extracts that a job description can ask for by name.
-RECIPES: dict[str, Callable[[Tables, KeyList], DataFrame]] = {
-    "billing_months": lambda tables, _: by_month(extraction.billing_months(tables.billing)),
-    "general_info": lambda tables, _: extraction.general_info(tables.register),
-    "balances": lambda tables, _: extraction.revenue_accounts(tables.balances),
-    "contacts": lambda tables, _: extraction.employer_contacts(tables.register, tables.payroll),
-    "representatives": _representatives,
-    "listed_sales": _sales,
-    "listed_invoices": _invoices,
-    "register_attributes": lambda tables, _: extraction.register_attributes(tables.register),
-    "cadastre_attributes": lambda tables, _: extraction.cadastre_attributes(tables.cadastre),
-}
+def recipe_rows(recipe: str, tables: Tables, keys: KeyList, months: Months | None) -> DataFrame:
+    """The rows of the extract that a job description asks for by name."""
+    match recipe:
+        case "billing_months":
+            return _billing(tables, months or BILLING_MONTHS)
+        case "listed_sales":
+            return _sales(tables, keys, months or BILLING_MONTHS)
+        case "listed_invoices":
+            return _invoices(tables, keys, months or INVOICE_MONTHS)
+        case "representatives":
+            return _representatives(tables, keys)
+        case "general_info":
+            return extraction.general_info(tables.register)
+        case "balances":
+            return extraction.revenue_accounts(tables.balances)
+        case "contacts":
+            return extraction.employer_contacts(tables.register, tables.payroll)
+        case "register_attributes":
+            return extraction.register_attributes(tables.register)
+        case "cadastre_attributes":
+            return extraction.cadastre_attributes(tables.cadastre)
+    raise ValueError(f"there is no recipe {recipe!r}")
 
 
 def _store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
@@ -61,27 +73,42 @@ def _store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
 def extract_billing_months(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Months = BILLING_MONTHS
 ) -> DataFrame:
-    """Back up the billing summaries of the analysed months, one output per month."""
-    rows = extraction.billing_months(Tables(spark, data_dir).billing, months)
-    return _store(by_month(rows), out_dir, "facturacion")
+    """Back up the billing summaries of the analysed months, one output per month.
+
+    Scoring works on this copy, so it is taken as it is: defective and repeated rows stay, and only
+    the load time is left behind. Months of an earlier run don't survive in ``facturacion``.
+    """
+    return _store(_billing(Tables(spark, data_dir), months), out_dir, "facturacion")
 
 
 def extract_general_info(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Back up the description of every establishment whose taxpayer isn't suspended."""
+    """Back up the description of every establishment whose taxpayer isn't suspended.
+
+    A suspended taxpayer can't be sold to. The filter looks at single register rows, and drops one
+    without a status too. Written to ``informacion_general``.
+    """
     rows = extraction.general_info(Tables(spark, data_dir).register)
     return _store(rows, out_dir, "informacion_general")
 
 
 def extract_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Back up the revenue that companies declared in their financial statements."""
+    """Back up the revenue that companies declared in their financial statements.
+
+    It is the only figure for a company's size that doesn't come from billing. Every filing of the
+    revenue account is kept, also restated ones. Written to ``balances``.
+    """
     rows = extraction.revenue_accounts(Tables(spark, data_dir).balances)
     return _store(rows, out_dir, "balances")
 
 
 def extract_contacts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Back up one way to reach each employer whose legal representative is on a payroll."""
+    """Back up one way to reach each employer whose legal representative is on a payroll.
+
+    The register has no phones, so the branch's number and the representative's own number and mail
+    come from the employment register. One row per employer, written to ``contactabilidad``.
+    """
     tables = Tables(spark, data_dir)
     rows = extraction.employer_contacts(tables.register, tables.payroll)
     return _store(rows, out_dir, "contactabilidad")
@@ -90,7 +117,11 @@ def extract_contacts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def extract_representatives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keys: KeyList = "representantes"
 ) -> DataFrame:
-    """Back up who legally represents each listed employer."""
+    """Back up who legally represents each listed employer.
+
+    Only people whom the employment register knows count; of several, the one with the least id is
+    taken. One row per employer, written to ``cedula_representantes``.
+    """
     return _store(_representatives(Tables(spark, data_dir), keys), out_dir, "cedula_representantes")
 
 
@@ -101,7 +132,11 @@ def extract_listed_sales(
     keys: KeyList = "ventas",
     months: Months = BILLING_MONTHS,
 ) -> DataFrame:
-    """Back up the billing summaries of the listed taxpayers, one output per month."""
+    """Back up the billing summaries of the listed taxpayers, one output per month.
+
+    This is the sales history for a study of chosen taxpayers, such as one of their tax withholding.
+    Written to ``ventas``; without ``keys`` it refuses to run.
+    """
     return _store(_sales(Tables(spark, data_dir), keys, months), out_dir, "ventas")
 
 
@@ -112,14 +147,22 @@ def extract_listed_invoices(
     keys: KeyList = "establecimientos",
     months: Months = INVOICE_MONTHS,
 ) -> DataFrame:
-    """Back up the invoices of the listed establishments, one output per source month."""
+    """Back up the invoices of the listed establishments, one output per source month.
+
+    An invoice belongs to the month of the table that it was filed in, whatever its date, and is not
+    validated. Written to ``facturas``; without ``keys`` it refuses to run.
+    """
     return _store(_invoices(Tables(spark, data_dir), keys, months), out_dir, "facturas")
 
 
 def extract_register_attributes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Catalogue the mixes of status, activity, class and tax flags in the taxpayer register."""
+    """Catalogue the mixes of status, activity, class and tax flags in the taxpayer register.
+
+    It shows which codes and labels are really in use before a filter is written against them.
+    Written to ``informacion_rucs``.
+    """
     rows = extraction.register_attributes(Tables(spark, data_dir).register)
     return _store(rows, out_dir, "informacion_rucs")
 
@@ -127,7 +170,11 @@ def extract_register_attributes(
 def extract_cadastre_attributes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Catalogue the mixes of status, activity, class and tax flags in the cadastre."""
+    """Catalogue the mixes of status, activity, class and tax flags in the cadastre.
+
+    The cadastre spells its values otherwise than the register, and they are kept as spelled.
+    Written to ``informacion_rucs_complementaria``.
+    """
     rows = extraction.cadastre_attributes(Tables(spark, data_dir).cadastre)
     return _store(rows, out_dir, "informacion_rucs_complementaria")
 
@@ -135,7 +182,11 @@ def extract_cadastre_attributes(
 def extract_register_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Copy the whole taxpayer register as it stands, and report how many rows that is."""
+    """Copy the whole taxpayer register as it stands, and report how many rows that is.
+
+    Work on categories starts from this copy in ``registro_rucs``, so that it doesn't shift with the
+    source.
+    """
     folder = output_folder(spark, out_dir)
     snapshot = (folder / "registro_rucs").store(Tables(spark, data_dir).register)
     folder.report("registro_rucs", filas=snapshot.count())
@@ -145,7 +196,10 @@ def extract_register_snapshot(
 def top_taxpayers_by_amount(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keys: KeyList = "ventas"
 ) -> DataFrame:
-    """Rank all listed taxpayers by what they billed, from freshly written sales backups."""
+    """Rank all listed taxpayers by what they billed, from freshly written sales backups.
+
+    ``total_monto`` is in dollars, while ``total_facturas`` here is a number of invoices.
+    """
     backups = output_folder(spark, out_dir)
     store_extract(_sales(Tables(spark, data_dir), keys), backups / "ventas")
     return rank_by_amount(read_months(backups, "ventas"))

@@ -129,7 +129,8 @@ class StoredFunnel(Funnel):
 
     @cached_property
     def extracts(self) -> consolidation.Extracts:
-        return stages.read_extracts(Location(self.folder.spark, self.stamp.backups_dir))
+        backups = Location(self.folder.spark, self.stamp.backups_dir)
+        return stages.read_extracts(backups, self.rules.months)
 
     @cached_property
     def general_info(self) -> DataFrame:

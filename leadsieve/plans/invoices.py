@@ -20,7 +20,11 @@ def _sales(tables: Tables) -> DataFrame:
 
 
 def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each invoice's latest usable version by month, and quarantine the unusable rows."""
+    """Store each invoice's latest usable version by month, and quarantine the unusable rows.
+
+    Rows of one seller with the same invoice number are versions of one invoice. The results go to
+    ``facturas_limpias`` and ``cuarentena``, and the report accounts for every row received.
+    """
     received, folder = Tables(spark, data_dir).invoices, output_folder(spark, out_dir)
     month = output_label(month_of(F.col("fecha")))
     clean, quarantine = concurrently(
@@ -42,14 +46,21 @@ def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def invoice_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which source tables send unusable invoices, what is wrong, and the amount involved."""
+    """Show which source tables send unusable invoices, what is wrong, and the amount involved.
+
+    A row with several defects counts under the first, as it does in the quarantine.
+    """
     return invoices.defects_by_source(Tables(spark, data_dir).invoices)
 
 
 def billing_from_invoices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Work out and store the monthly billing summaries from the invoices themselves."""
+    """Work out and store the monthly billing summaries from the invoices themselves.
+
+    A clean invoice counts in the month of its date, however late it came. Written by month to
+    ``facturacion_reconstruida``.
+    """
     summary = invoices.monthly_summary(_sales(Tables(spark, data_dir)))
     target = output_folder(spark, out_dir) / "facturacion_reconstruida"
     return target.store(summary, output_label(F.col("periodo")))
@@ -58,25 +69,41 @@ def billing_from_invoices(
 def reconcile_invoices_billing(
     spark: SparkSession, data_dir: str, months: Months = INVOICE_MONTHS
 ) -> DataFrame:
-    """Tell month by month whether the delivered summaries match the invoices."""
+    """Tell month by month whether the delivered summaries match the invoices.
+
+    Only establishments that have invoices are compared. A month agrees if the counts are equal and
+    the amounts are within half a cent.
+    """
     tables = Tables(spark, data_dir)
     return invoices.compare_with_summaries(_sales(tables), tables.billing, months)
 
 
 def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each seller depends on anonymous sales and on its biggest buyer."""
+    """Show how much each seller depends on anonymous sales and on its biggest buyer.
+
+    It tells shops that sell to the public from suppliers of a few firms. Buyer ids are compared
+    without padding and leading zeros.
+    """
     return invoices.customer_profiles(invoices.latest_versions(Tables(spark, data_dir).invoices))
 
 
 def daily_stable_average(spark: SparkSession, data_dir: str, percent: int = 20) -> DataFrame:
-    """Give what each establishment takes on a typical trading day."""
+    """Give what each establishment takes on a typical trading day.
+
+    This is the stable average of its daily totals within ``percent``, judged exactly in cents.
+    ``dias_estables`` is how many days it rests on.
+    """
     return typical_daily_takings(_sales(Tables(spark, data_dir)), percent)
 
 
 def approx_distinct_buyers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a small sketch of buyers per seller and source table, and estimate from those alone."""
+    """Store a small sketch of buyers per seller and source table, and estimate from those alone.
+
+    Sketches merge, so the buyers of any set of months can be counted later without reading invoices
+    again. They are kept in ``resumenes_de_compradores``.
+    """
     target = output_folder(spark, out_dir) / "resumenes_de_compradores"
     stored = target.store(sketches.sketch_buyers(Tables(spark, data_dir).invoices))
     return sketches.estimate_buyers(stored)
@@ -85,6 +112,10 @@ def approx_distinct_buyers(
 def approx_dominant_parties(
     spark: SparkSession, data_dir: str, min_share: float = 0.01
 ) -> DataFrame:
-    """Spot the chains and placeholder buyers that make up a large part of the invoice feed."""
+    """Spot the chains and placeholder buyers that make up a large part of the invoice feed.
+
+    Every seller or buyer id with ``min_share`` of the rows is listed with its approximate count,
+    and none with less than half of that.
+    """
     parties = ["ruc_vendedor", "id_comprador"]
     return sketches.frequent_values(Tables(spark, data_dir).invoices, parties, min_share)

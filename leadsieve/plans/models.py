@@ -23,7 +23,11 @@ def _mean_log_error(predicted: Column | str, actual: str) -> Column:
 def classify_activity_type(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Propose a commercial group for every activity text; those for new texts go into a CSV."""
+    """Propose a commercial group for every activity text; those for new texts go into a CSV.
+
+    Texts that already have a group are predicted as if they didn't, which gives the reported
+    accuracy.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
     texts = (folder / "actividades_clasificadas").store(
         propose_activity_types(tables.activities, tables.register)
@@ -42,7 +46,11 @@ def group_activities(
     out_dir: str | None = None,
     resolution: float = activity_groups.RESOLUTION,
 ) -> DataFrame:
-    """Draft an activity dimension from the register alone, as a CSV that the loader accepts."""
+    """Draft an activity dimension from the register alone, as a CSV that the loader accepts.
+
+    Every text lands in exactly one group, named after its commonest words. A lower ``resolution``
+    gives fewer groups.
+    """
     folder = output_folder(spark, out_dir)
     dimension = (folder / "actividades_agrupadas").store(
         activity_groups.invent_dimension(Tables(spark, data_dir).register, resolution)
@@ -52,7 +60,11 @@ def group_activities(
 
 
 def map_activities_to_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File every registered establishment under a category and subcategory of the taxonomy."""
+    """File every registered establishment under a category and subcategory of the taxonomy.
+
+    ``criterio`` tells how firm each placement is: named in the activity or on the sign, only hinted
+    at, or without evidence.
+    """
     tables = Tables(spark, data_dir)
     return assign_categories(tables.register, tables.taxonomy)
 
@@ -60,7 +72,11 @@ def map_activities_to_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_taxpayer_income(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Size every taxpayer from register, payroll and balances, also those that never bill."""
+    """Size every taxpayer from register, payroll and balances, also those that never bill.
+
+    The model learns from taxpayers whose histories are all usable. Its error is reported beside
+    that of guessing the median.
+    """
     funnel, folder = open_funnel(spark, data_dir, rules), output_folder(spark, out_dir)
     tables = funnel.tables
     facts = incomes.taxpayer_facts(
@@ -83,7 +99,11 @@ def predict_taxpayer_income(
 def forecast_monthly_billing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Months = BILLING_MONTHS
 ) -> DataFrame:
-    """Forecast the last month's amount of each establishment, for use until its load arrives."""
+    """Forecast the last month's amount of each establishment, for use until its load arrives.
+
+    Only earlier months are looked at. Where the real amount is known, the error is reported beside
+    that of the history's mean.
+    """
     folder = output_folder(spark, out_dir)
     forecasts = (folder / "pronosticos").store(
         billing_patterns.forecast_last_month(Tables(spark, data_dir).billing, months)
@@ -100,7 +120,11 @@ def forecast_monthly_billing(
 def cluster_billing_seasons(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2025
 ) -> DataFrame:
-    """Find the usual shapes of a billing year; a history far from all of them is suspect."""
+    """Find the usual shapes of a billing year; a history far from all of them is suspect.
+
+    Only establishments that billed in all twelve months take part, and their size doesn't matter.
+    Each group's mean shape is written to ``perfiles_estacionales``.
+    """
     grouped = billing_patterns.season_groups(Tables(spark, data_dir).billing, year)
     target = output_folder(spark, out_dir) / "perfiles_estacionales"
     means = target.store(billing_patterns.mean_profiles(grouped))

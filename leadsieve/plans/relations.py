@@ -11,18 +11,30 @@ from leadsieve.sources.tables import Tables
 
 
 def link_balances_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out by company name whose the financial statements without a number are."""
+    """Work out by company name whose the financial statements without a number are.
+
+    Names match if they share at least three fifths of their words. ``candidatos`` counts all
+    matching companies, so a link with more than one deserves a look.
+    """
     tables = Tables(spark, data_dir)
     return relations.link_statements(tables.balances, tables.register)
 
 
 def business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather taxpayers that share representatives or phones, so sales approaches them as one."""
+    """Gather taxpayers that share representatives or phones, so sales approaches them as one.
+
+    Ties chain without limit, and a group goes by its least taxpayer number. Placeholders such as a
+    phone of zeros tie nobody.
+    """
     tables = Tables(spark, data_dir)
     return relations.group_related_taxpayers(tables.register, tables.payroll)
 
 
 def supplier_tiers(spark: SparkSession, data_dir: str, keys: KeyList = "ventas") -> DataFrame:
-    """Extend a key list up the supply chain, telling how many sales away each supplier is."""
+    """Extend a key list up the supply chain, telling how many sales away each supplier is.
+
+    A supplier is whoever has a clean invoice made out to the buyer's taxpayer number. The listed
+    taxpayers themselves are at ``nivel`` 0.
+    """
     tables = Tables(spark, data_dir)
     return relations.trace_suppliers(latest_versions(tables.invoices), resolve_keys(tables, keys))

@@ -50,7 +50,11 @@ def write_report(leads: DataFrame, report: Location) -> DataFrame:
 def commercial_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Deliver the report for spreadsheets with the base it describes; return the key figures."""
+    """Deliver the report for spreadsheets with the base it describes; return the key figures.
+
+    Inside ``reporte`` there is a folder of CSV files for each sheet: general figures, leads by
+    taxpayer type and by activity group, the glossary, and the leads themselves.
+    """
     report = output_folder(spark, out_dir) / REPORT
     (report / CONTACTABLE).write(open_funnel(spark, data_dir, rules).leads)
     return write_report(read_base(report, CONTACTABLE), report)
@@ -66,7 +70,11 @@ def _deliver(summary: DataFrame, out_dir: str | None, name: str) -> DataFrame:
 def report_by_taxpayer_type(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Compare persons and companies among the leads by number and mean income."""
+    """Compare persons and companies among the leads by number and mean income.
+
+    The row marked ``es_total`` covers all leads. The returned figures are unrounded; the CSV in
+    ``reporte`` is sorted and in cents.
+    """
     leads = open_funnel(spark, data_dir, rules).leads
     leads = materialize(leads.select("tipo_contribuyente", "ingreso_estimado_2025"))
     return _deliver(summaries.leads_by(leads, "tipo_contribuyente"), out_dir, BY_TAXPAYER_TYPE)
@@ -75,7 +83,11 @@ def report_by_taxpayer_type(
 def report_by_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Compare the leads' activity groups by number, mean income and median ticket."""
+    """Compare the leads' activity groups by number, mean income and median ticket.
+
+    The ticket is a median because a few wholesalers would dominate a mean. ``destacado`` marks
+    groups large enough for a campaign of their own. A sorted CSV in cents goes to ``reporte``.
+    """
     needed = ["tipo_actividad", "ingreso_estimado_2025", "ticket_promedio_2025"]
     leads = materialize(open_funnel(spark, data_dir, rules).leads.select(needed))
     return _deliver(summaries.leads_by_activity(leads), out_dir, BY_ACTIVITY)
@@ -84,12 +96,19 @@ def report_by_activity(
 def funnel_drop_reasons(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Answer for every registered taxpayer why it is, or isn't, a lead."""
+    """Answer for every registered taxpayer why it is, or isn't, a lead.
+
+    ``motivo`` names the first filter that drops it, or is ``seleccionado``. The estimated income
+    shows how near a miss was.
+    """
     return open_funnel(spark, data_dir, rules).verdicts
 
 
 def funnel_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Count the taxpayers that survive each stage, down to the conversion rate."""
+    """Count the taxpayers that survive each stage, down to the conversion rate.
+
+    There are always six rows. ``porcentaje`` compares each stage with the consolidated base.
+    """
     funnel = open_funnel(spark, data_dir, rules)
     return selection.funnel_counts(funnel.verdicts, funnel.histories)
 
@@ -97,13 +116,21 @@ def funnel_summary(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 def active_establishment_counts(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count the taxpayers with billing establishments, and those with silent ones."""
+    """Count the taxpayers with billing establishments, and those with silent ones.
+
+    This one row measures the first and harshest filter. A taxpayer with both kinds of establishment
+    counts on both sides.
+    """
     funnel = open_funnel(spark, data_dir, rules)
     return coverage.billing_coverage(funnel.general_info, funnel.billing)
 
 
 def column_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Measure how well each variable of the consolidated base and its contact data is filled."""
+    """Measure how well each variable of the consolidated base and its contact data is filled.
+
+    Sales variables are counted in monthly rows and all others in establishments, so that a long
+    history doesn't weigh more than a short one.
+    """
     funnel = open_funnel(spark, data_dir, rules)
     contacts = extraction.known_contact_details(funnel.tables.register, funnel.tables.payroll)
     return coverage.consolidated_coverage(
@@ -114,42 +141,60 @@ def column_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 def coverage_by_activity(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Measure coverage and mean of each variable in each activity group of the segment."""
+    """Measure coverage and mean of each variable in each activity group of the segment.
+
+    It tells which groups can be described with confidence. Only nulls count as missing.
+    """
     return coverage.segment_coverage(open_funnel(spark, data_dir, rules).segment)
 
 
 def segment_by_activity(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Break the segment down by single activity, to see which trades make up each group."""
+    """Break the segment down by single activity, to see which trades make up each group.
+
+    One row per activity text; unclassified ones have no group.
+    """
     return summaries.activity_totals(open_funnel(spark, data_dir, rules).segment)
 
 
 def precision_histogram(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show how many establishments, and how much income, each precision level holds."""
+    """Show how many establishments, and how much income, each precision level holds.
+
+    The income at level 0 is the part of the estimate that rests on medians alone.
+    """
     return summaries.precision_levels(open_funnel(spark, data_dir, rules).establishments)
 
 
 def top_activity_types(
     spark: SparkSession, data_dir: str, size: int = 10, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Rank the activity groups that have the most taxpayers in the commercial segment."""
+    """Rank the activity groups that have the most taxpayers in the commercial segment.
+
+    Excluded groups are ranked too, which shows what excluding them costs.
+    """
     return summaries.largest_groups(open_funnel(spark, data_dir, rules).segment, size)
 
 
 def top_leads_per_activity(
     spark: SparkSession, data_dir: str, size: int = 10, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Shortlist the biggest leads of each activity group and taxpayer type."""
+    """Shortlist the biggest leads of each activity group and taxpayer type.
+
+    Incomes are compared in cents, and ties go to the smaller taxpayer number.
+    """
     return summaries.best_leads(open_funnel(spark, data_dir, rules).leads, size)
 
 
 def monthly_activity_trend(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Track each activity group's billing, share and growth from month to month."""
+    """Track each activity group's billing, share and growth from month to month.
+
+    Amounts are as reported. ``razon_mes_anterior`` is null after a month without positive billing.
+    """
     funnel = open_funnel(spark, data_dir, rules)
     return trends.monthly_trend(
         funnel.general_info, funnel.billing, funnel.balances, funnel.tables.activities, rules.months
@@ -159,7 +204,11 @@ def monthly_activity_trend(
 def segment_by_income_basis(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find the companies whose size depends on correcting their reported income."""
+    """Find the companies whose size depends on correcting their reported income.
+
+    Every company is sized both ways. ``cambia_seleccion`` marks those that are inside an income
+    band by one income and outside by the other.
+    """
     funnel = open_funnel(spark, data_dir, rules)
     return summaries.compare_income_bases(funnel.taxpayers, funnel.scored, rules)
 
@@ -167,7 +216,11 @@ def segment_by_income_basis(
 def income_vs_balance(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Compare estimated income with declared revenue, by activity group and precision level."""
+    """Compare estimated income with declared revenue, by activity group and precision level.
+
+    It gives the quartiles of the estimate, scaled to twelve months, over the revenue. A median far
+    from 1 means that the estimate is biased for that kind of taxpayer.
+    """
     taxpayers = open_funnel(spark, data_dir, rules).taxpayers
     ratios = summaries.income_to_revenue_ratios(taxpayers, rules)
     return summaries.ratio_quartiles(materialize(ratios))
@@ -176,7 +229,10 @@ def income_vs_balance(
 def lead_contact_sheet(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Make the call sheet: each lead with every usable phone and mail address."""
+    """Make the call sheet: each lead with every usable phone and mail address.
+
+    Placeholders and repeats are dropped. A lead for which nothing is left has empty lists.
+    """
     funnel = open_funnel(spark, data_dir, rules)
     leads = materialize(funnel.leads.select("numero_ruc", "razon_social", "nombre_comercial"))
     return profiles.contact_sheet(leads, funnel.tables.contacts)
@@ -185,7 +241,10 @@ def lead_contact_sheet(
 def withholding_profile(
     spark: SparkSession, data_dir: str, keys: KeyList = "ventas", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Tell which listed taxpayers withhold tax or keep books, and how much they sell."""
+    """Tell which listed taxpayers withhold tax or keep books, and how much they sell.
+
+    A flag is set if either register sets it. Every key gets a row, also one that no table knows.
+    """
     tables = Tables(spark, data_dir)
     return profiles.withholding_status(
         resolve_keys(tables, keys), tables.register, tables.cadastre, tables.billing, rules.months

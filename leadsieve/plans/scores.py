@@ -25,7 +25,11 @@ def _scores(
 
 
 def stable_average(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give each establishment's typical monthly invoices, amount and ticket, outliers aside."""
+    """Give each establishment's typical monthly invoices, amount and ticket, outliers aside.
+
+    Each is the mean of the largest set of the measure's values that lie close together, as defined
+    in ``leadsieve.functions.stability``. Nulls are skipped and repeated rows count.
+    """
     scores = _scores(spark, data_dir, rules, all_averages=True)
     return scores.select(ESTABLISHMENT, *MEASURES.values())
 
@@ -33,7 +37,11 @@ def stable_average(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 def establishment_precision(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Grade each billing history from 0 (unusable) to 3 (complete and stable)."""
+    """Grade each billing history from 0 (unusable) to 3 (complete and stable).
+
+    ``calidad`` judges the values alone, and ``precision`` also whether there is a row for every
+    month. ``leadsieve.operators.scoring`` defines the levels.
+    """
     scores = _scores(spark, data_dir, rules)
     return scores.select(ESTABLISHMENT, "num_periodos", "calidad", "precision")
 
@@ -41,7 +49,11 @@ def establishment_precision(
 def establishment_income(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Estimate each establishment's income, counting its unusually low months as typical ones."""
+    """Estimate each establishment's income, counting its unusually low months as typical ones.
+
+    A dip is more often a gap in reporting than in trade. Peaks are left alone, missing months
+    aren't made up, and an unusable history gets no estimate here.
+    """
     scores = _scores(spark, data_dir, rules)
     return scores.select(ESTABLISHMENT, "precision", "ingreso_estimado", "meses_corregidos")
 
@@ -49,7 +61,10 @@ def establishment_income(
 def low_month_corrections(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """List the months that the income estimate lifted, with the amount before and after."""
+    """List the months that the income estimate lifted, with the amount before and after.
+
+    It lets an analyst check the uplift row by row.
+    """
     return histories.corrected_months(Tables(spark, data_dir).billing, rules)
 
 
@@ -59,21 +74,32 @@ def tolerance_sweep(
     percentages: Sequence[int] = histories.SWEEP_PERCENTAGES,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Score the same histories under several tolerances, to see what the choice changes."""
+    """Score the same histories under several tolerances, to see what the choice changes.
+
+    One row per tolerance and precision level, with its establishments, corrected months and income.
+    """
     return histories.sweep_tolerances(Tables(spark, data_dir).billing, percentages, rules)
 
 
 def missing_month_gaps(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show why histories are incomplete: each stretch of months without billing."""
+    """Show why histories are incomplete: each stretch of months without billing.
+
+    ``tipo`` tells a business that opened late (``inicio``) or stopped (``fin``) from one whose data
+    has a hole (``intermedio``).
+    """
     return histories.month_gaps(Tables(spark, data_dir).billing, rules.months)
 
 
 def stable_completeness_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store well and poorly documented establishments apart, at a threshold found in the data."""
+    """Store well and poorly documented establishments apart, at a threshold found in the data.
+
+    ``celdas`` counts an establishment's months by measures that hold a value other than zero. The
+    two parts are written to ``base_seleccionados`` and ``base_descartados``.
+    """
     split = histories.split_by_completeness(Tables(spark, data_dir).billing, rules.months)
     folder, selected = output_folder(spark, out_dir), F.col("seleccionado")
     kept = (folder / "base_seleccionados").store(split.where(selected))
@@ -83,17 +109,29 @@ def stable_completeness_split(
 def activity_median_income(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish the monthly income that stands in for unusable histories in each activity."""
+    """Publish the monthly income that stands in for unusable histories in each activity.
+
+    With it come how many complete histories back the median and how many establishments receive it.
+    ``usa_global`` marks activities that have none and borrow the overall median.
+    """
     return activity_medians(open_funnel(spark, data_dir, rules).scored, rules)
 
 
 def income_pair(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give each establishment's uncorrected income, as reported and as ticket times invoices."""
+    """Give each establishment's uncorrected income, as reported and as ticket times invoices.
+
+    The two should agree, so a gap points to a ticket that doesn't fit its amount. Rows count as
+    often as they do in the consolidated base.
+    """
     return plain_incomes(open_funnel(spark, data_dir, rules).billed_rows)
 
 
 def commercial_name(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Name every registered taxpayer after the commonest words on its establishments' signs."""
+    """Name every registered taxpayer after the commonest words on its establishments' signs.
+
+    Customers know a business by its sign rather than its legal name. Only words wholly in capitals
+    count, and none of ``rules.stop_words``; without any the name is empty.
+    """
     register = Tables(spark, data_dir).register
     reading_order = ["numero_establecimiento", "nombre_fantasia_comercial"]
     return with_trade_name(register.select("numero_ruc").distinct(), register, reading_order, rules)

@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from leadsieve import schemas
+from leadsieve.functions.months import within
 from leadsieve.operators.consolidation import Extracts
-from leadsieve.rules import Rules
+from leadsieve.rules import BILLING_MONTHS, Months, Rules
 from leadsieve.session import concurrently
 from leadsieve.sources.backups import by_month, read_extract, read_months, store_extract
 from leadsieve.sources.location import Location
@@ -81,8 +82,11 @@ def write_extracts(extracts: Extracts, backups: Location) -> None:
     concurrently(backups.spark, writes)
 
 
-def read_extracts(backups: Location) -> Extracts:
-    """Find the four extracts by name; one that is missing or lacks a column is an error."""
+def read_extracts(backups: Location, months: Months = BILLING_MONTHS) -> Extracts:
+    """Find the four extracts by name; one that is missing or lacks a column is an error.
+
+    Billing outside ``months`` is left out, since it would make histories look more complete.
+    """
     revenue = schemas.columns_of(schemas.BALANCES, "ruc", "nombre", "descripcion_rama", "valor")
     read = partial(read_extract, backups)
     reads = [
@@ -91,4 +95,5 @@ def read_extracts(backups: Location) -> Extracts:
         partial(read, "balances", schemas.schema_of(**revenue), "ruc"),
         partial(read, "cedula_representantes", schemas.REPRESENTATIVES, "numero_ruc"),
     ]
-    return Extracts(*concurrently(backups.spark, reads))
+    general_info, billing, balances, representatives = concurrently(backups.spark, reads)
+    return Extracts(general_info, billing.where(within(months)), balances, representatives)

@@ -115,18 +115,19 @@ class Rules:
             raise ValueError(f"the tolerance lies between 0 and 1, not at {self.tolerance}")
         if not self.income_bands:
             raise ValueError("at least one income band is needed")
+        # Rules are compared with those of a stored build, so lists must not differ from tuples.
+        for name in ("income_bands", "excluded_groups", "stop_words"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
 
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> Rules:
         """Rules from parsed JSON: months as ``[first, last]``, bands as ``[name, low, high]``."""
-        readers = {
-            "months": lambda ends: Months(*ends),
-            "income_bands": lambda bands: tuple(IncomeBand(*band) for band in bands),
-            "excluded_groups": tuple,
-            "stop_words": tuple,
-        }
-        converted = {key: read(document[key]) for key, read in readers.items() if key in document}
-        return cls(**{**document, **converted})
+        fields = dict(document)
+        if "months" in fields:
+            fields["months"] = Months(*fields["months"])
+        if "income_bands" in fields:
+            fields["income_bands"] = [IncomeBand(*band) for band in fields["income_bands"]]
+        return cls(**fields)
 
     def to_json(self) -> dict[str, Any]:
         """The document from which ``from_json`` makes these rules."""

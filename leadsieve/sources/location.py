@@ -62,6 +62,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, so that it means the same from any working directory."""
+        return self._file_system.makeQualified(self._hadoop_path()).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path())

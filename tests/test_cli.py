@@ -1,15 +1,19 @@
 """The command line runs jobs end to end and signals failures in its exit status."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from leadsieve import schemas
 from leadsieve.cli import main
+from leadsieve.plans.stages import CONSOLIDATED, read_base
 from leadsieve.sources.tables import Tables
 from tests.odd_tables import TAXPAYERS
 from tests.support import rows_of
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
@@ -50,6 +54,21 @@ def test_build_then_report_and_check(folder, odd_dir, capsys):
     assert "periodos_fuera_de_rango" in capsys.readouterr().out
 
 
+def test_the_example_projects_extract_and_build(folder, odd_dir):
+    backups = folder / "backups"
+    for project in ("lead_base.json", "withholding.json"):
+        options = ["--data", odd_dir, "--out", backups.path]
+        assert main(["extract", str(EXAMPLES / project), *options]) == 0
+    assert (backups / "ventas_a_empresas").labels() == ["2025_01", "2025_02"]
+
+    options = ["--data", odd_dir, "--backups", backups.path, "--out", folder.path]
+    rules = ["--rules", str(EXAMPLES / "rules.json")]
+    assert main(["build", *options, *rules, "--until", "base_procesada"]) == 0
+    assert main(["run", "precision_histogram", "--data", folder.path, *rules]) == 0
+    months = rows_of(read_base(folder, CONSOLIDATED).dropna(subset="periodo"), "periodo")
+    assert min(months) == ("2025/02",)
+
+
 def test_stored_tables_are_fed_from_the_command_line(spark, folder, odd_dir, capsys):
     inbox, out = folder / "inbox", (folder / "out").path
     inbox.write(Tables(spark, odd_dir).billing.where("periodo = '2025/05'"))
