@@ -18,7 +18,7 @@ from leadsieve.plans.incremental import BillingStore, InvoiceBackup
 from leadsieve.plans.job_description import JobDescription, outcome_table, run_extracts
 from leadsieve.plans.reports import REPORT, write_report
 from leadsieve.plans.stages import CONTACTABLE, PREVIEW, STAGES, read_base
-from leadsieve.rules import DEFAULT_RULES, Rules
+from leadsieve.rules import DEFAULT_RULES, Months, Rules
 from leadsieve.session import build_session, fit_shuffles, materialize
 from leadsieve.sources.database import Database
 from leadsieve.sources.key_lists import load_keys, require_keys
@@ -49,6 +49,8 @@ _OPTIONS = {
     "rules": {"help": "JSON file of rules that replace the defaults"},
     "keys": {"nargs": "+", "help": "keys to filter by, or one .psv file of them"},
     "key-column": {"default": "numero_ruc", "help": "the column of keys in the .psv file"},
+    "months": {"nargs": 2, "metavar": "YYYY/MM", "help": "the first and the last month"},
+    "clean": {"help": "folder in which clean_invoices has stored its result"},
     "save": {"help": "new folder to store the returned rows in, as Parquet"},
     "only": {"help": "run just this extract"},
     "credentials": {"help": "file with the address and login of a MySQL database"},
@@ -86,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("jobs", _list_jobs)
-    run = add("run", _run, "data", "out rules keys key-column save")
+    run = add("run", _run, "data", "out rules months keys key-column clean save")
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
     extract = add("extract", _extract, "out", "data only keys credentials jdbc-url")
     extract.add_argument("description", help="JSON job description")
@@ -111,7 +113,10 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one batch job and show its first rows."""
     spark, job = _session_for(options.data), batch_jobs()[options.job]
-    arguments = _arguments_for(job, spark, options, out_dir=options.out)
+    months = Months(*options.months) if options.months else None
+    arguments = _arguments_for(
+        job, spark, options, out_dir=options.out, months=months, clean_dir=options.clean
+    )
     result = job(spark, options.data, **arguments)
     if options.save:
         result.write.parquet(options.save)

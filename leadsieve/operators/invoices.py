@@ -10,21 +10,12 @@ from leadsieve.functions.keys import buyer_id, parse_key
 from leadsieve.functions.months import month_of, within
 from leadsieve.operators.ranking import top_per_group
 from leadsieve.rules import INVOICE_MONTHS, Months
-from leadsieve.schemas import MONEY_SUM
+from leadsieve.schemas import CLEAN_INVOICES, MONEY_SUM
 
 INVOICE_KEY = ("ruc_vendedor", "numero_comprobante")
 _BUYER = ("id_comprador", "tipo_id_comprador")
 # Of an invoice's versions, the greatest by these columns counts.
 VERSION_ORDER = ("recibido_en", "total", "fecha", "id_establecimiento", *_BUYER)
-CLEAN_COLUMNS = (
-    *INVOICE_KEY,
-    "id_establecimiento",
-    "fecha",
-    "tipo_id_comprador",
-    "id_comprador",
-    "total",
-    "recibido_en",
-)
 SUMMARY_KEY = ("numero_ruc", "id_establecimiento", "periodo")
 
 FIRST_YEAR, LAST_YEAR = 2000, 2099
@@ -80,7 +71,7 @@ def latest_versions(invoices: DataFrame, with_buyer: bool = True) -> DataFrame:
     # Invoice numbers all start alike. Leading with a hash lets the sort compare plain integers.
     rows = valid_rows(invoices).withColumn("scatter", F.hash(*INVOICE_KEY))
     latest = top_per_group(rows, ["scatter", *INVOICE_KEY], order, 1)
-    return latest.select(*CLEAN_COLUMNS).drop(*unwanted)
+    return latest.select(CLEAN_INVOICES.names).drop(*unwanted)
 
 
 def summary_key() -> list[Column]:

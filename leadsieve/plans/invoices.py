@@ -1,4 +1,8 @@
-"""Jobs on single invoices, the largest table."""
+"""Jobs on single invoices, the largest table.
+
+Finding each invoice's latest version shuffles the whole table. Where several jobs need the clean
+invoices, run ``clean_invoices`` once and give its ``out_dir`` to the others as ``clean_dir``.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadsieve import schemas
 from leadsieve.functions.months import month_of, output_label
 from leadsieve.operators import invoices, sketches
 from leadsieve.operators.histories import typical_daily_takings
 from leadsieve.rules import INVOICE_MONTHS, Months
 from leadsieve.session import concurrently, output_folder
+from leadsieve.sources.location import Location
 from leadsieve.sources.tables import Tables
 
+CLEAN = "facturas_limpias"
+QUARANTINE = "cuarentena"
+
 
-def _sales(tables: Tables) -> DataFrame:
-    return invoices.latest_versions(tables.invoices, with_buyer=False)
+def read_clean(tables: Tables, clean_dir: str | None, with_buyer: bool = False) -> DataFrame:
+    """The clean invoices as stored in ``clean_dir``, or else worked out from the raw table."""
+    if clean_dir is None:
+        return invoices.latest_versions(tables.invoices, with_buyer)
+    stored = Location(tables.spark, clean_dir) / CLEAN
+    stored.require_complete()
+    return stored.read_parts(map(stored.output, stored.labels()), schemas.CLEAN_INVOICES)
 
 
 def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,13 +44,13 @@ def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     clean, quarantine = concurrently(
         spark,
         [
-            partial((folder / "facturas_limpias").store, invoices.latest_versions(received), month),
-            partial((folder / "cuarentena").store, invoices.invalid_rows(received)),
+            partial((folder / CLEAN).store, invoices.latest_versions(received), month),
+            partial((folder / QUARANTINE).store, invoices.invalid_rows(received)),
         ],
     )
     rows, kept, quarantined = concurrently(spark, [received.count, clean.count, quarantine.count])
     folder.report(
-        "facturas_limpias",
+        CLEAN,
         recibidas=rows,
         conservadas=kept,
         reemplazadas=rows - kept - quarantined,
@@ -54,20 +68,23 @@ def invoice_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billing_from_invoices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clean_dir: str | None = None
 ) -> DataFrame:
     """Work out and store the monthly billing summaries from the invoices themselves.
 
     A clean invoice counts in the month of its date, however late it came. Written by month to
     ``facturacion_reconstruida``.
     """
-    summary = invoices.monthly_summary(_sales(Tables(spark, data_dir)))
+    summary = invoices.monthly_summary(read_clean(Tables(spark, data_dir), clean_dir))
     target = output_folder(spark, out_dir) / "facturacion_reconstruida"
     return target.store(summary, output_label(F.col("periodo")))
 
 
 def reconcile_invoices_billing(
-    spark: SparkSession, data_dir: str, months: Months = INVOICE_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    months: Months = INVOICE_MONTHS,
+    clean_dir: str | None = None,
 ) -> DataFrame:
     """Tell month by month whether the delivered summaries match the invoices.
 
@@ -75,25 +92,30 @@ def reconcile_invoices_billing(
     the amounts are within half a cent.
     """
     tables = Tables(spark, data_dir)
-    return invoices.compare_with_summaries(_sales(tables), tables.billing, months)
+    return invoices.compare_with_summaries(read_clean(tables, clean_dir), tables.billing, months)
 
 
-def buyer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_concentration(
+    spark: SparkSession, data_dir: str, clean_dir: str | None = None
+) -> DataFrame:
     """Show how much each seller depends on anonymous sales and on its biggest buyer.
 
     It tells shops that sell to the public from suppliers of a few firms. Buyer ids are compared
     without padding and leading zeros.
     """
-    return invoices.customer_profiles(invoices.latest_versions(Tables(spark, data_dir).invoices))
+    clean = read_clean(Tables(spark, data_dir), clean_dir, with_buyer=True)
+    return invoices.customer_profiles(clean)
 
 
-def daily_stable_average(spark: SparkSession, data_dir: str, percent: int = 20) -> DataFrame:
+def daily_stable_average(
+    spark: SparkSession, data_dir: str, percent: int = 20, clean_dir: str | None = None
+) -> DataFrame:
     """Give what each establishment takes on a typical trading day.
 
     This is the stable average of its daily totals within ``percent``, judged exactly in cents.
     ``dias_estables`` is how many days it rests on.
     """
-    return typical_daily_takings(_sales(Tables(spark, data_dir)), percent)
+    return typical_daily_takings(read_clean(Tables(spark, data_dir), clean_dir), percent)
 
 
 def approx_distinct_buyers(

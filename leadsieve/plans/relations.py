@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.operators import relations
-from leadsieve.operators.invoices import latest_versions
 from leadsieve.plans.extracts import KeyList, resolve_keys
+from leadsieve.plans.invoices import read_clean
 from leadsieve.sources.tables import Tables
 
 
@@ -30,11 +30,14 @@ def business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.group_related_taxpayers(tables.register, tables.payroll)
 
 
-def supplier_tiers(spark: SparkSession, data_dir: str, keys: KeyList = "ventas") -> DataFrame:
+def supplier_tiers(
+    spark: SparkSession, data_dir: str, keys: KeyList = "ventas", clean_dir: str | None = None
+) -> DataFrame:
     """Extend a key list up the supply chain, telling how many sales away each supplier is.
 
     A supplier is whoever has a clean invoice made out to the buyer's taxpayer number. The listed
     taxpayers themselves are at ``nivel`` 0.
     """
     tables = Tables(spark, data_dir)
-    return relations.trace_suppliers(latest_versions(tables.invoices), resolve_keys(tables, keys))
+    clean = read_clean(tables, clean_dir, with_buyer=True)
+    return relations.trace_suppliers(clean, resolve_keys(tables, keys))

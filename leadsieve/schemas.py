@@ -70,6 +70,17 @@ INVOICES = schema_of(
     recibido_en=TIMESTAMP,
 )
 
+CLEAN_INVOICES = schema_of(
+    ruc_vendedor=LONG,
+    numero_comprobante=TEXT,
+    id_establecimiento=LONG,
+    fecha=DATE,
+    tipo_id_comprador=TEXT,
+    id_comprador=TEXT,
+    total=MONEY,
+    recibido_en=TIMESTAMP,
+)
+
 BILLING = schema_of(
     numero_ruc=LONG,
     codigo_establecimiento=LONG,

@@ -1,5 +1,7 @@
 """Every job with a fixed result equals its SQL definition; every job copes with empty tables."""
 
+from functools import partial
+
 import pytest
 
 from leadsieve.plans.build import BaseBuild
@@ -37,6 +39,14 @@ REPORTS_ON_A_BUILD = (
     "taxpayer_rollup",
 )
 
+JOBS_ON_CLEAN_INVOICES = (
+    "billing_from_invoices",
+    "buyer_concentration",
+    "daily_stable_average",
+    "reconcile_invoices_billing",
+    "supplier_tiers",
+)
+
 
 @pytest.fixture(scope="module")
 def on_a_stored_build(spark, odd_dir):
@@ -68,6 +78,15 @@ def test_report_on_a_stored_build_equals_its_definition(on_a_stored_build, odd_d
     assert_same_rows(on_a_stored_build[name].result(), run_sql(DEFINITIONS[name], odd_dir))
 
 
+def test_invoice_jobs_equal_their_definitions_on_stored_clean_invoices(spark, folder, odd_dir):
+    with pytest.raises(FileNotFoundError):
+        JOBS["buyer_concentration"](spark, odd_dir, clean_dir=folder.path)
+    JOBS["clean_invoices"](spark, odd_dir, folder.path)
+    jobs = {name: partial(JOBS[name], clean_dir=folder.path) for name in JOBS_ON_CLEAN_INVOICES}
+    for name, found in run_side_by_side(spark, jobs, odd_dir).items():
+        assert_same_rows(found.result(), run_sql(DEFINITIONS[name], odd_dir))
+
+
 @pytest.mark.parametrize("name", ["contactable_base", "stable_average", "daily_stable_average"])
 def test_job_equals_its_definition_on_sample_tables(spark, name):
     data_dir = sample_dir("sf0.01")
