@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.arrays import array_sum, let
 
-# The most values searched in one array. That search is close to linear, but cubic at worst.
+# The most values searched in one array. That search is close to linear, but quadratic at worst.
 MAX_ARRAY_VALUES = 1024
+# In an array of more values than this, running totals pay for themselves.
+_FEW_VALUES = 24
 
 # Shortcuts that rule runs out are widened by this factor, far more than any rounding error.
 SLACK = 1 + 1e-9
@@ -62,31 +64,55 @@ def stable_run(
     Without a stable run the length is 0 and the average is the upper middle value.
 
     Lengths are tried from the greatest that could be stable downwards until one succeeds, which is
-    usually the first or second, and a run is added up only if its ends are close enough.
+    usually the first or second. The verdict on a run comes from adding its values in ascending
+    order, but that is done only if its ends are close enough and its rough sum doesn't rule it out.
     """
     size = F.size(values)
 
-    def if_stable(first: Column, length: Column, spread: Column) -> Column:
-        low, high = F.get(values, first), F.get(values, first + length - 1)
+    def longest(spread: Column, totals: Column) -> Column:
+        def if_stable(first: Column, length: Column) -> Column:
+            low, high = F.get(values, first), F.get(values, first + length - 1)
+            rough_sum = F.get(totals, first + length) - F.get(totals, first)
+            is_near = is_stable(low, high, rough_sum, length, tolerance + (SLACK - 1))
+            is_promising = (high < low * spread) & (totals.isNull() | is_near)
 
-        def verdict(total: Column) -> Column:
-            return F.when(test(low, high, total, length, tolerance), _run(length, total / length))
+            def verdict(total: Column) -> Column:
+                passes = test(low, high, total, length, tolerance)
+                return F.when(passes, _run(length, total / length))
 
-        total = array_sum(F.slice(values, first + 1, length), element_type)
-        return F.when(high < low * spread, let(total, verdict))
+            total = array_sum(F.slice(values, first + 1, length), element_type)
+            return F.when(is_promising, let(total, verdict))
 
-    def longest(spread: Column) -> Column:
         def lowest_of_length(length: Column) -> Column:
             starts = F.sequence(F.lit(0), size - length)
-            return _first_run(starts, lambda first: if_stable(first, length, spread))
+            return _first_run(starts, lambda first: if_stable(first, length))
 
         def try_downwards(most: Column) -> Column:
             return F.when(most > 1, _first_run(F.sequence(most, F.lit(2)), lowest_of_length))
 
         return let(_most_values_within(values, spread), try_downwards)
 
-    middle = F.get(values, F.shiftright(size, 1))
-    return F.coalesce(let(widest_spread(tolerance), longest), _run(F.lit(0), middle))
+    running = F.when(size > _FEW_VALUES, _running_totals(values))
+    found = let(
+        widest_spread(tolerance),
+        lambda spread: let(running, lambda totals: longest(spread, totals)),
+    )
+    return F.coalesce(found, _run(F.lit(0), F.get(values, F.shiftright(size, 1))))
+
+
+def _running_totals(values: Column) -> Column:
+    """For each position up to the array's end, the sum of the positive values before it.
+
+    Every pass doubles how far back the sums reach, which avoids copying the array once per value.
+    """
+
+    def reach_further(totals: Column, exponent: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), exponent)
+        return F.transform(totals, lambda own, at: F.nvl(own + F.get(totals, at - reach), own))
+
+    positive = F.transform(values, lambda value: F.greatest(value, F.lit(0.0)))
+    exponents = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
+    return F.array_prepend(F.aggregate(exponents, positive, reach_further), 0.0)
 
 
 def _run(length: Column, average: Column) -> Column:

@@ -13,6 +13,7 @@ the last digits from adding a run value by value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from leadsieve.operators.joins import lookup
 from leadsieve.operators.ranking import greatest, totals_before
 from leadsieve.session import materialize
 
-# A block has 2**_BRANCH_BITS sub-blocks.
-_BRANCH_BITS = 6
+# A block has 2**_BRANCH_BITS sub-blocks. The root has more, which saves most series a pass.
+_BRANCH_BITS, _ROOT_BITS = 6, 9
 _SEARCH = ["series", "tolerancia"]
 
 
@@ -50,17 +51,17 @@ def stable_runs(
     sizes = materialize(
         ranked.groupBy("series").agg(F.sum("copies").alias("size"), F.max("rank").alias("last"))
     )
-    levels = list(range(0, greatest(sizes, "last").bit_length() or 1, _BRANCH_BITS))
+    top = max(greatest(sizes, "last").bit_length() - _ROOT_BITS, 0)
+    levels = [*range(top, 0, -_BRANCH_BITS), 0]
     tree = materialize(_block_tree(ranked, levels))
     each_tolerance = F.explode(F.lit(list(tolerances))).alias("tolerancia")
 
-    roots = tree.where(F.col("level") == levels.pop()).select(
+    roots = tree.where(F.col("level") == top).select(
         "series", each_tolerance, F.col("blocks").alias("heads"), F.col("blocks").alias("tails")
     )
-    cells = _contenders(materialize(_split(roots)), test)
-    for level in reversed(levels):
-        opened = _with_sub_blocks(cells, tree.where(F.col("level") == level))
-        cells = _contenders(materialize(_split(opened)), test)
+    cells = _contenders(roots, test)
+    for level in levels[1:]:
+        cells = _contenders(_with_sub_blocks(cells, tree.where(F.col("level") == level)), test)
 
     searches = _middle_values(ranked, sizes).select("*", each_tolerance)
     return searches.join(_longest_runs(cells, test), _SEARCH, "left").select(
@@ -86,11 +87,18 @@ def _block_tree(ranked: DataFrame, levels: list[int]) -> DataFrame:
 
     Values that aren't positive are left out, since no stable run can hold one.
     """
-    block = F.call_function("shiftright", F.col("rank"), F.col("level"))
+
+    def block_at(level: int) -> Column:
+        return F.shiftright("rank", level)
+
+    places = [
+        F.struct(F.lit(level), block_at(level), block_at(above))
+        for above, level in pairwise([levels[0] + _ROOT_BITS, *levels])
+    ]
     blocks = (
         ranked.where(F.col("value") > 0)
-        .withColumn("level", F.explode(F.lit(levels)))
-        .groupBy("series", "level", block.alias("block"))
+        .select("*", F.inline(F.array(*places)).alias("level", "block", "parent"))
+        .groupBy("series", "level", "parent", "block")
         .agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),
@@ -100,9 +108,8 @@ def _block_tree(ranked: DataFrame, levels: list[int]) -> DataFrame:
             F.max(F.col("total_before") + F.col("mass")).alias("total_after"),
         )
     )
-    summary = F.struct(*blocks.drop("series", "level").columns)
-    parent = F.shiftright("block", _BRANCH_BITS).alias("parent")
-    return blocks.groupBy("series", "level", parent).agg(F.collect_list(summary).alias("blocks"))
+    summary = F.struct(*blocks.drop("series", "level", "parent").columns)
+    return blocks.groupBy("series", "level", "parent").agg(F.collect_list(summary).alias("blocks"))
 
 
 def _between(head_edge: str, tail_edge: str) -> tuple[Column, Column]:
@@ -113,21 +120,27 @@ def _between(head_edge: str, tail_edge: str) -> tuple[Column, Column]:
 
 
 def _with_sub_blocks(cells: DataFrame, level: DataFrame) -> DataFrame:
-    """Add the sub-blocks of each cell's two blocks, as ``heads`` and ``tails``."""
+    """Add the sub-blocks of each cell's two blocks, as ``heads`` and ``tails``.
+
+    Cells are small to store but much work to split. They are dealt out over the cluster, and every
+    join and explode after that is an outer one, which keeps Spark from broadcasting them instead.
+    """
+    cells = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     for end in ("head", "tail"):
         cells = lookup(
             cells.withColumn("parent", F.col(f"{end}.block")),
             level.select("series", "parent", F.col("blocks").alias(f"{end}s")),
             ["series", "parent"],
-            "inner",
         )
     return cells
 
 
 def _split(cells: DataFrame) -> DataFrame:
     """Replace each cell by those of its sub-cells in which a stable run is possible."""
-    finer = cells.select(*_SEARCH, F.explode("heads").alias("head"), "tails").select(
-        *_SEARCH, "head", F.explode("tails").alias("tail")
+    finer = (
+        cells.withColumn("head", F.explode_outer("heads"))
+        .withColumn("tail", F.explode_outer("tails"))
+        .drop("heads", "tails", "parent")
     )
 
     # The mean of a sorted run rises when either end moves up, so a cell's corners bound it.
@@ -146,11 +159,15 @@ def _split(cells: DataFrame) -> DataFrame:
 
 
 def _contenders(cells: DataFrame, test: StabilityTest) -> DataFrame:
-    """Drop the cells whose widest run is shorter than a run known to be stable."""
+    """The stored sub-cells, without those whose widest run is shorter than one known to be stable.
+
+    Nearly all sub-cells are dropped, so generating them twice is cheaper than storing them once.
+    """
     total, length = _between("before", "after")
     stable = test(F.col("head.low"), F.col("tail.high"), total, length, F.col("tolerancia"))
-    known = cells.where(stable).groupBy(_SEARCH).agg(F.max(length).alias("known"))
-    return lookup(cells, known, _SEARCH).where(length >= F.nvl("known", F.lit(0))).drop("known")
+    known = _split(cells).groupBy(_SEARCH).agg(F.max(F.when(stable, length)).alias("known"))
+    sub_cells = _split(lookup(cells, materialize(known), _SEARCH))
+    return materialize(sub_cells.where(length >= F.nvl("known", F.lit(0))).drop("known"))
 
 
 def _longest_runs(cells: DataFrame, test: StabilityTest) -> DataFrame:

@@ -3,10 +3,12 @@
 Company names are short and full of the same words, so the matching pairs alone can be quadratic
 in number. Short names are therefore never paired: two of them match exactly if they share a large
 enough subset of their words, and counting names per subset gives both the best match and, by
-inclusion and exclusion, the number of matches. The few names that don't suit this, being long or
-one of several of the same owner, have their near-copies folded together and are then compared
-through their rarest words (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
-detection", WWW 2008).
+inclusion and exclusion, the number of matches.
+
+That count doesn't hold for the few names that are long, or one of several of the same owner. Their
+near-copies are folded together and their owners are listed: through subsets again where both names
+are short, and else through the rarest words (Xiao, Wang, Lin and Yu, "Efficient similarity joins
+for near duplicate detection", WWW 2008).
 """
 
 from __future__ import annotations
@@ -64,6 +66,7 @@ def match_names(
         queries.select("words", lanes.alias("lane")),
         names.where(~F.col("plain") | suits_long_queries).withColumnRenamed("plain", "lane"),
         threshold,
+        max_short_words,
         max_rare_uses,
     )
     # For any one query the two ways look at different owners, so their counts add up.
@@ -81,13 +84,14 @@ def _needed_overlap(threshold: Fraction, both_sizes: Column) -> Column:
     return _at_least(threshold / (1 + threshold), both_sizes)
 
 
-def _subsets(names: DataFrame, threshold: Fraction, max_words: int) -> DataFrame:
-    """One row for each subset of a name's words that is large enough to make a match."""
-    size, mask = F.size("words"), F.col("mask")
-    masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), size) - 1)
-    chosen = [F.when(mask.bitwiseAND(1 << at) != 0, F.get("words", at)) for at in range(max_words)]
+def _subsets(names: DataFrame, words: str, threshold: Fraction, max_words: int) -> DataFrame:
+    """One row for each ``subset`` of a name's words that is large enough to make a match."""
+    size, mask = F.size(words), F.col("mask")
+    masks = F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), size) - 1)
+    chosen = [F.when(mask.bitwiseAND(1 << at) != 0, F.get(words, at)) for at in range(max_words)]
     return (
-        names.withColumn("mask", F.explode(masks))
+        names.where(size > 0)
+        .withColumn("mask", F.explode(masks))
         .where(F.bit_count(mask) >= _at_least(threshold, size))
         .withColumns({"subset": F.concat_ws(" ", *chosen), "shared": F.bit_count(mask)})
     )
@@ -97,7 +101,7 @@ def _by_subsets(
     queries: DataFrame, names: DataFrame, threshold: Fraction, max_words: int
 ) -> DataFrame:
     holders = (
-        _subsets(names, threshold, max_words)
+        _subsets(names, "words", threshold, max_words)
         .groupBy("subset", F.size("words").alias("name_size"))
         .agg(F.count("*").alias("holders"), F.min("owner").alias("owner"))
     )
@@ -109,7 +113,7 @@ def _by_subsets(
     binomial = F.factorial(shared - 1) / (F.factorial(needed - 1) * F.factorial(extra))
     weight = F.when(extra % 2 == 0, binomial).otherwise(-binomial).cast("bigint")
     return (
-        lookup(_subsets(queries, threshold, max_words), holders, "subset", "inner")
+        lookup(_subsets(queries, "words", threshold, max_words), holders, "subset", "inner")
         .where(extra >= 0)
         .select(
             "words",
@@ -121,7 +125,7 @@ def _by_subsets(
 
 
 def _by_words(
-    queries: DataFrame, names: DataFrame, threshold: Fraction, max_rare_uses: int
+    queries: DataFrame, names: DataFrame, threshold: Fraction, max_words: int, max_rare_uses: int
 ) -> DataFrame:
     """Match the queries and names that agree in ``lane``, whatever their length.
 
@@ -142,10 +146,16 @@ def _by_words(
         ["word", "lane"],
         "inner",
     )
-    paired = _verified(paired, "words", "name_words", threshold)
+    paired = _verified(paired, _overlap("words", "name_words"), threshold)
     paired = paired.groupBy("words", "kind", "owner").agg(F.max("similarity").alias("similarity"))
 
-    of_kind = materialize(_owners_by_kind(queries, names, threshold))
+    kinds = queries.select("kind", "lane", "size", "core").distinct()
+    of_kind = materialize(
+        _owners_by_subsets(kinds, names, threshold, max_words)
+        .union(_owners_by_rarest_words(kinds, names, threshold, max_words))
+        .groupBy("kind", "owner")
+        .agg(F.max("similarity").alias("similarity"))
+    )
     counted = of_kind.select("kind", "owner", F.lit(0).alias("candidates"))
     paired = lookup(paired, counted, ["kind", "owner"]).fillna({"candidates": 1})
     summaries = _best(of_kind.withColumn("candidates", F.lit(1)), "kind")
@@ -170,40 +180,60 @@ def _with_kind(names: DataFrame, common: DataFrame) -> DataFrame:
     )
 
 
-def _owners_by_kind(queries: DataFrame, names: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each kind of query, the owners that match it through common words alone."""
+def _owners_by_subsets(
+    kinds: DataFrame, names: DataFrame, threshold: Fraction, max_words: int
+) -> DataFrame:
+    """The owners whose short names match a short kind of query through common words alone.
+
+    An owner holds each subset once, however many of its names have it.
+    """
+    asked = _subsets(kinds.where(F.col("size") <= max_words), "core", threshold, max_words)
+    held = _subsets(names.where(F.col("name_size") <= max_words), "core", threshold, max_words)
+    holders = held.select("subset", "lane", "name_size", "owner").distinct()
+    pairs = lookup(asked, holders, ["subset", "lane"], "inner")
+    return _verified(pairs, F.col("shared"), threshold).select("kind", "owner", "similarity")
+
+
+def _owners_by_rarest_words(
+    kinds: DataFrame, names: DataFrame, threshold: Fraction, max_words: int
+) -> DataFrame:
+    """The owners that match a kind of query through common words alone, if either name is long."""
 
-    def offers(kinds: DataFrame, size: str, core: str, is_query: bool) -> DataFrame:
+    def offers(side: DataFrame, size: str, core: str, is_query: bool) -> DataFrame:
         """Two matching names share one of their rarest words; the shorter needs to offer fewer."""
-        overlap = F.when(
-            F.col("query_is_shorter") == is_query, _needed_overlap(threshold, 2 * F.col(size))
-        ).otherwise(_at_least(threshold, F.col(size)))
+        is_shorter = F.col("query_is_shorter") == is_query
+        overlap = F.when(is_shorter, _needed_overlap(threshold, 2 * F.col(size))).otherwise(
+            _at_least(threshold, F.col(size))
+        )
         rarest = F.slice(core, 1, F.greatest(F.size(core) - overlap + 1, F.lit(0)))
-        either = F.explode(F.lit([True, False]))
-        both_ways = kinds.distinct().withColumn("query_is_shorter", either)
-        return both_ways.withColumn("word", F.explode(rarest))
+        return (
+            side.where(F.size(core) >= _at_least(threshold, F.lit(max_words + 1)))
+            .withColumn("query_is_shorter", F.explode(F.lit([True, False])))
+            .where(is_shorter | (F.col(size) > max_words))
+            .withColumn("word", F.explode(rarest))
+        )
 
     names = names.withColumnsRenamed({"kind": "name_kind", "core": "name_core"})
-    asked = queries.select("kind", "lane", "size", "core")
-    known = names.select("name_kind", "lane", "name_size", "name_core")
+    known = names.select("name_kind", "lane", "name_size", "name_core").distinct()
     pairs = lookup(
-        offers(asked, "size", "core", is_query=True),
+        offers(kinds, "size", "core", is_query=True),
         offers(known, "name_size", "name_core", is_query=False),
         ["word", "lane", "query_is_shorter"],
         "inner",
     )
-    matching = _verified(pairs, "core", "name_core", threshold)
+    matching = _verified(pairs, _overlap("core", "name_core"), threshold)
     matching = matching.select("kind", "name_kind", "lane", "similarity").distinct()
     owners = names.select("name_kind", "lane", "owner").distinct()
-    return (
-        lookup(matching, owners, ["name_kind", "lane"], "inner")
-        .groupBy("kind", "owner")
-        .agg(F.max("similarity").alias("similarity"))
-    )
+    listed = lookup(matching, owners, ["name_kind", "lane"], "inner")
+    return listed.select("kind", "owner", "similarity")
+
+
+def _overlap(words: str, name_words: str) -> Column:
+    return F.size(F.array_intersect(words, name_words))
 
 
-def _verified(pairs: DataFrame, words: str, name_words: str, threshold: Fraction) -> DataFrame:
-    shared = F.size(F.array_intersect(words, name_words))
+def _verified(pairs: DataFrame, shared: Column, threshold: Fraction) -> DataFrame:
+    """The pairs that share enough words, with their ``similarity``."""
     both_sizes = F.col("size") + F.col("name_size")
     matching = pairs.where(shared >= _needed_overlap(threshold, both_sizes))
     return matching.withColumn("similarity", shared / (both_sizes - shared))

@@ -52,6 +52,12 @@ def frame(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def evaluate(spark: SparkSession, function, texts) -> list:
+    """What a column function makes of each text."""
+    rows = frame(spark, "position int, text string", enumerate(texts))
+    return [value for _, value in rows_of(rows.select("position", function(rows["text"])))]
+
+
 def write_tables(folder: Path, **tables) -> str:
     """A folder of raw tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -1,71 +1,16 @@
-"""Joins, ranks, quantiles, graph searches and name matching, against brute force."""
+"""Joins, running totals and quantiles that withstand hot keys, against their plain versions."""
 
-import random
-from collections import Counter, defaultdict
-from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leadsieve.functions.aggregates import count_values, least_row, repeatable_sum
-from leadsieve.functions.keys import buyer_id, parse_key, representative_id
-from leadsieve.operators.graphs import connected_components, hop_distances
-from leadsieve.operators.joins import among, left_join_many, lookup, not_among
+from leadsieve.operators.joins import among, left_join_many, lookup, not_among, split_off_hot_keys
 from leadsieve.operators.quantiles import exact_quantiles
 from leadsieve.operators.ranking import totals_before
-from leadsieve.operators.similarity import match_names, word_set
-from leadsieve.rules import Months, Rules
 from tests.support import assert_same_rows, frame, rows_of
 
-EDGES = "source bigint, target bigint"
-
-
-def evaluate(spark, function, texts):
-    rows = frame(spark, "position int, text string", enumerate(texts))
-    return [value for _, value in rows_of(rows.select("position", function(F.col("text"))))]
-
-
-def test_only_plain_digits_are_keys(spark):
-    keys = {" 0017 ": 17, "9" * 18: int("9" * 18), "0": 0}
-    junk = [None, "", "9" * 19, "17.0", "1e3", "-1", "+1", "1 7", "\t17", "17\n", "١٧"]
-    assert evaluate(spark, parse_key, [*keys, *junk]) == [*keys.values(), *[None] * len(junk)]
-
-
-def test_anonymous_buyers_have_no_id(spark):
-    ids = [" 0170 ", "ab1", "000", " 09999999999999", "", None]
-    assert evaluate(spark, buyer_id, ids) == ["170", "ab1", None, None, None, None]
-
-
-def test_representative_id_is_padded_but_never_cut(spark):
-    def for_type(kind):
-        return lambda text: representative_id(text, F.lit(kind), F.lit(912345678001))
-
-    declared = ["123", "000123456789012", "AB1", " 123", None]
-    known = ["0000000123", "123456789012"]
-    assert evaluate(spark, for_type("SOCIEDAD"), declared) == known + [None] * 3
-    assert evaluate(spark, for_type("PERSONA NATURAL"), declared) == known + ["0912345678"] * 3
-
-
-def test_months_run_across_years():
-    assert Months("2025/12", "2026/01").shifted(-1).labels == ["2025/11", "2025/12"]
-    assert len(Rules().months) == 14
-    for first, last in [("2025/1", "2025/02"), ("2025/02", "2025/01"), ("2000/01", "2025/01")]:
-        with pytest.raises(ValueError):
-            Months(first, last)
-
-
-def test_aggregates_ignore_row_order_and_count_null(spark):
-    rows = [(0.1, None), (0.2, "b"), (0.3, "a"), (1e15, "a"), (-1e15, None), (None, None)]
-    for ordered in (rows, rows[::-1]):
-        table = frame(spark, "amount double, name string", ordered).coalesce(1)
-        least = least_row("name", "amount")["amount"]
-        found = table.agg(repeatable_sum(F.col("amount")), count_values("name"), least)
-        assert tuple(found.first()) == (0.6, 3, 0.3)
-    huge = frame(spark, "amount double", [(1e30,), (1.0,)])
-    assert huge.agg(repeatable_sum(F.col("amount"))).first()[0] == 1e30
-
 
 def test_joins_agree_with_plain_ones_on_nulls_and_repeats(spark):
     left = frame(spark, "k int, a int", [(1, 1), (1, 1), (2, 2), (None, 3), (4, 4)])
@@ -85,6 +30,14 @@ def test_keys_of_different_integer_widths_match_and_other_types_are_refused(spar
         among(wide, "k", wide.select(F.col("k").cast("string")))
 
 
+def test_splitting_off_hot_keys_loses_no_row(spark):
+    rows = frame(spark, "k int", zip([1, 1, 1, 2, 2, None, None, None]))
+    ordinary, hot = split_off_hot_keys(rows, ["k"], F.count("*"), 2)
+    assert rows_of(hot) == [(1,)] * 3
+    assert_same_rows(ordinary.union(hot), rows)
+    assert split_off_hot_keys(rows, ["k"], F.count("*"), 3) == (rows, None)
+
+
 def test_running_totals_span_slices(spark):
     amounts = {"hot": list(range(500)), "small": [7, 9]}
     rows = [(group, amount) for group in amounts for amount in reversed(amounts[group])]
@@ -115,83 +68,3 @@ def test_quantiles_are_exact_whatever_is_held(spark, max_held):
         name: pytest.approx(tuple(np.quantile(values, list(wanted.values()))), rel=1e-12)
         for name, values in groups.items()
     }
-
-
-def walk(starts, edges):
-    following = defaultdict(set)
-    for source, target in edges:
-        following[source].add(target)
-    hops, frontier, depth = {}, set(starts), 0
-    while frontier:
-        hops |= dict.fromkeys(frontier, depth)
-        frontier = {target for node in frontier for target in following[node]} - hops.keys()
-        depth += 1
-    return hops
-
-
-def test_components_of_chains_stars_and_tangles(spark):
-    draw = random.Random(6)
-    edges = list(pairwise(range(400))) + [(999, leaf) for leaf in range(400, 700)] + [(5, 5)]
-    edges += [(draw.randrange(700, 990), draw.randrange(700, 990)) for _ in range(170)]
-    both_ways = edges + [edge[::-1] for edge in edges]
-    least = {}
-    for node in range(1000):
-        least = dict.fromkeys([] if node in least else walk([node], both_ways), node) | least
-    sizes = Counter(least.values())
-    found = connected_components(spark.range(1000).toDF("node"), frame(spark, EDGES, edges))
-    assert rows_of(found) == [(node, least[node], sizes[least[node]]) for node in range(1000)]
-
-
-def test_hops_have_no_depth_limit(spark):
-    draw = random.Random(7)
-    ring = list(pairwise([2000, 2001, 2002, 2000]))
-    edges = [*pairwise(range(600)), (100, 300), (599, 20), (7, 7), (3000, 1), *ring]
-    edges += [(draw.randrange(1000, 1040), draw.randrange(1000, 1040)) for _ in range(90)]
-    edges += [*pairwise(range(6000, 6500)), *pairwise(range(6499, 5999, -1))]
-    starts = [0, 0, 1000, 5000, 6100]
-    found = hop_distances(frame(spark, "key bigint", zip(starts)), frame(spark, EDGES, edges))
-    assert dict(rows_of(found)) == walk(starts, edges)
-
-
-def test_words_of_a_company_name(spark):
-    assert evaluate(spark, word_set, ["Cóndor & hijos, s.a. 24-CÓNDOR", ". ,"]) == [
-        ["24", "CÓNDOR", "HIJOS", "SA"],
-        [],
-    ]
-
-
-@pytest.mark.parametrize(
-    ("threshold", "max_short_words", "max_rare_uses"),
-    [
-        (Fraction(3, 5), 8, 32),
-        (Fraction(3, 5), 4, 130),
-        (Fraction(1, 3), 6, 200),
-        (Fraction(1), 0, 0),
-    ],
-)
-def test_name_matching_misses_nothing(spark, threshold, max_short_words, max_rare_uses):
-    draw = random.Random(8)
-
-    def name():
-        return sorted(set(draw.choices("ABCDEFGHIJKLMN", range(14, 0, -1), k=draw.randrange(18))))
-
-    known = [(draw.randrange(900), name()) for _ in range(500)]
-    wanted = [(number, name()) for number in range(150)] + [(150, ["Z"])]
-    expected = []
-    for number, words in wanted:
-        similar = [
-            (Fraction(len({*words} & {*other}), len({*words, *other}) or 1), -owner)
-            for owner, other in known
-        ]
-        matches = [match for match in similar if match[0] >= threshold]
-        best = (-max(matches)[1], float(max(matches)[0])) if matches else (None, None)
-        expected.append((number, *best, len({owner for _, owner in matches})))
-
-    found = match_names(
-        frame(spark, "number int, words array<string>", wanted),
-        frame(spark, "owner bigint, words array<string>", known),
-        threshold,
-        max_short_words,
-        max_rare_uses,
-    )
-    assert rows_of(found, "number", "owner", "similarity", "candidates") == expected

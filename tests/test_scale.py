@@ -63,6 +63,13 @@ def test_near_copies_of_a_name_are_matched_without_forming_their_pairs(spark, st
     assert found.where("owner = asker and similarity = 1 and candidates = 20000").count() == 20_000
 
 
+def test_an_owner_of_many_names_is_matched_without_pairing_them(spark):
+    digits = [F.concat(F.lit(at), F.expr(f"id div {40**at} % 40")) for at in range(3)]
+    names = spark.range(40**3).select("id", F.array(*digits, F.lit("SA")).alias("words"))
+    found = match_names(names, names.withColumn("owner", F.lit(7)))
+    assert found.where("owner = 7 and similarity = 1 and candidates = 1").count() == 40**3
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

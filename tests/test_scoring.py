@@ -81,6 +81,17 @@ def test_array_search_equals_brute_force_to_the_last_bit(spark, tolerance):
     assert search_arrays(spark, series, tolerance) == [every_run(s, tolerance) for s in series]
 
 
+def test_long_arrays_with_two_levels_equal_brute_force_to_the_last_bit(spark):
+    draw = random.Random(9)
+
+    def weeks(weekend, noise):
+        levels = [weekend if day % 7 > 4 else 8 for day in range(draw.randint(25, 200))]
+        return [0.07 * level * draw.gauss(1, noise) for level in levels] + [-1e18, 0.0, 1e18]
+
+    series = [weeks(weekend, noise) for weekend in (11, 12, 13) for noise in (0, 0.02, 0.2) * 4]
+    assert search_arrays(spark, series) == [every_run(values, 0.2) for values in series]
+
+
 def test_distributed_search_equals_brute_force(spark):
     draw = random.Random(2)
     series = [
@@ -99,6 +110,14 @@ def test_distributed_search_equals_brute_force(spark):
     ]
 
 
+def test_distributed_search_finds_a_planted_run_in_a_deep_tree(spark):
+    # Powers of two can't join the planted values, which are stable together: their mean is 500,000.
+    planted = spark.range(400_000, 600_001, 5).select(F.col("id").cast("double").alias("value"))
+    strays = spark.range(21, 60).select(F.pow(F.lit(2), "id"))
+    values = planted.union(strays).withColumns({"series": F.lit(1), "copies": F.lit(1)})
+    assert rows_of(stable_runs(values, [0.2]), "length", "average") == [(40_001, 500_000)]
+
+
 def test_distributed_search_never_spells_out_copies(spark):
     rows = [(1, 8.0, 10**12), (1, 12.0, 3 * 10**11), (1, 10.0, 10**12), (1, 500.0, 7)]
     values = frame(spark, "series int, value double, copies bigint", rows)
