@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.operators.joins import lookup, not_among
@@ -19,9 +21,9 @@ _LONGEST_PATH = 2**31 - 1
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``: the least node of its ``component``, and the component's ``size``.
 
-    ``edges`` has the undirected links ``source`` and ``target``. In each pass every node merges
-    into the neighbour that comes first in a fresh hash order. The graph shrinks by a constant
-    share each time whatever its shape, so even a long chain takes logarithmically many passes
+    ``edges`` has undirected links between the bigints ``source`` and ``target``. Each pass merges
+    every node into the nearby one that comes first in a fresh hash order. The graph shrinks by a
+    constant share each time, so even a long chain takes logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
     merges = []
@@ -48,16 +50,35 @@ def _stored_simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """What each node merges ``into``: the first of its neighbourhood, then that node's first."""
-    ends = F.array("source", "target")
-    draws = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("into"))
-        for end in ("source", "target")
-    ]
-    firsts = (
-        edges.select(F.explode(ends).alias("node"), F.least(*draws).alias("first"))
+    """What each node merges ``into``: the first node that it is seen to reach, then that node's.
+
+    Paths are followed within each Arrow batch of edges. That always covers a node's neighbours,
+    and it spares the many passes that the last few thousand edges would otherwise take.
+    """
+
+    def firsts_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.concatenate([batch["source"], batch["target"]])
+            draws = np.concatenate([batch["source_draw"], batch["target_draw"]])
+            nodes, first_seen, position = np.unique(ends, return_index=True, return_inverse=True)
+            order = np.argsort(draws[first_seen], kind="stable")
+            nodes, (source, target) = nodes[order], np.argsort(order)[position].reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[source] != root[target]).any():
+                lower, higher = np.sort([root[source], root[target]], axis=0)
+                np.minimum.at(root, higher, lower)
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "into": nodes[root]})
+
+    def draw(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    firsts = materialize(
+        edges.withColumns({"source_draw": draw("source"), "target_draw": draw("target")})
+        .mapInArrow(firsts_within, "node bigint, into bigint")
         .groupBy("node")
-        .agg(F.min("first")["into"].alias("into"))
+        .agg(F.min_by("into", draw("into")).alias("into"))
     )
     return relabel(firsts, "into", firsts)
 

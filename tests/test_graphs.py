@@ -4,8 +4,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pytest
+
 from leadsieve.operators.graphs import connected_components, hop_distances
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 EDGES = "source bigint, target bigint"
 
@@ -22,7 +24,8 @@ def walk(starts, edges):
     return hops
 
 
-def test_components_of_chains_stars_and_tangles(spark):
+@pytest.mark.parametrize("edges_per_batch", ["3", "10000"])
+def test_components_of_chains_stars_and_tangles(spark, edges_per_batch):
     draw = random.Random(6)
     edges = list(pairwise(range(400))) + [(999, leaf) for leaf in range(400, 700)] + [(5, 5)]
     edges += [(draw.randrange(700, 990), draw.randrange(700, 990)) for _ in range(170)]
@@ -31,7 +34,8 @@ def test_components_of_chains_stars_and_tangles(spark):
     for node in range(1000):
         least = dict.fromkeys([] if node in least else walk([node], both_ways), node) | least
     sizes = Counter(least.values())
-    found = connected_components(spark.range(1000).toDF("node"), frame(spark, EDGES, edges))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        found = connected_components(spark.range(1000).toDF("node"), frame(spark, EDGES, edges))
     assert rows_of(found) == [(node, least[node], sizes[least[node]]) for node in range(1000)]
 
 
