@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadsieve import schemas
 from leadsieve.functions.aggregates import least_row
 from leadsieve.functions.keys import representative_id, whole_number
-from leadsieve.operators.joins import left_join_many, lookup, padded
+from leadsieve.operators.joins import left_join_many, lookup
 from leadsieve.operators.scoring import COPIES, ESTABLISHMENT
 
 # A site is an establishment as the register names it.
@@ -54,15 +54,11 @@ def prepare_billing(billing: DataFrame) -> DataFrame:
 
 def consolidate(extracts: Extracts) -> DataFrame:
     """The consolidated base. Billing is joined last, so the wide result is never shuffled."""
-    info = extracts.general_info
-    balances = padded(prepare_balances(extracts.balances), info.select("numero_ruc"))
-    details = lookup(balances, extracts.representatives.select("numero_ruc", _PERSON), "numero_ruc")
-    described = lookup(info, details, "numero_ruc", "inner", nulls_match=True)
-    billed = left_join_many(
-        described.withColumn(_PERSON, _representative()),
-        prepare_billing(extracts.billing),
-        info.select(*SITE),
-    )
+    persons = extracts.representatives.select("numero_ruc", _PERSON)
+    represented = lookup(extracts.general_info, persons, "numero_ruc")
+    represented = represented.withColumn(_PERSON, _representative())
+    described = left_join_many(represented, prepare_balances(extracts.balances), ["numero_ruc"])
+    billed = left_join_many(described, prepare_billing(extracts.billing), SITE)
     return billed.select(schemas.CONSOLIDATED_BASE.names)
 
 

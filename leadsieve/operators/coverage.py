@@ -11,6 +11,7 @@ from leadsieve.operators.consolidation import SITE, prepare_balances, prepare_bi
 from leadsieve.operators.extraction import CONTACT_DETAILS
 from leadsieve.operators.joins import left_join_many, lookup
 from leadsieve.operators.scoring import ESTABLISHMENT, MEASURES
+from leadsieve.session import materialize
 
 # The variables of the consolidated base that describe an establishment, by their origin.
 DESCRIPTIVE_GROUPS = {
@@ -60,7 +61,7 @@ def consolidated_coverage(
     copies = F.col("versions") * F.coalesce("filings", F.lit(1))
     flags = [f"has_{name}" for names in DESCRIPTIVE_GROUPS.values() for name in names]
     establishments = (
-        left_join_many(sites, billed, general_info.select(*SITE))
+        left_join_many(sites, materialize(billed), SITE)
         .withColumn(f"has_{ESTABLISHMENT}", F.isnotnull(ESTABLISHMENT))
         .groupBy(ESTABLISHMENT)
         .agg(
@@ -111,12 +112,22 @@ def segment_coverage(segment: DataFrame) -> DataFrame:
 def billing_coverage(general_info: DataFrame, billing: DataFrame) -> DataFrame:
     """One row: how many taxpayers have establishments with an id, and how many some without."""
     sites = general_info.select(*SITE).distinct()
-    ids = prepare_billing(billing).select(*SITE, ESTABLISHMENT).distinct()
-    taxpayer, has_id = F.col("numero_ruc"), F.isnotnull(ESTABLISHMENT)
-    counts = left_join_many(sites, ids, sites).agg(
-        F.count_distinct(taxpayer).alias("rucs_total"),
-        F.count_distinct(F.when(has_id, taxpayer)).alias("rucs_con_id"),
-        F.count_distinct(F.when(~has_id, taxpayer)).alias("rucs_sin_id"),
-        F.count_distinct(ESTABLISHMENT).alias("establecimientos_activos"),
+    ids = materialize(prepare_billing(billing).select(*SITE, ESTABLISHMENT).distinct())
+    active = lookup(ids, sites, SITE, "inner").agg(F.count_distinct(ESTABLISHMENT))
+
+    has_id = F.isnotnull(ESTABLISHMENT)
+    billed = ids.groupBy(*SITE).agg(F.bool_or(has_id).alias("any"), F.bool_and(has_id).alias("all"))
+    taxpayers = (
+        sites.join(billed, list(SITE), "left")
+        .fillna(False)
+        .groupBy("numero_ruc")
+        .agg(F.bool_or("any").alias("any"), F.bool_and("all").alias("all"))
+    )
+    total, without_id = F.count("*"), F.count_if(~F.col("all"))
+    return taxpayers.agg(
+        total.alias("rucs_total"),
+        F.count_if("any").alias("rucs_con_id"),
+        without_id.alias("rucs_sin_id"),
+        active.scalar().alias("establecimientos_activos"),
+        share(without_id, total).alias("proporcion_sin_id"),
     )
-    return counts.withColumn("proporcion_sin_id", share(F.col("rucs_sin_id"), F.col("rucs_total")))

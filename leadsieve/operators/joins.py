@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from leadsieve.operators.ranking import greatest
 from leadsieve.session import materialize
 
+# One task joins this many rows of a key without falling behind. It doesn't affect any result.
+MAX_PARTNERS = 10_000
+
 _BIT = "_key_bit"
 _WHOLE_NUMBERS = {"tinyint", "smallint", "int", "bigint"}
 
@@ -72,33 +75,41 @@ def not_among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return lookup(rows, values.toDF(column).distinct(), column, "left_anti")
 
 
-def split_off_hot_keys(
-    rows: DataFrame, key: Sequence[str], size: Column, limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys whose aggregate ``size`` is within the limit, and those of the others.
-
-    Without any hot key the second part is ``None``, so that callers can skip its treatment.
-    """
+def hot_keys(rows: DataFrame, key: Sequence[str], size: Column, limit: int) -> DataFrame | None:
+    """The stored non-null keys whose aggregate ``size`` exceeds the limit; ``None`` without any."""
     sizes = keyed(rows, key).groupBy(*key).agg(size.alias("_size"))
     if greatest(sizes, "_size") <= limit:
-        return rows, None
-    hot = materialize(sizes.where(F.col("_size") > limit).select(*key))
-    return lookup(rows, hot, key, "left_anti"), lookup(rows, hot, key, "left_semi")
+        return None
+    return materialize(sizes.where(F.col("_size") > limit).select(*key))
 
 
-def padded(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """``table`` without its null keys, plus an empty row for each of the ``keys`` that it lacks."""
-    on = keys.columns
-    table = keyed(table, on)
-    lacking = keys.distinct().join(table.select(on).distinct(), on, "left_anti")
-    return table.unionByName(lacking, allowMissingColumns=True)
+def split_off_hot_keys(
+    rows: DataFrame, key: Sequence[str], size: Column, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the ``hot_keys`` if there are any."""
+    hot = hot_keys(rows, key, size, limit)
+    return (rows, None) if hot is None else _split(rows, hot)
 
 
-def left_join_many(rows: DataFrame, table: DataFrame, row_keys: DataFrame) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+def left_join_many(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], max_partners: int = MAX_PARTNERS
+) -> DataFrame:
+    """A left join in which a key may be hot in ``table`` too.
 
-    Spark can split only the left side of a left join, but both sides of an inner join, which is
-    what the join becomes once ``table`` is ``padded``. ``row_keys`` has the key columns of
-    ``rows``, from wherever they are cheapest to read.
+    Spark can split only the left side of a left join, but both sides of an inner join. So keys
+    with more than ``max_partners`` rows in ``table`` get an inner join of their own, which loses
+    nothing: their rows are sure to find a partner.
     """
-    return lookup(rows, padded(table, row_keys), row_keys.columns, "inner", nulls_match=True)
+    hot = hot_keys(table, on, F.count("*"), max_partners)
+    if hot is None:
+        return lookup(rows, table, on)
+    ordinary_rows, hot_rows = _split(rows, hot)
+    ordinary_table, hot_table = _split(table, hot)
+    ordinary = lookup(ordinary_rows, ordinary_table, on)
+    return ordinary.unionByName(lookup(hot_rows, hot_table, on, "inner"))
+
+
+def _split(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows without one of the keys, and those with one."""
+    on = keys.columns
+    return lookup(rows, keys, on, "left_anti"), lookup(rows, keys, on, "left_semi")

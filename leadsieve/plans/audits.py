@@ -33,6 +33,7 @@ def check_build(folder: Location) -> DataFrame:
     stamp = Stamp.read(folder)
     if stamp is None:
         raise FileNotFoundError(f"there is no build in {folder.path}")
+    stamp.require(folder, CONSOLIDATED, PROCESSED, FILTERED)
     return check_stored_bases(folder, Tables(folder.spark, stamp.data_dir).activities, stamp.rules)
 
 

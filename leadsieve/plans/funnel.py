@@ -184,8 +184,7 @@ class StoredFunnel(Funnel):
         return self._stage(stages.CONTACTABLE)
 
     def _stage(self, stage: str) -> DataFrame:
-        if stages.Stamp.read(self.folder / stage) != self.stamp:
-            raise FileNotFoundError(f"the build in {self.folder.path} has not written {stage}")
+        self.stamp.require(self.folder, stage)
         return stages.read_base(self.folder, stage)
 
 

@@ -64,6 +64,12 @@ class Stamp:
         """Stamp a folder."""
         (folder / _STAMP_FILE).write_text(json.dumps({**vars(self), "rules": self.rules.to_json()}))
 
+    def require(self, folder: Location, *stages: str) -> None:
+        """Raise unless this very build has written the stages in ``folder``."""
+        for stage in stages:
+            if Stamp.read(folder / stage) != self:
+                raise FileNotFoundError(f"the build in {folder.path} has not written {stage}")
+
 
 def read_base(folder: Location, stage: str) -> DataFrame:
     """A stored stage, after verifying that it is complete and has exactly its declared columns."""

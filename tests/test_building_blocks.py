@@ -17,7 +17,8 @@ def test_joins_agree_with_plain_ones_on_nulls_and_repeats(spark):
     right = frame(spark, "k bigint, b int", [(1, 5), (1, 6), (None, 7), (3, 8), (4, 9)])
     keys = right.select("k")
     assert rows_of(lookup(left, right, "k")) == rows_of(left.join(right, "k", "left"))
-    assert_same_rows(left_join_many(left, right, left.select("k")), lookup(left, right, "k"))
+    for max_partners in (1, 2):
+        assert_same_rows(left_join_many(left, right, ["k"], max_partners), lookup(left, right, "k"))
     assert rows_of(among(left, "k", keys)) == [(1, 1), (1, 1), (4, 4)]
     assert rows_of(not_among(left, "k", keys)) == [(2, 2), (None, 3)]
     assert (None, 3, 7) in rows_of(lookup(left, right, "k", nulls_match=True))

@@ -48,7 +48,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, hot_rows):
 def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, hot_rows):
     keys = spark.range(600).toDF("k")
     with settings(spark, AS_IF_LARGE):
-        result = left_join_many(keys, hot_rows, keys).agg(F.count("*"), F.max("payload"))
+        result = left_join_many(keys, hot_rows, ["k"]).agg(F.count("*"), F.max("payload"))
         assert result.collect()[0][0] == 300_100
         assert "skew=true" in plan_of(result)
 
