@@ -20,7 +20,7 @@ T = TypeVar("T")
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-# Results do not depend on these settings; speed does. The first can only be made at start-up.
+# Results depend on neither group of settings; speed does.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,6 +31,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
