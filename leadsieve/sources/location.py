@@ -6,7 +6,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -158,6 +159,15 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path())
         return self.spark.read.schema(frame.schema).parquet(folder.path)
 
+    @contextmanager
+    def scratch_folder(self) -> Iterator[Location]:
+        """A folder of a new name inside this one, removed again when the block ends."""
+        folder = self / f"leadsieve-scratch-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._hadoop_path(), True)
+
     def require_complete(self) -> None:
         """Raise if the dataset is missing or half-written."""
         if not self.is_complete():
