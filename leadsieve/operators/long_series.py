@@ -6,8 +6,9 @@ another. Going down the tree, a cell is split into the cells of its sub-blocks,
 dropped that cannot hold a stable run or cannot beat one that is already known. Nothing is
 sampled: the longest run always survives. The passes grow with the logarithm of the longest series.
 
-Sums are differences of running sums. For doubles that aren't whole numbers these can differ in
-the last digits from adding a run value by value.
+The tree's sums are differences of running sums, which for doubles can differ in the last digits
+from adding a run value by value. So they only rule out what is beyond any such doubt. The runs that
+remain are then added up in ascending order and judged by that, exactly as a short series is.
 """
 
 from __future__ import annotations
@@ -20,16 +21,22 @@ from pyspark.sql import functions as F
 
 from leadsieve.functions.stability import SLACK, StabilityTest, is_stable, widest_spread
 from leadsieve.operators.joins import lookup
+from leadsieve.operators.ordered_sums import SLICE_VALUES, with_ordered_totals
 from leadsieve.operators.ranking import greatest, totals_before
 from leadsieve.session import materialize
 
 # A block has 2**_BRANCH_BITS sub-blocks. The root has more, which saves most series a pass.
 _BRANCH_BITS, _ROOT_BITS = 6, 9
 _SEARCH = ["series", "tolerancia"]
+# Several times the share by which one operation on doubles can be off.
+_ROUNDING = 2.0**-50
 
 
 def stable_runs(
-    values: DataFrame, tolerances: Sequence[float], test: StabilityTest = is_stable
+    values: DataFrame,
+    tolerances: Sequence[float],
+    test: StabilityTest = is_stable,
+    slice_values: int = SLICE_VALUES,
 ) -> DataFrame:
     """The longest stable run of each series, for each tolerance.
 
@@ -51,7 +58,8 @@ def stable_runs(
     sizes = materialize(
         ranked.groupBy("series").agg(F.sum("copies").alias("size"), F.max("rank").alias("last"))
     )
-    top = max(greatest(sizes, "last").bit_length() - _ROOT_BITS, 0)
+    last_rank = greatest(sizes, "last")
+    top = max(last_rank.bit_length() - _ROOT_BITS, 0)
     levels = [*range(top, 0, -_BRANCH_BITS), 0]
     tree = materialize(_block_tree(ranked, levels))
     each_tolerance = F.explode(F.lit(list(tolerances))).alias("tolerancia")
@@ -59,12 +67,20 @@ def stable_runs(
     roots = tree.where(F.col("level") == top).select(
         "series", each_tolerance, F.col("blocks").alias("heads"), F.col("blocks").alias("tails")
     )
-    cells = _contenders(roots, test)
+    cells = _contenders(roots)
     for level in levels[1:]:
-        cells = _contenders(_with_sub_blocks(cells, tree.where(F.col("level") == level)), test)
+        cells = _contenders(_with_sub_blocks(cells, tree.where(F.col("level") == level)))
+
+    runs = _finalists(cells)
+    if dict(values.dtypes)["value"] == "double":
+        runs = with_ordered_totals(runs.drop("total"), ranked, last_rank, slice_values)
+    total, length = F.col("total"), F.col("length")
+    merit = _merit().withField("average", total.cast("double") / length)
+    stable = runs.where(test(F.col("low"), F.col("high"), total, length, F.col("tolerancia")))
+    best = stable.groupBy(_SEARCH).agg(F.max(merit).alias("best"))
 
     searches = _middle_values(ranked, sizes).select("*", each_tolerance)
-    return searches.join(_longest_runs(cells, test), _SEARCH, "left").select(
+    return searches.join(best, _SEARCH, "left").select(
         *_SEARCH,
         "size",
         F.coalesce("best.length", F.lit(0)).alias("length"),
@@ -102,6 +118,7 @@ def _block_tree(ranked: DataFrame, levels: list[int]) -> DataFrame:
         .agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),
+            F.max("rank").alias("rank"),
             F.min("count_before").alias("count_before"),
             F.min("total_before").alias("total_before"),
             F.max(F.col("count_before") + F.col("copies")).alias("count_after"),
@@ -119,6 +136,31 @@ def _between(head_edge: str, tail_edge: str) -> tuple[Column, Column]:
     return total, count
 
 
+def _doubt(length: Column) -> Column:
+    """A bound on the share by which rounding can move the mean of a run that ends in the tail.
+
+    Adding the run takes one step per copy. Its running sums took one per distinct value, but their
+    errors are shares of all that came before the run too.
+    """
+    steps = F.col("tail.count_after")
+    return _ROUNDING * (8 + steps + (F.col("tail.rank") + 2) * (steps / length))
+
+
+def _is_stable_within(total: Column, length: Column, doubts: int) -> Column:
+    """Whether a cell's run is stable for certain (``doubts`` of -1) or possibly (1)."""
+    tolerance = F.col("tolerancia") + doubts * _doubt(length)
+    return is_stable(*_ends(), total.cast("double"), length, tolerance)
+
+
+def _ends() -> tuple[Column, Column]:
+    return F.col("head.low").cast("double"), F.col("tail.high").cast("double")
+
+
+def _merit() -> Column:
+    """Longer runs are better, and then lower ones."""
+    return F.struct("length", (-F.col("first")).alias("earliness"))
+
+
 def _with_sub_blocks(cells: DataFrame, level: DataFrame) -> DataFrame:
     """Add the sub-blocks of each cell's two blocks, as ``heads`` and ``tails``.
 
@@ -146,9 +188,9 @@ def _split(cells: DataFrame) -> DataFrame:
     # The mean of a sorted run rises when either end moves up, so a cell's corners bound it.
     highest_start, lowest_end = F.col("head.high"), F.col("tail.low")
     total, count = _between("before", "before")
-    least_mean = (total + lowest_end).cast("double") / (count + 1)
+    least_mean = (total + lowest_end).cast("double") / (count + 1) * (1 - _doubt(count + 1))
     total, count = _between("after", "after")
-    greatest_mean = (total + highest_start).cast("double") / (count + 1)
+    greatest_mean = (total + highest_start).cast("double") / (count + 1) * (1 + _doubt(count + 1))
     tolerance = F.col("tolerancia")
     possible = (
         (lowest_end <= highest_start * widest_spread(tolerance))
@@ -158,53 +200,102 @@ def _split(cells: DataFrame) -> DataFrame:
     return finer.where(F.when(F.col("head.block") <= F.col("tail.block"), possible))
 
 
-def _contenders(cells: DataFrame, test: StabilityTest) -> DataFrame:
+def _contenders(cells: DataFrame) -> DataFrame:
     """The stored sub-cells, without those whose widest run is shorter than one known to be stable.
 
     Nearly all sub-cells are dropped, so generating them twice is cheaper than storing them once.
     """
     total, length = _between("before", "after")
-    stable = test(F.col("head.low"), F.col("tail.high"), total, length, F.col("tolerancia"))
+    stable = _is_stable_within(total, length, -1)
     known = _split(cells).groupBy(_SEARCH).agg(F.max(F.when(stable, length)).alias("known"))
     sub_cells = _split(lookup(cells, materialize(known), _SEARCH))
     return materialize(sub_cells.where(length >= F.nvl("known", F.lit(0))).drop("known"))
 
 
-def _longest_runs(cells: DataFrame, test: StabilityTest) -> DataFrame:
-    """The best run of each search, among cells whose head and tail are single values.
+def _finalists(cells: DataFrame) -> DataFrame:
+    """Each search's best run that is stable for certain, and all better ones that possibly are.
 
-    What is left open is how many copies of those two values the run takes. Adding one copy of
-    each never makes a stable run unstable, so the longest run leaves copies out at one end only,
-    and just as many as bring the mean back within reach of the other end.
+    The cells' heads and tails are single values. What is left open is how many copies of those a
+    run leaves out. Without rounding, the longest leaves copies out at one end only, and just as
+    many as bring the mean back within reach of the other end; that gives the run to beat.
     """
-    low, high, tolerance = F.col("head.low"), F.col("tail.high"), F.col("tolerancia")
-    total, length = _between("before", "after")
-    below, above = 1 - tolerance, 1 + tolerance
-    surplus_low = F.try_divide(high * length - total * above, high - low * above)
-    surplus_high = F.try_divide(total * below - low * length, high * below - low)
-
-    none = F.lit(0).cast("bigint")
+    none, certain = F.lit(0).cast("bigint"), _Cuts(-1)
     cuts = [(none, none)]
-    for margin in (0, 1, 2):
-        cuts.append(((surplus_low + margin).try_cast("bigint"), none))
-        cuts.append((none, (surplus_high + margin).try_cast("bigint")))
+    for margin in range(4):
+        cuts += [(certain.least_head(none) + margin, none), (none, certain.least_tail() + margin)]
     choices = F.array(*[F.struct(a.alias("head_cut"), b.alias("tail_cut")) for a, b in cuts])
+    proven = _runs(cells.select("*", F.inline(choices)), -1)
+    proven = materialize(proven.groupBy(_SEARCH).agg(F.max(_merit()).alias("proven")))
 
-    def leaves_a_copy(end: str) -> Column:
-        copies = F.col(f"{end}.count_after") - F.col(f"{end}.count_before")
-        return F.col(f"{end}_cut").between(0, copies - 1)
+    possible, tail_cut = _Cuts(1), F.col("tail_cut")
+    spare = _between("before", "after")[1] - F.coalesce("proven.length", F.lit(2))
+    most_tail = F.least(possible.most_tail(), spare - possible.least_head(none))
+    most_head = F.least(possible.most_head(tail_cut), spare - tail_cut)
 
-    head_cut, tail_cut = F.col("head_cut"), F.col("tail_cut")
-    total, length = total - low * head_cut - high * tail_cut, length - head_cut - tail_cut
-    is_run = leaves_a_copy("head") & leaves_a_copy("tail") & (length > 1)
-    merit = F.struct(
-        length.alias("length"),
-        (-F.col("head.count_before") - head_cut).alias("earliness"),
-        (total.cast("double") / length).alias("average"),
+    def each(low: Column, high: Column) -> Column:
+        return F.explode(F.when(low <= high, F.sequence(low, high)))
+
+    rivals = (
+        lookup(cells, proven, _SEARCH)
+        .withColumn("tail_cut", each(possible.least_tail(), most_tail))
+        .withColumn("head_cut", each(possible.least_head(tail_cut), most_head))
     )
-    return (
-        cells.select("*", F.inline(choices))
-        .where(F.when(is_run, test(low, high, total, length, tolerance)))
-        .groupBy(_SEARCH)
-        .agg(F.max(merit).alias("best"))
+    finalists = _runs(rivals, 1).where(F.isnull("proven") | (_merit() >= F.col("proven")))
+    return finalists.select(*_SEARCH, "head.low", "tail.high", "first", "length", "total")
+
+
+def _runs(cells: DataFrame, doubts: int) -> DataFrame:
+    """The stable runs that remain of the cells after ``head_cut`` and ``tail_cut``."""
+    head_cut, tail_cut = F.col("head_cut"), F.col("tail_cut")
+    total, length = _between("before", "after")
+    total = total - F.col("head.low") * head_cut - F.col("tail.high") * tail_cut
+    length = length - head_cut - tail_cut
+    is_run = (head_cut < _copies("head")) & (tail_cut < _copies("tail")) & (length > 1)
+    return cells.where(F.when(is_run, _is_stable_within(total, length, doubts))).withColumns(
+        {"first": F.col("head.count_before") + head_cut, "length": length, "total": total}
     )
+
+
+def _copies(end: str) -> Column:
+    return F.col(f"{end}.count_after") - F.col(f"{end}.count_before")
+
+
+class _Cuts:
+    """Bounds on the copies that a cell's stable runs leave out, each widened by one.
+
+    Leaving out a copy of the head lifts the mean towards the tail and away from the head, and
+    leaving out one of the tail does the opposite. Both conditions of stability are linear in that.
+    """
+
+    def __init__(self, doubts: int) -> None:
+        total, length = _between("before", "after")
+        (low, high), total = _ends(), total.cast("double")
+        shortest = F.coalesce("proven.length", F.lit(2)) if doubts > 0 else length
+        tolerance = F.col("tolerancia") + doubts * _doubt(shortest)
+        # How far the mean is from reaching the tail; what a head cut gains and a tail cut loses.
+        self._short = high * length - total * (1 + tolerance)
+        self._head_gain, self._tail_loss = high - low * (1 + tolerance), high * tolerance
+        # The same for reaching the head.
+        self._over = total * (1 - tolerance) - low * length
+        self._tail_gain, self._head_loss = high * (1 - tolerance) - low, low * tolerance
+
+    def least_head(self, tail_cut: Column) -> Column:
+        needed = (self._short + tail_cut * self._tail_loss) / self._head_gain
+        return self._clamped(F.when(self._head_gain > 0, needed - 1).otherwise(0), "head")
+
+    def least_tail(self) -> Column:
+        needed = self._over / self._tail_gain
+        return self._clamped(F.when(self._tail_gain > 0, needed - 1).otherwise(0), "tail")
+
+    def most_head(self, tail_cut: Column) -> Column:
+        allowed = F.try_divide(tail_cut * self._tail_gain - self._over, self._head_loss)
+        return self._clamped(F.when(self._tail_gain > 0, allowed + 1), "head")
+
+    def most_tail(self) -> Column:
+        allowed = F.try_divide(_copies("head") * self._head_gain - self._short, self._tail_loss)
+        return self._clamped(F.when(self._head_gain > 0, allowed + 1), "tail")
+
+    @staticmethod
+    def _clamped(cut: Column, end: str) -> Column:
+        """A whole number from 0 to the end's copies; null means all of them."""
+        return F.greatest(F.least(cut, _copies(end)), F.lit(0)).cast("bigint")

@@ -6,12 +6,14 @@ from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from leadsieve.functions.stability import stable_run
 from leadsieve.operators.histories import settled_threshold, typical_daily_takings
 from leadsieve.operators.long_series import stable_runs
+from leadsieve.operators.ordered_sums import add_in_order
 from leadsieve.operators.scoring import score_histories
 from leadsieve.rules import Months, Rules
 from tests.support import assert_same_rows, frame, rows_of
@@ -110,6 +112,44 @@ def test_distributed_search_equals_brute_force(spark):
     ]
 
 
+def test_copies_are_added_as_if_one_at_a_time():
+    draw = random.Random(5)
+    for _ in range(300):
+        values = np.sort([draw.choice([0.1, 8.4, 1 + 2**-40, draw.random()]) for _ in range(4)])
+        copies = np.array([draw.choice([1, 3, 65, 20_000]) for _ in values])
+        start = draw.choice([0.0, 1e-3, 2.0**53, 1e18])
+        expected = np.cumsum(np.append(start, np.repeat(values, copies)))[-1]
+        assert add_in_order(start, values, copies) == expected
+
+
+def test_distributed_search_equals_brute_force_with_cents_on_the_bound(spark):
+    draw = random.Random(6)
+    series = [
+        [(round(value * cents, 2), draw.choice([1, 1, 2, 30])) for value in random_series(draw, 25)]
+        for cents in (0.07, 0.35, 1.05) * 50
+    ]
+    for cents in range(1, 120):
+        ends = [(round(share * cents, 2), draw.randint(1, 60)) for share in (0.08, 0.12)]
+        series.append([*ends, *[(cents / 10, 1)] * (cents % 3)])
+    rows = [(number, *entry) for number, entries in enumerate(series) for entry in entries]
+    values = frame(spark, "series int, value double, copies bigint", rows)
+    found = stable_runs(values, [0.2], slice_values=10)
+    assert rows_of(found, "series", "length", "average") == [
+        (number, *every_run([value for value, copies in entries for _ in range(copies)], 0.2))
+        for number, entries in enumerate(series)
+    ]
+
+
+def test_a_history_on_the_bound_scores_alike_on_both_sides_of_the_array_limit(spark):
+    amounts = {1024: [8.4, 12.6] * 512, 1026: [8.4, 12.6] * 513, 1027: [8.4, 12.6] * 513 + [1.0]}
+    rows = frame(spark, HISTORY, [(key, 1, total, 1) for key in amounts for total in amounts[key]])
+    columns = ("id_establecimiento", "promedio_total", "precision", "ingreso_estimado")
+    assert rows_of(score_histories(rows), *columns) == [
+        (key, every_run(amounts[key], 0.2)[1], 2, pytest.approx(income))
+        for key, income in zip(amounts, [10_752.0, 10_773.0, 10_781.4])
+    ]
+
+
 def test_distributed_search_finds_a_planted_run_in_a_deep_tree(spark):
     # Powers of two can't join the planted values, which are stable together: their mean is 500,000.
     planted = spark.range(400_000, 600_001, 5).select(F.col("id").cast("double").alias("value"))
