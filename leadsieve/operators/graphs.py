@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from leadsieve.session import materialize
 
 # Most searches end within this many passes; only deeper ones pay for shortening chains.
 _PLAIN_PASSES = 6
+_TABLES_PER_TIER = 8
 _LONGEST_PATH = 2**31 - 1
 
 
@@ -105,26 +107,47 @@ def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from the start nodes, with its least number of ``hops``.
 
     ``edges`` lead from ``source`` to ``target``. Each pass follows the edges of the nodes that
-    the pass before improved. There is no limit to the depth.
+    the pass before improved, and stores only the nodes that it improves itself. The edges are
+    stored once in order of their source, and again only while that still shortens chains. There is
+    no limit to the depth.
     """
-    reached = materialize(
-        starts.toDF("node").distinct().withColumns({"hops": F.lit(0), "fresh": F.lit(True)})
-    )
-    useful = not_among(edges, "target", reached.select("node"))
-    edges = materialize(useful.select("source", "target", F.lit(1).cast("bigint").alias("length")))
+    frontier = materialize(starts.toDF("node").distinct().withColumn("hops", F.lit(0).cast("long")))
+    useful = not_among(edges.select("source", "target"), "target", frontier.select("node"))
+    edges = _stored_by_source(useful.withColumn("length", F.lit(1).cast("long")))
+    frontiers, has_chains = [frontier], True
     for passes in itertools.count():
-        frontier = reached.where("fresh").select(F.col("node").alias("source"), "hops")
-        if frontier.isEmpty():
-            break
-        offers = lookup(edges, frontier, "source", "inner").select(
-            F.col("target").alias("node"), F.col("hops") + F.col("length"), F.lit(True)
-        )
-        known = reached.withColumn("fresh", F.lit(False)).union(offers)
-        best = known.groupBy("node").agg(F.min(F.struct("hops", "fresh")).alias("best"))
-        reached = materialize(best.select("node", "best.*"))
-        if passes >= _PLAIN_PASSES:
-            edges = materialize(_shorten_chains(edges, reached))
-    return reached.select("node", F.col("hops").cast("int"))
+        reached = reduce(DataFrame.union, frontiers)
+        least, greatest = frontier.agg(F.min("node"), F.max("node")).first()
+        if least is None:
+            return _nearest(reached).withColumn("hops", F.col("hops").cast("int"))
+        leaving = edges.where(F.col("source").between(least, greatest))
+        offers = lookup(leaving, frontier.toDF("source", "hops"), "source", "inner")
+        offers = _nearest(offers.select("target", F.col("hops") + F.col("length")))
+        is_no_better = (F.col("node") == F.col("known")) & (F.col("hops") >= F.col("known_hops"))
+        known = reached.toDF("known", "known_hops")
+        frontier = materialize(offers.join(known, is_no_better, "anti"))
+        frontiers.append(frontier)
+        _merge_in_tiers(frontiers, passes + 2)
+        if passes >= _PLAIN_PASSES and has_chains:
+            shortened = _shorten_chains(edges, _nearest(reached.union(frontier)))
+            has_chains = not shortened.where("is_bypass").isEmpty()
+            edges = _stored_by_source(shortened.drop("is_bypass")) if has_chains else edges
+
+
+def _nearest(visits: DataFrame) -> DataFrame:
+    return visits.toDF("node", "hops").groupBy("node").agg(F.min("hops").alias("hops"))
+
+
+def _stored_by_source(edges: DataFrame) -> DataFrame:
+    return materialize(edges.sortWithinPartitions("source"))
+
+
+def _merge_in_tiers(tables: list[DataFrame], added: int) -> None:
+    """Keep the tables few, while each row is rewritten only a logarithmic number of times."""
+    while added % _TABLES_PER_TIER == 0:
+        tier = slice(-_TABLES_PER_TIER, None)
+        tables[tier] = [materialize(reduce(DataFrame.union, tables[tier]))]
+        added //= _TABLES_PER_TIER
 
 
 def _shorten_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
@@ -149,6 +172,7 @@ def _shorten_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
         F.when(is_bypassed, F.col("via")).otherwise(F.col("source")).alias("source"),
         "target",
         (F.col("length") + F.when(is_bypassed, F.col("approach")).otherwise(0)).alias("length"),
+        is_bypassed.alias("is_bypass"),
     )
     # Bypasses within a closed ring grow for ever; such a ring cannot be entered.
     return bypassing.where((F.col("source") != F.col("target")) & (F.col("length") < _LONGEST_PATH))

@@ -6,7 +6,9 @@ from itertools import pairwise
 
 import pytest
 
+from leadsieve.operators import graphs
 from leadsieve.operators.graphs import connected_components, hop_distances
+from leadsieve.session import materialize
 from tests.support import frame, rows_of, settings
 
 EDGES = "source bigint, target bigint"
@@ -48,3 +50,19 @@ def test_hops_have_no_depth_limit(spark):
     starts = [0, 0, 1000, 5000, 6100]
     found = hop_distances(frame(spark, "key bigint", zip(starts)), frame(spark, EDGES, edges))
     assert dict(rows_of(found)) == walk(starts, edges)
+
+
+def test_each_pass_over_a_ladder_stores_only_its_frontier(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    edges = [(node, node // 2 * 2 + side) for node in range(24) for side in (2, 3)]
+    found = hop_distances(spark.range(2), frame(spark, EDGES, edges))
+    assert dict(rows_of(found)) == walk([0, 1], edges)
+    assert sum("source" in table.columns for table in stored) == 1
+    sizes = [table.count() for table in stored if "hops" in table.columns]
+    assert Counter(sizes) == {2: 13, 16: 1, 0: 1}
