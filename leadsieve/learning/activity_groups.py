@@ -8,8 +8,6 @@ text then joins the one group that its words vote for; words shared with other t
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +17,19 @@ from leadsieve.operators.joins import lookup, not_among
 from leadsieve.operators.ranking import top_per_group
 from leadsieve.session import materialize
 
-# Vocabularies merge if they meet this many times more often than by chance. A lower value gives
-# fewer groups; roughly, none grows beyond one in this many texts.
-RESOLUTION = 8.0
-# A word is boilerplate if it occurs in more than this share, and this number, of the wordings.
-BOILERPLATE_SHARE, BOILERPLATE_TEXTS = 0.07, 10
+# Vocabularies merge if they meet ``resolution`` times more often than by chance. A lower value
+# gives fewer groups; roughly, none grows beyond one in that many texts. Among few words nothing can
+# meet much more often than by chance, so by default it is RESOLUTION * words / (words + FEW_WORDS).
+RESOLUTION, FEW_WORDS = 8.5, 40
+# A word is boilerplate if it occurs in more wordings than this share of them plus this number.
+BOILERPLATE_SHARE, BOILERPLATE_TEXTS = 0.06, 10
 NAME_WORDS = 3
 REST_GROUP = "OTRAS ACTIVIDADES"
 
 _TEXT = "actividad_economica"
 
 
-def invent_dimension(register: DataFrame, resolution: float = RESOLUTION) -> DataFrame:
+def invent_dimension(register: DataFrame, resolution: float | None = None) -> DataFrame:
     """Every non-empty activity text once, with a named group and a short label."""
     texts = materialize(
         register.where(F.col(_TEXT) != "")
@@ -68,7 +67,7 @@ def _telling_words(documents: DataFrame) -> DataFrame:
     uses = documents.select(
         "document", F.posexplode(content_words(F.col("wording"))).alias("at", "word")
     )
-    limit = max(BOILERPLATE_TEXTS, BOILERPLATE_SHARE * documents.count())
+    limit = BOILERPLATE_SHARE * documents.count() + BOILERPLATE_TEXTS
     spread = uses.groupBy("word").agg(F.count_distinct("document").alias("texts"))
     return lookup(uses, spread.where(F.col("texts") > limit), "word", "left_anti")
 
@@ -86,11 +85,11 @@ def _neighbouring_words(terms: DataFrame) -> DataFrame:
     return both_ways.toDF("source", "target", "weight")
 
 
-def _merge_vocabularies(links: DataFrame, resolution: float) -> list[DataFrame]:
+def _merge_vocabularies(links: DataFrame, resolution: float | None) -> list[DataFrame]:
     """The merges of each pass, as ``node`` and ``into``."""
     total, words = links.agg(F.sum("weight"), F.count_distinct("source")).first()
-    # Among few words, nothing can meet much more often than by chance.
-    resolution = min(resolution, math.sqrt(words) / 2)
+    if resolution is None:
+        resolution = RESOLUTION * words / (words + FEW_WORDS)
     merges = []
     while total:
         volumes = links.groupBy("source").agg(F.sum("weight").cast("double").alias("volume"))

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsieve.functions.arrays import array_median, array_sum
@@ -16,8 +16,8 @@ from leadsieve.operators.scoring import ESTABLISHMENT
 from leadsieve.rules import BILLING_MONTHS, Months
 from leadsieve.session import concurrently, materialize
 
-# A kind of history gets a forecasting rule of its own only after this many trials.
-MIN_TRIALS = 100
+# A rule's overall error counts for this many trials in judging it on one kind of history.
+PRIOR_TRIALS = 50
 # Typical relative distances from the median that separate flat, steady and lively histories.
 VOLATILITY_STEPS = (0.005, 0.08)
 
@@ -38,7 +38,8 @@ def forecast_last_month(billing: DataFrame, months: Months = BILLING_MONTHS) ->
     """Forecast each establishment's amount in the last of the months from those before it.
 
     Several simple rules compete. They are tried one month earlier, where the answer is already
-    known, and each kind of history gets the rule that did best there.
+    known, and each kind of history gets the rule that did best there. The fewer trials a kind has,
+    the more its errors are drawn towards each rule's overall error.
     """
     length = len(months) - 1
     series = materialize(monthly_amounts(billing, Months(months.shifted(-1).first, months.last)))
@@ -51,10 +52,13 @@ def forecast_last_month(billing: DataFrame, months: Months = BILLING_MONTHS) ->
     each_guess = F.posexplode_outer("guesses").alias("rule", "guess")
     trials = attempt(0).where(F.isnotnull("actual")).select("kind", "actual", each_guess)
     error = F.abs(F.col("guess") - F.log("actual"))
+    of_rule = Window.partitionBy("rule")
+    overall = F.sum("error").over(of_rule) / F.sum("trials").over(of_rule)
+    shrunk = (F.col("error") + PRIOR_TRIALS * overall) / (F.col("trials") + PRIOR_TRIALS)
     best_rules = (
         trials.groupBy("kind", "rule")
-        .agg(F.round(F.avg(error), 9).alias("error"), F.count(error).alias("trials"))
-        .where(F.col("trials") >= MIN_TRIALS)
+        .agg(F.sum(error).alias("error"), F.count(error).alias("trials"))
+        .withColumn("error", F.round(shrunk, 9))
         .groupBy("kind")
         .agg(F.min(F.struct("error", "rule"))["rule"].alias("rule"))
     )

@@ -44,12 +44,12 @@ def group_activities(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    resolution: float = activity_groups.RESOLUTION,
+    resolution: float | None = None,
 ) -> DataFrame:
     """Draft an activity dimension from the register alone, as a CSV that the loader accepts.
 
     Every text lands in exactly one group, named after its commonest words. A lower ``resolution``
-    gives fewer groups.
+    gives fewer groups; by default it follows from the size of the vocabulary.
     """
     folder = output_folder(spark, out_dir)
     dimension = (folder / "actividades_agrupadas").store(
