@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve import schemas
@@ -48,15 +50,19 @@ def listed_sales(billing: DataFrame, keys: DataFrame, months: Months = BILLING_M
     return among(billing_months(billing, months), "numero_ruc", keys)
 
 
-def general_info(register: DataFrame) -> DataFrame:
+def in_good_standing(ignore_case: bool = False) -> Column:
+    """Whether a register row is known not to be suspended."""
+    return _label("estado_contribuyente", ignore_case) != SUSPENDED
+
+
+def general_info(register: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Names, class, type and activity from the register rows known not to be suspended."""
-    in_good_standing = register.where(F.col("estado_contribuyente") != SUSPENDED)
-    return in_good_standing.select(schemas.GENERAL_INFO.names)
+    return register.where(in_good_standing(ignore_case)).select(schemas.GENERAL_INFO.names)
 
 
-def revenue_accounts(balances: DataFrame, account: str = REVENUE_ACCOUNT) -> DataFrame:
+def revenue_accounts(balances: DataFrame, ignore_case: bool = False) -> DataFrame:
     """The rows of the financial statements that state revenue."""
-    return balances.where(F.col("cuenta") == account)
+    return balances.where(_label("cuenta", ignore_case) == REVENUE_ACCOUNT)
 
 
 def register_attributes(register: DataFrame) -> DataFrame:
@@ -140,6 +146,12 @@ def known_contact_details(register: DataFrame, payroll: DataFrame) -> DataFrame:
     )
 
 
+def _label(column: str, ignore_case: bool) -> Column:
+    if ignore_case:
+        return F.translate(column, string.ascii_lowercase, string.ascii_uppercase)
+    return F.col(column)
+
+
 def _mandates(register: DataFrame) -> DataFrame:
     """Each pair of taxpayer and legal representative, with one of the addresses given for it."""
     person = F.col("identificacion_representante_legal")

@@ -1,6 +1,7 @@
 """Extracts: Parquet backups of the parts of the raw tables that the other jobs work on.
 
-Each job replaces its own folder inside ``out_dir`` and returns the rows as read back.
+Each job replaces its own folder inside ``out_dir`` and returns the rows as read back. The
+earlier backup gives way only once the new one is complete, and is kept in ``_anteriores``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadsieve.operators import extraction
 from leadsieve.operators.summaries import rank_by_amount
-from leadsieve.rules import BILLING_MONTHS, INVOICE_MONTHS, Months
+from leadsieve.rules import BILLING_MONTHS, DEFAULT_RULES, INVOICE_MONTHS, Months, Rules
 from leadsieve.session import output_folder
 from leadsieve.sources.backups import by_month, by_source_month, read_months, store_extract
 from leadsieve.sources.key_lists import require_keys
@@ -42,7 +43,9 @@ def _representatives(tables: Tables, keys: KeyList) -> DataFrame:
     return extraction.listed_representatives(tables.register, tables.payroll, listed)
 
 
-def recipe_rows(recipe: str, tables: Tables, keys: KeyList, months: Months | None) -> DataFrame:
+def recipe_rows(
+    recipe: str, tables: Tables, keys: KeyList, months: Months | None, ignore_case: bool = False
+) -> DataFrame:
     """The rows of the extract that a job description asks for by name."""
     match recipe:
         case "billing_months":
@@ -54,9 +57,9 @@ def recipe_rows(recipe: str, tables: Tables, keys: KeyList, months: Months | Non
         case "representatives":
             return _representatives(tables, keys)
         case "general_info":
-            return extraction.general_info(tables.register)
+            return extraction.general_info(tables.register, ignore_case)
         case "balances":
-            return extraction.revenue_accounts(tables.balances)
+            return extraction.revenue_accounts(tables.balances, ignore_case)
         case "contacts":
             return extraction.employer_contacts(tables.register, tables.payroll)
         case "register_attributes":
@@ -82,24 +85,26 @@ def extract_billing_months(
 
 
 def extract_general_info(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Back up the description of every establishment whose taxpayer isn't suspended.
 
     A suspended taxpayer can't be sold to. The filter looks at single register rows, and drops one
     without a status too. Written to ``informacion_general``.
     """
-    rows = extraction.general_info(Tables(spark, data_dir).register)
+    rows = extraction.general_info(Tables(spark, data_dir).register, rules.ignore_case)
     return _store(rows, out_dir, "informacion_general")
 
 
-def extract_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_balances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Back up the revenue that companies declared in their financial statements.
 
     It is the only figure for a company's size that doesn't come from billing. Every filing of the
     revenue account is kept, also restated ones. Written to ``balances``.
     """
-    rows = extraction.revenue_accounts(Tables(spark, data_dir).balances)
+    rows = extraction.revenue_accounts(Tables(spark, data_dir).balances, rules.ignore_case)
     return _store(rows, out_dir, "balances")
 
 
@@ -188,7 +193,7 @@ def extract_register_snapshot(
     source.
     """
     folder = output_folder(spark, out_dir)
-    snapshot = (folder / "registro_rucs").store(Tables(spark, data_dir).register)
+    snapshot = (folder / "registro_rucs").publish(Tables(spark, data_dir).register)
     folder.report("registro_rucs", filas=snapshot.count())
     return snapshot
 

@@ -11,6 +11,7 @@ from typing import Any
 NATURAL_PERSON = "PERSONA NATURAL"
 COMPANY = "SOCIEDAD"
 SMALL_BUSINESS_REGIME = "RIMPE"
+LOWEST_TIER = "NEGOCIO POPULAR"
 SUSPENDED = "SUSPENDIDO"
 REVENUE_ACCOUNT = "CUENTA_401"
 
@@ -35,9 +36,6 @@ NAME_STOP_WORDS = tuple(
     "DE LA EL LOS LAS DEL EN SAN SANTA MI SA CIA LTDA II III AV CALLE VIA KM NO NRO".split()
 )
 
-# A set of months is kept as the bits of one bigint.
-MAX_MONTHS = 60
-
 
 def _ordinal(label: str) -> int:
     if not re.fullmatch(r"[0-9]{4}/(0[1-9]|1[0-2])", label):
@@ -57,8 +55,8 @@ class Months:
     last: str
 
     def __post_init__(self) -> None:
-        if not 0 <= _ordinal(self.last) - _ordinal(self.first) < MAX_MONTHS:
-            raise ValueError(f"{self.first} to {self.last} is not 1 to {MAX_MONTHS} months")
+        if _ordinal(self.last) < _ordinal(self.first):
+            raise ValueError(f"{self.first} to {self.last} holds no month")
 
     def __len__(self) -> int:
         return len(self.labels)
@@ -101,6 +99,8 @@ class Rules:
         excluded_groups: activity groups dropped from the presented base.
         stop_words: words ignored when deriving a trade name.
         name_words: how many words a derived trade name has at most.
+        ignore_case: whether the filters on a taxpayer's status and on the revenue account ignore
+            the case of A-Z, as they do in a MySQL source by default.
     """
 
     months: Months = BILLING_MONTHS
@@ -109,6 +109,7 @@ class Rules:
     excluded_groups: tuple[str, ...] = EXCLUDED_GROUPS
     stop_words: tuple[str, ...] = NAME_STOP_WORDS
     name_words: int = 3
+    ignore_case: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.tolerance < 1:

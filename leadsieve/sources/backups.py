@@ -32,8 +32,11 @@ def by_source_month(invoices: DataFrame) -> DataFrame:
 
 
 def store_extract(rows: DataFrame, target: Location) -> DataFrame:
-    """Write an extract, split into outputs if its rows are labelled, and read it back."""
-    return target.store(rows, F.col(OUTPUT_LABEL) if OUTPUT_LABEL in rows.columns else None)
+    """Write an extract, split into outputs if its rows are labelled, and read it back.
+
+    The earlier backup gives way only once the new one is complete.
+    """
+    return target.publish(rows, F.col(OUTPUT_LABEL) if OUTPUT_LABEL in rows.columns else None)
 
 
 def read_extract(backups: Location, name: str, schema: StructType, key: str) -> DataFrame:

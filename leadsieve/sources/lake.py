@@ -11,14 +11,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from leadsieve.session import materialize
-from leadsieve.sources.scripts import replace_unquoted
+from leadsieve.session import materialize, shared_dir
+from leadsieve.sources.location import safe_label
+from leadsieve.sources.scripts import replace_unquoted, returns_rows
 from leadsieve.sources.tables import Tables
 
 # The targets of MySQL's CAST that Spark spells differently.
 CAST_TARGETS = {r"(?:UN)?SIGNED(?:\s+INTEGER)?": "BIGINT", "CHAR": "STRING"}
 
+# The tables that stack one source table per month, and the column that tells which.
+STACKED_BY = {"facturas": "tabla_origen", "facturacion": "periodo"}
+
 _KEY_TABLE = "_claves"
 
 
@@ -33,13 +38,27 @@ class Lake:
         self.spark = tables.spark
         self.tables = tables
         self._keys: DataFrame | None = None
+        self._split: dict[str, DataFrame] = {}
+
+    def prepare(self, statements: Sequence[str], split_by: str | None, slices: int) -> None:
+        """Refuse anything but queries, and split a stacked table that they read month by month.
+
+        That takes one pass over the table. Each query then skips the files of the other months.
+        """
+        self.execute(*(sql for sql in statements if not returns_rows(sql)))
+        for name, column in STACKED_BY.items():
+            by_month = [sql for sql in statements if re.search(rf"\b{column}\s*=", sql, re.I)]
+            if sum(name in self._tables_named_in(sql) for sql in by_month) > 2:
+                table, label = self.tables.read(name), safe_label(F.col(column))
+                self._split[name] = shared_dir(self.spark).store_temporarily(table, label)
 
     def query(
         self, sql: str, split_by: str | None = None, slices: int = 0, setup: Sequence[str] = ()
     ) -> DataFrame:
         """A query's result. Spark splits the files itself, so it needs no column to split by."""
         self.execute(*setup)
-        inputs = {name: self.tables.read(name) for name in self._tables_named_in(sql)}
+        named = self._tables_named_in(sql)
+        inputs = {name: self._split.get(name) or self.tables.read(name) for name in named}
         for name in inputs:
             sql = replace_unquoted(sql, rf"\b\w+\.(?={name}\b)", "")
         for target, spark_type in CAST_TARGETS.items():
@@ -51,9 +70,9 @@ class Lake:
 
         # Naming the inputs in a WITH clause leaves the session's own views alone.
         frames = {f"input_{name}": frame for name, frame in inputs.items()}
-        named = ", ".join(f"`{name}` AS (TABLE {{input_{name}}})" for name in inputs)
+        clause = ", ".join(f"`{name}` AS (TABLE {{input_{name}}})" for name in inputs)
         escaped = sql.replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {named} SELECT * FROM ({escaped})", **frames)
+        return self.spark.sql(f"WITH {clause} SELECT * FROM ({escaped})", **frames)
 
     def execute(self, *statements: str) -> None:
         """Refuse statements that would change something."""
@@ -61,7 +80,7 @@ class Lake:
             raise ValueError(f"without a database only queries can run, not: {statements[-1]}")
 
     @contextmanager
-    def key_list(self, keys: DataFrame) -> Iterator[str]:
+    def key_list(self, keys: DataFrame, upload: bool = False) -> Iterator[str]:
         """SQL that lists the keys inside ``IN (...)``. They are worked out once for all queries."""
         self._keys = materialize(keys)
         try:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import logging
 import re
+import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +23,10 @@ SUCCESS_MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # The partition column that splits a dataset into labelled outputs, as in ``salida=2025_01``.
 OUTPUT_LABEL = "salida"
+# Where a published dataset's predecessors are kept, beside it.
+EARLIER_VERSIONS = "_anteriores"
 _DATASET_ENTRIES = ("part-", f"{OUTPUT_LABEL}=")
+_SCRATCH = "leadsieve-scratch"
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
@@ -37,6 +41,14 @@ def safe_label(name: Column) -> Column:
     return F.when(name.rlike(r"\A[0-9A-Za-z_-]{1,128}\z"), name).otherwise(F.sha2(name, 256))
 
 
+def gathered_by(frame: DataFrame, label: Column) -> DataFrame:
+    """Bring each label's rows together before they are written, splitting large labels by size.
+
+    After a shuffle on anything else, every task would write a small file for every label.
+    """
+    return frame.withColumn(OUTPUT_LABEL, label).hint("rebalance", OUTPUT_LABEL).drop(OUTPUT_LABEL)
+
+
 class Location:
     """A file or folder. ``folder / "name"`` is the entry of that name inside it.
 
@@ -47,6 +59,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._is_own = False
 
     def __truediv__(self, name: str) -> Location:
         if name in ("", ".", "..") or "/" in name:
@@ -92,6 +105,10 @@ class Location:
         """The labels of this dataset's outputs."""
         return [name.partition("=")[2] for name in self.names(f"{OUTPUT_LABEL}=*")]
 
+    def new_entry(self, prefix: str) -> Location:
+        """An entry of this folder under a name that nothing has had before."""
+        return self / f"{prefix}-{uuid.uuid4().hex}"
+
     def output(self, label: str) -> Location:
         """The folder of one of this dataset's outputs."""
         return self / f"{OUTPUT_LABEL}={label}"
@@ -122,13 +139,9 @@ class Location:
 
     def replacing_writer(self, frame: DataFrame, label: Column | None = None) -> DataFrameWriter:
         """A writer that replaces an earlier dataset at this path, and refuses anything else."""
-        foreign = [name for name in self.names("[!_.]*") if not name.startswith(_DATASET_ENTRIES)]
-        if foreign or self._file_system.isFile(self._hadoop_path()):
-            raise FileExistsError(f"{self.path} holds something other than an earlier output")
-        if label is None:
-            writer = frame.write
-        else:
-            writer = frame.withColumn(OUTPUT_LABEL, label).write.partitionBy(OUTPUT_LABEL)
+        self._require_replaceable()
+        self._is_own |= not self.exists()
+        writer = _writer(frame, label)
         writer.option(_WRITE_MARKER, True).option("partitionOverwriteMode", "static")
         return writer.mode("overwrite")
 
@@ -139,30 +152,60 @@ class Location:
         """
         self.replacing_writer(frame, label).parquet(self.path)
 
-    def write_outputs(self, outputs: Mapping[str, DataFrame]) -> None:
-        """Replace the earlier dataset with labelled outputs that need not share a schema."""
-        for position, (label, frame) in enumerate(outputs.items(), start=1):
-            writer = self.replacing_writer(frame, F.lit(label))
-            writer.option(_WRITE_MARKER, position == len(outputs))
-            writer.parquet(self.path, mode="overwrite" if position == 1 else "append")
+    @contextmanager
+    def publishing(self) -> Iterator[Location]:
+        """A new folder beside this one, which takes its place only if the block succeeds.
+
+        The data is written once and then renamed. The earlier dataset is never at risk: it is kept
+        in ``_anteriores`` beside this folder, until a retention policy expires it.
+        """
+        self._require_replaceable()
+        parent, _, name = self.uri.rpartition("/")
+        beside = Location(self.spark, parent)
+        with beside.scratch_folder("_nuevo") as staged:
+            yield staged
+            (staged / SUCCESS_MARKER).write_text("")
+            if self.exists():
+                version = f"{name}-{time.strftime('%Y%m%dT%H%M%S')}"
+                self._move_to((beside / EARLIER_VERSIONS).new_entry(version))
+            staged._move_to(self)
+
+    def publish(self, frame: DataFrame, label: Column | None = None) -> DataFrame:
+        """Like ``store``, but a failure at any point leaves the earlier dataset readable."""
+        with self.publishing() as staged:
+            staged.write(frame, label)
+        return self._read_back(frame, label)
+
+    def discard_if_own(self) -> None:
+        """Remove this folder, provided that it did not exist before this very object wrote it."""
+        if self._is_own:
+            self._file_system.delete(self._hadoop_path(), True)
+            self._is_own = False
 
     def store(self, frame: DataFrame, label: Column | None = None) -> DataFrame:
         """``write``, then return the rows as read back."""
         self.write(frame, label)
-        stored = self.spark.read.schema(frame.schema).parquet(self.path)
-        return stored if label is None else stored.drop(OUTPUT_LABEL)
+        return self._read_back(frame, label)
+
+    def store_counting(
+        self, frame: DataFrame, condition: Column | None = None, label: Column | None = None
+    ) -> tuple[DataFrame, int]:
+        """``store``, and count on the way all rows, or those for which ``condition`` holds."""
+        seen = Observation()
+        count = F.count("*") if condition is None else F.count_if(condition)
+        return self.store(frame.observe(seen, count.alias("rows")), label), seen.get["rows"]
 
-    def store_temporarily(self, frame: DataFrame) -> DataFrame:
+    def store_temporarily(self, frame: DataFrame, label: Column | None = None) -> DataFrame:
         """``store`` in a new folder inside this one, which lasts until the application ends."""
-        folder = self / f"leadsieve-scratch-{uuid.uuid4().hex}"
-        frame.write.option(_WRITE_MARKER, False).parquet(folder.path, mode="errorifexists")
+        folder = self.new_entry(_SCRATCH)
+        _writer(frame, label).option(_WRITE_MARKER, False).parquet(folder.path, "errorifexists")
         self._file_system.deleteOnExit(folder._hadoop_path())
-        return self.spark.read.schema(frame.schema).parquet(folder.path)
+        return folder._read_back(frame, label)
 
     @contextmanager
-    def scratch_folder(self) -> Iterator[Location]:
+    def scratch_folder(self, prefix: str = _SCRATCH) -> Iterator[Location]:
         """A folder of a new name inside this one, removed again when the block ends."""
-        folder = self / f"leadsieve-scratch-{uuid.uuid4().hex}"
+        folder = self.new_entry(prefix)
         try:
             yield folder
         finally:
@@ -189,7 +232,24 @@ class Location:
         paths = [part.path for part in parts]
         if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        if OUTPUT_LABEL in schema.names:
-            reader.option("basePath", self.path)
-        return reader.parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _read_back(self, frame: DataFrame, label: Column | None) -> DataFrame:
+        stored = self.spark.read.schema(frame.schema).parquet(self.path)
+        return stored if label is None else stored.drop(OUTPUT_LABEL)
+
+    def _require_replaceable(self) -> None:
+        foreign = [name for name in self.names("[!_.]*") if not name.startswith(_DATASET_ENTRIES)]
+        if foreign or self._file_system.isFile(self._hadoop_path()):
+            raise FileExistsError(f"{self.path} holds something other than an earlier output")
+
+    def _move_to(self, target: Location) -> None:
+        self._file_system.mkdirs(target._hadoop_path().getParent())
+        if not self._file_system.rename(self._hadoop_path(), target._hadoop_path()):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+
+def _writer(frame: DataFrame, label: Column | None) -> DataFrameWriter:
+    if label is None:
+        return frame.write
+    return frame.withColumn(OUTPUT_LABEL, label).write.partitionBy(OUTPUT_LABEL)

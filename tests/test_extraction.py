@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +40,8 @@ DROP VIEW notas
 def database(spark) -> Database:
     """A database inside the test's own process: the embedded Derby that ships with Spark."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    source = Database(spark, f"jdbc:derby:memory:d{uuid.uuid4().hex};create=true")
+    url = f"jdbc:derby:memory:d{uuid.uuid4().hex};create=true"
+    source = Database(spark, url, one_connection=True)
     source.execute(
         "CREATE TABLE ventas_2025_03 (id BIGINT, total DECIMAL(14, 2), nota VARCHAR(9))",
         "INSERT INTO ventas_2025_03 VALUES (100, 1.25, 'a;b'), (100, 1.25, 'c'), (200, NULL, NULL),"
@@ -194,9 +197,72 @@ def test_a_failing_script_leaves_the_earlier_backup(folder, database):
     assert data_files(folder) == earlier
 
 
-@pytest.mark.parametrize(("keys", "max_inline"), [([100, 300], 10), ([100, 300], 1), ([], 10)])
-def test_key_lists_of_any_length_reach_the_database(spark, database, keys, max_inline):
-    with database.key_list(frame(spark, "clave bigint", zip(keys)), max_inline) as listed:
+def test_an_extract_that_fails_in_mid_read_leaves_the_earlier_backup(spark, folder, odd_dir):
+    source = Path(folder.path, "raw", "balances.parquet")
+    source.parent.mkdir(parents=True)
+    intact = Path(odd_dir, "balances.parquet").read_bytes()
+    job, backups = describe(folder, consultas={"a": {"receta": "balances"}}), folder / "backups"
+
+    def outcome_with(content: bytes):
+        source.write_bytes(content)
+        return run_extracts(job, Tables(spark, str(source.parent)), backups)[0]
+
+    good = outcome_with(intact)
+    # The first page is deliberately corrupted for the test; the footer stays readable.
+    assert outcome_with(intact[:4] + b"\xff" * 40 + intact[44:]).cause
+    assert spark.read.parquet((backups / "resultado").path).count() == good.rows > 0
+    assert backups.names() == ["_informes", "resultado"]
+    assert outcome_with(intact) == good
+    assert len((backups / "_anteriores").names("resultado-*")) == 1
+
+
+@pytest.mark.parametrize(
+    "statement",
+    ["CREATE TEMPORARY TABLE t AS SELECT 1", "start transaction", "SELECT id INTO @top FROM t"],
+)
+def test_a_script_that_needs_one_session_is_refused_before_it_starts(folder, database, statement):
+    with pytest.raises(ValueError, match="several connections"):
+        run_script(database, f"DROP TABLE ventas_2025_03; {statement}", folder, Extract("a"))
+    assert database.query("SELECT id FROM ventas_2025_03").count() == 6
+
+
+def test_a_read_by_one_task_must_be_asked_for(folder, database):
+    strict, script = replace(database, one_connection=False), "SELECT id FROM ventas_2025_03"
+    with pytest.raises(ValueError, match="columna_particion"):
+        run_script(strict, script, folder, Extract("a"))
+    assert run_script(strict, script, folder, Extract("a", slices=1))["0"].count() == 6
+
+
+def test_mysql_connections_are_told_to_accept_several_settings(spark):
+    setup = ["USE ventas", "SET @mes = 3"]
+    options = Database(spark, "jdbc:mysql://db.example/x").reader_options("t", setup)
+    assert options["sessionInitStatement"] == "USE ventas; SET @mes = 3"
+    assert options["allowMultiQueries"] == "true"
+
+
+@pytest.mark.parametrize("count", [101, 10_001])
+def test_any_number_of_keys_needs_only_read_rights(spark, folder, database, monkeypatch, count):
+    monkeypatch.delattr(Database, "execute")
+    keys = spark.range(300, 300 + count).toDF("clave")
+    script = "SELECT id FROM ventas_2025_03 WHERE id IN ({rucs_a_buscar})"
+    extract = Extract("a", split_by="id", slices=2, key_result="id")
+    assert rows_of(run_script(database, script, folder, extract, keys)["0"]) == [(300,), (400,)]
+    with database.key_list(keys) as listed:
+        assert len(listed.split(",")) == count
+
+
+def test_a_monthly_script_reads_a_stacked_table_only_to_split_it(spark, odd_dir):
+    lake = Lake(Tables(spark, odd_dir))
+    queries = [f"SELECT * FROM facturas WHERE tabla_origen = 'facturas_2025_0{n}'" for n in "123"]
+    expected = lake.query(queries[0])
+    lake.prepare(queries, None, 0)
+    assert_same_rows(lake.query(queries[0]), expected)
+    assert not any(odd_dir in file for file in lake.query(queries[0]).inputFiles())
+
+
+@pytest.mark.parametrize(("keys", "upload"), [([100, 300], False), ([100, 300], True), ([], False)])
+def test_key_lists_reach_the_database_as_text_or_as_a_table(spark, database, keys, upload):
+    with database.key_list(frame(spark, "clave bigint", zip(keys)), upload) as listed:
         rows = database.query(f"SELECT DISTINCT id FROM ventas_2025_03 WHERE id IN ({listed})")
         assert rows_of(rows) == list(zip(keys))
     tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
