@@ -2,21 +2,20 @@
 
 Plain Parquet cannot be changed in place safely. Here an update writes the next folder,
 ``revision=N``, which readers take into account only once it is completely written. A stopped
-update is therefore invisible, and repeating it simply writes that folder again. Older revisions
-are never removed here; ``superseded`` lists those that may be expired.
+update is therefore invisible, and repeating it simply writes that folder again. Revisions of
+earlier runs are never removed here; ``superseded`` lists those that may be expired.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadsieve.schemas import LONG, columns_of, schema_of
-from leadsieve.sources.location import SUCCESS_MARKER, Location
+from leadsieve.sources.location import SUCCESS_MARKER, Location, gathered_by
 
 _REVISION = "revision"
 
@@ -40,7 +39,8 @@ class RevisedTable:
     def add(self, rows: DataFrame, label: Column | None = None) -> int:
         """Write the next revision and return its number."""
         revision = max(self.revisions(), default=-1) + 1
-        self.location(revision).write(rows.select(self.schema.names), label)
+        rows = rows.select(self.schema.names)
+        self.location(revision).write(rows if label is None else gathered_by(rows, label), label)
         return revision
 
     def read(self) -> DataFrame:
@@ -79,10 +79,15 @@ class KeyedTable:
 
     To keep the folders few, every ``merge_every`` batches are merged into one folder, every
     ``merge_every`` of those into one, and so on. A row is thus rewritten a logarithmic number of
-    times, and old rows lie in folders of their own, which a filter on time can skip.
-
-    A key's newest row replaces its earlier ones, unless ``combine`` is given: an aggregation that
-    reduces any rows of the table to one per key, and can be applied to its own results.
+    times, and the folders that hold a range of batches follow from its numbers without any listing.
+
+    Args:
+        combine: an aggregation that reduces any rows of the table to one per key, and can be
+            applied to its own results. Without it, a key's newest row replaces its earlier ones.
+        part: a label that follows from the key. Each folder is then split by it, so that a few keys
+            can be looked up without reading the others.
+        expire: remove the folders that this object has written as soon as they are superseded.
+            A reader that is still using one fails and has to start again.
     """
 
     def __init__(
@@ -92,6 +97,8 @@ class KeyedTable:
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         merge_every: int = 16,
+        part: Column | None = None,
+        expire: bool = False,
     ) -> None:
         if merge_every < 2:
             raise ValueError(f"merging takes at least two batches, not {merge_every}")
@@ -100,26 +107,45 @@ class KeyedTable:
         self.key = list(key)
         self.combine = combine
         self.merge_every = merge_every
+        self.part = part
+        self.expire = expire
         self._changes = RevisedTable(folder / "cambios", schema_of(**columns_of(schema), lote=LONG))
         self._merges = folder / "fusiones"
+        self._expiring: list[Location] = []
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows, at most one per key. A repeated batch changes nothing."""
-        target = self._changes.location(batch)
-        if target.is_complete():
+        if self._holding(batch, batch + 1).is_complete():
             # A stream commits its own state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            target.write(self._numbered(rows, batch))
-        self._merge_up_to(batch)
+            self._write(rows, batch, batch + 1)
+        end, span = batch + 1, 1
+        while end % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        if not self._holding(end - span, end).is_complete():
+            self._write(self.latest(self.history(end, end - span)), end - span, end)
+        if self._expiring:
+            needed = self._needed_after(batch)
+            for place in self._expiring:
+                if place.path not in needed:
+                    place.discard_if_own()
+            self._expiring = [place for place in self._expiring if place.path in needed]
 
     def changed_in(self, batch: int) -> DataFrame:
         """The rows that one batch stored."""
-        return self.folder.read_parts([self._changes.location(batch)], self.schema)
+        return self._read([self._holding(batch, batch + 1)], None).drop("lote")
+
+    def parts_changed_in(self, batch: int) -> list[str]:
+        """The labels of the parts that one batch touched."""
+        return self._holding(batch, batch + 1).labels()
 
-    def history(self, before: float = math.inf, since: int = 0) -> DataFrame:
-        """The stored rows of a range of batches, outdated rows included."""
-        return self.folder.read_parts(self._covering(since, before), self._changes.schema)
+    def history(
+        self, before: int | None = None, since: int = 0, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """The stored rows of a range of batches, outdated ones included, in all or some parts."""
+        end = self._last_batch() + 1 if before is None else before
+        return self._read(list(self._covering(since, end)), parts)
 
     def latest(self, history: DataFrame) -> DataFrame:
         """Each key's row at the end of a part of the ``history``."""
@@ -129,41 +155,55 @@ class KeyedTable:
         newest = history.groupBy(self.key).agg(F.max_by(F.struct(*values), "lote").alias("row"))
         return newest.select(*self.key, "row.*").select(self.schema.names)
 
+    def look_up(self, keys: DataFrame, parts: Collection[str], before: int) -> DataFrame:
+        """The rows that some keys, which lie in the given parts, had before a batch."""
+        return self.latest(self.history(before, parts=parts).join(keys, self.key, "left_semi"))
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.latest(self.history())
 
     def superseded(self) -> list[Location]:
         """The folders that neither a new reader nor a repeat of the last batch needs."""
-        last = max(self._changes.revisions(), default=0)
-        ranges = [(0, last), (0, last + 1), (last, last + 1)]
-        needed = {place.path for batches in ranges for place in self._covering(*batches)}
-        return [place for place in self._stored().values() if place.path not in needed]
-
-    def _merge_up_to(self, batch: int) -> None:
-        end, span = batch + 1, 1
-        while end % (span * self.merge_every) == 0:
-            span *= self.merge_every
-        target = self._merges / f"lotes_{end - span}_{batch}"
-        if span > 1 and not target.is_complete():
-            target.write(self._numbered(self.latest(self.history(end, end - span)), batch))
-
-    def _stored(self) -> dict[tuple[int, int], Location]:
-        """Every completely written folder, by the first and last batch that it holds."""
-        folders = {(n, n): self._changes.location(n) for n in self._changes.revisions()}
-        for name in self._merges.names("lotes_*", holding=SUCCESS_MARKER):
-            _, first, last = name.split("_")
-            folders[int(first), int(last)] = self._merges / name
-        return folders
-
-    def _covering(self, since: int, before: float) -> list[Location]:
-        """The fewest folders that hold just the given batches."""
-        folders, chosen = self._stored(), []
-        for first, last in sorted(folders, key=lambda span: (span[0], -span[1])):
-            if first >= since and last < before:
-                chosen.append(folders[first, last])
-                since = last + 1
-        return chosen
-
-    def _numbered(self, rows: DataFrame, batch: int) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(batch).cast("bigint").alias("lote"))
+        stored = [self._changes.location(batch) for batch in self._changes.revisions()]
+        stored += [self._merges / name for name in self._merges.names(holding=SUCCESS_MARKER)]
+        needed = self._needed_after(self._last_batch())
+        return [place for place in stored if place.path not in needed]
+
+    def _last_batch(self) -> int:
+        return max(self._changes.revisions(), default=-1)
+
+    def _needed_after(self, batch: int) -> set[str]:
+        ranges = [(0, batch), (0, batch + 1), (batch, batch + 1)]
+        return {place.path for batches in ranges for place in self._covering(*batches)}
+
+    def _holding(self, first: int, end: int) -> Location:
+        """The folder for just these batches."""
+        if end - first == 1:
+            return self._changes.location(first)
+        return self._merges / f"lotes_{first}_{end - 1}"
+
+    def _covering(self, since: int, before: int) -> Iterator[Location]:
+        """The fewest completely written folders that hold just the given batches."""
+        while since < before:
+            span = 1
+            while since % (wider := span * self.merge_every) == 0 and since + wider <= before:
+                span = wider
+            while span and not self._holding(since, since + span).is_complete():
+                span //= self.merge_every
+            if span:
+                yield self._holding(since, since + span)
+            since += span or 1
+
+    def _read(self, folders: list[Location], parts: Collection[str] | None) -> DataFrame:
+        if self.part is not None:
+            chosen = set if parts is None else set(parts).intersection
+            folders = [at.output(label) for at in folders for label in sorted(chosen(at.labels()))]
+        return self.folder.read_parts(folders, self._changes.schema)
+
+    def _write(self, rows: DataFrame, first: int, end: int) -> None:
+        rows = rows.select(*self.schema.names, F.lit(end - 1).cast("bigint").alias("lote"))
+        target = self._holding(first, end)
+        target.write(rows if self.part is None else gathered_by(rows, self.part), self.part)
+        if self.expire:
+            self._expiring.append(target)

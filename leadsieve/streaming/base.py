@@ -14,7 +14,7 @@ from leadsieve.session import set_where_unset
 from leadsieve.sources.location import Location
 from leadsieve.sources.revisions import KeyedTable
 
-# State has a row per invoice or establishment, which is too much for the executors' heaps.
+# State has a row per taxpayer or establishment, which is too much for the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from leadsieve.functions.months import utc_date
+from leadsieve.functions.months import output_label, utc_date
 from leadsieve.operators.extraction import listed_invoices
 from leadsieve.operators.invoices import (
     INVOICE_KEY,
@@ -31,7 +34,7 @@ from leadsieve.schemas import (
     columns_of,
     schema_of,
 )
-from leadsieve.session import materialize
+from leadsieve.session import materialize, shared_dir
 from leadsieve.sources.location import OUTPUT_LABEL, Location, empty_frame, safe_label
 from leadsieve.sources.revisions import KeyedTable
 from leadsieve.streaming.base import AggregateJob, StreamJob, append_to
@@ -47,6 +50,8 @@ CURRENT_INVOICE = schema_of(
     primera_recepcion=TIMESTAMP,
     recepciones=LONG,
 )
+# Summaries are far fewer than invoices, and are split by month as well.
+_BUCKETS_PER_SELLER_BUCKET = 16
 
 
 class ListedInvoiceBackup(StreamJob):
@@ -116,15 +121,17 @@ class CurrentInvoices(StreamJob):
         return self.folder.read_parts([self.quarantine], schema)
 
 
-class LiveBilling(AggregateJob):
+class LiveBilling(StreamJob):
     """Keeps the monthly billing summaries in step with the invoices.
 
-    The streaming state tells which of a batch's invoices have come before. The batch adds its
-    invoices and takes back the earlier versions of just those, so no month is ever summed again.
+    A batch adds its invoices and takes back the earlier versions of just those, so no month is ever
+    summed again. There is no streaming state: invoices are stored once, in ``buckets`` by their
+    key, and summaries by month and bucket of sellers. A batch reads only the parts that it touches.
+
+    The number of buckets is fixed by the first run on a folder. With ``expire``, superseded
+    revisions that this run wrote are removed as it goes.
     """
 
-    key = INVOICE_KEY
-    schema = CURRENT_INVOICE
     summary_schema = schema_of(
         numero_ruc=LONG,
         id_establecimiento=LONG,
@@ -134,37 +141,61 @@ class LiveBilling(AggregateJob):
         ticket_promedio=DOUBLE,
     )
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, buckets: int = 32, expire: bool = False) -> None:
         super().__init__(folder)
-        self.summary = KeyedTable(folder / "resumen", self.summary_schema, SUMMARY_KEY)
+        layout = folder / "_tramos"
+        if not layout.exists():
+            layout.write_text(str(buckets))
+        buckets = int(layout.read_text())
+
+        def bucket(key: Sequence[str], count: int) -> Column:
+            return F.pmod(F.xxhash64(*key), F.lit(count)).cast("string")
+
+        invoice_part = bucket(INVOICE_KEY, buckets)
+        seller_bucket = bucket(SUMMARY_KEY[:2], math.ceil(buckets / _BUCKETS_PER_SELLER_BUCKET))
+        summary_part = F.concat_ws("_", output_label(F.col("periodo")), seller_bucket)
+        self.table = KeyedTable(
+            folder / "tabla",
+            CURRENT_INVOICE,
+            INVOICE_KEY,
+            _merge_receptions,
+            part=invoice_part,
+            expire=expire,
+        )
+        self.summary = KeyedTable(
+            folder / "resumen", self.summary_schema, SUMMARY_KEY, part=summary_part, expire=expire
+        )
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        return _merge_receptions(_receptions(feed))
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"tabla": _receptions(feed).writeStream.foreachBatch(self.store_batch)}
 
-    def store_batch(self, changed: DataFrame, batch: int) -> None:
-        super().store_batch(changed, batch)
-        changed = self.table.changed_in(batch)
-        movements = _movements(changed, 1).union(_movements(self._replaced(changed, batch), -1))
-        moved = _summed(movements)
-        touched = self.summary.history(before=batch).join(moved, list(SUMMARY_KEY), "left_semi")
-        balances = self.summary.latest(touched).select(moved.columns)
-        self.summary.upsert(with_mean_ticket(_summed(balances.union(moved))), batch)
+    def store_batch(self, receptions: DataFrame, batch: int) -> None:
+        """Store one batch. Spark repeats a batch that was stopped halfway."""
+        self.store_invoices(receptions, batch)
+        with shared_dir(self.folder.spark).scratch_folder() as scratch:
+            moved = scratch.store(self.movements(batch))
+            self.summary.upsert(self.updated_summaries(moved, batch), batch)
+
+    def store_invoices(self, receptions: DataFrame, batch: int) -> None:
+        """The first step of a batch: store what it saw of each invoice."""
+        self.table.upsert(_merge_receptions(receptions), batch)
+
+    def movements(self, batch: int) -> DataFrame:
+        """By how much a stored batch changes each summary."""
+        seen = self.table.changed_in(batch)
+        earlier = self.table.look_up(seen, self.table.parts_changed_in(batch), before=batch)
+        current = _merge_receptions(earlier.union(seen))
+        return _summed(_movements(current, 1).union(_movements(earlier, -1)))
+
+    def updated_summaries(self, moved: DataFrame, batch: int) -> DataFrame:
+        """The new rows of the summaries that a batch's ``movements`` touch."""
+        parts = [label for (label,) in moved.select(self.summary.part).distinct().collect()]
+        balances = self.summary.look_up(moved, parts, before=batch).select(moved.columns)
+        return with_mean_ticket(_summed(balances.union(moved)))
 
     def read(self) -> DataFrame:
         return self.summary.read().where(F.col("numero_facturas") > 0)
 
-    def _replaced(self, changed: DataFrame, batch: int) -> DataFrame:
-        """What earlier batches stored for these invoices.
-
-        Only resent invoices can have such a row, and none older than their first reception, which
-        lets the scan skip the files of all older batches.
-        """
-        resent = changed.where(F.col("recepciones") > 1)
-        since = resent.agg(F.unix_micros(F.min("primera_recepcion"))).first()[0]
-        recent = F.col("recibido_en") >= F.timestamp_micros(F.lit(since).cast("bigint"))
-        earlier = self.table.history(before=batch).where(recent)
-        return self.table.latest(earlier.join(resent, list(INVOICE_KEY), "left_semi"))
-
 
 def _movements(invoices: DataFrame, sign: int) -> DataFrame:
     return invoices.select(

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from leadsieve.operators.extraction import listed_invoices
 from leadsieve.operators.histories import history_rows
 from leadsieve.operators.scoring import score_histories
 from leadsieve.sources.tables import Tables
-from leadsieve.streaming.base import AggregateJob, read_feed
+from leadsieve.streaming.base import read_feed
 from leadsieve.streaming.billing import BandSignals, LiveScores
 from leadsieve.streaming.invoices import (
     ArrivalMonitor,
@@ -95,11 +96,11 @@ def test_live_billing_equals_the_summary_of_clean_invoices(folder, tables):
     assert_same_rows(deliver_shuffled(job, tables.invoices), expected)
 
 
-@pytest.mark.parametrize("stored_before_the_stop", [AggregateJob, LiveBilling])
-def test_a_correction_counts_once_if_its_batch_is_stopped(spark, folder, stored_before_the_stop):
+@pytest.mark.parametrize("before_the_stop", [LiveBilling.store_invoices, LiveBilling.store_batch])
+def test_a_correction_counts_once_if_its_batch_is_stopped(spark, folder, before_the_stop):
     class Stopping(LiveBilling):
         def store_batch(self, changed, number):
-            stored_before_the_stop.store_batch(self, changed, number)
+            before_the_stop(self, changed, number)
             raise RuntimeError("stopped by the test")
 
     def rows(*invoices):
@@ -112,6 +113,25 @@ def test_a_correction_counts_once_if_its_batch_is_stopped(spark, folder, stored_
     assert rows_of(deliver(LiveBilling(folder), outdated)) == [(1, 10, "2025/02", 2, 25, 12.5)]
 
 
+def test_one_old_resend_reads_only_the_parts_that_it_touches(spark, folder):
+    job = LiveBilling(folder, buckets=8)
+    history = [invoice(str(n), 1 + n % 12, 10, 2, establishment=n % 5) for n in range(240)]
+    deliver(job, frame(spark, schemas.INVOICES, history))
+    resend = invoice("0", 1, 15, 3, establishment=0)
+    summary = deliver(job, frame(spark, schemas.INVOICES, [resend]))
+    assert rows_of(summary)[0] == (1, 0, "2025/01", 4, 45, 11.25)
+
+    def parts_read(rows, table):
+        files = [file for file in rows.inputFiles() if table.folder.path in file]
+        return {Path(file).parent.name for file in files}
+
+    moved = job.movements(1)
+    assert len(parts_read(job.table.read(), job.table)) == 8
+    assert len(parts_read(moved, job.table)) == 1
+    assert parts_read(job.updated_summaries(moved, 1), job.summary) == {"salida=2025_01_0"}
+    assert not (folder / "_avance" / "tabla" / "state").exists()
+
+
 def test_arrivals_are_counted_by_utc_day(spark, folder, tables):
     days = defaultdict(list)
     judged = rows_of(batch.validated(tables.invoices), "recibido_en", "fecha", "motivo")
