@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.aggregates import sum_or_zero
 from leadsieve.functions.keys import parse_key
 from leadsieve.operators.consolidation import SITE, prepare_billing
+from leadsieve.operators.extraction import in_good_standing
 from leadsieve.operators.joins import keyed, lookup, not_among
 from leadsieve.operators.selection import in_income_band, is_company, is_person, is_small_business
 from leadsieve.operators.summaries import named_figures
-from leadsieve.rules import DEFAULT_RULES, SUSPENDED, Rules
+from leadsieve.rules import DEFAULT_RULES, Rules
 
 # Two incomes agree if they differ by less than a cent.
 INCOME_TOLERANCE = 0.01
@@ -130,12 +131,11 @@ def multiplying_keys(general_info: DataFrame, billing: DataFrame, balances: Data
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
 
 
-def orphans(billing: DataFrame, register: DataFrame) -> DataFrame:
+def orphans(billing: DataFrame, register: DataFrame, ignore_case: bool = False) -> DataFrame:
     """The billing rows that never reach the processed base, each with the first reason."""
-    in_good_standing = F.coalesce(F.col("estado_contribuyente") != SUSPENDED, F.lit(False))
     sites = register.groupBy(
         "numero_ruc", F.col("numero_establecimiento").alias("codigo_establecimiento")
-    ).agg(F.bool_or(in_good_standing).alias("usable"))
+    ).agg(F.bool_or(in_good_standing(ignore_case).eqNullSafe(True)).alias("usable"))
     taxpayers = register.select("numero_ruc").distinct().withColumn("registered", F.lit(True))
 
     located = lookup(billing, sites, ["numero_ruc", "codigo_establecimiento"])
@@ -172,20 +172,37 @@ def wandering_ids(billing: DataFrame) -> DataFrame:
     return lookup(stays, wanderers, "id_establecimiento", "left_semi")
 
 
-def key_list_health(lists: DataFrame, known: DataFrame) -> DataFrame:
-    """Per list: its lines, and how many are junk, repeats, keys, and keys not among ``known``."""
+def key_list_health(
+    lists: DataFrame, filtered: Mapping[str, DataFrame], known: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Per list: its lines, how many are junk, repeats and keys, and the keys that lead nowhere.
+
+    By the name of a list, ``filtered`` has the column that its extract filters, and ``known`` the
+    keys of that kind in any table. ``sin_filas`` counts the keys missing from the first, and
+    ``desconocidas`` those missing from both. For a list that no extract uses, both are null.
+    """
     key, lines = F.col("clave"), F.col("count")
+    sightings = [
+        keys.toDF("clave").withColumns({"lista": F.lit(name), "selects": F.lit(selects)})
+        for sources, selects in ((filtered, True), (known, False))
+        for name, keys in sources.items()
+    ]
+    seen = reduce(DataFrame.union, sightings).groupBy("lista", "clave")
     spelled = lists.groupBy("lista", parse_key(F.col("valor")).alias("clave")).count()
-    known = known.toDF("clave").distinct().withColumn("known", F.lit(True))
+
+    def keys_where(condition: Column) -> Column:
+        return F.when(F.col("lista").isin(*filtered), F.count_if(key.isNotNull() & condition))
+
     return (
-        lookup(spelled, known, "clave")
+        spelled.join(seen.agg(F.bool_or("selects").alias("selects")), ["lista", "clave"], "left")
         .groupBy("lista")
         .agg(
             F.sum(lines).alias("lineas"),
             sum_or_zero(F.when(key.isNull(), lines)).alias("ilegibles"),
             sum_or_zero(F.when(key.isNotNull(), lines - 1)).alias("repetidas"),
             F.count(key).alias("claves"),
-            F.count_if(key.isNotNull() & F.isnull("known")).alias("desconocidas"),
+            keys_where(F.isnull("selects")).alias("desconocidas"),
+            keys_where(~F.col("selects").eqNullSafe(True)).alias("sin_filas"),
         )
     )
 

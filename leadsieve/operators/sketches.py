@@ -5,80 +5,58 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from leadsieve.functions.aggregates import sum_or_zero
 from leadsieve.functions.arrays import doubles
 from leadsieve.functions.keys import buyer_id
-from leadsieve.operators.joins import split_off_hot_keys
 
 # HyperLogLog with 2**14 registers: at most 16 KiB a sketch, 0.8% standard error.
 HLL_BITS = 14
-# A quantile sketch's ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# The ranks of a KLL sketch of this size are off by about a tenth of a percent.
+QUANTILE_SKETCH_SIZE = 2000
 _MARKS = 200
 # Counters for frequent values; a count is off by less than 4 / TRACKED_VALUES of all rows.
 TRACKED_VALUES = 10_000
+# The sketches of a whole table are merged in this many groups first, and only then in one task.
+MERGE_GROUPS = 512
 
 
-def condense(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
-    """The non-null values of a column by key, each with the number of rows that it ``stands_for``.
-
-    A key with many values keeps only evenly spaced ones, which share all its rows between them.
-    That shifts its ranks by less than half a percent.
-    """
-    values = rows.where(F.isnotnull(column)).select(*key, column)
-    ordinary, hot = split_off_hot_keys(values, key, F.count("*"), QUANTILE_ACCURACY)
-    exact = ordinary.withColumn("stands_for", F.lit(1).cast("bigint"))
-    if hot is None:
-        return exact
-
-    def rows_before(mark: Column) -> Column:
-        return F.call_function("div", mark * F.col("size"), F.lit(_MARKS))
-
-    share = rows_before(F.col("mark") + 1) - rows_before(F.col("mark"))
-    condensed = (
-        hot.groupBy(*key)
-        .agg(F.count("*").alias("size"), _even_marks(column).alias("marks"))
-        .select(*key, "size", F.posexplode("marks").alias("mark", column))
-        .select(*key, column, share.alias("stands_for"))
-    )
-    return exact.unionByName(condensed)
-
-
-def _even_marks(column: str) -> Column:
-    """The middle value of each of ``_MARKS`` equal slices of the group's sorted values."""
-    grid = doubles([(mark + 0.5) / _MARKS for mark in range(_MARKS)])
-    return F.percentile_approx(column, grid, QUANTILE_ACCURACY)
+def sketch_values(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """For each key, a mergeable quantile ``sketch`` of all non-null values of a column."""
+    sketch = F.kll_sketch_agg_double(column, QUANTILE_SKETCH_SIZE).alias("sketch")
+    return rows.where(F.isnotnull(column)).groupBy(*key).agg(sketch)
 
 
-def sketch_quantiles(
-    rows: DataFrame, group: str, column: str, copies: str, quantiles: Mapping[str, float]
+def merged_quantiles(
+    sketches: DataFrame, group: str, copies: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Approximate quantiles for each group and (``es_total``) for all rows, in one pass.
+    """Approximate quantiles of the merged ``sketch``es of each group and (``es_total``) of all.
 
-    A row counts ``copies`` times, but Spark's sketch takes no weights. So the row enters one
-    sketch for each binary digit of its weight, and evenly spaced marks from those few sketches
-    are combined by weight. Ranks are off by less than half a percent.
+    A sketch counts ``copies`` times, but merging takes no weights. So it enters one merge for each
+    binary digit of its weight, and evenly spaced marks from those few merged sketches are combined
+    by weight. Ranks are off by less than half a percent.
     """
-    is_total, size = F.col("es_total"), F.col("size")
+    is_total = F.col("es_total")
     digits = F.sequence(F.lit(0), F.floor(F.log2(F.col(copies) * 1.5)).cast("int"))
-    sketched = (
-        rows.where(F.isnotnull(column))
-        .withColumn("digit", F.explode(digits))
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    by_digit = (
+        sketches.withColumn("digit", F.explode(digits))
         .where(F.getbit(copies, "digit") == 1)
+        .groupBy(group, "digit")
+        .agg(merged)
         .groupingSets([[group, "digit"], ["digit"]], group, "digit")
-        .agg(
-            (F.grouping(group) == 1).alias("es_total"),
-            F.count("*").alias("size"),
-            _even_marks(column).alias("marks"),
-        )
+        .agg((F.grouping(group) == 1).alias("es_total"), merged)
     )
+    grid = doubles([(mark + 0.5) / _MARKS for mark in range(_MARKS)])
+    size = F.kll_sketch_get_n_double("sketch")
     stands_for = F.call_function("shiftleft", size, F.col("digit")).cast("decimal(20,0)")
     weights = (
-        sketched.withColumn("mark", F.explode("marks"))
+        by_digit.withColumn("stands_for", stands_for)
+        .withColumn("mark", F.explode(F.kll_sketch_get_quantile_double("sketch", grid)))
         .groupBy(is_total, group, "mark")
-        .agg(F.sum(stands_for).alias("weight"))
+        .agg(F.sum("stands_for").alias("weight"))
     )
     whole = Window.partitionBy(is_total, group)
     rank = F.sum("weight").over(whole.orderBy("mark")) / F.sum("weight").over(whole)
@@ -91,6 +69,10 @@ def sketch_quantiles(
     )
 
 
+def _by_merge_group(table: DataFrame) -> GroupedData:
+    return table.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+
+
 def sketch_buyers(invoices: DataFrame) -> DataFrame:
     """A sketch of the buyers of each seller in each source table."""
     sketch = F.hll_sketch_agg(buyer_id(F.col("id_comprador")), HLL_BITS)
@@ -115,15 +97,23 @@ def profile_columns(table: DataFrame) -> DataFrame:
     def profile(name: str, kind: str) -> Column:
         is_empty = F.col(name) == "" if kind == "string" else F.lit(False)
         return F.struct(
-            F.lit(name).alias("columna"),
             F.count("*").alias("filas"),
             F.count_if(F.isnull(name)).alias("nulos"),
             F.count_if(is_empty).alias("vacios"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(name), HLL_BITS)).alias("distintos"),
+            F.hll_sketch_agg(F.xxhash64(name), HLL_BITS).alias("sketch"),
         )
 
     profiles = F.array(*[profile(name, kind) for name, kind in table.dtypes])
-    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    parts = _by_merge_group(table).agg(profiles.alias("profiles"))
+
+    def merged(position: int, name: str) -> Column:
+        part = F.col("profiles")[position]
+        counts = [sum_or_zero(part[count]).alias(count) for count in ("filas", "nulos", "vacios")]
+        distinct = F.hll_sketch_estimate(F.hll_union_agg(part["sketch"], True))
+        return F.struct(F.lit(name).alias("columna"), *counts, distinct.alias("distintos"))
+
+    whole = F.array(*[merged(*column) for column in enumerate(table.columns)])
+    return parts.agg(whole.alias("profiles")).select(F.inline("profiles"))
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
@@ -135,17 +125,21 @@ def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float =
     cut = 0.75 * min_share
     most = math.ceil(2 / min_share)
     tracked = max(TRACKED_VALUES, 50 * most)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("campo"),
-            F.call_function(
-                "approx_top_k", F.col(name).cast("string"), F.lit(most), F.lit(tracked)
-            ).alias("top"),
-        )
-        for name in columns
-    ]
+
+    def accumulated(name: str) -> Column:
+        values = F.col(name).cast("string")
+        return F.call_function("approx_top_k_accumulate", values, F.lit(tracked)).alias(name)
+
+    def summary(name: str) -> Column:
+        combined = F.call_function("approx_top_k_combine", F.col(name), F.lit(tracked))
+        top = F.call_function("approx_top_k_estimate", combined, F.lit(most))
+        return F.struct(F.lit(name).alias("campo"), top.alias("top"))
+
+    parts = _by_merge_group(table).agg(F.count("*").alias("all_rows"), *map(accumulated, columns))
+    summaries = F.array(*map(summary, columns)).alias("summaries")
     return (
-        table.agg(F.count("*").alias("all_rows"), F.array(*summaries).alias("summaries"))
+        parts.groupBy(F.lit(True))
+        .agg(F.sum("all_rows").alias("all_rows"), summaries)
         .select("all_rows", F.inline("summaries"))
         .select("all_rows", "campo", F.inline("top").alias("valor", "filas"))
         .where(F.isnotnull("valor") & (F.col("filas") >= cut * F.col("all_rows")))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsieve.operators import audits, consolidation, sketches
+from leadsieve.operators import audits, consolidation, extraction, sketches
 from leadsieve.operators.establishments import plain_incomes
 from leadsieve.operators.scoring import COPIES
 from leadsieve.operators.selection import is_person, is_small_business
@@ -40,13 +42,16 @@ def check_build(folder: Location) -> DataFrame:
 def quality_checks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Count the violations of each integrity rule in the stored bases, building missing ones.
+    """Count the violations of each integrity rule in the bases stored in ``out_dir``.
 
-    There is a row for every rule, passed or not, so one failure doesn't hide the next. A base with
-    other columns than declared raises ``SchemaMismatch``.
+    A build that is there is only read, and judged by its own rules; into any other folder the bases
+    are built first. There is a row for every rule, passed or not, so one failure doesn't hide the
+    next. A base with other columns than declared raises ``SchemaMismatch``.
     """
     build = BaseBuild(spark, data_dir, out_dir, rules)
-    build.run(until=FILTERED, resume=True)
+    if Stamp.read(build.folder):
+        return check_build(build.folder)
+    build.run(until=FILTERED)
     return check_stored_bases(build.folder, build.funnel.tables.activities, rules)
 
 
@@ -106,7 +111,7 @@ def orphan_billing(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     is suspended, or they have no establishment id.
     """
     funnel = Funnel(spark, data_dir, rules)
-    return audits.orphans(funnel.billing, funnel.tables.register)
+    return audits.orphans(funnel.billing, funnel.tables.register, rules.ignore_case)
 
 
 def moved_establishments(
@@ -120,13 +125,25 @@ def moved_establishments(
 
 
 def key_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines of each key list that select nothing: junk, repeats and unknown numbers.
+    """Count the lines of each key list that select nothing: junk, repeats and idle keys.
 
-    A keyed extract passes over such lines, so this is worth running before one.
+    A keyed extract passes over such lines, so this is worth running before one. ``sin_filas`` are
+    the keys missing from the column that the list's extract filters. ``desconocidas`` are those
+    that no table knows as a key of that kind, and so are probably mistyped.
     """
     tables = Tables(spark, data_dir)
-    known = tables.register.select("numero_ruc").union(tables.billing.select("id_establecimiento"))
-    return audits.key_list_health(tables.key_lists, known)
+    taxpayers = [table.select("numero_ruc") for table in (tables.cadastre, tables.billing)]
+    taxpayers += [tables.payroll.select("ruc_empleador"), tables.balances.select("ruc")]
+    taxpayers += [tables.invoices.select("ruc_vendedor"), tables.register.select("numero_ruc")]
+    taxpayers = materialize(reduce(DataFrame.union, taxpayers).distinct())
+    sites = [table.select("id_establecimiento") for table in (tables.billing, tables.invoices)]
+    filtered = {
+        "representantes": tables.payroll.select("ruc_empleador"),
+        "ventas": extraction.billing_months(tables.billing).select("numero_ruc"),
+        "establecimientos": extraction.invoice_tables(tables.invoices).select("id_establecimiento"),
+    }
+    known = dict(zip(filtered, [taxpayers, taxpayers, DataFrame.union(*sites)]))
+    return audits.key_list_health(tables.key_lists, filtered, known)
 
 
 def representative_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,12 +200,10 @@ def approx_activity_quantiles(
     Each mark is an amount that occurs, within one percent of its rank. The row counts are exact.
     """
     funnel = open_funnel(spark, data_dir, rules)
-    activity, amount = "actividad_economica", "total_facturas"
-    # A site's amounts count under each activity that it is registered with, so they are thinned
-    # out before they are multiplied.
-    billing = consolidation.identified_billing(funnel.billing)
-    amounts = sketches.condense(billing, consolidation.SITE, amount)
-    billed = consolidation.with_copies(amounts, funnel.general_info, funnel.balances, [activity])
-    weighted = billed.withColumn(COPIES, F.col(COPIES) * F.col("stands_for"))
+    activity, billing = "actividad_economica", consolidation.identified_billing(funnel.billing)
+    # A site's amounts count under each activity that it is registered with, so they are sketched
+    # before they are multiplied.
+    sites = sketches.sketch_values(billing, consolidation.SITE, "total_facturas")
+    weighted = consolidation.with_copies(sites, funnel.general_info, funnel.balances, [activity])
     marks = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    return sketches.sketch_quantiles(weighted, activity, amount, COPIES, marks)
+    return sketches.merged_quantiles(weighted, activity, COPIES, marks)

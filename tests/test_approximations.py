@@ -45,7 +45,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
 def test_weighted_rows_are_sketched_without_being_repeated(spark):
     weighted = [("a", 1, 2**40), ("a", 2, 3), ("a", 3, 10**12)]
     rows = frame(spark, "g string, v double, n bigint", weighted)
-    found = sketches.sketch_quantiles(rows, "g", "v", "n", {"low": 0.5, "high": 0.55})
+    sketched = sketches.sketch_values(rows, ["g", "n"], "v")
+    found = sketches.merged_quantiles(sketched, "g", "n", {"low": 0.5, "high": 0.55})
     size = 2**40 + 3 + 10**12
     assert rows_of(found) == [(False, "a", size, 1, 3), (True, None, size, 1, 3)]
 
@@ -61,8 +62,9 @@ def test_a_hot_site_with_many_activities_keeps_its_ranks(spark, tmp_path):
         facturacion=[(ruc, 1, ruc, "2025/01", 1, total, 1, loaded) for ruc, total in amounts],
     )
     assert_quantiles_keep_their_ranks(spark, data_dir)
-    thinned = sketches.condense(Tables(spark, data_dir).billing, ["numero_ruc"], "total_facturas")
-    assert thinned.count() == 200 + 900
+    billing = Tables(spark, data_dir).billing
+    sites = sketches.sketch_values(billing, ["numero_ruc"], "total_facturas")
+    assert rows_of(sites.select(F.kll_sketch_get_n_double("sketch"))) == [(900,), (5_003,)]
 
 
 def test_buyers_are_estimated_from_the_stored_sketches(spark, folder, data_dir):
