@@ -1,8 +1,5 @@
 """Operators that prepare text for training language models. Nothing else depends on them."""
 
-import sys
+from leadsieve.session import send_with_tasks
 
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)

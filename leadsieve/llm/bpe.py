@@ -123,7 +123,8 @@ class Vocabulary:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
         known_before = batches.offsets_of(np.asarray(tokens.is_valid()))
-        tokens = batches.lists(tokens.drop_null(), np.diff(known_before[batches.offsets_of(counts)]))
+        counts = np.diff(known_before[batches.offsets_of(counts)])
+        tokens = batches.lists(tokens.drop_null(), counts)
         if not self._is_byte_decoded:
             return pc.binary_join(tokens, b" ").cast(pa.string())
         joined = pc.binary_join(tokens, b"").to_pylist()

@@ -95,7 +95,7 @@ class _SizeClass:
 
 
 class PassageIndex:
-    """Passages of hashed words, each to be found with up to ``edit_share`` of its length in edits."""
+    """Passages of hashed words, to be found with up to ``edit_share`` of their words edited."""
 
     def __init__(self, passages: Sequence[np.ndarray], edit_share: float, recall: float) -> None:
         def size_class(number: int) -> int:

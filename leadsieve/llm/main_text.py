@@ -185,7 +185,8 @@ def _token_streams(pages: Iterable[pa.RecordBatch], min_length: int) -> Iterator
         for page, markup in zip(batch["page"].to_pylist(), batch["html"].to_pylist()):
             blocks = text_blocks(markup)
             for block in blocks:
-                tokens.append(xxhash.xxh3_64_intdigest(f"{block.context.tag} {block.text}".encode()))
+                tagged = f"{block.context.tag} {block.text}"
+                tokens.append(xxhash.xxh3_64_intdigest(tagged.encode()))
                 lengths.append(min(min_length, 2 + block.text.count(" ")))
             tokens.append(page % 2**64)
             lengths.append(0)

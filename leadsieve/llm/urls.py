@@ -3,9 +3,9 @@
 The share of bad pages is estimated from the top down: overall, per suffix, per registered domain,
 per host. Each level's beta prior is centred on its parent's posterior mean, with a strength fitted
 to how much that level's groups really differ. So a host with few labelled pages is judged mostly
-like its domain, and one with many by its own record. On the way up, a group's evidence is discounted
-by the same strength, so that one huge host cannot speak for its whole domain. Only DataFrame
-functions are used.
+like its domain, and one with many by its own record. On the way up, a group's evidence is
+discounted by the same strength, so that one huge host cannot speak for its whole domain. Only
+DataFrame functions are used.
 
 Odd input: a null URL, or one without ``://``, has an empty host and path and the overall
 reputation. Outcomes that are null are ignored, and repeated ones count each time. A host without
@@ -119,9 +119,9 @@ def judge_urls(
 ) -> DataFrame:
     """``pages`` with the struct column ``output``, which replaces any column of that name.
 
-    It has the ``host`` and ``path``, the longest ``rule`` that fits (of equally long ones, the first
-    given), the ``verdict``, and the host's reputation. Without a rule, a page is blocked if its
-    host's share of bad pages is confidently above ``max_bad_rate``.
+    It has the ``host`` and ``path``, the longest ``rule`` that fits (of equally long ones, the
+    first given), the ``verdict``, and the host's reputation. Without a rule, a page is blocked if
+    its host's share of bad pages is confidently above ``max_bad_rate``.
     """
     name = unused_name(pages, "judgement")
     known = F.col(name)
@@ -130,9 +130,7 @@ def judge_urls(
     verdict = F.when(known["bad_rate_floor"] > max_bad_rate, BLOCK).otherwise(ALLOW)
     if rules:
         longest_first = sorted(rules, key=lambda each: -len(each.name))
-        fitting = (
-            F.when(each.fits(host, path), F.lit([each.name, each.verdict])) for each in longest_first
-        )
+        fitting = (F.when(r.fits(host, path), F.lit([r.name, r.verdict])) for r in longest_first)
         chosen = F.coalesce(*fitting)
         rule, verdict = chosen[0], F.coalesce(chosen[1], verdict)
 
@@ -147,7 +145,7 @@ def judge_urls(
 
 
 def _ancestry(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
-    """The host without user, port and final dot (``site``), its registered domain and its suffix."""
+    """The host without user, port and final dot (``site``), its registered domain and suffix."""
     site = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
     is_address = site.rlike(r"\A(\[.*\]|\d+(\.\d+){3})\z")
 
@@ -155,7 +153,8 @@ def _ancestry(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
         found = F.substring_index(site, ".", -labels)
         for extra in sorted({suffix.count(".") for suffix in suffixes}):
             is_listed = F.substring_index(site, ".", -1 - extra).isin(list(suffixes))
-            found = F.when(is_listed, F.substring_index(site, ".", -labels - extra)).otherwise(found)
+            longer = F.substring_index(site, ".", -labels - extra)
+            found = F.when(is_listed, longer).otherwise(found)
         return found
 
     return {

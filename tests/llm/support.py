@@ -27,7 +27,7 @@ TABLES = {
 }
 ODD_TEXTS = [None, "", " \t\n", "x", "Ünï ÇODE 漢字 🙂 İΣ", "nul\x00byte\x1c and\xa0more", "a" * 700]
 # Names that the operators use for columns of their own.
-CLASHING = "found repeats leaks copy key page owner bytes score host path judgement _key_bit".split()
+CLASHING = "found repeats leaks copy key page owner bytes spans host judgement _key_bit".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -22,9 +22,9 @@ class PlainTree:
     def log10(self, text, learn):
         data, total = b"\n" * self.depth + " ".join(words_of(text)).encode() + b"\n", 0.0
         for at in range(self.depth, len(data)):
-            bits = f"{data[at]:08b}"
+            context, bits = data[at - self.depth : at], f"{data[at]:08b}"
             for known in range(8):
-                total += self._step(data[at - self.depth : at], bits[:known], int(bits[known]), learn)
+                total += self._step(context, bits[:known], int(bits[known]), learn)
         return total / math.log(10)
 
     def _step(self, context, decided, bit, learn):

@@ -84,13 +84,14 @@ def test_repeats_equal_counting_every_substring(spark, slice_tokens):
     ]
     rows = [(0, f"http://{host}.test", paragraphs(*stream)) for host, stream in streams] * 2
     found = host_repeats(frame(spark, TABLES["pages"], rows), 6, slice_tokens).collect()
-    assert sorted(sorted(map(tuple, row.repeats)) for row in found) == sorted(filter(None, expected))
+    repeats = [sorted(map(tuple, row.repeats)) for row in found]
+    assert sorted(repeats) == sorted(filter(None, expected))
 
 
 def test_odd_pages_keep_their_rows_and_columns(spark):
     long = prose("long", 100_000)
-    pages = [(None, None), ("x", ""), (None, "plain"), ("http://a/", "<nav>menu"), ("http://a/", None)]
-    pages += [("http://a/", f"<p>{long}")] * 2
+    pages = [(None, None), ("x", ""), (None, "plain"), ("http://a/", "<nav>menu")]
+    pages += [("http://a/", None), *[("http://a/", f"<p>{long}")] * 2]
     assert texts_of(spark, pages) == ["", "", "plain", "", "", long, long]
     rows = with_clashes(frame(spark, TABLES["pages"], [(None, "http://a/", "<p>x")]))
     assert rows_of(extract_main_text(rows)) == [(None, "http://a/", "<p>x", *CLASHING, "x")]

@@ -12,7 +12,7 @@ from tests.support import frame, rows_of, sample_dir
 
 OUTCOMES = "url string, is_bad boolean"
 CASES = [
-    ("https://WWW.Example.com/en/1?q#f", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+    ("ftp://WWW.Example.com/en/1?q#f", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     ("http://example.com/en/x", "example.com", "/en/x", "example.com/en/", "block"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
@@ -40,8 +40,7 @@ def pages_of(spark, urls):
 def test_rules_by_hand(spark):
     pages = with_clashes(pages_of(spark, [case[0] for case in CASES]))
     judged = judge_urls(pages, outcomes(spark, {}), jobs.URL_RULES, output="own")
-    found = rows_of(judged.select("page_id", "url", "own.host", "own.path", "own.rule", "own.verdict"))
-    assert [row[1:] for row in found] == CASES
+    assert [row[1:6] for row in rows_of(judged.select("page_id", "url", "own.*"))] == CASES
     assert set(rows_of(judged, *CLASHING)) == {tuple(CLASHING)}
 
 
