@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,7 @@ _OPTIONS = {
     "only": {"help": "run just this extract"},
     "credentials": {"help": "file with the address and login of a MySQL database"},
     "jdbc-url": {"help": "address of any other database"},
+    "one-connection": {"action": "store_true", "help": "let one task read a whole result"},
     "backups": {"help": "folder of extracts to start from, in place of the raw tables"},
     "until": {"choices": STAGES, "default": PREVIEW, "help": "the last stage to build"},
     "resume": {"action": "store_true", "help": "continue a build that was stopped"},
@@ -63,6 +65,8 @@ _OPTIONS = {
     "name": {"help": "what to file the load's rejected rows under"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "follow": {"action": "store_true", "help": "keep running rather than stop when caught up"},
+    "buckets": {"type": int, "help": "parts to store invoices in; about one per 10 million"},
+    "expire": {"action": "store_true", "default": None, "help": "remove superseded revisions"},
 }
 
 
@@ -90,14 +94,14 @@ def _parser() -> argparse.ArgumentParser:
     add("jobs", _list_jobs)
     run = add("run", _run, "data", "out rules months keys key-column clean save")
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
-    extract = add("extract", _extract, "out", "data only keys credentials jdbc-url")
+    extract = add("extract", _extract, "out", "data only keys credentials jdbc-url one-connection")
     extract.add_argument("description", help="JSON job description")
     add("build", _build, "data out", "rules backups until resume")
     add("check", _check, "out")
     add("report", _report, "out")
     add("backup-invoices", _backup_invoices, "data out", "max-outputs")
     add("merge-billing", _merge_billing, "load name out")
-    stream = add("stream", _stream, "inbox out", "rules keys key-column follow")
+    stream = add("stream", _stream, "inbox out", "rules keys key-column follow buckets expire")
     stream.add_argument("job", choices=STREAM_JOBS)
     return parser
 
@@ -137,7 +141,7 @@ def _extract(options: argparse.Namespace) -> int:
         Location(spark, options.out),
         only=options.only,
         keys=_keys(spark, options.keys, job.key_column),
-        database=database,
+        database=database and replace(database, one_connection=options.one_connection),
     )
     outcome_table(spark, outcomes).show(len(outcomes), truncate=False)
     return int(any(outcome.cause for outcome in outcomes))
@@ -170,7 +174,7 @@ def _backup_invoices(options: argparse.Namespace) -> None:
     spark = build_session()
     backup = InvoiceBackup(Location(spark, options.out))
     unfinished = backup.run(Tables(spark, options.data).invoices, options.max_outputs)
-    print(f"unfinished outputs: {', '.join(unfinished) or 'none'}")
+    print(f"unfinished outputs: {unfinished.count() or 'none'}")
 
 
 def _merge_billing(options: argparse.Namespace) -> None:
@@ -184,7 +188,9 @@ def _merge_billing(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Feed the files that have arrived to a streaming job."""
     spark, (job_type, schema) = build_session(), STREAM_JOBS[options.job]
-    arguments = _arguments_for(job_type, spark, options)
+    arguments = _arguments_for(
+        job_type, spark, options, buckets=options.buckets, expire=options.expire
+    )
     if job_type is ListedInvoiceBackup:
         require_keys(arguments.get("keys"))
     job = job_type(Location(spark, options.out), **arguments)

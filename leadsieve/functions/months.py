@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from leadsieve.rules import Months
 
 MONTH_IN_NAME = "[0-9]{4}_[0-9]{2}"
 _SECONDS_PER_DAY = 86_400
+_MONTHS_PER_MASK = 64
 
 
 def within(months: Months) -> Column:
@@ -21,9 +24,25 @@ def month_position(months: Months) -> Column:
     return F.array_position(F.lit(months.labels), F.col("periodo")).cast("int") - 1
 
 
-def month_bit(months: Months) -> Column:
-    """The row's ``periodo`` as one bit, so that ``bit_or`` gathers a set of months."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), month_position(months))
+def month_set(months: Months, condition: Column | None = None) -> Column:
+    """Aggregate the ``periodo`` of all rows, or those that meet a condition, into bit masks."""
+    position = month_position(months)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position % _MONTHS_PER_MASK)
+    mask = F.floor(position / _MONTHS_PER_MASK)
+    mask = mask if condition is None else F.when(condition, mask)
+    count = math.ceil(len(months) / _MONTHS_PER_MASK)
+    return F.array(*[F.bit_or(F.when(mask == number, bit).otherwise(0)) for number in range(count)])
+
+
+def month_count(masks: Column) -> Column:
+    """The number of months in a ``month_set``."""
+    return F.aggregate(masks, F.lit(0), lambda count, mask: count + F.bit_count(mask))
+
+
+def has_month(masks: Column, position: Column) -> Column:
+    """Whether a ``month_set`` holds the month at this zero-based position."""
+    mask = F.get(masks, F.floor(position / _MONTHS_PER_MASK).cast("int"))
+    return F.getbit(mask, F.pmod(position, F.lit(_MONTHS_PER_MASK))) == 1
 
 
 def month_of(date: Column) -> Column:

@@ -75,11 +75,14 @@ def with_copies(
     ``by`` names register columns to bring along. A row then appears once for each of its site's
     values, so either those values or the rows of a site must be few.
     """
+    return lookup(rows, _site_copies(general_info, balances, by), SITE, "inner")
+
+
+def _site_copies(general_info: DataFrame, balances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     versions = general_info.groupBy(*SITE, *by).agg(F.count("*").alias("versions"))
     filings = prepare_balances(balances).groupBy("numero_ruc").agg(F.count("*").alias("filings"))
     copies = F.col("versions") * F.coalesce("filings", F.lit(1))
-    weights = lookup(versions, filings, "numero_ruc").select(*SITE, *by, copies.alias(COPIES))
-    return lookup(rows, weights, SITE, "inner")
+    return lookup(versions, filings, "numero_ruc").select(*SITE, *by, copies.alias(COPIES))
 
 
 def billed_rows(general_info: DataFrame, billing: DataFrame, balances: DataFrame) -> DataFrame:
@@ -87,6 +90,16 @@ def billed_rows(general_info: DataFrame, billing: DataFrame, balances: DataFrame
     return with_copies(identified_billing(billing), general_info, balances)
 
 
+def rows_per_taxpayer(
+    general_info: DataFrame, billing: DataFrame, balances: DataFrame
+) -> DataFrame:
+    """How many consolidated rows (``filas``) each taxpayer has, without spelling them out."""
+    months = prepare_billing(billing).groupBy(*SITE).count()
+    sites = _site_copies(general_info, balances).join(months, list(SITE), "left")
+    rows = F.col(COPIES) * F.coalesce("count", F.lit(1))
+    return sites.groupBy("numero_ruc").agg(F.sum(rows).alias("filas"))
+
+
 def site_profiles(general_info: DataFrame, billed: DataFrame) -> DataFrame:
     """One description for each site of the ``billed_rows``: the least of its register rows.
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.months import month_bit, within
+from leadsieve.functions.months import has_month, month_count, month_set, within
 from leadsieve.functions.stability import MAX_ARRAY_VALUES, is_exactly_stable, stable_run
 from leadsieve.operators.joins import lookup
 from leadsieve.operators.long_series import stable_runs
@@ -66,20 +66,21 @@ def sweep_tolerances(
 
 def month_gaps(billing: DataFrame, months: Months = BILLING_MONTHS) -> DataFrame:
     """Each run of months without a billing row: a late start, an interruption or a stop."""
-    present = history_rows(billing, months).groupBy(ESTABLISHMENT).agg(
-        F.bit_or(month_bit(months)).alias("present")
-    )
-    absent = F.col("present").bitwiseXOR(2 ** len(months) - 1)
+    rows = history_rows(billing, months)
+    present = rows.groupBy(ESTABLISHMENT).agg(month_set(months).alias("present"))
+
+    def is_absent(position: Column) -> Column:
+        return position.between(0, len(months) - 1) & ~has_month(F.col("present"), position)
 
-    def edges(neighbour_absent: Column) -> Column:
-        marked = absent.bitwiseAND(F.bitwise_not(neighbour_absent))
-        return F.filter(F.lit(list(range(len(months)))), lambda at: F.getbit(marked, at) == 1)
+    def edges(side: int) -> Column:
+        positions = F.sequence(F.lit(0), F.lit(len(months) - 1))
+        return F.filter(positions, lambda at: is_absent(at) & ~is_absent(at + side))
 
-    gaps = F.arrays_zip(edges(F.shiftleft(absent, 1)), edges(F.shiftright(absent, 1)))
+    gaps = F.arrays_zip(edges(-1), edges(1))
     first, last, labels = F.col("first"), F.col("last"), F.lit(months.labels)
     kind = F.when(first == 0, "inicio").when(last == len(months) - 1, "fin").otherwise("intermedio")
     return (
-        present.where(absent != 0)
+        present.where(month_count(F.col("present")) < len(months))
         .select(ESTABLISHMENT, F.inline(gaps).alias("first", "last"))
         .select(
             ESTABLISHMENT,
@@ -96,10 +97,7 @@ def split_by_completeness(billing: DataFrame, months: Months = BILLING_MONTHS) -
 
     The threshold is found on the histogram of the counts, which has at most three rows per month.
     """
-    filled = [
-        F.bit_count(F.bit_or(F.when(F.col(measure) != 0, month_bit(months)).otherwise(0)))
-        for measure in MEASURES
-    ]
+    filled = [month_count(month_set(months, F.col(measure) != 0)) for measure in MEASURES]
     grouped = history_rows(billing, months).groupBy(ESTABLISHMENT)
     cells = materialize(grouped.agg(sum(filled).alias("celdas")))
     threshold = float(settled_threshold(dict(cells.groupBy("celdas").count().collect())))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadsieve.functions.aggregates import ratio, sum_or_zero
 from leadsieve.functions.keys import buyer_id, parse_key
 from leadsieve.functions.months import month_of, within
+from leadsieve.operators.joins import lookup
 from leadsieve.operators.ranking import top_per_group
 from leadsieve.rules import INVOICE_MONTHS, Months
 from leadsieve.schemas import CLEAN_INVOICES, MONEY_SUM
@@ -154,6 +155,28 @@ def customer_profiles(clean: DataFrame) -> DataFrame:
     ).drop("biggest")
 
 
+def sales_by_buyer_condition(clean: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Each seller's monthly invoices, buyers and amount by the buyer's ``condicion``.
+
+    Invoices are summed per buyer first, so the join sees each trading pair once a month.
+    """
+    buyer = F.when(F.col("tipo_id_comprador") == "RUC", parse_key(F.col("id_comprador")))
+    purchases = clean.groupBy(
+        "ruc_vendedor", month_of(F.col("fecha")).alias("periodo"), buyer.alias("numero_ruc")
+    ).agg(F.count("*").alias("facturas"), F.sum("total").alias("monto"))
+    unlisted = F.when(F.isnull("numero_ruc"), "sin_ruc").otherwise("desconocido")
+    condition = F.coalesce("condicion", unlisted).alias("condicion_comprador")
+    return (
+        lookup(purchases, conditions, "numero_ruc")
+        .groupBy("ruc_vendedor", "periodo", condition)
+        .agg(
+            F.sum("facturas").alias("facturas"),
+            F.count("numero_ruc").alias("compradores"),
+            F.sum("monto").cast(MONEY_SUM).alias("monto"),
+        )
+    )
+
+
 def supply_links(clean: DataFrame) -> DataFrame:
     """Each pair of a taxpayer (``source``) and one that has sold to it (``target``)."""
     return (

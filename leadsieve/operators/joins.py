@@ -6,10 +6,9 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from leadsieve.operators.ranking import greatest
 from leadsieve.session import materialize
 
 # One task joins this many rows of a key without falling behind. It doesn't affect any result.
@@ -65,6 +64,13 @@ def _key_bit(rows: DataFrame, table: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(f"hash({', '.join(parts)}) & 1")
 
 
+def beside(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join two aggregates that have one row per ``key``; null keys match each other."""
+    twins = {name: f"_other_{name}" for name in key}
+    matching = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    return rows.join(table.withColumnsRenamed(twins), matching, "left").drop(*twins.values())
+
+
 def among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """The rows whose ``column`` occurs in the one-column frame ``values``."""
     return lookup(rows, values.toDF(column).distinct(), column, "left_semi")
@@ -78,9 +84,10 @@ def not_among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, key: Sequence[str], size: Column, limit: int) -> DataFrame | None:
     """The stored non-null keys whose aggregate ``size`` exceeds the limit; ``None`` without any."""
     sizes = keyed(rows, key).groupBy(*key).agg(size.alias("_size"))
-    if greatest(sizes, "_size") <= limit:
-        return None
-    return materialize(sizes.where(F.col("_size") > limit).select(*key))
+    found = Observation()
+    hot = sizes.where(F.col("_size") > limit).select(*key)
+    stored = materialize(hot.observe(found, F.count("*").alias("keys")))
+    return stored if found.get["keys"] else None
 
 
 def split_off_hot_keys(

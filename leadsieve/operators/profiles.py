@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsieve.functions.months import month_bit
+from leadsieve.functions.keys import parse_key
+from leadsieve.functions.months import month_count, month_set
 from leadsieve.operators.extraction import listed_sales
-from leadsieve.operators.joins import among
+from leadsieve.operators.joins import among, lookup
 from leadsieve.operators.selection import contact_key
 from leadsieve.rules import BILLING_MONTHS, Months
 
 MAX_PHONE = 10**15
 _CHANNELS = (("telefono", "email"), ("telefono_representante", "email_representante"))
 
+PAYROLL_CONTACTS = ("telefono", "telefono_representante", "email_representante")
+
 # Each tax flag as the cadastre names it (S or N), with its name in the register (SI or NO).
 TAX_FLAGS = {
     "agente_retencion": "agente_retencion",
@@ -55,6 +58,41 @@ def contact_sheet(leads: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
+def payroll_contacts(taxpayers: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Add each taxpayer's commonest usable branch phone, and its representative's phone and mail.
+
+    Each of the three is chosen on its own; of equally common values, the least is taken.
+    """
+
+    def phone(column: str) -> Column:
+        return F.when(F.col(column).rlike("[1-9]"), F.col(column))
+
+    person = parse_key(F.col("cedula_afiliado")).alias("person")
+    sources = [
+        ("numero_ruc", F.col("ruc_empleador").alias("numero_ruc"), phone("telefono_sucursal")),
+        ("person", person, phone("telefono_afiliado")),
+        ("person", person, usable_mail(F.col("email_afiliado"))),
+    ]
+    representative = parse_key(F.col("cedula_representante_legal"))
+    enriched = wanted = taxpayers.withColumn("person", representative)
+    for name, (key, owner, value) in zip(PAYROLL_CONTACTS, sources, strict=True):
+        usable = among(payroll.select(owner, value.alias(name)).dropna(), key, wanted.select(key))
+        commonest = F.min(F.struct(-F.col("count"), name))[name].alias(name)
+        chosen = usable.groupBy(key, name).count().groupBy(key).agg(commonest)
+        enriched = lookup(enriched, chosen, key)
+    return enriched.drop("person")
+
+
+def tax_conditions(register: DataFrame, cadastre: DataFrame) -> DataFrame:
+    """The weightiest tax flag (``condicion``) that either register gives each taxpayer."""
+    flags = register.select(
+        "numero_ruc", *[(F.col(own) == "SI").alias(flag) for flag, own in TAX_FLAGS.items()]
+    ).union(cadastre.select("numero_ruc", *[F.col(flag) == "S" for flag in TAX_FLAGS]))
+    by_weight = ("especial", "agente_retencion", "obligado")
+    raised = (F.when(F.bool_or(flag), flag) for flag in by_weight)
+    return flags.groupBy("numero_ruc").agg(F.coalesce(*raised, F.lit("otro")).alias("condicion"))
+
+
 def withholding_status(
     keys: DataFrame,
     register: DataFrame,
@@ -84,7 +122,7 @@ def withholding_status(
         listed_sales(billing, keys, months)
         .groupBy("numero_ruc")
         .agg(
-            F.bit_count(F.bit_or(month_bit(months))).cast("bigint").alias("meses"),
+            month_count(month_set(months)).cast("bigint").alias("meses"),
             F.sum("total_facturas").alias("total_monto"),
         )
     )

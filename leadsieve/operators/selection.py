@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,8 @@ from pyspark.sql import functions as F
 from leadsieve import schemas
 from leadsieve.functions.aggregates import share
 from leadsieve.functions.keys import parse_key
-from leadsieve.rules import (
-    COMPANY,
-    DEFAULT_RULES,
-    NATURAL_PERSON,
-    SMALL_BUSINESS_REGIME,
-    SUSPENDED,
-    Rules,
-)
+from leadsieve.operators.extraction import in_good_standing
+from leadsieve.rules import COMPANY, DEFAULT_RULES, NATURAL_PERSON, SMALL_BUSINESS_REGIME, Rules
 
 SELECTED = "seleccionado"
 
@@ -112,15 +107,34 @@ def contactable(leads: DataFrame, contacts: DataFrame) -> DataFrame:
     return _with_reach(leads, contacts).where("reachable").drop("reachable")
 
 
+def with_tier(leads: DataFrame, register: DataFrame, accepted: Sequence[str]) -> DataFrame:
+    """Add ``categoria``, the tier of a lead's first establishment that has one.
+
+    ``seleccionado`` holds for all companies, and for the natural persons of the accepted tiers.
+    """
+    first = F.min(F.struct("numero_establecimiento", "categoria"))["categoria"].alias("categoria")
+    tiers = register.where(F.col("categoria") != "").groupBy("numero_ruc").agg(first)
+    is_accepted = F.col("categoria").isin(list(accepted)).eqNullSafe(True)
+    is_selected = is_company() | (is_person() & is_accepted)
+    return leads.join(tiers, "numero_ruc", "left").withColumn("seleccionado", is_selected)
+
+
 def representatives_of(leads: DataFrame, segment: DataFrame) -> DataFrame:
     """The number and the representative's id of every lead."""
     return segment.join(leads, "numero_ruc", "left_semi").select(schemas.CONTACT_PREVIEW.names)
 
 
 def verdicts(
-    register: DataFrame, taxpayers: DataFrame, contacts: DataFrame, rules: Rules = DEFAULT_RULES
+    register: DataFrame,
+    taxpayers: DataFrame,
+    contacts: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """For every registered taxpayer, the first filter that drops it (``motivo``), if any."""
+    """For every registered taxpayer, the first filter that drops it (``motivo``), if any.
+
+    Its estimated income comes along, and the columns of ``taxpayers`` that ``also`` names.
+    """
     outside_segment = (
         F.when(is_person(), "persona_no_rimpe")
         .when(is_company(), "ingreso_fuera_de_banda")
@@ -134,12 +148,12 @@ def verdicts(
     )
     judged = _with_reach(taxpayers, contacts).withColumn("commercial", commercial)
     registered = register.groupBy("numero_ruc").agg(
-        F.bool_or(F.col("estado_contribuyente") != SUSPENDED).alias("in_good_standing")
+        F.bool_or(in_good_standing(rules.ignore_case)).alias("in_good_standing")
     )
     unbilled = F.when(F.col("in_good_standing"), "sin_establecimiento_activo")
     verdict = F.coalesce("commercial", unbilled, F.lit("suspendido"))
     return registered.join(judged, "numero_ruc", "left").select(
-        "numero_ruc", verdict.alias("motivo"), "ingreso_estimado"
+        "numero_ruc", verdict.alias("motivo"), "ingreso_estimado", *also
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.functions.aggregates import count_values, repeatable_sum, share, sum_or_zero
-from leadsieve.operators.joins import lookup
+from leadsieve.operators.joins import beside, lookup
 from leadsieve.operators.quantiles import exact_quantiles
 from leadsieve.operators.ranking import top_per_group
 from leadsieve.operators.selection import in_income_band, is_company, is_person, size_segment
@@ -69,7 +69,7 @@ def leads_by_activity(leads: DataFrame) -> DataFrame:
     key = ["es_total", _GROUP]
     medians = exact_quantiles(counted_twice, key, "ticket_promedio_2025", {"ticket_mediana": 0.5})
     return (
-        lookup(leads_by(leads, _GROUP), medians, key, nulls_match=True)
+        beside(leads_by(leads, _GROUP), medians, key)
         .fillna({"ticket_mediana": 0.0})
         .withColumn("destacado", ~is_total & (F.col("rucs") >= PROMINENT_LEADS))
     )
@@ -176,7 +176,7 @@ def ratio_quartiles(ratios: DataFrame) -> DataFrame:
     key = [_GROUP, "precision"]
     quartiles = {"razon_p25": 0.25, "razon_mediana": 0.5, "razon_p75": 0.75}
     sizes = ratios.groupBy(key).agg(F.count("*").alias("rucs"))
-    return lookup(sizes, exact_quantiles(ratios, key, "razon", quartiles), key, nulls_match=True)
+    return beside(sizes, exact_quantiles(ratios, key, "razon", quartiles), key)
 
 
 def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed: int) -> DataFrame:

@@ -53,7 +53,7 @@ def filtered_base(
     kept and dropped are reported.
     """
     funnel, folder = Funnel(spark, data_dir, rules), output_folder(spark, out_dir)
-    return store_filtered(funnel.segment, funnel.scored, folder)
+    return store_filtered(funnel.taxpayers, folder, rules)
 
 
 def presented_base(

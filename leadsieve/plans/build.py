@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadsieve.operators import consolidation, selection
@@ -134,10 +134,8 @@ class BaseBuild:
         return store_processed(fill_incomes(scored, self.rules), self.folder)
 
     def _filter(self) -> DataFrame:
-        processed = self.read(PROCESSED)
-        taxpayers = roll_up(processed, self.funnel.tables.activities, self.rules)
-        segment = selection.commercial_segment(taxpayers, self.rules)
-        return store_filtered(segment, processed, self.folder)
+        taxpayers = roll_up(self.read(PROCESSED), self.funnel.tables.activities, self.rules)
+        return store_filtered(taxpayers, self.folder, self.rules)
 
     def _present(self) -> DataFrame:
         return (self.folder / PRESENTED).store(selection.present(self.read(FILTERED), self.rules))
@@ -159,18 +157,19 @@ class BaseBuild:
 
 def store_processed(establishments: DataFrame, folder: Location) -> DataFrame:
     """Write the processed base and report how many of its incomes come from a median."""
-    stored = (folder / PROCESSED).store(establishments.select(STAGES[PROCESSED].names))
-    filled = stored.where((F.col("precision") == 0) & F.isnotnull("ingreso_estimado"))
-    folder.report(PROCESSED, ingresos_imputados=filled.count())
+    is_filled = (F.col("precision") == 0) & F.isnotnull("ingreso_estimado")
+    rows = establishments.select(STAGES[PROCESSED].names)
+    stored, filled = (folder / PROCESSED).store_counting(rows, is_filled)
+    folder.report(PROCESSED, ingresos_imputados=filled)
     return stored
 
 
-def store_filtered(segment: DataFrame, establishments: DataFrame, folder: Location) -> DataFrame:
-    """Write the commercial segment; report how many of the establishments' taxpayers it keeps."""
-    taxpayers = establishments.select("numero_ruc").distinct()
-    stored, entered = _store_and_count(folder / FILTERED, segment, taxpayers)
-    kept = stored.count()
-    folder.report(FILTERED, rucs_conservados=kept, rucs_descartados=entered - kept)
+def store_filtered(taxpayers: DataFrame, folder: Location, rules: Rules) -> DataFrame:
+    """Write the taxpayers' commercial segment, and report how many it keeps and drops."""
+    entered = Observation()
+    counted = taxpayers.observe(entered, F.count("*").alias("rows"))
+    stored, kept = (folder / FILTERED).store_counting(selection.commercial_segment(counted, rules))
+    folder.report(FILTERED, rucs_conservados=kept, rucs_descartados=entered.get["rows"] - kept)
     return stored
 
 

@@ -12,6 +12,7 @@ from leadsieve.plans import (
     extracts,
     incremental,
     invoices,
+    leads,
     models,
     relations,
     reports,
@@ -46,6 +47,12 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         bases.contact_preview,
         incremental.roll_base_forward,
     ),
+    "Leads": (
+        leads.rimpe_tier_leads,
+        leads.enrich_lead_contacts,
+        leads.export_leads_spreadsheet,
+        leads.case_blind_changes,
+    ),
     "Scores": (
         scores.stable_average,
         scores.establishment_precision,
@@ -98,6 +105,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         invoices.billing_from_invoices,
         invoices.reconcile_invoices_billing,
         invoices.buyer_concentration,
+        invoices.sales_to_withholding_agents,
         invoices.daily_stable_average,
         invoices.approx_distinct_buyers,
         invoices.approx_dominant_parties,

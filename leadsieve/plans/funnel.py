@@ -36,7 +36,7 @@ class Funnel:
     @cached_property
     def general_info(self) -> DataFrame:
         """The register rows of taxpayers that aren't suspended."""
-        return extraction.general_info(self.tables.register)
+        return extraction.general_info(self.tables.register, self.rules.ignore_case)
 
     @cached_property
     def billing(self) -> DataFrame:
@@ -46,7 +46,7 @@ class Funnel:
     @cached_property
     def balances(self) -> DataFrame:
         """The revenue rows of the financial statements."""
-        return extraction.revenue_accounts(self.tables.balances)
+        return extraction.revenue_accounts(self.tables.balances, self.rules.ignore_case)
 
     @cached_property
     def representatives(self) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import replace
@@ -13,87 +12,102 @@ from pyspark.sql import functions as F
 from leadsieve import schemas
 from leadsieve.functions.months import MONTH_IN_NAME, output_label
 from leadsieve.operators.changes import BILLING_KEY, apply_changes, changes_between, latest_billing
+from leadsieve.operators.joins import among, lookup
+from leadsieve.operators.ranking import totals_before
 from leadsieve.plans.funnel import Funnel
-from leadsieve.plans.job_description import DEFAULT_PREFIX, output_suffix
+from leadsieve.plans.job_description import DEFAULT_PREFIX
 from leadsieve.rules import DEFAULT_RULES, Rules
-from leadsieve.session import concurrently, output_folder
+from leadsieve.session import concurrently, materialize, output_folder
 from leadsieve.sources.location import OUTPUT_LABEL, Location
+from leadsieve.sources.pieces import PIECE, ROWS_PER_FILE, PiecewiseBackup
 from leadsieve.sources.revisions import PartitionedTable, RevisedTable
 
-# Source tables become folders. Beyond this many, their column can't be holding table names.
-MAX_SOURCE_TABLES = 100_000
 # However many outputs there are, a backup reads its source at most this often.
 MAX_BACKUP_PASSES = 16
 
-_FINISHED = "_TERMINADA"
+_SOURCE = "tabla_origen"
+# An output, with a digest of the names of the source tables that it holds.
+_OUTPUT = schemas.schema_of(salida=schemas.TEXT, firma=schemas.LONG)
 
 
 class InvoiceBackup:
     """A copy of all invoice tables, in outputs named after the month in each table's name.
 
-    An output counts as finished once it carries a marker, which is set only after its data is
-    committed. A later run copies just the outputs without one, replacing whatever they hold.
-    To take a fresh backup rather than finish one, use a new folder.
+    An output counts as finished once a ledger lists it, which happens only after its data is
+    committed. A later run copies just the other outputs, replacing whatever they hold. To take a
+    fresh backup rather than finish one, use a new folder.
     """
 
     def __init__(self, folder: Location, prefix: str = DEFAULT_PREFIX) -> None:
         self.folder = folder
         self.prefix = prefix
+        self._ledger = RevisedTable(folder / "_avance" / "terminadas", _OUTPUT)
 
     def run(
         self, invoices: DataFrame, max_outputs: int | None = None, outputs_per_pass: int = 12
-    ) -> list[str]:
+    ) -> DataFrame:
         """Copy the unfinished outputs and return the names of those that are still unfinished.
 
         ``max_outputs`` ends the run early, to fit a maintenance window. Each pass over the source
         writes several outputs; a stop loses at most the work of one pass.
         """
-        sources = self._sources_by_output(invoices)
-        pending = [name for name in sources if not self._holds(name, sources[name])]
-        due = pending[:max_outputs]
-        outputs_per_pass = max(outputs_per_pass, math.ceil(len(due) / MAX_BACKUP_PASSES))
-        for start in range(0, len(due), outputs_per_pass):
-            outputs = due[start : start + outputs_per_pass]
-            self._copy(invoices, {table: name for name in outputs for table in sources[name]})
-            for name in outputs:
-                self._marker(name).write_text(json.dumps(sources[name]))
-        return pending[len(due) :]
+        outputs = self._outputs_of(invoices)
+        # Outputs named by position shift when a table is added, so the ledger says what they hold.
+        wanted = outputs.groupBy(OUTPUT_LABEL).agg(F.bit_xor(F.xxhash64(_SOURCE)).alias("firma"))
+        pending = _numbered(wanted.join(self._ledger.read(), _OUTPUT.names, "anti"), OUTPUT_LABEL)
+        due = pending.count() if max_outputs is None else min(max_outputs, pending.count())
+        outputs_per_pass = max(outputs_per_pass, math.ceil(due / MAX_BACKUP_PASSES))
+        for start in range(0, due, outputs_per_pass):
+            last = min(start + outputs_per_pass, due) - 1
+            taken = pending.where(F.col("place").between(start, last))
+            self._copy(invoices, materialize(lookup(outputs, taken, OUTPUT_LABEL, "left_semi")))
+            others = self._ledger.read().join(taken, OUTPUT_LABEL, "anti")
+            self._ledger.add(others.unionByName(taken.drop("place")))
+        return pending.where(F.col("place") >= due).select(OUTPUT_LABEL)
 
     def contents(self) -> DataFrame:
         """Rows and amount of each source table in the finished outputs."""
-        finished = [name for name in self.folder.labels() if self._marker(name).exists()]
         schema = schemas.schema_of(**schemas.columns_of(schemas.INVOICES), salida=schemas.TEXT)
-        stored = self.folder.read_parts(map(self.folder.output, finished), schema)
-        return stored.groupBy("tabla_origen", OUTPUT_LABEL).agg(
-            F.count("*").alias("filas"), F.sum("total").cast(schemas.MONEY_SUM).alias("total")
-        )
-
-    def _sources_by_output(self, invoices: DataFrame) -> dict[str, list[str]]:
-        """Only the catalogue of table names leaves the cluster: one name per folder to make."""
-        names = invoices.select("tabla_origen").distinct().take(MAX_SOURCE_TABLES + 1)
-        if len(names) > MAX_SOURCE_TABLES:
-            raise ValueError(f"tabla_origen names more than {MAX_SOURCE_TABLES} tables")
-        tables = sorted(name for (name,) in names)
-        sources: dict[str, list[str]] = {}
-        for position, table in enumerate(tables):
-            name = f"{self.prefix}_{output_suffix(table, MONTH_IN_NAME, position)}"
-            sources.setdefault(name, []).append(table)
-        return sources
-
-    def _copy(self, invoices: DataFrame, outputs: dict[str, str]) -> None:
-        table = F.col("tabla_origen")
-        output = F.map_from_arrays(F.lit(list(outputs)), F.lit(list(outputs.values())))[table]
-        rows = invoices.where(table.isin(list(outputs))).withColumn(OUTPUT_LABEL, output)
+        stored = self.folder.read_parts(filter(Location.exists, [self.folder]), schema)
+        finished = among(stored, OUTPUT_LABEL, self._ledger.read().select(OUTPUT_LABEL))
+        return finished.groupBy(_SOURCE, OUTPUT_LABEL).agg(*_rows_and_amount())
+
+    def _outputs_of(self, invoices: DataFrame) -> DataFrame:
+        """The output of each source table: the month in its name, or else its position."""
+        month = F.nullif(F.regexp_extract(_SOURCE, MONTH_IN_NAME, 0), F.lit(""))
+        name = F.concat(F.lit(f"{self.prefix}_"), F.coalesce(month, F.col("place").cast("string")))
+        tables = _numbered(materialize(invoices.select(_SOURCE).distinct()), _SOURCE)
+        return tables.select(_SOURCE, name.alias(OUTPUT_LABEL))
+
+    def _copy(self, invoices: DataFrame, outputs: DataFrame) -> None:
+        # The range of names lets the scan skip the files of other tables.
+        in_range = F.col(_SOURCE).between(*outputs.agg(F.min(_SOURCE), F.max(_SOURCE)).first())
+        rows = lookup(invoices.where(in_range), outputs, _SOURCE, "inner")
         writer = rows.write.partitionBy(OUTPUT_LABEL).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite")
 
-    def _holds(self, name: str, tables: list[str]) -> bool:
-        """Outputs named by position shift when a table is added, so markers list their tables."""
-        marker = self._marker(name)
-        return marker.exists() and marker.read_text() == json.dumps(tables)
 
-    def _marker(self, name: str) -> Location:
-        return self.folder.output(name) / _FINISHED
+def _numbered(rows: DataFrame, order: str) -> DataFrame:
+    """The stored rows with their zero-based ``place`` by a unique column."""
+    ranked = totals_before(rows.withColumn("all", F.lit(0)), "all", order, place=F.lit(1))
+    return materialize(ranked.drop("all"))
+
+
+def _rows_and_amount() -> list[Column]:
+    return [F.count("*").alias("filas"), F.sum("total").cast(schemas.MONEY_SUM).alias("total")]
+
+
+def compact_pieces(
+    backup: PiecewiseBackup, pieces: DataFrame, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Merge the pieces of an invoice backup; give each output's pieces, rows, amount and files."""
+    before = pieces.groupBy(_SOURCE).agg(F.count_distinct(PIECE).alias("piezas"))
+    backup.merge(pieces, rows_per_file)
+    merged = backup.read().withColumn("file", F.input_file_name())
+    after = merged.groupBy(_SOURCE).agg(
+        *_rows_and_amount(), F.count_distinct("file").alias("archivos")
+    )
+    return materialize(before.join(after, _SOURCE))
 
 
 class BillingStore:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from leadsieve import schemas
 from leadsieve.functions.months import month_of, output_label
-from leadsieve.operators import invoices, sketches
+from leadsieve.operators import invoices, profiles, sketches
 from leadsieve.operators.histories import typical_daily_takings
 from leadsieve.rules import INVOICE_MONTHS, Months
 from leadsieve.session import concurrently, output_folder
-from leadsieve.sources.location import Location
+from leadsieve.sources.location import Location, gathered_by
 from leadsieve.sources.tables import Tables
 
 CLEAN = "facturas_limpias"
@@ -41,14 +41,15 @@ def clean_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     received, folder = Tables(spark, data_dir).invoices, output_folder(spark, out_dir)
     month = output_label(month_of(F.col("fecha")))
-    clean, quarantine = concurrently(
+    latest = gathered_by(invoices.latest_versions(received), month)
+    (clean, kept), (_, quarantined), rows = concurrently(
         spark,
         [
-            partial((folder / CLEAN).store, invoices.latest_versions(received), month),
-            partial((folder / QUARANTINE).store, invoices.invalid_rows(received)),
+            partial((folder / CLEAN).store_counting, latest, label=month),
+            partial((folder / QUARANTINE).store_counting, invoices.invalid_rows(received)),
+            received.count,
         ],
     )
-    rows, kept, quarantined = concurrently(spark, [received.count, clean.count, quarantine.count])
     folder.report(
         CLEAN,
         recibidas=rows,
@@ -77,7 +78,8 @@ def billing_from_invoices(
     """
     summary = invoices.monthly_summary(read_clean(Tables(spark, data_dir), clean_dir))
     target = output_folder(spark, out_dir) / "facturacion_reconstruida"
-    return target.store(summary, output_label(F.col("periodo")))
+    month = output_label(F.col("periodo"))
+    return target.store(gathered_by(summary, month), month)
 
 
 def reconcile_invoices_billing(
@@ -107,6 +109,19 @@ def buyer_concentration(
     return invoices.customer_profiles(clean)
 
 
+def sales_to_withholding_agents(
+    spark: SparkSession, data_dir: str, clean_dir: str | None = None
+) -> DataFrame:
+    """Split each seller's monthly sales by the buyer's tax status, to size what can be withheld.
+
+    A buyer counts as special taxpayer, withholding agent or keeper of books, in that order, if
+    either register says so. Sales without a taxpayer number, or to an unknown one, stand apart.
+    """
+    tables = Tables(spark, data_dir)
+    conditions = profiles.tax_conditions(tables.register, tables.cadastre)
+    return invoices.sales_by_buyer_condition(read_clean(tables, clean_dir, True), conditions)
+
+
 def daily_stable_average(
     spark: SparkSession, data_dir: str, percent: int = 20, clean_dir: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from leadsieve.plans.funnel import open_funnel
 from leadsieve.plans.stages import CONTACTABLE, read_base
 from leadsieve.rules import DEFAULT_RULES, Rules
 from leadsieve.session import concurrently, materialize, output_folder, small_table
-from leadsieve.sources.delimited import write_delimited
+from leadsieve.sources.delimited import write_spreadsheet
 from leadsieve.sources.location import Location
 from leadsieve.sources.tables import Tables
 
@@ -40,13 +40,18 @@ def write_report(leads: DataFrame, report: Location) -> DataFrame:
         BY_TAXPAYER_TYPE: summaries.for_readers(summaries.leads_by(leads, "tipo_contribuyente")),
         BY_ACTIVITY: summaries.for_readers(summaries.leads_by_activity(leads)),
         "glosario": glossary(report.spark),
-        "base": summaries.without_exponents(leads),
     }
-    writes = [partial(write_delimited, rows, report / name) for name, rows in sheets.items()]
-    concurrently(report.spark, writes)
+    writes = [partial(write_spreadsheet, rows, report / name) for name, rows in sheets.items()]
+    concurrently(report.spark, [*writes, partial(write_lead_sheet, leads, report / "base")])
     return figures
 
 
+def write_lead_sheet(leads: DataFrame, target: Location) -> None:
+    """Write a lead base for spreadsheets, with taxpayer numbers in full and money in cents."""
+    money = [name for name, kind in leads.dtypes if kind == "double"]
+    write_spreadsheet(leads, target, identifiers=["numero_ruc"], money=money)
+
+
 def commercial_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -63,7 +68,7 @@ def commercial_report(
 def _deliver(summary: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     summary = materialize(summary)
     target = output_folder(summary.sparkSession, out_dir) / REPORT / name
-    write_delimited(summaries.for_readers(summary), target)
+    write_spreadsheet(summaries.for_readers(summary), target)
     return summary
 
 

@@ -35,6 +35,33 @@ def write_delimited(
     writer.options(quoteAll=True, maxRecordsPerFile=SPREADSHEET_ROWS).csv(target.path)
 
 
+def write_spreadsheet(
+    frame: DataFrame, target: Location, identifiers: Sequence[str] = (), money: Sequence[str] = ()
+) -> None:
+    """Replace ``target`` with CSV files that a spreadsheet opens correctly on a double click.
+
+    Each starts with a byte-order mark, without which accents are garbled. ``identifiers`` are long
+    numbers, written as ``="123"`` so that they get no exponent; ``money`` is written in cents.
+    """
+
+    def formatted(pattern: str, names: Sequence[str]) -> dict[str, Column]:
+        return {name: F.when(F.isnotnull(name), F.format_string(pattern, name)) for name in names}
+
+    cells = frame.withColumns(formatted('="%s"', identifiers) | formatted("%.2f", money))
+    # The mark leads the first column's name, which therefore must not be put in quotes.
+    first, *others = cells.columns
+    writer = target.replacing_writer(cells.toDF(f"\N{BYTE ORDER MARK}{first}", *others))
+    writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=SPREADSHEET_ROWS).csv(target.path)
+
+
+def read_spreadsheet(
+    source: Location, columns: Sequence[str], identifiers: Sequence[str] = ()
+) -> DataFrame:
+    """The cells that ``write_spreadsheet`` wrote, as a spreadsheet shows them."""
+    bare = {name: F.regexp_extract(name, '="(.*)"', 1) for name in identifiers}
+    return read_delimited(source, columns).withColumns(bare)
+
+
 def read_header(source: Location, separator: str = ",") -> list[str]:
     """The column names of a text file, or of the first one in a folder."""
     if not source.exists():
@@ -42,10 +69,13 @@ def read_header(source: Location, separator: str = ",") -> list[str]:
     return source.spark.read.options(**_READING, sep=separator).csv(source.path).columns
 
 
-def read_delimited(source: Location, columns: Sequence[str], separator: str = ",") -> DataFrame:
+def read_delimited(
+    source: Location, columns: Sequence[str], separator: str = ",", quoted_breaks: bool = True
+) -> DataFrame:
     """The named columns of a text file or a folder of them, as text; empty fields are null.
 
-    All files must have the same header, and it must name every wanted column.
+    All files must have the same header, and it must name every wanted column. If fields may hold
+    ``quoted_breaks`` of lines, each file is read by one task; otherwise large files are split.
     """
     header = read_header(source, separator)
     if missing := [name for name in columns if name not in header]:
@@ -53,6 +83,7 @@ def read_delimited(source: Location, columns: Sequence[str], separator: str = ",
     rows = (
         source.spark.read.schema(schema_of(**dict.fromkeys(header, TEXT)))
         .options(**_READING, sep=separator, enforceSchema=False, mode="FAILFAST")
+        .option("multiLine", quoted_breaks)
         .csv(source.path)
     )
     return rows.select([F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in columns])

@@ -24,9 +24,15 @@ class MissingKeys(ValueError):
     """An extract that filters by a key list was given none."""
 
 
-def read_key_file(source: Location, column: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The key column of pipe-separated text as ``valor``, beside the columns to ``keep``."""
-    return read_delimited(source, [*keep, column], SEPARATOR).toDF(*keep, "valor")
+def read_key_file(
+    source: Location, column: str, keep: Sequence[str] = (), quoted_breaks: bool = False
+) -> DataFrame:
+    """The key column of pipe-separated text as ``valor``, beside the columns to ``keep``.
+
+    Those name the list that a key belongs to, so an empty field there is the empty name.
+    """
+    rows = read_delimited(source, [*keep, column], SEPARATOR, quoted_breaks).toDF(*keep, "valor")
+    return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in keep})
 
 
 def write_key_file(rows: DataFrame, column: str, target: Location) -> None:
@@ -59,14 +65,16 @@ def load_keys(
     source: str | Sequence[str | int],
     column: str = "valor",
     by: Sequence[str] = (),
+    quoted_breaks: bool = False,
 ) -> DataFrame:
     """``count_keys`` of a pipe-separated file or folder, or of an inline list.
 
     ``by`` names further columns of the file that tell several lists apart. Values that are no
-    keys are left out and reported with a warning; a missing file is an error.
+    keys are left out and reported with a warning; a missing file is an error. A file has one entry
+    per line and is read in parallel, unless its fields may hold ``quoted_breaks``.
     """
     if isinstance(source, str):
-        values = read_key_file(Location(spark, source), column, by)
+        values = read_key_file(Location(spark, source), column, by, quoted_breaks)
     else:
         values = spark.createDataFrame([(str(value),) for value in source], "valor string")
     rejected, example = rejected_values(values).agg(F.count("*"), F.max("valor")).first()

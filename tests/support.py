@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -37,6 +38,8 @@ RAW_TABLES = {
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -160,3 +163,18 @@ def write_unfinished(rows: DataFrame, target: Location) -> None:
     """Leave data without the marker of a finished write, as a stopped job does."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(target.path, mode="overwrite")
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The Spark jobs that an action runs, eager steps included, and the shuffles among them."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return len(jobs), sum(store.lastStageAttempt(stage).shuffleWriteBytes() > 0 for stage in stages)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadsieve import IncomeBand, Months, Rules, schemas
 from leadsieve.operators import audits, selection
 from leadsieve.plans import stages
-from leadsieve.plans.audits import check_stored_bases
+from leadsieve.plans.audits import check_stored_bases, quality_checks
 from leadsieve.plans.bases import presented_key_list
 from leadsieve.plans.build import BaseBuild
 from leadsieve.plans.funnel import Funnel
@@ -189,6 +189,12 @@ def test_the_stored_leads_carry_their_glossary(finished):
     assert comments == [meaning for _, _, meaning in schemas.LEAD_GLOSSARY]
 
 
+def test_quality_checks_leave_a_build_with_other_rules_untouched(spark, case_dir, finished):
+    before = data_files(finished.folder), stages.Stamp.read(finished.folder)
+    assert quality_checks(spark, case_dir, finished.folder.path).count() == 11
+    assert (data_files(finished.folder), stages.Stamp.read(finished.folder)) == before
+
+
 def test_every_integrity_check_can_fail(spark):
     broken = {"id_establecimiento": 1, "precision": 4, "ingreso_estimado": -1, "num_periodos": 15}
     processed = frame(spark, schemas.PROCESSED_BASE, [broken, broken])
@@ -227,7 +233,7 @@ def test_the_report_reads_as_plain_csv(spark, folder):
     def sheet(name):
         rows = []
         for file in sorted(Path((folder / name).path).glob("*.csv")):
-            with file.open(encoding="utf-8", newline="") as lines:
+            with file.open(encoding="utf-8-sig", newline="") as lines:
                 rows += csv.DictReader(lines)
         return rows
 

@@ -33,7 +33,8 @@ def test_representative_id_is_padded_but_never_cut(spark):
 def test_months_run_across_years():
     assert Months("2025/12", "2026/01").shifted(-1).labels == ["2025/11", "2025/12"]
     assert len(Rules().months) == 14
-    for first, last in [("2025/1", "2025/02"), ("2025/02", "2025/01"), ("2000/01", "2025/01")]:
+    assert len(Months("2000/01", "2025/01")) == 301
+    for first, last in [("2025/1", "2025/02"), ("2025/02", "2025/01")]:
         with pytest.raises(ValueError):
             Months(first, last)
 

@@ -1,13 +1,22 @@
 """Stored tables end up the same wherever their updates were split or stopped."""
 
+import math
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from leadsieve import schemas
 from leadsieve.operators.changes import apply_changes
 from leadsieve.plans.definitions import load_definitions
 from leadsieve.plans.funnel import Funnel
-from leadsieve.plans.incremental import BillingStore, InvoiceBackup, roll_base_forward
+from leadsieve.plans.incremental import (
+    BillingStore,
+    InvoiceBackup,
+    compact_pieces,
+    roll_base_forward,
+)
 from leadsieve.plans.invoices import clean_invoices
+from leadsieve.sources.pieces import PiecewiseBackup
 from leadsieve.sources.revisions import RevisedTable
 from leadsieve.sources.tables import Tables
 from tests.support import (
@@ -34,12 +43,12 @@ def test_every_invoice_row_is_kept_superseded_or_quarantined(spark, folder, odd_
 
 def test_a_stopped_backup_is_finished_without_loss_or_doubling(spark, folder, odd_dir):
     invoices = Tables(spark, odd_dir).invoices
-    unfinished = InvoiceBackup(folder).run(invoices, max_outputs=2)
+    unfinished = rows_of(InvoiceBackup(folder).run(invoices, max_outputs=2))
     finished_files = data_files(folder)
-    write_unfinished(invoices.limit(7), folder.output(unfinished[0]))
+    write_unfinished(invoices.limit(7), folder.output(unfinished[0][0]))
     assert len(rows_of(InvoiceBackup(folder).contents())) == 2
 
-    assert InvoiceBackup(folder).run(invoices, outputs_per_pass=3) == []
+    assert InvoiceBackup(folder).run(invoices, outputs_per_pass=3).isEmpty()
     assert finished_files < data_files(folder)
     assert_same_rows(spark.read.parquet(folder.path).drop("salida"), invoices)
     assert rows_of(InvoiceBackup(folder).contents(), "tabla_origen", "salida") == [
@@ -53,6 +62,32 @@ def test_a_stopped_backup_is_finished_without_loss_or_doubling(spark, folder, od
     ]
 
 
+def test_a_backup_takes_any_number_of_source_tables(spark, folder, odd_dir):
+    name = F.concat(F.lit("caja_2025_01_"), F.col("till"))
+    invoices = Tables(spark, odd_dir).invoices.limit(1)
+    tills = invoices.withColumn("till", F.explode(F.sequence(F.lit(0), F.lit(100_000))))
+    assert InvoiceBackup(folder).run(tills.withColumn("tabla_origen", name).drop("till")).isEmpty()
+    assert InvoiceBackup(folder).contents().count() == 100_001
+
+
+def test_pieces_merge_into_bounded_files_and_go_only_afterwards(spark, folder, odd_dir):
+    invoices = Tables(spark, odd_dir).invoices
+    backup = PiecewiseBackup(folder, "facturas", invoices.schema, "tabla_origen")
+    with backup.pieces(invoices, F.pmod(F.hash("total"), F.lit(3))) as pieces:
+        merged = compact_pieces(backup, pieces, rows_per_file=40)
+        assert folder.names("_piezas*")
+    assert folder.names() == ["facturas"]
+    assert_same_rows(backup.read(), invoices)
+    for rows, files in rows_of(merged, "filas", "archivos"):
+        assert math.ceil(rows / 40) <= files <= (1 if rows <= 40 else 2 * math.ceil(rows / 40))
+    sizes = sorted(pq.read_metadata(file).num_rows for file in data_files(backup.target))
+    assert 0 < sizes[0] <= sizes[-1] <= 40
+
+    backup.merge(backup.read(), rows_per_file=40)
+    assert sorted(pq.read_metadata(file).num_rows for file in data_files(backup.target)) == sizes
+    assert_same_rows(backup.read(), invoices)
+
+
 def test_billing_loads_merge_in_any_order_and_any_number_of_times(spark, folder, odd_dir):
     billing = Tables(spark, odd_dir).billing
     march = billing.where(F.col("periodo") == "2025/03")

@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from leadsieve.operators import extraction, invoices
+from leadsieve.operators import extraction, invoices, sketches
 from leadsieve.operators.joins import left_join_many, lookup
 from leadsieve.operators.similarity import match_names, word_set
 from leadsieve.plans import reports, scores
 from leadsieve.plans.funnel import Funnel
+from leadsieve.plans.invoices import CLEAN, clean_invoices
+from leadsieve.sources.location import gathered_by
 from leadsieve.sources.tables import Tables
-from tests.support import settings
+from tests.support import data_files, sample_dir, settings, work_of
 
 # No broadcasts, and thresholds so low that a few megabytes count as a hot partition.
 AS_IF_LARGE = {
@@ -79,9 +81,31 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     assert "In(periodo" in gaps and "struct<id_establecimiento:bigint,periodo:string>" in gaps
 
 
-def test_scoring_takes_one_shuffle_and_no_python(spark, odd_dir):
-    result = scores.establishment_income(spark, odd_dir)
-    assert shuffles(result) == 1 and "Python" not in plan_of(result)
+def test_scoring_shuffles_once_to_count_histories_and_once_to_gather_them(spark, odd_dir):
+    _, shuffled = work_of(spark, lambda: scores.establishment_income(spark, odd_dir).collect())
+    assert shuffled == 2
+    assert "Python" not in plan_of(scores.establishment_income(spark, odd_dir))
+
+
+def test_labelled_files_follow_the_data_and_a_hot_label_is_split(spark, folder, hot_rows):
+    label = F.when(F.col("k") == 0, "hot").when(F.col("k") < 13, F.col("k").cast("string"))
+    rows = hot_rows.where(label.isNotNull()).repartition(32)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
+        assert folder.store(gathered_by(rows, label), label).count() == rows.count()
+    assert len(data_files(folder.output("hot"))) > 1
+    assert len(data_files(folder)) < 2 * len(folder.labels())
+
+
+def test_clean_invoices_leave_one_file_a_month_however_many_tasks_run(spark, folder):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", **uncoalesced}):
+        clean_invoices(spark, sample_dir("sf0.001"), folder.path)
+    assert len(data_files(folder / CLEAN)) == len((folder / CLEAN).labels())
+
+
+def test_sketches_of_a_whole_table_are_merged_in_two_levels(hot_rows):
+    for result in (sketches.frequent_values(hot_rows, ["k"]), sketches.profile_columns(hot_rows)):
+        assert shuffles(result) == 2 and "hashpartitioning(_group" in plan_of(result)
 
 
 def test_invoice_versions_are_thinned_before_their_only_shuffle(spark, odd_dir):

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from leadsieve import schemas
 from leadsieve.schemas import SchemaMismatch
 from leadsieve.session import INITIAL_PARTITIONS_SETTING, fit_shuffles, materialize, shared_dir
-from leadsieve.sources.delimited import read_delimited, write_delimited
+from leadsieve.sources.delimited import (
+    read_delimited,
+    read_spreadsheet,
+    write_delimited,
+    write_spreadsheet,
+)
 from leadsieve.sources.dimensions import (
     OverlappingGroups,
     read_activity_dimension,
@@ -43,6 +48,20 @@ def test_delimited_text_survives_a_round_trip(spark, folder, separator):
     assert_same_rows(read_delimited(folder, ["a", "b"], separator), table)
 
 
+def test_a_spreadsheet_export_keeps_awkward_text_and_has_a_header_without_rows(spark, folder):
+    table = frame(spark, "a string, b string", zip(AWKWARD_TEXTS, reversed(AWKWARD_TEXTS)))
+    write_spreadsheet(table.repartition(3), folder)
+    assert_same_rows(read_spreadsheet(folder, ["a", "b"]), table)
+    write_spreadsheet(table.limit(0), folder)
+    assert [file.read_bytes() for file in Path(folder.path).glob("*.csv")] == [b"\xef\xbb\xbfa,b\n"]
+
+
+def test_a_list_with_an_empty_name_keeps_that_name(spark, folder):
+    (folder / "claves.psv").write_text('lista|valor\n""|7\n|07\nventas|7')
+    keys = load_keys(spark, (folder / "claves.psv").path, by=["lista"])
+    assert rows_of(keys) == [("", 7, 2), ("ventas", 7, 1)]
+
+
 def test_activity_dimension_marks_rows_with_empty_fields(spark, folder):
     rows = [("PAN", "TIENDAS", ""), ("QUESO", "", None), ("", "TIENDAS", "x"), ("", "", "")]
     write_delimited(frame(spark, schemas.ACTIVITIES, rows), folder)
@@ -176,6 +195,16 @@ def test_keyed_table_leaves_old_rows_alone_when_it_merges_new_ones(spark, folder
     assert rows_of(table.history(before=6, since=4), "k") == [(4,), (5,), (99,)]
 
 
+def test_keyed_table_expires_only_the_superseded_folders_of_its_own_run(spark, folder):
+    for batches in (range(2), range(2, 6)):
+        table = KeyedTable(folder, PAIRS, ["k"], merge_every=2, expire=True)
+        for batch in batches:
+            table.upsert(frame(spark, PAIRS, [(batch % 3, str(batch))]), batch)
+    assert rows_of(table.read()) == [(0, "3"), (1, "4"), (2, "5")]
+    left = [Path(place.path).name for place in table.superseded()]
+    assert left == ["revision=0", "revision=1", "lotes_0_1"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = shared_dir(spark).path.removeprefix("file:")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
