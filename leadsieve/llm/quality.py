@@ -1,8 +1,8 @@
 """Score text quality by the votes of the nearest labelled texts in a latent semantic space.
 
 A text's terms are its hashed byte pairs, the shapes of its words, and marks for its length and for
-words that it repeats. A truncated SVD of the labelled texts' terms gives the latent space. Their
-vectors are broadcast, and every document is compared with every one of them, block by block.
+words that it repeats. A truncated SVD of the labelled texts' centred terms gives the latent space.
+Their vectors are broadcast, and every document is compared with every one of them, block by block.
 
 Odd input: null counts as empty, and an empty text is scored like any other. A score depends on the
 text alone. Null labels are ignored, and several labels of one document are averaged. All examples
@@ -27,9 +27,11 @@ from leadsieve.llm.shared import Shared
 
 MAX_EXAMPLES = 8192
 ACCEPT_FROM = 0.3
+# A vote weighs its cosine to this power, so a few close examples outvote many distant ones.
+VOTE_POWER = 8
 
-_PAIR_TERMS, _SHAPE_TERMS, _LENGTH_TERMS = 896, 96, 32
-_TERMS = _PAIR_TERMS + _SHAPE_TERMS + _LENGTH_TERMS
+_PAIR_TERMS, _SHAPE_TERMS, _RECURRENCE_TERMS, _LENGTH_TERMS = 896, 96, 3, 10
+_TERMS = _PAIR_TERMS + _SHAPE_TERMS + _RECURRENCE_TERMS + _LENGTH_TERMS
 _PRODUCTS_AT_ONCE = 2**19
 _TIE = 1e-9
 
@@ -39,32 +41,35 @@ class Neighbours:
     """A fitted model: the latent space, and the examples' unit ``vectors`` and ``labels`` in it."""
 
     basis: np.ndarray
+    origin: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
     count: int
 
     @classmethod
     def fit(cls, terms: np.ndarray, labels: np.ndarray, dimensions: int, count: int) -> Neighbours:
-        """The leading right singular vectors of ``terms`` span the space."""
-        _, directions = np.linalg.eigh((terms.T @ terms).astype(np.float64))
+        """The leading right singular vectors of the centred ``terms`` span the space."""
+        mean = terms.sum(axis=0, dtype=np.float64) / max(len(terms), 1)
+        centred = terms - mean.astype(terms.dtype)
+        _, directions = np.linalg.eigh((centred.T @ centred).astype(np.float64))
         basis = np.ascontiguousarray(directions[:, -dimensions:])
-        return cls(basis, _unit(terms @ basis), labels, count)
+        return cls(basis, mean @ basis, _unit(terms @ basis - mean @ basis), labels, count)
 
     def vote(self, terms: np.ndarray) -> np.ndarray:
         """The mean label of each row's nearest examples, weighted by their cosine similarity."""
         scores = np.full(len(terms), self.labels.mean() if len(self.labels) else 0.5)
         if not len(self.labels):
             return scores
-        latent, last = _unit(terms @ self.basis), -min(self.count, len(self.labels))
+        latent, last = _unit(terms @ self.basis - self.origin), -min(self.count, len(self.labels))
         for rows in batches.cuts(np.full(len(terms), len(self.labels)), _PRODUCTS_AT_ONCE):
             cosines = latent[rows] @ self.vectors.T
             least = np.maximum(np.partition(cosines, last)[:, last] - _TIE, _TIE)
             row, example = np.divmod(np.flatnonzero(cosines >= least[:, None]), len(self.labels))
-            weights = cosines[row, example]
+            weights = cosines[row, example] ** VOTE_POWER
             total = np.bincount(row, weights, len(cosines))
             votes = np.bincount(row, weights * self.labels[example], len(cosines))
             np.divide(votes, total, out=scores[rows], where=total > 0)
-        return scores
+        return np.minimum(scores, 1)
 
 
 class QualityClassifier:
@@ -120,12 +125,13 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     shapes = np.minimum(pc.binary_length(words).to_numpy(), _SHAPE_TERMS // 3 - 1) * 3 + recurrence
 
     # Each text has two neighbouring length marks, so that similar lengths always share one.
-    magnitude = np.minimum(np.frexp(counts)[1], 8)
+    magnitude = np.minimum(np.frexp(counts)[1], _LENGTH_TERMS - 2)
     lengths = np.column_stack([magnitude, magnitude + 1]).ravel()
     return np.hstack(
         [
             _root_shares(pairs, sizes, _PAIR_TERMS),
             _root_shares(shapes, counts, _SHAPE_TERMS),
+            _root_shares(recurrence, counts, _RECURRENCE_TERMS),
             _root_shares(lengths, np.full(len(texts), 2), _LENGTH_TERMS) / 2,
         ]
     )

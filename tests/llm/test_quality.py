@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from leadsieve.llm import jobs
-from leadsieve.llm.quality import Neighbours, QualityClassifier, term_weights
+from leadsieve.llm.quality import VOTE_POWER, Neighbours, QualityClassifier, term_weights
 from tests.llm.support import (
     CLASHING,
     ODD_TEXTS,
@@ -30,12 +30,14 @@ def test_blocked_votes_equal_one_by_one():
     draw = np.random.default_rng(0)
     terms, labels, queries = draw.random((4000, 30)), draw.random(4000), draw.random((300, 30))
     model = Neighbours.fit(terms, labels, dimensions=8, count=5)
-    basis = np.linalg.svd(terms, full_matrices=False).Vh[:8].T
-    latent = terms @ basis
-    for query, score in zip(queries @ basis, model.vote(queries)):
+    mean = terms.mean(axis=0)
+    basis = np.linalg.svd(terms - mean, full_matrices=False).Vh[:8].T
+    latent = (terms - mean) @ basis
+    for query, score in zip((queries - mean) @ basis, model.vote(queries)):
         cosines = latent @ query / np.linalg.norm(latent, axis=1) / np.linalg.norm(query)
         nearest = np.argsort(cosines)[-5:]
-        assert score == pytest.approx(np.average(labels[nearest], weights=cosines[nearest]))
+        weights = cosines[nearest] ** VOTE_POWER
+        assert score == pytest.approx(np.average(labels[nearest], weights=weights))
 
 
 def test_terms_do_not_depend_on_neighbouring_rows():
@@ -48,7 +50,7 @@ def test_held_out_accuracy_on_the_sample(spark):
     labels = dict(sample_rows("labels", "doc_id", "quality", scale="sf0.1"))
     scores = jobs.quality_scores(spark, sample_dir("sf0.1")).collect()
     held = [row for row in scores if row.held_out and row.doc_id in labels]
-    for label, least in ((1, 0.98), (0, 0.75)):
+    for label, least in ((1, 0.99), (0, 0.95)):
         assert np.mean([r.predicted == label for r in held if labels[r.doc_id] == label]) >= least
 
 
