@@ -114,3 +114,18 @@ def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
     linked = pages.select("url", number.try_cast("bigint").alias("doc_id")).distinct()
     is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad")
     return lookup(linked, labels.groupBy("doc_id").agg(is_bad), "doc_id", "inner").drop("doc_id")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        near_duplicate_components,
+        repeated_passages,
+        benchmark_leaks,
+        token_digests,
+        language_model_scores,
+        page_texts,
+        url_verdicts,
+    )
+}

@@ -7,24 +7,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from leadsieve.llm import jobs
+from leadsieve.llm.__main__ import main
 from leadsieve.llm.bpe import FOLDER_VARIABLE
+from leadsieve.llm.jobs import JOBS
 from tests.llm.support import CLASHING, ODD_TEXTS, TABLES, edited, prose, with_clashes, write_corpus
 from tests.support import frame, rows_of, run_side_by_side
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        jobs.quality_scores,
-        jobs.near_duplicate_components,
-        jobs.repeated_passages,
-        jobs.benchmark_leaks,
-        jobs.token_digests,
-        jobs.language_model_scores,
-        jobs.page_texts,
-        jobs.url_verdicts,
-    )
-}
-
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     item, passage = prose("item", 20), prose("passage", 55)
@@ -87,3 +75,9 @@ def test_every_job_reports_on_every_odd_row(spark, tmp_path, texts):
     )
     found = {name: len(job.result()) for name, job in run_side_by_side(spark, JOBS, folder).items()}
     assert found == dict.fromkeys(JOBS, len(rows))
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "two words")])
+    main(["token_digests", "--data", folder, "--save", str(tmp_path / "saved")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "saved")), "doc_id", "n_tokens") == [(1, 2)]
