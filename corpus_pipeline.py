@@ -31,11 +31,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 200 bytes that occurs twice, and bring ``n_chars`` up to date."""
-    cleaned = remove_repeats(docs, min_bytes=200)
+    """Cut out every string of 200 bytes that occurs twice, and take it off ``n_chars``."""
     if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+        return remove_repeats(docs, min_bytes=200)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    cleaned = remove_repeats(docs.withColumn("n_chars", F.col("n_chars") - length), min_bytes=200)
+    return cleaned.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
