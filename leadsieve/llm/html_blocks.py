@@ -29,6 +29,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" describes a layout or a topic rather than the element itself.
 _QUALIFIERS = ("has-", "no-", "with-", "without-", "tag-", "category-")
+_NEAREST_CONTAINERS = 4
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
@@ -39,11 +40,21 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _END_OF = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in _UNPARSED}
 
 
+class Container(NamedTuple):
+    """An element that can hold an article. Siblings of the same tag and class share a ``kind``."""
+
+    number: int = 0
+    kind: tuple = ()
+
+
 class Context(NamedTuple):
-    """What the open elements say about the text inside them. Elements are numbered from 1."""
+    """What the open elements say about the text inside them. Elements are numbered from 1.
+
+    ``containers`` are the nearest few, innermost first.
+    """
 
     tag: str = ""
-    container: int = 0
+    containers: tuple[Container, ...] = (Container(),)
     article: int = 0
     is_main: bool = False
     is_furniture: bool = False
@@ -57,12 +68,23 @@ class Block(NamedTuple):
     link_chars: int
     context: Context
 
+    @property
+    def is_heading(self) -> bool:
+        """Whether it is a heading of any level."""
+        return self.context.tag in _HEADINGS
+
+    @property
+    def is_mostly_links(self) -> bool:
+        """Whether over half of it is the text of links."""
+        return 2 * self.link_chars > len(self.text)
+
     @property
     def is_furniture(self) -> bool:
         """Whether markup puts it outside the main text. An article's header keeps its heading."""
         context = self.context
-        is_title = context.tag in _HEADINGS and (context.article > 0 or context.is_main)
-        return context.is_furniture or (context.is_header and not is_title)
+        is_title = self.is_heading and (context.article > 0 or context.is_main)
+        is_menu_entry = context.tag == "li" and self.link_chars >= len(self.text)
+        return context.is_furniture or is_menu_entry or (context.is_header and not is_title)
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -151,11 +173,17 @@ def _inside(outer: Context, name: str, attributes: str, number: int) -> Context:
                 if not label.startswith(_QUALIFIERS):
                     words.update(re.findall("[a-z]+", label))
     is_furniture = is_hidden or name in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
+    is_main |= name == "main"
+    containers = outer.containers
+    if name in _CONTAINERS:
+        kind = (containers[0].number, name, frozenset(words))
+        containers = (Container(number, kind), *containers[: _NEAREST_CONTAINERS - 1])
     return Context(
         name,
-        number if name in _CONTAINERS else outer.container,
+        containers,
         outer.article or (number if name == "article" else 0),
-        outer.is_main or is_main or name == "main",
-        outer.is_furniture or is_furniture,
-        outer.is_header or name == "header" or "header" in words,
+        outer.is_main or is_main,
+        # What wraps the main element describes the page's layout, whatever it is called.
+        (outer.is_furniture and not is_main) or is_furniture,
+        (outer.is_header and not is_main) or name == "header" or "header" in words,
     )

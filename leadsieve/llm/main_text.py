@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ from leadsieve.operators.joins import lookup
 # About this many tokens of a host are sorted together. It doesn't affect any result.
 SLICE_TOKENS = 20_000
 
+# How much of a container's text counts for the container around it.
+_OUTER_SHARE = 0.6
 _SUBSTRINGS = (
     "host bigint, substring bigint, pages bigint, length int, "
     "places array<struct<page: bigint, start: int>>"
@@ -98,38 +101,63 @@ def main_blocks(
     """The blocks of the main text, given on how many of the host's pages each is repeated.
 
     Blocks that markup declares to be furniture go, and so does all outside a declared article.
-    Without one, the main text is in the container with the most unique text; outside it only unique
-    runs that are not mostly links stay. From the main text itself only the host's template is
-    removed, unless that is the bulk of it, as on a host of mirrors.
+    From that article the host's template is removed, unless it is the bulk of it, as on a host of
+    mirrors. Without a declared article, the unique runs show where the main text is.
     """
-    rows = [row for row in zip(blocks, reach) if not row[0].is_furniture]
-    articles, containers = Counter(), Counter()
-    for block, pages in rows:
-        weight = max(0, len(block.text) - block.link_chars) / pages
-        articles[block.context.article] += weight
-        containers[block.context.container] += weight
-    if not rows:
-        return []
-
-    template = boilerplate.template_share * host_pages
-    if article := max(articles, key=articles.get):
-        declared = [row for row in rows if row[0].context.article == article]
-    else:
-        declared = [row for row in rows if row[0].context.is_main]
-    if declared:
-        whole = [block for block, _ in declared]
-        limit = max(template, boilerplate.template_pages)
-        kept = [block for block, pages in declared if pages < limit]
-        return kept if 2 * _chars(kept) >= _chars(whole) else whole
-
-    home = max(containers, key=containers.get)
-    kept = [
-        block
-        for block, pages in rows
-        if 2 * block.link_chars <= len(block.text)
-        and (pages == 1 or (block.context.container == home and pages < template))
-    ]
-    return kept or [block for block, _ in rows if block.context.container == home]
+    rows = [_Row(*row) for row in zip(blocks, reach) if not row[0].is_furniture]
+    template = max(2, boilerplate.template_share * host_pages)
+    if article := _declared_article(rows):
+        kept = [row for row in article if row.pages < max(template, boilerplate.template_pages)]
+        rows = kept if 2 * _chars(kept) >= _chars(article) else article
+    elif rows:
+        rows = _unique_runs([row for row in rows if row.block.context.is_main] or rows, template)
+    return [row.block for row in rows]
+
+
+class _Row(NamedTuple):
+    block: Block
+    pages: int
+
+    @property
+    def weight(self) -> float:
+        """Its characters outside links, shared among the pages that repeat it."""
+        return max(0, len(self.block.text) - self.block.link_chars) / self.pages
+
+
+def _declared_article(rows: list[_Row]) -> list[_Row]:
+    """The weightiest article element, unless it is one of several teasers beside the real text."""
+    weights: Counter = Counter()
+    for row in rows:
+        weights[row.block.context.article] += row.weight
+    outside = weights.pop(0, 0)
+    best = max(weights, key=weights.get, default=None)
+    article = [row for row in rows if row.block.context.article == best]
+    has_title = any(row.block.context.tag == "h1" for row in article)
+    return article if len(weights) == 1 or has_title or weights[best] >= outside else []
+
+
+def _unique_runs(rows: list[_Row], template: float) -> list[_Row]:
+    """The container richest in unique text, with the unique runs of its like and its title."""
+    weights: Counter = Counter()
+    for row in rows:
+        for distance, container in enumerate(row.block.context.containers):
+            weights[container] += row.weight * _OUTER_SHARE**distance
+    home = max(weights, key=weights.get)
+
+    def is_at_home(row: _Row) -> bool:
+        return home in row.block.context.containers
+
+    def is_akin(row: _Row) -> bool:
+        return any(container.kind == home.kind for container in row.block.context.containers)
+
+    places = [place for place, row in enumerate(rows) if is_akin(row)]
+    first = places[0]
+    while first and rows[first - 1].block.is_heading:
+        first -= 1
+    near = rows[first : places[-1] + 1]
+    prose = [r for r in near if r.block.context.tag == "p" or not r.block.is_mostly_links]
+    kept = [row for row in prose if row.pages < (template if is_at_home(row) else 2)]
+    return kept or [row for row in prose if is_at_home(row)]
 
 
 def host_repeats(pages: DataFrame, min_length: int, slice_tokens: int = SLICE_TOKENS) -> DataFrame:
@@ -174,8 +202,8 @@ def _page() -> Column:
     return F.xxhash64(host_of(F.col("url")), "html")
 
 
-def _chars(blocks: Iterable[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
+def _chars(rows: Iterable[_Row]) -> int:
+    return sum(len(row.block.text) for row in rows)
 
 
 def _token_streams(pages: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:

@@ -55,6 +55,18 @@ def test_repeats_of_the_host_go_where_markup_says_nothing(spark, slice_tokens):
     assert texts_of(spark, pages, slice_tokens=slice_tokens) == [*map("\n\n".join, expected)]
 
 
+def test_sections_of_an_unmarked_article_stay_and_unique_asides_go(spark):
+    first, second = prose("first", 300), prose("second", 30)
+    sections = "".join(f'<div class="c1">{paragraphs(text)}</div>' for text in (first, second))
+    page = (
+        f'<div class="x">{prose("offer", 9)}</div><h1>Title</h1>{sections}'
+        f'<div class="y"><div>{paragraphs(prose("reader", 20))}</div></div>'
+    )
+    wrapped = f'<form class="sidebar-left"><main>{page}</main><p>{prose("other", 900)}</p></form>'
+    found = texts_of(spark, [("http://a.test/", page), ("http://b.test/", wrapped)])
+    assert found == [f"Title\n\n{first}\n\n{second}"] * 2
+
+
 def test_a_template_goes_from_inside_articles_but_mirrored_articles_stay(spark):
     def page(host, *texts):
         return f"http://{host}/", f"<article>{paragraphs(*texts)}</article>"
