@@ -47,16 +47,17 @@ def near_duplicate_groups(
         join = _Join(docs, shingle_words, threshold, scratch)
         leaders = join.with_pivots(join.buckets).groupBy("doc_id").agg(F.max("pivot").alias("best"))
         spokes = leaders.select(F.col("best.id").alias("source"), F.col("doc_id").alias("target"))
-        first = scratch.store(join.verified(spokes).select("source", "target"))
-        rest = join.links_between_groups(_components(first), block_bytes)
+        first = scratch.store(join.verified(spokes))
+        grouped = scratch.store(_with_component(join.buckets, _components(first)))
+        rest = join.links_across(grouped, block_bytes, spanning=True).drop("similarity")
         copies = join.membership.where(F.col("doc_id") != F.col("representative"))
         groups = _components(scratch.store(first.union(rest).union(copies)))
-        component = F.coalesce("component", "doc_id").alias("component_id")
-        return keep(lookup(join.sets, groups, "doc_id").select("doc_id", "n_shingles", component))
+        rows = _with_component(join.sets.select("doc_id", "n_shingles"), groups)
+        return keep(rows.withColumnRenamed("component", "component_id"))
 
 
 def similar_pairs(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and each document's ``representative``.
 
@@ -66,11 +67,10 @@ def similar_pairs(
     """
     with Scratch() as scratch:
         join = _Join(docs, shingle_words, threshold, scratch)
-        source, target = (
-            join.buckets.select("key", F.col("doc_id").alias(end)) for end in ("source", "target")
-        )
-        pairs = lookup(source, target, "key", "inner").where(F.col("source") < F.col("target"))
-        return keep(join.verified(pairs.drop("key").distinct())), keep(join.membership)
+        alone = join.buckets.withColumn("component", F.col("doc_id"))
+        links = join.links_across(alone, block_bytes, spanning=False)
+        links = links.groupBy("source", "target").agg(F.max("similarity").alias("similarity"))
+        return keep(links), keep(join.membership)
 
 
 def drop_near_duplicates(
@@ -87,10 +87,10 @@ def drop_near_duplicates(
     others = F.to_json(F.struct("*").dropFields("text"))
     return (
         docs.where(F.isnotnull("doc_id"))
+        .join(surplus.toDF(copy), F.col("doc_id") == F.col(copy), "left_anti")
         .withColumn(copy, F.row_number().over(twins.orderBy(others)))
         .where(F.col(copy) == 1)
         .drop(copy)
-        .join(surplus.toDF(copy), F.col("doc_id") == F.col(copy), "left_anti")
         .union(docs.where(F.isnull("doc_id")))
     )
 
@@ -100,6 +100,11 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(nodes, links).select(F.col("node").alias("doc_id"), "component")
 
 
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """A document that is in none of the groups is a component of its own."""
+    return lookup(rows, groups, "doc_id").withColumn("component", F.coalesce("component", "doc_id"))
+
+
 class _Join:
     """The stored candidates of one join, and the two ways to check them.
 
@@ -166,7 +171,7 @@ class _Join:
         return lookup(buckets, pivots.where("is_open").drop("is_open"), "key", "inner")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of ``source`` and ``target`` that link, with their exact ``similarity``."""
+        """The pairs of ``source`` and ``target`` that really link."""
         width, scheme = self.width, self.scheme
 
         def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,37 +181,28 @@ class _Join:
                 for row, pair in enumerate(texts):
                     one, other = (exact_shingles(text, width) for text in pair)
                     shared[row], total[row] = len(one & other), len(one) + len(other)
-                similarity = pa.array(shared / np.maximum(total - shared, 1))
-                scored = batch.select(["source", "target"]).append_column("similarity", similarity)
-                yield scored.filter(scheme.reaches(shared, total) & (shared > 0))
+                yield batch.select(["source", "target"]).filter(scheme.reaches(shared, total))
 
         pairs = pairs.where(F.col("source") != F.col("target"))
         for end in ("target", "source"):
             pairs = lookup(pairs, self.texts.toDF(end, f"{end}_text"), end, "inner")
-        return pairs.mapInArrow(verify, "source bigint, target bigint, similarity double")
+        return pairs.mapInArrow(verify, "source bigint, target bigint")
 
-    def links_between_groups(self, groups: DataFrame, block_bytes: int) -> DataFrame:
-        """Enough further links to join all ``groups`` that belong together.
+    def links_across(self, grouped: DataFrame, block_bytes: int, spanning: bool) -> DataFrame:
+        """The links between different ``component``s of the buckets: all, or enough to span them.
 
-        The buckets that still span several groups are pooled by pivot, so that a text travels once
-        for all buckets of a pool. A pool's largest group is not compared with itself.
+        The buckets that hold several groups are pooled by pivot, so that a text travels once for
+        all buckets of a pool. A pool's largest group is not compared with itself.
         """
-        grouped = lookup(self.buckets, groups, "doc_id")
-        grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
-        pools = self.with_pivots(self.scratch.store(grouped), "component")
+        pools = self.with_pivots(grouped, "component")
         pools = pools.select(F.col("pivot.id").alias("pool"), "doc_id", "component").distinct()
         members = lookup(pools, self.texts, "doc_id", "inner")
         load = F.octet_length("text").cast("bigint") + _BYTES_PER_ROW
         members = self.scratch.store(members.withColumn("load", load))
 
-        width, scheme = self.width, self.scheme
-        return (
-            _tiles(members, block_bytes)
-            .groupBy("pool", "tile")
-            .applyInArrow(
-                lambda tile: _joining_links(tile, width, scheme), "source bigint, target bigint"
-            )
-        )
+        check = partial(_tile_links, self.width, self.scheme, spanning)
+        tiles = _tiles(members, block_bytes).groupBy("pool", "tile")
+        return tiles.applyInArrow(check, "source bigint, target bigint, similarity double")
 
 
 def _signed_sets(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
@@ -252,8 +248,8 @@ def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _joining_links(tile: pa.Table, width: int, scheme: PartEnum) -> pa.Table:
-    """One verified link for every two groups of a tile that turn out to belong together."""
+def _tile_links(width: int, scheme: PartEnum, spanning: bool, tile: pa.Table) -> pa.Table:
+    """The links between a tile's groups. If ``spanning``, a link makes its two groups one."""
     numbers: dict[bytes, int] = {}
     sets = [
         [numbers.setdefault(shingle, len(numbers)) for shingle in exact_shingles(text, width)]
@@ -262,17 +258,19 @@ def _joining_links(tile: pa.Table, width: int, scheme: PartEnum) -> pa.Table:
     sizes = np.array([len(shingles) for shingles in sets])
     features, bounds = np.concatenate(sets).astype(np.int64), offsets_of(sizes)
     ids, group = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
-    links = []
+    links, similarities = [], []
     for row in np.flatnonzero(~tile["in_core"].to_numpy() & (sizes > 0)):
         if (group == group[row]).all():
             break
         is_held = np.zeros(len(numbers), bool)
         is_held[sets[row]] = True
         shared = np.diff(offsets_of(is_held[features])[bounds])
-        is_linked = scheme.reaches(shared, sizes + sizes[row])
-        for other in np.flatnonzero(is_linked & (group != group[row])):
+        total = sizes + sizes[row]
+        for other in np.flatnonzero(scheme.reaches(shared, total) & (group != group[row])):
             if group[other] != group[row]:
-                links.append((ids[row], ids[other]))
-                group[group == group[other]] = group[row]
+                links.append(sorted((ids[row], ids[other])))
+                similarities.append(shared[other] / (total[other] - shared[other]))
+                if spanning:
+                    group[group == group[other]] = group[row]
     source, target = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"source": source, "target": target})
+    return pa.table({"source": source, "target": target, "similarity": np.array(similarities)})

@@ -39,7 +39,8 @@ class PartEnum:
 
     def reaches(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
         """Whether two sets of ``total`` size that have ``shared`` features in common link."""
-        return self.threshold.denominator * shared >= self.threshold.numerator * (total - shared)
+        union = np.maximum(total - shared, 1)
+        return self.threshold.denominator * shared >= self.threshold.numerator * union
 
     def differences(self, total: np.ndarray) -> np.ndarray:
         """The most features on which two linked sets of this total size can differ."""

@@ -65,7 +65,7 @@ def test_groups_equal_brute_force(spark, corpus, width, threshold, block_bytes):
 
 
 def test_pairs_and_membership_give_every_link(spark, corpus):
-    pairs, membership = similar_pairs(documents(spark, corpus))
+    pairs, membership = similar_pairs(documents(spark, corpus), block_bytes=9000)
     leader = dict(rows_of(membership))
     links = {tuple(sorted((leader[a], leader[b]))) for a, b in all_links(corpus, 5, 0.8)}
     assert rows_of(pairs, "source", "target") == sorted((a, b) for a, b in links if a != b)
