@@ -12,7 +12,6 @@ a digest. A digest depends on the text and the rarity table alone, and grows wit
 from __future__ import annotations
 
 import base64
-import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -39,7 +38,7 @@ ENTROPY_CLASSES = 1001
 PROSE_RARITY = np.abs(np.arange(ENTROPY_CLASSES) - (ENTROPY_CLASSES * 4 // 6))
 
 _CHUNK_BYTES = 2**17
-_FILTER_BYTES = FILTER_BITS // 8
+_FILTER_PAIRS_AT_ONCE = 2**12
 _NOISE_DEVIATIONS = 3
 
 
@@ -155,23 +154,23 @@ def _compare(one: str | None, other: str | None) -> float | None:
         return None
     if one == other:
         return 1.0
-    chains = [_filters(one), _filters(other)]
-    (bits, smaller), (_, larger) = sorted((sum(map(int.bit_count, c)), c) for c in chains)
-    found = (own.bit_count() * max(_overlap(own, match) for match in larger) for own in smaller)
-    return sum(found) / bits if bits else 0.0
-
-
-def _filters(encoded: str) -> list[int]:
-    chain = base64.b64decode(encoded)
-    starts = range(0, len(chain), _FILTER_BYTES)
-    return [int.from_bytes(chain[start : start + _FILTER_BYTES]) for start in starts]
-
-
-def _overlap(one: int, other: int) -> float:
-    """The common bits of two filters, scaled from what chance can give to the most possible."""
-    fewer, more = sorted((one.bit_count(), other.bit_count()))
-    expected = fewer * more / FILTER_BITS
-    variance = expected * (1 - fewer / FILTER_BITS) * (1 - more / FILTER_BITS)
-    chance = expected + _NOISE_DEVIATIONS * math.sqrt(variance)
-    common = (one & other).bit_count()
-    return (common - chance) / (fewer - chance) if common > chance else 0.0
+    chains = [(np.bitwise_count(c).sum(axis=1), c) for c in map(_filters, sorted((one, other)))]
+    (own_bits, own), (their_bits, theirs) = sorted(chains, key=lambda chain: chain[0].sum())
+    found, step = 0.0, max(1, _FILTER_PAIRS_AT_ONCE // len(theirs))
+    for start in range(0, len(own), step):
+        bits = own_bits[start : start + step]
+        common = np.bitwise_count(own[start : start + step, None] & theirs).sum(axis=2)
+        found += bits @ _overlaps(common, bits[:, None], their_bits).max(axis=1)
+    return min(1.0, found / own_bits.sum())
+
+
+def _filters(encoded: str) -> np.ndarray:
+    return np.frombuffer(base64.b64decode(encoded), np.uint64).reshape(-1, FILTER_BITS // 64)
+
+
+def _overlaps(common: np.ndarray, own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The common bits of pairs of filters, scaled from what chance gives to the most possible."""
+    expected = own * theirs / FILTER_BITS
+    variance = expected * (1 - own / FILTER_BITS) * (1 - theirs / FILTER_BITS)
+    chance = expected + _NOISE_DEVIATIONS * np.sqrt(variance)
+    return np.maximum(common - chance, 0) / np.maximum(np.minimum(own, theirs) - chance, 1e-9)
