@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -201,7 +200,11 @@ class _Join:
         load = F.octet_length("text").cast("bigint") + _BYTES_PER_ROW
         members = self.scratch.store(members.withColumn("load", load))
 
-        check = partial(_tile_links, self.width, self.scheme, spanning)
+        width, scheme = self.width, self.scheme
+
+        def check(tile: pa.Table) -> pa.Table:
+            return _tile_links(tile, width, scheme, spanning)
+
         tiles = _tiles(members, block_bytes).groupBy("pool", "tile")
         return tiles.applyInArrow(check, "source bigint, target bigint, similarity double")
 
@@ -249,7 +252,7 @@ def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _tile_links(width: int, scheme: PartEnum, spanning: bool, tile: pa.Table) -> pa.Table:
+def _tile_links(tile: pa.Table, width: int, scheme: PartEnum, spanning: bool) -> pa.Table:
     """The links between a tile's groups. If ``spanning``, a link makes its two groups one."""
     numbers: dict[bytes, int] = {}
     sets = [
