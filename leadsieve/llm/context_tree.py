@@ -6,33 +6,33 @@ own estimate of the training bits and the product of its children's weighted pro
 prediction mixes the estimates of all depths in just those proportions.
 
 An n-gram is an integer: its lowest byte is the predicted one, the next is the byte before that, and
-so on. Subtrees below the last two bytes are independent and are weighed in separate tasks; their
-size is limited by the alphabet, however often a context occurs. The two levels above them have at
-most 257 * 255 nodes, which are broadcast.
+so on. The tree is weighed one depth at a time, as a table of the n-grams of that length. A context
+has at most 256 of them and at most 256 children, however often it occurs, so no key is ever hot.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsieve.llm import batches
 from leadsieve.llm.scratch import Scratch
 
-MIN_DEPTH, MAX_DEPTH = 2, 6
+MAX_DEPTH = 6
 END = b"\n"
 
 _BITS = np.arange(8)
-_SUBTREES = (
-    "grams array<struct<event: bigint, seen: bigint, chances: array<double>>>, "
-    "roots array<struct<node: bigint, zeros: double, ones: double, weighted: double>>"
+# For each of an n-gram's eight decisions: its chance is ``own + rest * the chance one level down``,
+# and ``weighted`` is what its node hands to the parent.
+_WEIGHED = (
+    "event bigint, seen bigint, trained bigint, "
+    "own array<double>, rest array<double>, weighted array<double>"
 )
 
 
@@ -49,115 +49,69 @@ def byte_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
 
 def gram_scores(counts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     """Each counted n-gram with ``score``: the log10 probability of its byte after its context."""
-    subtree = F.shiftright("event", 8).bitwiseAND(0xFFFF)
-    subtrees = scratch.store(
-        counts.withColumn("subtree", subtree)
-        .repartition("subtree")
-        .sortWithinPartitions("subtree")
-        .mapInArrow(partial(_weigh_subtrees, depth=depth), _SUBTREES)
-    )
-    roots = subtrees.select(F.inline("roots")).groupBy("node").sum("zeros", "ones", "weighted")
-    nodes, zeros, ones, children = (c.to_numpy() for c in roots.toArrow().sort_by("node").columns)
-    upper = _Level(1, nodes, zeros, ones, children)
-    top = counts.sparkSession.sparkContext.broadcast([upper.dense(), upper.parents()[0].dense()])
-
-    def finish(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            grams, chances = batch["event"].to_numpy(), batch["chances"].flatten().to_numpy()
-            for level, estimates in zip((1, 0), top.value):
-                nodes, bits = _decisions(grams, level)
-                chances = _blend(estimates, nodes, bits, chances)
-            scores = np.log10(chances).reshape(-1, 8).sum(axis=1)
-            yield batch.drop_columns("chances").append_column("score", pa.array(scores))
-
-    grams = subtrees.select(F.inline("grams"))
-    return grams.mapInArrow(finish, "event bigint, seen bigint, score double")
-
-
-class _Level:
-    """The nodes of one depth. A node is its context, followed by a 1 and the bits decided so far.
-
-    ``children`` is the log of the product of each node's children's weighted probabilities.
+    levels, grams = [], counts
+    for length in range(depth + 1, 0, -1):
+        by_context = grams.withColumn("context", F.shiftright("event", 8)).repartition("context")
+        weighed = by_context.sortWithinPartitions("context").mapInArrow(_weigh, _WEIGHED)
+        levels.append(scratch.store(weighed))
+        grams = levels[-1].groupBy(_last_bytes(length - 1).alias("event")).agg(
+            F.sum("seen").alias("seen"),
+            F.sum("trained").alias("trained"),
+            _per_bit(lambda bit: F.sum(F.col("weighted")[bit])).alias("children"),
+        )
+
+    mixed = levels.pop()
+    own, rest, upper_own, upper_rest = map(F.col, ("own", "rest", "upper_own", "upper_rest"))
+    for length, level in enumerate(reversed(levels), start=1):
+        upper = mixed.select("event", "own", "rest").toDF("shorter", "upper_own", "upper_rest")
+        mixed = level.join(upper, _last_bytes(length) == F.col("shorter")).select(
+            "event",
+            "seen",
+            _per_bit(lambda bit: upper_own[bit] + upper_rest[bit] * own[bit]).alias("own"),
+            _per_bit(lambda bit: upper_rest[bit] * rest[bit]).alias("rest"),
+        )
+    return mixed.select("event", "seen", sum(F.log10(own[bit]) for bit in range(8)).alias("score"))
+
+
+def _last_bytes(count: int) -> Column:
+    return F.col("event").bitwiseAND((1 << 8 * count) - 1)
+
+
+def _per_bit(value: Callable[[int], Column]) -> Column:
+    return F.array(*map(value, range(8)))
+
+
+def _weigh(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weigh the nodes of n-grams that come ordered by context. Those without children are leaves.
+
+    A node is its context, followed by a 1 and the bits decided so far. Probabilities of training
+    bits are logarithms, so an n-gram's ``children`` are its part of their product.
     """
+    for batch in batches.whole_groups(rows, "context"):
+        grams = batch["event"].to_numpy()[:, None]
+        marked = grams & 0xFF | 0x100
+        passed, bits = grams & ~0xFF | marked >> 8 - _BITS, (marked >> 7 - _BITS & 1).ravel()
+        _, first, node = np.unique(passed.ravel(), return_index=True, return_inverse=True)
+        trained = np.repeat(batch["trained"].to_numpy(), 8)
+        counts = np.array([np.bincount(node, trained * (bits == bit)) for bit in (0, 1)])
+        total = counts.sum(axis=0)
 
-    def __init__(
-        self,
-        depth: int,
-        nodes: np.ndarray,
-        zeros: np.ndarray,
-        ones: np.ndarray,
-        children: np.ndarray | None,
-    ) -> None:
-        self.depth, self.nodes, self.zeros, self.ones = depth, nodes, zeros, ones
-        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
-        own -= math.log(math.pi)
-        if children is None:
-            self.weighted, share = own, np.ones(len(nodes))
-        else:
-            total = np.logaddexp(own, children)
-            self.weighted, share = total - math.log(2), np.exp(own - total)
-        # A node's weighted estimates of a 0 and of a 1, and the weight that it leaves to its child.
-        per_count = share / (zeros + ones + 1)
-        self.estimates = np.array([(zeros + 0.5) * per_count, (ones + 0.5) * per_count, 1 - share])
-
-    def summed_by_parent(self) -> tuple[list[np.ndarray], np.ndarray]:
-        """The nodes one level up with their zeros, ones and children; and each node's parent."""
-        nodes, parent = np.unique(self.nodes & (1 << 8 * self.depth) - 1, return_inverse=True)
-        own = (self.zeros, self.ones, self.weighted)
-        return [nodes, *(np.bincount(parent, values) for values in own)], parent
-
-    def parents(self) -> tuple[_Level, np.ndarray]:
-        """The level above, and each node's position in it."""
-        columns, parent = self.summed_by_parent()
-        return _Level(self.depth - 1, *columns), parent
-
-    def dense(self) -> np.ndarray:
-        """The estimates, indexed by node."""
-        table = np.zeros((3, 256 << 8 * self.depth))
-        table[:, self.nodes] = self.estimates
-        return table
-
-
-def _log_gamma(values: np.ndarray) -> np.ndarray:
-    distinct = pa.array(values, pa.float64()).dictionary_encode()
-    return np.array([*map(math.lgamma, distinct.dictionary.to_numpy())])[distinct.indices]
-
-
-def _decisions(grams: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The eight nodes of this depth that each n-gram passes, and the bit that it takes at each."""
-    marked = (grams & 0xFF | 0x100)[:, None]
-    context = (grams & (1 << 8 * depth + 8) - 256)[:, None]
-    return (context | marked >> 8 - _BITS).ravel(), (marked >> 7 - _BITS & 1).ravel()
-
+        estimate = _log_gamma(counts + 0.5).sum(axis=0) - _log_gamma(total + 1) - math.log(math.pi)
+        weighted, share = estimate, np.ones(len(first))
+        if "children" in batch.column_names:
+            both = np.logaddexp(estimate, np.bincount(node, batch["children"].flatten()))
+            weighted, share = both - math.log(2), np.exp(estimate - both)
 
-def _blend(
-    estimates: np.ndarray, places: np.ndarray, bits: np.ndarray, deeper: np.ndarray | float
-) -> np.ndarray:
-    return estimates[bits, places] + estimates[2, places] * deeper
+        # Several n-grams pass a node, and only the first of them reports it.
+        handed_up = np.zeros(len(node))
+        handed_up[first] = weighted
+        own = (share * (counts + 0.5) / (total + 1))[bits, node]
+        weighed = batch.select(["event", "seen", "trained"])
+        for name, values in (("own", own), ("rest", 1 - share[node]), ("weighted", handed_up)):
+            weighed = weighed.append_column(name, batches.lists(values, np.full(len(batch), 8)))
+        yield weighed
 
 
-def _weigh_subtrees(rows: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Each n-gram's eight chances as mixed from depth 2 down, and what depth 1 must know."""
-    for batch in batches.whole_groups(rows, "subtree"):
-        passed, bits = _decisions(batch["event"].to_numpy(), depth)
-        nodes, places = np.unique(passed, return_inverse=True)
-        trained = np.repeat(batch["trained"].to_numpy(), 8)
-        zeros, ones = (np.bincount(places, trained * (bits == bit)) for bit in (0, 1))
-        level = _Level(depth, nodes, zeros, ones, None)
-        chances = _blend(level.estimates, places, bits, 0.0)
-        while level.depth > MIN_DEPTH:
-            level, parent = level.parents()
-            places = parent[places]
-            chances = _blend(level.estimates, places, bits, chances)
-
-        columns = [batch["event"], batch["seen"], batches.lists(chances, np.full(len(batch), 8))]
-        grams = pa.StructArray.from_arrays(columns, ["event", "seen", "chances"])
-        sums, _ = level.summed_by_parent()
-        roots = pa.StructArray.from_arrays(sums, ["node", "zeros", "ones", "weighted"])
-        count = 1 + len(batch) // 16
-        yield pa.record_batch({"grams": _dealt(grams, count), "roots": _dealt(roots, count)})
-
-
-def _dealt(values: pa.Array, rows: int) -> pa.Array:
-    """The values as this many lists of nearly equal length."""
-    return batches.lists(values, np.diff(np.arange(rows + 1) * len(values) // rows))
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    distinct, places = np.unique(values, return_inverse=True)
+    return np.array([*map(math.lgamma, distinct)])[places].reshape(values.shape)

@@ -39,8 +39,8 @@ def score_texts(
     each scored; ``doc_id`` may be null. A row is not learned from if ``is_training`` is null.
     Without training rows, every byte costs 8 bits. Other columns are ignored.
     """
-    if not context_tree.MIN_DEPTH <= depth <= context_tree.MAX_DEPTH:
-        raise ValueError(f"depth must be {context_tree.MIN_DEPTH} to {context_tree.MAX_DEPTH}")
+    if not 0 <= depth <= context_tree.MAX_DEPTH:
+        raise ValueError(f"depth must be from 0 to {context_tree.MAX_DEPTH}")
     learned = F.lit(True) if is_training is None else F.coalesce(is_training, F.lit(False))
     texts = docs.select(
         "doc_id",
