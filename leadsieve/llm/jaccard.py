@@ -26,7 +26,7 @@ from leadsieve.llm.partenum import BANDS, PartEnum
 from leadsieve.llm.repeated_keys import with_repeated_key
 from leadsieve.llm.scratch import Scratch, keep
 from leadsieve.llm.shingles import exact_shingles, hashed_shingles
-from leadsieve.operators.graphs import connected_components
+from leadsieve.operators.graphs import connected_components, relabel
 from leadsieve.operators.joins import among, lookup
 
 # A task compares two blocks of about this much text at a time. It doesn't affect any result.
@@ -48,7 +48,7 @@ def near_duplicate_groups(
         leaders = join.with_pivots(join.buckets).groupBy("doc_id").agg(F.max("pivot").alias("best"))
         spokes = leaders.select(F.col("best.id").alias("source"), F.col("doc_id").alias("target"))
         first = scratch.store(join.verified(spokes))
-        grouped = scratch.store(_with_component(join.buckets, _components(first)))
+        grouped = scratch.store(_with_component(join.buckets, _families(first)))
         rest = join.links_across(grouped, block_bytes, spanning=True).drop("similarity")
         copies = join.membership.where(F.col("doc_id") != F.col("representative"))
         groups = _components(scratch.store(first.union(rest).union(copies)))
@@ -95,6 +95,12 @@ def drop_near_duplicates(
     )
 
 
+def _families(spokes: DataFrame) -> DataFrame:
+    """Group documents under their leader's leader. Such groups are connected, if not yet whole."""
+    leaders = spokes.select(F.col("target").alias("node"), F.col("source").alias("into"))
+    return relabel(leaders, "into", leaders).toDF("doc_id", "component")
+
+
 def _components(links: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     return connected_components(nodes, links).select(F.col("node").alias("doc_id"), "component")
