@@ -12,8 +12,9 @@ from __future__ import annotations
 import json
 import os
 import re
-import unicodedata
-from array import array
+from collections.abc import Iterator
+from itertools import chain, islice
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,13 @@ from leadsieve.sources.location import Location
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_MAX_REMEMBERED_BYTES = 96 * 2**20
-_BYTES_PER_REMEMBERED_WORD = 160
+# Within this much text, each distinct word is encoded only once.
+_CHUNK_BYTES = 12 * 2**20
+_AT_ONCE = 512
 # A word's last byte is a symbol of its own, this far above the ordinary one.
 _WORD_END = 256
 # Latin, Greek, Cyrillic and common punctuation, on which all recent Unicode versions agree.
-_BEYOND_SETTLED_UNICODE = re.compile("[^\x00-ԯ -⁯]")
+_BEYOND_SETTLED_UNICODE = r"[^\x00-\u052f\u2000-\u206f]"
 _LOWER_CASE_WORDS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -89,10 +91,9 @@ class Vocabulary:
         _require_supported(spec)
         model = spec["model"]
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._any_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = _Splitter(spec)
-        self._ids_of = _WordIds(model)
+        self._word_end = _WORD_END if model["end_of_word_suffix"] else 0
+        self._merges = _merge_table(model)
 
         self._is_byte_decoded = spec["decoder"] is not None
         as_bytes = _bytes_of if self._is_byte_decoded else str.encode
@@ -102,16 +103,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        ids, ends = array("i"), [0]
-        for text in texts:
-            for place, part in enumerate(self._any_special.split(text.as_py())):
-                if place % 2:
-                    ids.append(self._special[part])
-                else:
-                    words = self._splitter.words(part)
-                    ids.frombytes(b"".join(map(self._ids_of.__getitem__, words)))
-            ends.append(len(ids))
-        return batches.lists(np.frombuffer(ids, np.int32), np.diff(ends))
+        parts = [self._encode(texts[rows]) for rows in batches.text_cuts(texts, _CHUNK_BYTES)]
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list. Without a decoder in the file, tokens are joined by spaces."""
@@ -119,6 +112,23 @@ class Vocabulary:
         parts = [self._decode(lists[rows], counts[rows]) for rows in batches.cuts(counts, 2**18)]
         return pa.chunked_array(parts, pa.string()).combine_chunks()
 
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        """Texts consist of stretches, and those of words. Only the distinct ones are worked on."""
+        stretches = self._splitter.stretches(texts)
+        distinct = stretches.flatten().dictionary_encode()
+        words = _listed(map(self._splitter.words, _each(distinct.dictionary)), pa.string())
+        vocabulary = words.flatten().dictionary_encode()
+        order = pc.sort_indices(vocabulary.dictionary).to_numpy()
+        ids = _listed(self._encode_words(vocabulary.dictionary.take(order)), pa.int32())
+        ids = _joined(ids.take(np.argsort(order)).take(vocabulary.indices), words)
+        return _joined(ids.take(distinct.indices), stretches)
+
+    def _encode_words(self, words: pa.Array) -> Iterator[list[int]]:
+        encoded = _each(words.cast(pa.binary()))
+        symbols = (data[:-1].decode("latin-1") + chr(data[-1] + self._word_end) for data in encoded)
+        for word, ids in zip(_each(words), self._merges.encode(symbols)):
+            yield [self._special[word]] if word in self._special else ids
+
     def _decode(self, lists: pa.Array, counts: np.ndarray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
@@ -132,7 +142,7 @@ class Vocabulary:
 
 
 class _Splitter:
-    """Normalises a text and splits it into words, as the file prescribes.
+    """Normalises a text and splits it into words and special tokens, as the file prescribes.
 
     The ``tokenizers`` library's own steps define this, down to their Unicode version. The usual
     steps of lower-case vocabularies have a much faster equivalent for settled characters.
@@ -141,48 +151,67 @@ class _Splitter:
     def __init__(self, spec: dict) -> None:
         bare = spec | {"added_tokens": [], "model": spec["model"] | {"vocab": {}, "merges": []}}
         self._steps = Tokenizer.from_str(json.dumps(bare))
+        special = sorted((token["content"] for token in spec["added_tokens"]), key=len)
+        self._any_special = re.compile(f"({'|'.join(map(re.escape, special[::-1])) or '(?!)'})")
+        self._unusual = re.compile(f"{_BEYOND_SETTLED_UNICODE}|{self._any_special.pattern}")
         split, *later = spec["pre_tokenizer"].get("pretokenizers", [{}])
         self._has_shortcut = (
             (spec["normalizer"] or {}).get("normalizers") == _LOWER_CASE_WORDS
             and split.get("pattern") == {"Regex": _WORD_PATTERN}
             and (split["behavior"], split["invert"]) == ("Removed", True)
             and [(s.get("use_regex"), s.get("add_prefix_space")) for s in later] == [(False, False)]
+            and not re.search(r"\s", "".join(special))
         )
         self._pattern = regex.compile(_WORD_PATTERN)
+        if any(token in self._ordinary_words(token) for token in special):
+            raise ValueError("a special token that could be an ordinary word is not supported")
+
+    def stretches(self, texts: pa.Array) -> pa.ListArray:
+        """Parts of each text that can be split on their own: the text itself, if spaces matter."""
+        if self._has_shortcut:
+            return pc.ascii_split_whitespace(texts)
+        return batches.lists(texts, np.ones(len(texts), int))
 
     def words(self, text: str) -> list[str]:
-        if self._has_shortcut and not _BEYOND_SETTLED_UNICODE.search(text):
+        if self._has_shortcut and not self._unusual.search(text):
             # Letters are lowered one by one, so a capital sigma never takes its final form.
-            lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-            return self._pattern.findall(lowered, concurrent=False)
+            lowered = normalize("NFC", text).replace("Σ", "σ").lower()
+            return [lowered] if lowered.isalpha() else self._pattern.findall(lowered)
+        words = []
+        for place, part in enumerate(self._any_special.split(text)):
+            words += [part] if place % 2 else self._ordinary_words(part)
+        return words
+
+    def _ordinary_words(self, text: str) -> list[str]:
         if self._steps.normalizer:
             text = self._steps.normalizer.normalize_str(text)
         pieces = self._steps.pre_tokenizer.pre_tokenize_str(text)
         return [_bytes_of(piece).decode() for piece, _ in pieces]
 
 
-class _WordIds(dict):
-    """The packed ids of any word; recent words are remembered, up to a fixed amount of memory."""
-
-    def __init__(self, model: dict) -> None:
-        ids, suffix = model["vocab"], model["end_of_word_suffix"]
-        self._end = _WORD_END if suffix else 0
-        alphabet = {chr(byte): ids[chr(shown)] for shown, byte in _BYTE_SHOWN_AS.items()}
-        for shown, byte in _BYTE_SHOWN_AS.items() if suffix else ():
-            alphabet[chr(byte + _WORD_END)] = ids[chr(shown) + suffix]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = ((ids[left], ids[right], ids[left + right]) for left, right in pairs)
-        self._merges, self._held = MergeTable(alphabet, merges), 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._held > _MAX_REMEMBERED_BYTES:
-            self.clear()
-            self._held = 0
-        data = word.encode()
-        symbols = data[:-1].decode("latin-1") + chr(data[-1] + self._end)
-        packed = self[word] = array("i", self._merges.encode(symbols)).tobytes()
-        self._held += _BYTES_PER_REMEMBERED_WORD + len(data) + len(packed)
-        return packed
+def _merge_table(model: dict) -> MergeTable:
+    ids, suffix = model["vocab"], model["end_of_word_suffix"]
+    alphabet = {chr(byte): ids[chr(shown)] for shown, byte in _BYTE_SHOWN_AS.items()}
+    for shown, byte in _BYTE_SHOWN_AS.items() if suffix else ():
+        alphabet[chr(byte + _WORD_END)] = ids[chr(shown) + suffix]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    return MergeTable(alphabet, ((ids[one], ids[other], ids[one + other]) for one, other in pairs))
+
+
+def _each(values: pa.Array) -> Iterator:
+    """The values as Python objects, of which only a few exist at a time."""
+    parts = (values[start : start + _AT_ONCE] for start in range(0, len(values), _AT_ONCE))
+    return chain.from_iterable(part.to_numpy(zero_copy_only=False) for part in parts)
+
+
+def _listed(rows: Iterator[list], kind: pa.DataType) -> pa.ListArray:
+    parts = iter(lambda: list(islice(rows, _AT_ONCE)), [])
+    return pa.chunked_array(parts, pa.list_(kind)).combine_chunks()
+
+
+def _joined(inner: pa.ListArray, outer: pa.ListArray) -> pa.ListArray:
+    """Replace each element of ``outer`` by the content of its list in ``inner``."""
+    return pa.ListArray.from_arrays(inner.offsets.take(outer.offsets), inner.values)
 
 
 def _byte_stand_ins() -> dict[int, int]:

@@ -3,18 +3,38 @@
 A token sequence is the encoding of its text exactly if every two neighbours are *compatible*: if
 encoding just those two gives them back (Berglund and van der Merwe, "Formalizing BPE tokenization",
 2023). So each prefix has one last token: of those that end there, the one that is compatible with
-the last token of what precedes it. An Aho-Corasick automaton lists the tokens that are suffixes of
-each prefix, and the last tokens are back-pointers that spell out the encoding.
+the last token of what precedes it. An automaton lists the tokens that are suffixes of each prefix,
+and the last tokens are back-pointers that spell out the encoding.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
-import ahocorasick
+# The most automaton steps, and the most pairs, whose outcome is remembered.
+_MAX_REMEMBERED = 300_000
 
-_MAX_REMEMBERED_PAIRS = 500_000
+
+class _SuffixAutomaton(dict):
+    """Maps a state plus one symbol to the next state and the tokens that end there, longest first.
+
+    A state is the longest suffix of what has been read that begins a token. Each step is worked out
+    when it is first taken.
+    """
+
+    def __init__(self, tokens: Mapping[str, int]) -> None:
+        self._tokens = tokens
+        self._states = {token[:end] for token in tokens for end in range(len(token) + 1)}
+
+    def __missing__(self, read: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        if len(self) > _MAX_REMEMBERED:
+            self.clear()
+        suffixes = [read[start:] for start in range(len(read) + 1)]
+        state = next(suffix for suffix in suffixes if suffix in self._states)
+        ending = ((self._tokens[each], len(each)) for each in suffixes if each in self._tokens)
+        step = self[read] = (state, tuple(ending)) if state == read else self[state]
+        return step
 
 
 class MergeTable:
@@ -36,38 +56,47 @@ class MergeTable:
                 self._origin[merged] = rank, left, right
                 self._rank[left, right] = rank
 
-        self._suffixes = ahocorasick.Automaton()
-        for token, symbols in spelling.items():
-            self._suffixes.add_word(symbols, (token, len(symbols)))
-        self._suffixes.make_automaton()
+        self._automaton = _SuffixAutomaton({symbols: token for token, symbols in spelling.items()})
         self._verdicts: dict[int, bool] = {}
 
-    def encode(self, word: str) -> list[int]:
-        """The ids that applying the merges to these symbols in order of rank would give."""
-        if len(self._verdicts) > _MAX_REMEMBERED_PAIRS:
+    def encode(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """For each word, the ids that applying the merges to its symbols by rank would give.
+
+        A prefix's last token doesn't depend on what follows it, so a word takes over the entries of
+        the prefix that it shares with the word before. Sorted words therefore cost the least.
+        """
+        automaton, verdicts, previous = self._automaton, self._verdicts, ""
+        # For each prefix: the automaton's state, the last token, and the prefix before that token.
+        table = [("", -1, -1)]
+        for word in words:
+            end = 0
+            for own, other in zip(word, previous):
+                if own != other:
+                    break
+                end += 1
+            del table[end + 1 :]
+            state, previous = table[end][0], word
+            for symbol in word[end:]:
+                end += 1
+                state, ending = automaton[state + symbol]
+                for token, length in ending:
+                    before = table[end - length][1]
+                    fits = verdicts.get(before << 24 | token)
+                    if fits or (fits is None and self._judge(before, token)):
+                        table.append((state, token, end - length))
+                        break
+            tokens = []
+            while end:
+                _, token, end = table[end]
+                tokens.append(token)
+            yield tokens[::-1]
+
+    def _judge(self, before: int, token: int) -> bool:
+        if len(self._verdicts) > _MAX_REMEMBERED:
             self._verdicts.clear()
-        verdicts = self._verdicts
-        last_token, previous_end, settled = [], [], -1
-        for end, (token, length) in self._suffixes.iter(word):
-            if end == settled:
-                continue
-            if length <= end:
-                before = last_token[end - length]
-                pair = before << 24 | token
-                fits = verdicts.get(pair)
-                if fits is None:
-                    fits = verdicts[pair] = self._are_compatible(before, token)
-                if not fits:
-                    continue
-            last_token.append(token)
-            previous_end.append(end - length)
-            settled = end
-
-        tokens, end = [], len(word) - 1
-        while end >= 0:
-            tokens.append(last_token[end])
-            end = previous_end[end]
-        return tokens[::-1]
+        fits = before < 0 or self._are_compatible(before, token)
+        self._verdicts[before << 24 | token] = fits
+        return fits
 
     def _are_compatible(self, left: int, right: int) -> bool:
         """Undo the merges next to the boundary, latest first; none across it may come earlier."""

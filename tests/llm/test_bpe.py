@@ -74,9 +74,9 @@ def test_dynamic_programme_equals_merging_by_rank(seed):
             tokens.append(left + right)
     merges = [tuple(map(tokens.index, (left, right, left + right))) for left, right in ranks]
     table = MergeTable({"a": 0, "b": 1}, merges)
-    for _ in range(200):
-        parts = draw.choices("ab", k=draw.randint(1, 30))
-        found = [tokens[token] for token in table.encode("".join(parts))]
+    words = sorted("".join(draw.choices("ab", k=draw.randint(1, 30))) for _ in range(200))
+    for word, ids in zip(words, table.encode(words), strict=True):
+        parts, found = list(word), [tokens[token] for token in ids]
         while due := [(ranks[p], at) for at, p in enumerate(zip(parts, parts[1:])) if p in ranks]:
             at = min(due)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
