@@ -81,7 +81,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
         return pa.array(map(rest_of, texts.to_pylist(), spans.to_pylist()), pa.string())
 
     name = unused_name(docs, "spans")
-    rest = F.arrow_udf(cut, "string")(F.when(F.isnotnull(name), _bytes()), name)
+    # Spark would run a deterministic function twice: for the filter, and for the column.
+    cut_once = F.arrow_udf(cut, "string").asNondeterministic()
+    rest = cut_once(F.when(F.isnotnull(name), _bytes()), name)
     cleaned = _with_spans(docs, name, min_bytes, PIECE_WINDOWS, MAX_SEGMENTS).withColumn(name, rest)
     left = cleaned.where(~F.col(name).eqNullSafe(""))
     return left.withColumn("text", F.coalesce(name, "text")).drop(name)
