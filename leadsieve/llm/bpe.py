@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, islice
 from unicodedata import normalize
 
@@ -33,7 +33,7 @@ from leadsieve.sources.location import Location
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Within this much text, each distinct word is encoded only once.
-_CHUNK_BYTES = 12 * 2**20
+_CHUNK_BYTES = 2**23
 _AT_ONCE = 512
 # A word's last byte is a symbol of its own, this far above the ordinary one.
 _WORD_END = 256
@@ -62,12 +62,19 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The array of the text's token ids."""
-        vocabulary = self._vocabulary
+        return self._per_chunk(Vocabulary.encode, "array<int>", text)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``ids`` and the text ``decoded`` from them.
+
+        Where both are wanted, Spark would otherwise encode once for each.
+        """
 
-        def encode_all(texts: pa.Array) -> pa.Array:
-            return vocabulary.value.encode(texts)
+        def both(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+            ids = vocabulary.encode(texts)
+            return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
 
-        return F.arrow_udf(encode_all, "array<int>")(or_empty(text))
+        return self._per_chunk(both, "ids array<int>, decoded string", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of token ids, special tokens included."""
@@ -78,6 +85,18 @@ class BytePairCodec:
 
         return F.arrow_udf(decode_all, "string")(ids)
 
+    def _per_chunk(
+        self, convert: Callable[[Vocabulary, pa.Array], pa.Array], kind: str, text: Column | str
+    ) -> Column:
+        vocabulary = self._vocabulary
+
+        def convert_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in columns:
+                for rows in batches.text_cuts(texts, _CHUNK_BYTES):
+                    yield convert(vocabulary.value, texts[rows])
+
+        return F.arrow_udf(convert_all, kind)(or_empty(text))
+
 
 class Vocabulary:
     """What a task needs of a ``tokenizer.json``.
@@ -102,18 +121,10 @@ class Vocabulary:
         self._spellings = pa.array(map(spelling.get, range(max(spelling) + 1)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
-        parts = [self._encode(texts[rows]) for rows in batches.text_cuts(texts, _CHUNK_BYTES)]
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        """The list of ids of each text.
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The text of each list. Without a decoder in the file, tokens are joined by spaces."""
-        counts = lists.value_lengths().fill_null(0).to_numpy()
-        parts = [self._decode(lists[rows], counts[rows]) for rows in batches.cuts(counts, 2**18)]
-        return pa.chunked_array(parts, pa.string()).combine_chunks()
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        """Texts consist of stretches, and those of words. Only the distinct ones are worked on."""
+        Texts consist of stretches, and those of words. Only the distinct ones are worked on.
+        """
         stretches = self._splitter.stretches(texts)
         distinct = stretches.flatten().dictionary_encode()
         words = _listed(map(self._splitter.words, _each(distinct.dictionary)), pa.string())
@@ -123,6 +134,12 @@ class Vocabulary:
         ids = _joined(ids.take(np.argsort(order)).take(vocabulary.indices), words)
         return _joined(ids.take(distinct.indices), stretches)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list. Without a decoder in the file, tokens are joined by spaces."""
+        counts = lists.value_lengths().fill_null(0).to_numpy()
+        parts = [self._decode(lists[rows], counts[rows]) for rows in batches.cuts(counts, 2**18)]
+        return pa.chunked_array(parts, pa.string()).combine_chunks()
+
     def _encode_words(self, words: pa.Array) -> Iterator[list[int]]:
         encoded = _each(words.cast(pa.binary()))
         symbols = (data[:-1].decode("latin-1") + chr(data[-1] + self._word_end) for data in encoded)

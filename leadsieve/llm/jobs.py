@@ -76,12 +76,12 @@ def token_digests(
     """Encode and decode every document; count its tokens and digest its ids and decoded text."""
     codec = BytePairCodec.named(spark, VOCABULARY, tokenizer_dir)
     docs = read_spread(spark, data_dir, "documents")
-    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    spelled = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
         F.sha2(spelled, 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
