@@ -24,6 +24,7 @@ from leadsieve.session import build_session, fit_shuffles, materialize
 from leadsieve.sources.database import Database
 from leadsieve.sources.key_lists import load_keys, require_keys
 from leadsieve.sources.location import Location
+from leadsieve.sources.pieces import ROWS_PER_FILE, PiecewiseBackup
 from leadsieve.sources.tables import Tables
 from leadsieve.streaming.base import read_feed
 from leadsieve.streaming.billing import BandSignals, LiveScores
@@ -61,6 +62,8 @@ _OPTIONS = {
     "until": {"choices": STAGES, "default": PREVIEW, "help": "the last stage to build"},
     "resume": {"action": "store_true", "help": "continue a build that was stopped"},
     "max-outputs": {"type": int, "help": "stop after this many outputs"},
+    "pieces": {"help": "folder of an invoice backup that consists of many small files"},
+    "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the most rows in one file"},
     "load": {"help": "Parquet file or folder of billing rows"},
     "name": {"help": "what to file the load's rejected rows under"},
     "inbox": {"help": "folder in which Parquet files arrive"},
@@ -100,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, "out")
     add("report", _report, "out")
     add("backup-invoices", _backup_invoices, "data out", "max-outputs")
+    add("compact-invoices", _compact_invoices, "pieces out", "rows-per-file")
     add("merge-billing", _merge_billing, "load name out")
     stream = add("stream", _stream, "inbox out", "rules keys key-column follow buckets expire")
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -177,6 +181,16 @@ def _backup_invoices(options: argparse.Namespace) -> None:
     print(f"unfinished outputs: {unfinished.count() or 'none'}")
 
 
+def _compact_invoices(options: argparse.Namespace) -> None:
+    """Merge a fragmented invoice backup into few files per source table; the pieces stay."""
+    spark = _session_for(options.pieces)
+    pieces = spark.read.option("recursiveFileLookup", True).parquet(options.pieces)
+    folder = Location(spark, options.out)
+    backup = PiecewiseBackup(folder, "facturas", pieces.schema, "tabla_origen")
+    backup.merge(pieces, options.rows_per_file)
+    print(f"outputs merged: {len(backup.target.labels())}")
+
+
 def _merge_billing(options: argparse.Namespace) -> None:
     """Merge one load into the stored billing table."""
     spark = _session_for(options.load)

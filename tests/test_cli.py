@@ -10,7 +10,7 @@ from leadsieve.cli import main
 from leadsieve.plans.stages import CONSOLIDATED, read_base
 from leadsieve.sources.tables import Tables
 from tests.odd_tables import TAXPAYERS
-from tests.support import rows_of
+from tests.support import data_files, rows_of
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -78,3 +78,11 @@ def test_stored_tables_are_fed_from_the_command_line(spark, folder, odd_dir, cap
     printed = capsys.readouterr().out
     assert "months rewritten: 2025_05" in printed and "unfinished outputs: none" in printed
     assert "ultima_carga" in printed
+
+
+def test_a_fragmented_backup_is_merged_and_left_in_place(spark, folder, odd_dir):
+    invoices = spark.read.parquet(f"{odd_dir}/facturas.parquet")
+    (folder / "pieces").write(invoices.repartition(9))
+    main(["compact-invoices", "--pieces", (folder / "pieces").path, "--out", folder.path])
+    assert len(data_files(folder / "facturas")) == len(set(rows_of(invoices, "tabla_origen")))
+    assert len(data_files(folder / "pieces")) == 9

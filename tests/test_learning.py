@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leadsieve import schemas
+from leadsieve import Months, schemas
 from leadsieve.learning import incomes
 from leadsieve.learning.activity_groups import invent_dimension
 from leadsieve.learning.activity_types import propose_activity_types
@@ -73,6 +73,8 @@ def test_every_activity_text_gets_exactly_one_group(spark):
     assert sorted(groups) == sorted(texts) and all(groups.values())
     assert [len({groups[text] for text in trade}) for trade in trades] == [1, 1]
     assert groups["Venta de pan."] == groups["VENTA DE PAN"] != groups["CAMBIO DE FRENO"]
+    finer = dict(rows_of(invent_dimension(register, 50), "actividad_economica", "tipo_actividad"))
+    assert len(set(finer.values())) > len(set(groups.values()))
 
 
 def test_categories_follow_mentions_and_then_clues(spark):
@@ -149,6 +151,16 @@ def test_forecasts_describe_the_history_and_ignore_the_future(spark, odd_dir):
     assert [row[-1] for row in rows_of(blind)] == [row[-1] for row in forecasts]
 
 
+def test_a_kind_of_history_is_forecast_alike_from_few_or_many_trials(spark):
+    def forecasts(establishments):
+        months = list(enumerate(Months("2024/12", "2026/02").labels))
+        rows = [(1, 1, key, m, 1, 1.1**n, 1) for key in range(establishments) for n, m in months]
+        found = forecast_last_month(frame(spark, schemas.BILLING, rows))
+        return [amount for (amount,) in set(rows_of(found, "monto_predicho"))]
+
+    assert forecasts(99) == forecasts(101) == [pytest.approx(1.1**14)]
+
+
 def test_season_groups_explain_most_of_the_variation(spark, folder):
     data_dir = sample_dir("sf0.01")
     billing = Tables(spark, data_dir).billing.where("total_facturas > 0 and periodo like '2025/%'")
