@@ -97,7 +97,8 @@ def drop_contaminated(
 @cache
 def _character_kinds() -> np.ndarray:
     characters = map(chr, range(sys.maxunicode + 1))
-    kinds = np.array([unicodedata.category(each)[0] in "LMN" for each in characters], np.uint8)
+    is_letter = [unicodedata.category(each)[0] in "LMN" for each in characters]
+    kinds = np.where(is_letter, _LETTER, _SEPARATOR).astype(np.uint8)
     for first, last in _UNSPACED_SCRIPTS:
         kinds[first:last] *= _WHOLE_WORD
     return kinds

@@ -17,9 +17,10 @@ from tests.support import evaluate, rows_of, sample_dir
 
 TRICKY = [
     "It's <|endoftext|>we'LL<|startoftext|> <|ENDOFTEXT|> </w> a</w>b",
-    "ΟΔΥΣΣΕΥΣ İi é ạ́ ﬁ ½ 12345 ٣ \x85 ​　 👩‍👩‍👧 Ᲊ՘",
+    "ΟΔΥΣΣΕΥΣ İi é ạ\u0301 ﬁ ½ 12345 ٣",
+    "\x85 \u200b\u3000 👩\u200d👩\u200d👧 \u1c89\u0558",
     "".join(map(chr, range(0x530))),
-    " ".join(f"a{chr(point)}̣b" for point in [*range(0x530), *range(0x2000, 0x2070)]),
+    " ".join(f"a{chr(point)}\u0323b" for point in [*range(0x530), *range(0x2000, 0x2070)]),
     "!" * 3000 + "ab" * 3000,
     prose("long", 20_000),
 ]
