@@ -144,7 +144,7 @@ def test_a_build_starts_from_database_extracts_with_text_keys(spark, folder, cas
     build = BaseBuild(spark, case_dir, (folder / "bases").path, TWO_MONTHS, backups.path)
 
     as_text = info.withColumn("numero_ruc", F.format_string("%013d", "numero_ruc"))
-    (backups / "informacion_general").write_outputs({"0": as_text})
+    (backups / "informacion_general").write(as_text, F.lit("0"))
     assert_same_rows(build.run(until=stages.CONSOLIDATED), finished.read(stages.CONSOLIDATED))
 
     (backups / "informacion_general").write(info.withColumn("numero_ruc", F.lit("S/N")))
