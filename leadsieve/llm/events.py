@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,12 @@ from leadsieve.operators.joins import lookup
 ROW_KEY = ["id_hash", "text_hash"]
 
 _MAX_HEAD_EVENT_BYTES = 32
-_CHUNK_BYTES = 2**21
-_MAX_HELD_COUNTS = 1_500_000
+# Events are made from little text at a time, which stays in the cache, but are counted or looked up
+# for more of it at once, since each such call builds a hash table.
+_EXTRACTED_BYTES, _CHUNK_BYTES = 2**17, 2**22
+_MAX_HELD_COUNTS = 1_000_000
+
+Extract = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -33,30 +39,18 @@ class Events:
 
     Attributes:
         data_type: the Spark type of an event.
-        extract: gives the events of several texts end to end, and how many each text has.
+        extract: gives the events of several texts end to end, and how many each text has:
+            at least one.
     """
 
     data_type: str
-    extract: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+    extract: Extract
 
     def count(self, texts: DataFrame) -> DataFrame:
         """How often each ``event`` is ``seen`` in all texts, and ``trained`` in training ones."""
-        extract = self.extract
-
-        def count_held(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: list[pa.Table] = []
-            for batch in batches.chunks(rows, "text", _CHUNK_BYTES):
-                events, counts = extract(batch["text"])
-                held.append(_tally(events, None, np.repeat(batch["is_training"], counts)))
-                if sum(map(len, held)) > _MAX_HELD_COUNTS:
-                    held = [_merged(held)]
-                    if len(held[0]) > _MAX_HELD_COUNTS // 2:
-                        yield from held.pop().to_batches(2**16)
-            if held:
-                yield from _merged(held).to_batches(2**16)
-
         schema = f"event {self.data_type}, seen bigint, trained bigint"
-        counted = texts.select("text", "is_training").mapInArrow(count_held, schema)
+        counted = texts.select("text", "is_training")
+        counted = counted.mapInArrow(partial(_count, extract=self.extract), schema)
         # The tasks have combined their counts already, so Spark need not try that again.
         by_event = counted.repartition("event").groupBy("event")
         return by_event.agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
@@ -68,26 +62,11 @@ class Events:
 
         ``table`` has every ``event`` of the texts, its ``seen`` count, and weights of type double.
         """
-        extract = self.extract
         names = [name for name in table.columns if name not in ("event", "seen")]
         in_head = _head_condition(table, max_head)
-        head = table.where(in_head).drop("seen").toArrow().combine_chunks()
+        head = table.where(in_head).select("event", *names).toArrow().combine_chunks()
         shared = texts.sparkSession.sparkContext.broadcast(head)
-
-        def sum_head(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = shared.value["event"]
-            weights = {name: np.append(shared.value[name].to_numpy(), 0) for name in names}
-            for batch in batches.chunks(rows, "text", _CHUNK_BYTES):
-                events, counts = extract(batch["text"])
-                slot = pc.index_in(events, known).fill_null(len(known)).to_numpy()
-                owner, is_rare = batches.owners_of(counts), slot == len(known)
-                rare = events.filter(is_rare), np.bincount(owner[is_rare], minlength=len(batch))
-                sums = {
-                    name: np.bincount(owner, weight.take(slot), len(batch))
-                    for name, weight in weights.items()
-                }
-                key = {name: batch[name] for name in ROW_KEY}
-                yield pa.record_batch(key | {"events": counts, "rare": batches.lists(*rare)} | sums)
+        sum_head = partial(_sum_head, extract=self.extract, head=shared)
 
         fields = [f"{name} bigint" for name in (*ROW_KEY, "events")]
         fields += [f"rare array<{self.data_type}>", *(f"{name} double" for name in names)]
@@ -99,16 +78,55 @@ class Events:
         return parts.groupBy(*ROW_KEY).agg(*(F.sum(n).alias(n) for n in ("events", *names)))
 
 
-def _tally(events: pa.Array, seen: np.ndarray | None, trained: np.ndarray) -> pa.Table:
-    encoded = events.dictionary_encode()
-    slot = encoded.indices.to_numpy().astype(np.intp)
-    seen, trained = (np.bincount(slot, counts).astype(np.int64) for counts in (seen, trained))
-    return pa.table({"event": encoded.dictionary, "seen": seen, "trained": trained})
+def _count(rows: Iterable[pa.RecordBatch], extract: Extract) -> Iterator[pa.RecordBatch]:
+    held: list[pa.Table] = []
+    for batch in batches.chunks(rows, "text", _CHUNK_BYTES):
+        for is_training in (False, True):
+            texts = batch["text"].filter(pc.equal(batch["is_training"], is_training))
+            if len(texts):
+                parts = (events for events, _ in _extracted(texts, extract))
+                events, seen = pa.chunked_array(parts).value_counts().flatten()
+                trained = pc.multiply(seen, int(is_training))
+                held.append(pa.table({"event": events, "seen": seen, "trained": trained}))
+        if sum(map(len, held)) > _MAX_HELD_COUNTS:
+            held = [_merged(held)]
+            if len(held[0]) > _MAX_HELD_COUNTS // 2:
+                yield from held.pop().to_batches(2**16)
+    if held:
+        yield from _merged(held).to_batches(2**16)
 
 
 def _merged(tallies: list[pa.Table]) -> pa.Table:
-    events, seen, trained = pa.concat_tables(tallies).columns
-    return _tally(events.combine_chunks(), seen.to_numpy(), trained.to_numpy())
+    table = pa.concat_tables(tallies)
+    encoded = table["event"].combine_chunks().dictionary_encode()
+    seen, trained = (np.bincount(encoded.indices, own).astype(int) for own in table.columns[1:])
+    return pa.table({"event": encoded.dictionary, "seen": seen, "trained": trained})
+
+
+def _sum_head(
+    rows: Iterable[pa.RecordBatch], extract: Extract, head: Broadcast[pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's sums over the events that are in the head, and the list of its ``rare`` ones."""
+    known, names = head.value["event"], head.value.column_names[1:]
+    weights = {name: np.append(head.value[name].to_numpy(), 0) for name in names}
+    for batch in batches.chunks(rows, "text", _CHUNK_BYTES):
+        parts = _extracted(batch["text"], extract)
+        slots = pc.index_in(pa.chunked_array(events for events, _ in parts), known)
+        results = []
+        for events, counts in parts:
+            slot = slots[: len(events)].fill_null(len(known)).to_numpy()
+            slots = slots[len(events) :]
+            bounds, rare = batches.offsets_of(counts), np.flatnonzero(slot == len(known))
+            rare = batches.lists(events.take(rare), np.diff(np.searchsorted(rare, bounds)))
+            sums = {name: np.add.reduceat(weights[name].take(slot), bounds[:-1]) for name in names}
+            results.append(pa.record_batch({"events": counts, "rare": rare} | sums))
+        summed = pa.concat_batches(results)
+        columns = [*batch.select(ROW_KEY).columns, *summed.columns]
+        yield pa.record_batch(columns, [*ROW_KEY, *summed.column_names])
+
+
+def _extracted(texts: pa.Array, extract: Extract) -> list[tuple[pa.Array, np.ndarray]]:
+    return [extract(texts[rows]) for rows in batches.text_cuts(texts, _EXTRACTED_BYTES)]
 
 
 def _head_condition(table: DataFrame, limit: int) -> Column:
