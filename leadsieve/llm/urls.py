@@ -179,7 +179,7 @@ def _beneath(groups: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataF
 def _prior_strength(groups: DataFrame, parent: Sequence[str]) -> float:
     """Fit a beta-binomial by moments: how much more than a binomial do siblings vary?"""
     family = _pooled(groups, parent).toDF(*parent, "family_pages", "family_bad")
-    pages, mean = F.col("labelled"), F.col("family_bad") / F.col("family_pages")
+    pages, mean = F.col("labelled"), F.try_divide("family_bad", "family_pages")
     binomial = mean * (1 - mean) * (1 - pages / F.col("family_pages"))
     excess = F.sum((F.col("bad") - pages * mean) ** 2 / pages - binomial)
     siblings = _beneath(groups.where(pages > 0), family, parent)
