@@ -6,8 +6,9 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -21,6 +22,9 @@ T = TypeVar("T")
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+# Without this, each task sorts its rows by output before it writes any of them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 # Results depend on neither group of settings; speed does.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,7 +37,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    **UNSORTED_WRITES,
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -65,6 +69,17 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     return unset
 
 
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Make the settings that nobody has made yet, for the length of a block."""
+    unset = set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
     """Start shuffles with enough partitions for an input this large; Spark merges any surplus.
 

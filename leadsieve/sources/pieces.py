@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadsieve.operators.joins import lookup
-from leadsieve.session import materialize
+from leadsieve.session import MAX_PARTITIONS, UNSORTED_WRITES, defaulting_to, materialize
 from leadsieve.sources.location import OUTPUT_LABEL, Location, safe_label
 
 ROWS_PER_FILE = 2_000_000
@@ -41,16 +41,12 @@ class PiecewiseBackup:
         """Publish the pieces, or the backup as it was ``read``, as the backup.
 
         An output within ``rows_per_file`` becomes one file. A larger one is dealt over as many
-        tasks as it needs files at least, and so gets at most twice that many.
+        tasks as it needs files at least, and so gets at most twice that many. Rows go straight
+        from the shuffle into their file, without a sort that would hold them in memory.
         """
-        rows = pieces.select(self.schema.names)
-        fewest = F.ceil(F.count("*") / rows_per_file).alias("_files")
-        sized = lookup(rows, materialize(rows.groupBy(self.source).agg(fewest)), self.source)
-        dealt = sized.repartition(self.source, F.pmod(F.xxhash64(*rows.columns), "_files"))
-        with self.target.publishing() as staged:
-            labelled = dealt.drop("_files").withColumn(OUTPUT_LABEL, self._label())
-            ordered = labelled.sortWithinPartitions(OUTPUT_LABEL)
-            writer = staged.replacing_writer(ordered, F.col(OUTPUT_LABEL))
+        dealt = self._dealt(pieces.select(self.schema.names), rows_per_file)
+        with self.target.publishing() as staged, defaulting_to(dealt.sparkSession, UNSORTED_WRITES):
+            writer = staged.replacing_writer(dealt, self._label())
             writer.option("maxRecordsPerFile", rows_per_file).parquet(staged.path)
 
     def read(self) -> DataFrame:
@@ -58,5 +54,22 @@ class PiecewiseBackup:
         self.target.require_complete()
         return self.target.read_parts(map(self.target.output, self.target.labels()), self.schema)
 
+    def _dealt(self, rows: DataFrame, rows_per_file: int) -> DataFrame:
+        """The rows in one partition for each file that their outputs need.
+
+        Partitions are numbered from one row per output; a hash would put several files in one.
+        """
+        files = F.col("_files")
+        sizes = rows.groupBy(self.source).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+        first = F.sum(files).over(Window.orderBy(self.source)) - files
+        outputs = materialize(sizes.withColumn("_first", first))
+        total = outputs.agg(F.sum(files)).first()[0] or 1
+        number = F.col("_first") + F.pmod(F.xxhash64(*rows.columns), files)
+        return (
+            lookup(rows, outputs, self.source, nulls_match=True)
+            .repartitionById(min(total, MAX_PARTITIONS), number.cast("int"))
+            .select(rows.columns)
+        )
+
     def _label(self) -> Column:
         return safe_label(F.col(self.source))

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from leadsieve.session import set_where_unset
+from leadsieve.session import defaulting_to
 from leadsieve.sources.location import Location
 from leadsieve.sources.revisions import KeyedTable
 
@@ -53,7 +51,7 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Run in the background; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         trigger = trigger or {"processingTime": "1 minute"}
-        with _defaults(feed.sparkSession, STATE_ON_DISK):
+        with defaulting_to(feed.sparkSession, STATE_ON_DISK):
             return [
                 writer.option("checkpointLocation", (self.folder / "_avance" / name).path)
                 .trigger(**trigger)
@@ -102,14 +100,3 @@ class AggregateJob(StreamJob):
 def append_to(target: Location, rows: DataFrame) -> DataStreamWriter:
     """Append to Parquet files. Spark's own log of them hides those of an unfinished batch."""
     return rows.writeStream.format("parquet").option("path", target.path)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for as long as it takes a stream to start and copy them."""
-    unset = set_where_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

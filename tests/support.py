@@ -167,6 +167,12 @@ def write_unfinished(rows: DataFrame, target: Location) -> None:
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
     """The Spark jobs that an action runs, eager steps included, and the shuffles among them."""
+    jobs, stages = jobs_and_stages(spark, action)
+    return len(jobs), sum(stage.shuffleWriteBytes() > 0 for stage in stages)
+
+
+def jobs_and_stages(spark: SparkSession, action: Callable[[], object]) -> tuple[list[int], list]:
+    """The ids of the Spark jobs that an action runs, and the metrics of their stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -177,4 +183,4 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return len(jobs), sum(store.lastStageAttempt(stage).shuffleWriteBytes() > 0 for stage in stages)
+    return jobs, [store.lastStageAttempt(stage) for stage in stages]

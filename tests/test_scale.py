@@ -12,8 +12,9 @@ from leadsieve.plans import reports, scores
 from leadsieve.plans.funnel import Funnel
 from leadsieve.plans.invoices import CLEAN, clean_invoices
 from leadsieve.sources.location import gathered_by
+from leadsieve.sources.pieces import PiecewiseBackup
 from leadsieve.sources.tables import Tables
-from tests.support import data_files, sample_dir, settings, work_of
+from tests.support import data_files, jobs_and_stages, rows_of, sample_dir, settings, work_of
 
 # No broadcasts, and thresholds so low that a few megabytes count as a hot partition.
 AS_IF_LARGE = {
@@ -103,6 +104,20 @@ def test_clean_invoices_leave_one_file_a_month_however_many_tasks_run(spark, fol
     assert len(data_files(folder / CLEAN)) == len((folder / CLEAN).labels())
 
 
+def test_a_merging_task_writes_one_file_and_holds_none_of_its_rows(spark, folder):
+    untuned, writers = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    source = F.when(F.col("id") < 8_100, "large").when(F.col("id") < 8_200, "small")
+    rows = untuned.range(10_300).withColumn("source", source)
+    backup = PiecewiseBackup(folder, "merged", rows.schema, "source")
+    _, stages = jobs_and_stages(untuned, lambda: backup.merge(rows, rows_per_file=1_000))
+    (writing,) = [stage for stage in stages if stage.outputRecords() == 10_300]
+    tasks = [file.name.split("-")[1] for file in data_files(backup.target)]
+    assert len(tasks) == len(set(tasks)) == 9 + 1 + 3
+    assert writing.peakExecutionMemory() == 0
+    assert rows_of(backup.read()) == rows_of(rows)
+    assert untuned.conf.get(writers, None) is None
+
+
 def test_sketches_of_a_whole_table_are_merged_in_two_levels(hot_rows):
     for result in (sketches.frequent_values(hot_rows, ["k"]), sketches.profile_columns(hot_rows)):
         assert shuffles(result) == 2 and "hashpartitioning(_group" in plan_of(result)
