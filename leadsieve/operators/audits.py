@@ -138,7 +138,7 @@ def orphans(billing: DataFrame, register: DataFrame, ignore_case: bool = False)
     ).agg(F.bool_or(in_good_standing(ignore_case).eqNullSafe(True)).alias("usable"))
     taxpayers = register.select("numero_ruc").distinct().withColumn("registered", F.lit(True))
 
-    located = lookup(billing, sites, ["numero_ruc", "codigo_establecimiento"])
+    located = lookup(billing, sites, ["numero_ruc", "codigo_establecimiento"], large=True)
     lost = located.where(~F.col("usable").eqNullSafe(True) | F.isnull("id_establecimiento"))
     reason = (
         F.when(F.isnull("numero_ruc") | F.isnull("codigo_establecimiento"), "clave_nula")
@@ -147,7 +147,7 @@ def orphans(billing: DataFrame, register: DataFrame, ignore_case: bool = False)
         .when(~F.col("usable"), "suspendido")
         .otherwise("sin_id")
     )
-    return lookup(lost, taxpayers, "numero_ruc").select(
+    return lookup(lost, taxpayers, "numero_ruc", large=True).select(
         "numero_ruc",
         "codigo_establecimiento",
         "id_establecimiento",

@@ -75,7 +75,7 @@ def with_copies(
     ``by`` names register columns to bring along. A row then appears once for each of its site's
     values, so either those values or the rows of a site must be few.
     """
-    return lookup(rows, _site_copies(general_info, balances, by), SITE, "inner")
+    return lookup(rows, _site_copies(general_info, balances, by), SITE, "inner", large=True)
 
 
 def _site_copies(general_info: DataFrame, balances: DataFrame, by: Sequence[str] = ()) -> DataFrame:

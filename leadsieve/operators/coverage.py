@@ -113,7 +113,7 @@ def billing_coverage(general_info: DataFrame, billing: DataFrame) -> DataFrame:
     """One row: how many taxpayers have establishments with an id, and how many some without."""
     sites = general_info.select(*SITE).distinct()
     ids = materialize(prepare_billing(billing).select(*SITE, ESTABLISHMENT).distinct())
-    active = lookup(ids, sites, SITE, "inner").agg(F.count_distinct(ESTABLISHMENT))
+    active = lookup(ids, sites, SITE, "inner", large=True).agg(F.count_distinct(ESTABLISHMENT))
 
     has_id = F.isnotnull(ESTABLISHMENT)
     billed = ids.groupBy(*SITE).agg(F.bool_or(has_id).alias("any"), F.bool_and(has_id).alias("all"))

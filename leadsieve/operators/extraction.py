@@ -105,7 +105,7 @@ def listed_representatives(register: DataFrame, payroll: DataFrame, keys: DataFr
     return (
         register.withColumnRenamed("identificacion_representante_legal", _PERSON)
         .transform(among, "numero_ruc", listed)
-        .transform(among, _PERSON, payroll.select("cedula_afiliado"))
+        .transform(among, _PERSON, payroll.select("cedula_afiliado"), large=True)
         .groupBy("numero_ruc")
         .agg(least_row(_PERSON, "direccion_completa").alias("chosen"))
         .select("chosen.direccion_completa", "numero_ruc", f"chosen.{_PERSON}")

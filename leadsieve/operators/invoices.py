@@ -167,7 +167,7 @@ def sales_by_buyer_condition(clean: DataFrame, conditions: DataFrame) -> DataFra
     unlisted = F.when(F.isnull("numero_ruc"), "sin_ruc").otherwise("desconocido")
     condition = F.coalesce("condicion", unlisted).alias("condicion_comprador")
     return (
-        lookup(purchases, conditions, "numero_ruc")
+        lookup(purchases, conditions, "numero_ruc", large=True)
         .groupBy("ruc_vendedor", "periodo", condition)
         .agg(
             F.sum("facturas").alias("facturas"),

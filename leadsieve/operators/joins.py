@@ -29,6 +29,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    large: bool = False,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, with ``table``.
 
@@ -38,6 +39,10 @@ def lookup(
     before or after the join, silently switches that off. One redundant bit added to the key gives
     the join shuffles of its own, which are always free to be split.
 
+    A ``large`` table, such as one with a row per taxpayer, is never broadcast. Spark judges size
+    by a share of the compressed files, so it takes millions of keys from a wide table for a few
+    megabytes, and would have the driver and every executor hold them all.
+
     Raises:
         TypeError: if a key column differs in type between the sides, other than in integer width.
     """
@@ -45,6 +50,8 @@ def lookup(
     bit = _key_bit(rows, table, names)
     twins = {name: f"_other_{name}" for name in (*names, _BIT)}
     other = table.withColumn(_BIT, bit).withColumnsRenamed(twins)
+    if large:
+        other = other.hint("merge")
     equals = "<=>" if nulls_match else "="
     matching = F.expr(" AND ".join(f"`{name}` {equals} `{twin}`" for name, twin in twins.items()))
     return rows.withColumn(_BIT, bit).join(other, matching, how).drop(_BIT, *twins.values())
@@ -71,9 +78,9 @@ def beside(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(table.withColumnsRenamed(twins), matching, "left").drop(*twins.values())
 
 
-def among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+def among(rows: DataFrame, column: str, values: DataFrame, large: bool = False) -> DataFrame:
     """The rows whose ``column`` occurs in the one-column frame ``values``."""
-    return lookup(rows, values.toDF(column).distinct(), column, "left_semi")
+    return lookup(rows, values.toDF(column).distinct(), column, "left_semi", large=large)
 
 
 def not_among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:

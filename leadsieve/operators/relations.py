@@ -47,7 +47,7 @@ def group_related_taxpayers(register: DataFrame, payroll: DataFrame) -> DataFram
     taxpayers = register.select(F.col("numero_ruc").alias("node")).distinct()
     people = values(register, "numero_ruc", "identificacion_representante_legal")
     phones = values(payroll, "ruc_empleador", "telefono_sucursal")
-    shared = people.union(among(phones, "source", taxpayers))
+    shared = people.union(among(phones, "source", taxpayers, large=True))
     hubs = shared.groupBy("kind", "value").agg(F.min("source").alias("target"))
     links = lookup(shared, hubs, ["kind", "value"], "inner")
     return connected_components(taxpayers, links).toDF("numero_ruc", "grupo", "miembros")

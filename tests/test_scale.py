@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadsieve.operators import extraction, invoices, sketches
 from leadsieve.operators.joins import left_join_many, lookup
 from leadsieve.operators.similarity import match_names, word_set
-from leadsieve.plans import reports, scores
+from leadsieve.plans import audits, reports, scores
 from leadsieve.plans.funnel import Funnel
 from leadsieve.plans.invoices import CLEAN, clean_invoices
 from leadsieve.sources.location import gathered_by
@@ -56,6 +56,21 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, hot_rows):
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_large_table_is_never_broadcast_and_a_hot_key_is_still_split(spark, hot_rows, how):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joined = lookup(hot_rows, spark.range(600).toDF("k"), "k", how, large=True)
+        result = joined.agg(F.count("*"), F.max("payload"))
+        assert result.collect()[0][0] == 300_000
+        assert "skew=true" in plan_of(result) and "Broadcast" not in plan_of(result)
+
+
+def test_orphaned_billing_is_found_without_broadcasting_the_register(spark, odd_dir):
+    result = audits.orphan_billing(spark, odd_dir)
+    assert result.collect()
+    assert "Broadcast" not in plan_of(result)
+
+
 @pytest.mark.parametrize("stem", ["A B C D", "A B C D E F G H I J K"])
 def test_near_copies_of_a_name_are_matched_without_forming_their_pairs(spark, stem):
     copies = spark.range(20_000).select(
